@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftalk.functions.evaluation import let
+
 _JSON_WHITE_SPACE = " \t\r\n"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -17,9 +19,12 @@ def parse_object(line: Column) -> Column:
     An object that names a field twice counts as malformed.
     """
     seal = F.xxhash64(line).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    intact = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(intact & line.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    sealed = F.try_parse_json(F.when(line.rlike(r"\A\s*\{"), F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))))
+
+    def head_if_intact(array: Column) -> Column:
+        return F.when(F.try_variant_get(array, "$[1]", "string") == seal, F.try_variant_get(array, "$[0]", "variant"))
+
+    return let(sealed, head_if_intact)
 
 
 def field(record: Column, name: str, data_type: str = "variant") -> Column:

@@ -25,9 +25,12 @@ def term_frequency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tokenized(spark, data_dir).select("review_id", "pos", weights.term_frequency_map("tokens").alias("tf"))
 
 
-def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary, with the number of sentences that hold each term and its inverse document frequency."""
-    return tfidf.Vocabulary(tfidf.document_frequencies(inputs.tokenized(spark, data_dir))).terms()
+def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each term's number of sentences and its IDF. With ``output_dir`` they are frozen there for scoring streams."""
+    vocabulary = tfidf.Vocabulary(tfidf.document_frequencies(inputs.tokenized(spark, data_dir)))
+    if output_dir:
+        vocabulary.save(output_dir)
+    return vocabulary.terms()
 
 
 TERM_IDF_SQL = f"WITH {CORPUS} SELECT * FROM vocabulary"

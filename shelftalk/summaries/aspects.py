@@ -56,7 +56,7 @@ def _condense(items: DataFrame) -> DataFrame:
     """Replace the items of hot books by clusters of them, until no book is hot."""
     shard_size = max(settings.group_rows(items.sparkSession), 2)
     shards = with_shard_count(store(items), ["asin"], shard_size).withColumn("shard", shard_of(*SENTENCE_KEY))
-    step = partial(_cluster, _CLUSTERS_PER_SHARD, _CENTRE_TERMS)
+    step = partial(_cluster, min(_CLUSTERS_PER_SHARD, math.ceil(shard_size / 4)), _CENTRE_TERMS)
     clusters = store(apply_per_group(shards, ["asin", "shard"], SENTENCE_KEY, step, _CLUSTER_SCHEMA))
     small_enough, still_hot = split_hot(clusters, ["asin"])
     return small_enough if still_hot is None else small_enough.unionByName(_condense(still_hot))
@@ -67,7 +67,7 @@ def _cluster(max_clusters: int, n_terms: int, items: pa.Table) -> Iterator[Rows]
     sentences = SentenceMatrix(items["tfidf_vector"], unit_rows=True)
     points = SentenceMatrix(items["centre"]) if "centre" in items.column_names else sentences
     sizes = items["n_sentences"].to_numpy()
-    label = _spherical_k_means(points, min(max_clusters, math.ceil(math.sqrt(len(items) / 2))))
+    label = _spherical_k_means(points, min(max_clusters, math.ceil(math.sqrt(sizes.sum() / 2))))
 
     members = [label == cluster for cluster in np.unique(label)]
     members.sort(key=lambda member: -np.linalg.norm(points.weighted_sum(member)))
