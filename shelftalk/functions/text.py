@@ -28,7 +28,8 @@ def trim_controls(text: Column | str) -> Column:
 def strip_tags(text: Column | str) -> Column:
     """Delete everything from a ``<`` to the next ``>``, leaving nothing in its place. ``<>`` stays."""
     # An unclosed tail is matched and put back, so that a text full of '<' is not searched again from each of them.
-    return F.regexp_replace(text, f"{TAG}|({_UNCLOSED_TAIL})", "$1")
+    stripped = F.regexp_replace(text, f"{TAG}|({_UNCLOSED_TAIL})", "$1")
+    return F.coalesce(F.when(F.contains(text, F.lit("<")), stripped), text)
 
 
 def strip_links(text: Column | str) -> Column:

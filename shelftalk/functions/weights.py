@@ -1,5 +1,7 @@
 """Term counts, TF-IDF weights and the arithmetic of sparse vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,29 +12,38 @@ RANKING_DECIMALS = 9
 
 
 def term_counts(tokens: Column | str) -> Column:
-    """One ``(term, n)`` per distinct token, by term ascending.
+    """One ``(term, n)`` per distinct token, by term ascending."""
+    return _per_term(tokens, "n", lambda n, _: n)
+
+
+def term_frequencies(tokens: Column | str) -> Column:
+    """One ``(term, tf)`` per distinct token, by term ascending; ``tf`` is the term's share of the tokens."""
+    return _per_term(tokens, "tf", F.try_divide)
 
-    The tokens are sorted and their runs measured, which stays fast for a sentence of any length.
+
+def _per_term(tokens: Column | str, name: str, value: Callable[[Column, Column], Column]) -> Column:
+    """Each distinct token with ``value`` of its count and the number of tokens.
+
+    The tokens are sorted and their runs measured, which stays fast for a sentence of any length. Most sentences
+    repeat no token and skip the measuring.
     """
 
-    def runs(ordered: Column) -> Column:
-        starts = F.array_compact(F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i)))
-        return let(starts, lambda offsets: F.transform(offsets, lambda start, i: run(ordered, start, F.get(offsets, i + 1))))
+    def entries(ordered: Column) -> Column:
+        total = F.size(ordered)
 
-    def run(ordered: Column, start: Column, end: Column) -> Column:
-        return F.struct(F.get(ordered, start).alias("term"), (F.coalesce(end, F.size(ordered)) - start).alias("n"))
+        def runs(starts: Column) -> Column:
+            def run(start: Column, i: Column) -> Column:
+                end = F.coalesce(F.get(starts, i + 1), total)
+                return F.struct(F.get(ordered, start).alias("term"), value(end - start, total).alias(name))
 
-    return let(F.sort_array(tokens), runs)
+            return F.transform(starts, run)
 
+        run_starts = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i))
+        singles = F.arrays_zip(ordered.alias("term"), F.array_repeat(value(F.lit(1), total), total).alias(name))
+        has_repeats = F.size(F.array_distinct(ordered)) < total
+        return F.when(has_repeats, let(F.array_compact(run_starts), runs)).otherwise(singles)
 
-def term_frequencies(tokens: Column | str) -> Column:
-    """One ``(term, tf)`` per distinct token, by term ascending; ``tf`` is the term's share of the tokens."""
-    return let(
-        F.size(tokens),
-        lambda total: F.transform(
-            term_counts(tokens), lambda entry: F.struct(entry.term.alias("term"), (entry.n / total).alias("tf"))
-        ),
-    )
+    return let(F.sort_array(tokens), entries)
 
 
 def term_frequency_map(tokens: Column | str) -> Column:
