@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftalk.jobs import chain, preprocess, sample, summarize, vectorize
 from shelftalk.operators.preprocessing import DEFAULT_LIMITS, LengthLimits
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
-from shelftalk.plans import estimates, exports, feed, graphs, learning, sampling, scoring, summaries, terms, text
+from shelftalk.plans.catalogue import ready_made_queries
 from shelftalk.session import get_spark
 from shelftalk.sources import schemas
 from shelftalk.sources.files import write_parquet
@@ -34,16 +34,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(report, indent=2))
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The queries of ``shelftalk.plans`` by name."""
-    return {
-        name: function
-        for module in (exports, sampling, text, scoring, terms, summaries, graphs, estimates, feed, learning)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _sample(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     """Sample whole books from a raw export."""
     return sample.run(spark, args.input, args.output, _rules(args), args.single_file)

@@ -2,39 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.evaluation import let
+from shelftalk.functions.evaluation import with_column_once
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_FIELD_MAP = "map<string,variant>"
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one well-formed JSON object, else null.
+def with_record(rows: DataFrame, line: Column) -> DataFrame:
+    """Add ``record``, to be read with ``field`` or ``fields``. It is null unless ``line`` is exactly one JSON object.
 
     Spark's parsers stop after the first value and would accept ``{} junk``. So the line is parsed as the head of an
     array that has to go on with the line's own hash, which only succeeds if nothing else follows the object.
     An object that names a field twice counts as malformed.
     """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.try_parse_json(F.when(line.rlike(r"\A\s*\{"), F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))))
+    seal = F.xxhash64(line)
+    opens_object = line.startswith("{") | line.rlike(r"\A\s+\{")
+    sealed = F.when(opens_object, F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = with_column_once(rows, "record", F.try_parse_json(sealed))
+    return parsed.withColumn("record", F.when(F.try_variant_get("record", "$[1]", "bigint") == seal, F.col("record")))
 
-    def head_if_intact(array: Column) -> Column:
-        return F.when(F.try_variant_get(array, "$[1]", "string") == seal, F.try_variant_get(array, "$[0]", "variant"))
 
-    return let(sealed, head_if_intact)
+def field(name: str, data_type: str = "variant") -> Column:
+    """A top-level field of ``record``; null if it is missing."""
+    return F.try_variant_get("record", f"$[0].{name}", data_type)
 
 
-def field(record: Column, name: str, data_type: str = "variant") -> Column:
-    """A top-level field of a parsed object; null if it is missing."""
-    return F.try_variant_get(record, f"$.{name}", data_type)
-
-
-def fields(record: Column) -> Column:
-    """All top-level fields of a parsed object, as a map from name to variant."""
-    return record.cast("map<string,variant>")
+def fields() -> Column:
+    """All top-level fields of ``record``, as a map from name to variant."""
+    return F.try_variant_get("record", "$[0]", _FIELD_MAP)
 
 
 def as_double(value: Column) -> Column:
@@ -70,7 +69,7 @@ def with_fields(line: Column, columns: Sequence[str]) -> Column:
     The object's own fields stay exactly as written, whatever they are. Only if it already has one of the new names
     is it rewritten, without the old field.
     """
-    own = fields(F.try_parse_json(line))
+    own = F.try_parse_json(line).cast(_FIELD_MAP)
     clashes = F.arrays_overlap(F.json_object_keys(line), F.lit(list(columns)))
     rewritten = F.to_json(F.map_filter(own, lambda name, _: ~name.isin(*columns)))
     kept = F.when(clashes, rewritten).otherwise(F.btrim(line, F.lit(_JSON_WHITE_SPACE)))

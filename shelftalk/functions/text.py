@@ -18,6 +18,7 @@ WORD_CHARACTER = "[a-z0-9]"
 
 _UNCLOSED_TAIL = r"<[^>]*\z"
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
+_MAX_BYTES_PER_UTF16_UNIT = 3
 
 
 def trim_controls(text: Column | str) -> Column:
@@ -28,23 +29,22 @@ def trim_controls(text: Column | str) -> Column:
 def strip_tags(text: Column | str) -> Column:
     """Delete everything from a ``<`` to the next ``>``, leaving nothing in its place. ``<>`` stays."""
     # An unclosed tail is matched and put back, so that a text full of '<' is not searched again from each of them.
-    stripped = F.regexp_replace(text, f"{TAG}|({_UNCLOSED_TAIL})", "$1")
-    return F.coalesce(F.when(F.contains(text, F.lit("<")), stripped), text)
+    return _replace_if(_holds(text, "<"), text, f"{TAG}|({_UNCLOSED_TAIL})", "$1")
 
 
 def strip_links(text: Column | str) -> Column:
     """Delete lower-case ``http`` or ``www`` with all that follows it up to white space, even inside a word."""
-    return F.regexp_replace(text, LINK, "")
+    return _replace_if(_holds(text, "http") | _holds(text, "www"), text, LINK, "")
 
 
 def tidy_spaces(text: Column | str) -> Column:
-    """Replace each run of white space by one space, and trim."""
-    return trim_controls(F.regexp_replace(text, WHITE_SPACE, " "))
+    """Replace each run of white space by one space, and trim. Null becomes empty."""
+    return trim_controls(F.regexp_replace(_or_empty(text), WHITE_SPACE, " "))
 
 
 def clean_text(text: Column | str) -> Column:
     """The text without tags, links and surplus white space. Null becomes empty."""
-    return tidy_spaces(strip_links(strip_tags(F.coalesce(text, F.lit("")))))
+    return tidy_spaces(strip_links(strip_tags(text)))
 
 
 def utf16_length(text: Column | str) -> Column:
@@ -57,13 +57,14 @@ def split_sentences(text: Column | str, min_length: int = MIN_SENTENCE_LENGTH) -
 
     Pieces are trimmed, and those under ``min_length`` UTF-16 code units are dropped. Null has no sentences.
     """
+    min_length = max(min_length, 1)
 
     def long_enough(piece: Column) -> Column:
-        # The cheap count of code points settles nearly every piece.
-        return (F.length(piece) >= min_length) | (utf16_length(piece) >= min_length)
+        surely = F.octet_length(piece) >= min_length * _MAX_BYTES_PER_UTF16_UNIT
+        return surely | (utf16_length(piece) >= min_length)
 
-    pieces = F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK)
-    return F.filter(F.array_remove(F.transform(pieces, trim_controls), ""), long_enough)
+    # A break takes along the control characters after it, so that only the ends of the text are left to trim.
+    return F.filter(F.split(trim_controls(_or_empty(text)), rf"{SENTENCE_BREAK}[\x00-\x20]*"), long_enough)
 
 
 def tokenize(text: Column | str, stop_words: Collection[str] = (), min_length: int = MIN_TOKEN_LENGTH) -> Column:
@@ -72,6 +73,24 @@ def tokenize(text: Column | str, stop_words: Collection[str] = (), min_length: i
     Tokens keep their order and their repeats. Null has no tokens.
     """
     word = f"{WORD_CHARACTER}{{{max(min_length, 1)},}}"
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(word), 0)
+    words = F.regexp_extract_all(F.lower(_or_empty(text)), F.lit(word), 0)
     matchable = sorted(filter(re.compile(word).fullmatch, stop_words))
     return F.filter(words, lambda token: ~token.isin(matchable)) if matchable else words
+
+
+def tokens_by_sentence(text: Column | str, stop_words: Collection[str] = ()) -> Column:
+    """One array of tokens for each sentence of a text."""
+    return F.transform(split_sentences(text), lambda sentence: tokenize(sentence, stop_words))
+
+
+def _or_empty(text: Column | str) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def _holds(text: Column | str, part: str) -> Column:
+    return F.contains(text, F.lit(part))
+
+
+def _replace_if(may_match: Column, text: Column | str, pattern: str, replacement: str) -> Column:
+    """``regexp_replace`` behind a plain search, which is several times faster and rules out most texts."""
+    return F.coalesce(F.when(may_match, F.regexp_replace(text, pattern, replacement)), text)

@@ -13,7 +13,7 @@ from shelftalk.incremental.review_store import ReviewStore
 from shelftalk.operators import sampling
 from shelftalk.operators.preprocessing import tokenized_sentences
 from shelftalk.operators.skew import Lookup
-from shelftalk.operators.tfidf import Vocabulary, counted_terms, document_frequencies
+from shelftalk.operators.vocabulary import Vocabulary, counted_terms, document_frequencies
 from shelftalk.sources import schemas
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.scratch import store

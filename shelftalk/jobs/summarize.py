@@ -4,15 +4,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.jobs.folders import require_apart
+from shelftalk.operators.totals import totals
 from shelftalk.sources import schemas
 from shelftalk.sources.files import read_json, write_json
 from shelftalk.summaries.weighted import summarize_book_vectors
 
 
-def run(spark: SparkSession, input_path: str, output_path: str, k: int = 5, single_file: bool = False) -> dict[str, int]:
+def run(
+    spark: SparkSession, input_path: str, output_path: str, k: int = 5, single_file: bool = False
+) -> dict[str, int]:
     """Replace ``output_path`` by JSON lines of each book's ``k`` highest-scoring sentences, and return their counts."""
     require_apart(spark, input_path, output_path)
     summaries = summarize_book_vectors(read_json(spark, input_path, schemas.BOOK_VECTORS), k)
     write_json(summaries, output_path, single_file=single_file)
     written = read_json(spark, output_path, summaries.schema)
-    return written.agg(F.count_if(F.col("rank") == 1).alias("books"), F.count("*").alias("sentences")).first().asDict()
+    return totals(written, books=F.count_if(F.col("rank") == 1), sentences=F.count("*")).asDict()

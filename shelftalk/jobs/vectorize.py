@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from shelftalk.jobs.folders import require_apart
 from shelftalk.operators.nesting import BOOK_REVIEW_KEY, nest_by_book, number_within_books
-from shelftalk.operators.preprocessing import to_sentences, with_tokens
 from shelftalk.operators.profiles import tfidf_profile
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources import schemas
@@ -30,12 +29,12 @@ def run(
     require_apart(spark, input_path, output_path)
     stop_words = load_stop_words(spark, stop_words_path)
     reviews = read_json(spark, input_path, schemas.PREPROCESSED_REVIEW)
-    corpus = Corpus(with_tokens(to_sentences(number_within_books(reviews)), stop_words), BOOK_REVIEW_KEY)
-    write_json(nest_by_book(corpus.vectors()), output_path, single_file=single_file)
+    corpus = Corpus(number_within_books(reviews), stop_words, BOOK_REVIEW_KEY)
+    write_json(nest_by_book(corpus), output_path, single_file=single_file)
 
     shown = read_json(spark, output_path, schemas.BOOK_VECTORS).select("asin", "num_reviews").take(_BOOKS_SHOWN)
     return {
         "stop_words": len(stop_words),
-        **tfidf_profile(corpus, reviews.count()).first().asDict(),
+        **tfidf_profile(corpus).first().asDict(),
         "some_books": [book.asDict() for book in shown],
     }

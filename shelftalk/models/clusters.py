@@ -10,14 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.weights import rank_value, unit_vector
+from shelftalk.functions.weights import length_of, rank_value, ratio_or_zero
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
-from shelftalk.operators.tfidf import EVERY_SENTENCE, Corpus, fold_terms
-from shelftalk.sources.scratch import store_measured
+from shelftalk.operators.tfidf import Corpus
+from shelftalk.operators.vocabulary import EVERY_SENTENCE
+from shelftalk.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
+# Distances count as equal unless they differ by more than rounding can explain, so that copies never part ways.
+_ROUNDING_SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class SentenceClusters:
@@ -28,9 +32,9 @@ class SentenceClusters:
 
     def describe(self, n_terms: int = 10) -> DataFrame:
         """``(cluster, n_sentences, terms)`` for the clusters that are not empty; ``terms`` has the weightiest first."""
-        totals = self.centres.table.select("term", F.posexplode("sums").alias("cluster", "total")).where("total > 0")
         is_size = F.col("term") == EVERY_SENTENCE
-        leading = top_per_group(totals, ["cluster"], [is_size.desc(), rank_value("total").desc(), "term"], n_terms + 1)
+        order = [is_size.desc(), rank_value("total").desc(), "term"]
+        leading = top_per_group(_by_cluster(self.centres), ["cluster"], order, n_terms + 1)
         return leading.groupBy("cluster").agg(
             F.max(F.when(is_size, F.col("total"))).cast("bigint").alias("n_sentences"),
             F.sort_array(F.collect_list(F.when(~is_size, F.struct("rank", "term"))))["term"].alias("terms"),
@@ -39,21 +43,31 @@ class SentenceClusters:
 
 def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04, max_passes: int = 100) -> SentenceClusters:
     """Cluster the sentences that have a token, until at most the share ``tolerance`` is nearer to another mean."""
-    unit_entries = F.arrays_zip(F.col("tfidf_vector.term").alias("term"), unit_vector("tfidf_vector.tfidf").alias("weight"))
-    points, size = store_measured(corpus.vectors().withColumn("terms", unit_entries).drop("tfidf_vector"), rows=F.count("*"))
-    assigned = points.withColumn("cluster", _first_cluster(points, size["rows"], k))
+    points = store(_unit_vectors(corpus))
+    n_points = points.count()
+    assigned = points.withColumn("cluster", _first_cluster(points, n_points, k))
     for _ in range(max_passes):
         centres = _centres(assigned, k)
-        measured, outcome = store_measured(
-            _with_distances(assigned, corpus.sentence_key, centres),
-            misplaced=F.count_if(F.col("nearest") != F.col("cluster")),
-        )
-        if outcome["misplaced"] <= tolerance * size["rows"]:
+        measured = store(_distances(assigned, centres, k))
+        misplaced = measured.where(F.col("nearest") != F.col("cluster")).count()
+        if misplaced <= tolerance * n_points:
             break
-        assigned = measured.withColumn("cluster", F.col("nearest")).drop("nearest", "distance")
+        moves = measured.select(*corpus.sentence_key, F.col("nearest").alias("cluster"))
+        assigned = store(points.join(moves.hint("shuffle_hash"), corpus.sentence_key))
     else:
-        log.warning("After %d passes, %d sentences are still nearer to another cluster.", max_passes, outcome["misplaced"])
-    return SentenceClusters(measured.drop("terms", "nearest"), centres)
+        log.warning("After %d passes, %d sentences are still nearer to another cluster.", max_passes, misplaced)
+    return SentenceClusters(measured.drop("nearest"), centres)
+
+
+def _unit_vectors(corpus: Corpus) -> DataFrame:
+    """The sentences with ``terms``, an array of ``(term, weight)`` of Euclidean length 1 or 0."""
+
+    def scaled(entry: Column) -> Column:
+        return F.struct(entry.term.alias("term"), ratio_or_zero(entry.tfidf, F.col("length")).alias("weight"))
+
+    entries, length = F.collect_list(F.struct("term", "tfidf")), length_of(F.col("tfidf"))
+    vectors = corpus.fold(entries.alias("terms"), length.alias("length"))
+    return vectors.withColumn("terms", F.transform("terms", scaled)).drop("length")
 
 
 def _first_cluster(points: DataFrame, n_points: int, k: int) -> Column:
@@ -62,8 +76,9 @@ def _first_cluster(points: DataFrame, n_points: int, k: int) -> Column:
     The terms are those for which setting their sentences apart would take the most off the sum of squares.
     """
     n, mean = F.count("*"), F.avg("weight")
-    axes = points.select(F.inline("terms")).groupBy("term").agg(mean.alias("mean"), (n * mean * mean * (n_points - n)).alias("gain"))
-    seeds = axes.orderBy(rank_value(F.col("gain") / F.lit(max(n_points, 1))).desc(), "term").take(k - 1)
+    gain = n * mean * mean * (1 - n / max(n_points, 1))
+    axes = points.select(F.inline("terms")).groupBy("term").agg(mean.alias("mean"), gain.alias("gain"))
+    seeds = axes.orderBy(rank_value("gain").desc(), "term").take(k - 1)
     terms = F.lit([seed.term for seed in seeds]).cast("array<string>")
     means = F.lit([0.0, *(seed.mean for seed in seeds)])
 
@@ -72,42 +87,37 @@ def _first_cluster(points: DataFrame, n_points: int, k: int) -> Column:
         nearer_by = means[cluster] * (2 * entry.weight - means[cluster])
         return F.when(nearer_by > 0, F.struct(nearer_by.alias("nearer_by"), cluster.alias("cluster")))
 
-    return F.coalesce(F.array_max(F.transform("terms", advantage)).cluster, F.lit(0))
+    on_an_axis = F.filter("terms", lambda entry: entry.term.isin([seed.term for seed in seeds]))
+    return F.coalesce(F.array_max(F.transform(on_an_axis, advantage)).cluster, F.lit(0))
 
 
 def _centres(assigned: DataFrame, k: int) -> Lookup:
-    """Per term, ``sums``: its total weight in each cluster. The totals hold the clusters' sizes and squared lengths."""
-    counted = F.array_append("terms", F.struct(F.lit(EVERY_SENTENCE).alias("term"), F.lit(1.0).alias("weight")))
-    sums = F.array(*(F.expr(f"sum(if(cluster = {i}, total, 0))") for i in range(k)))
-    by_term = (
-        assigned.select("cluster", F.inline(counted))
-        .groupBy("term", "cluster")
-        .agg(F.sum("weight").alias("total"), F.count("*").alias("uses"))
-        .groupBy("term")
-        .agg(sums.alias("sums"), F.sum("uses").alias("uses"))
-    )
-    return Lookup(
-        by_term,
-        ["term"],
-        uses="uses",
-        sizes=F.array(*(F.expr(f"sum(if(term = '{EVERY_SENTENCE}', sums[{i}], 0))") for i in range(k))),
-        squares=F.array(*(F.expr(f"sum(if(term = '{EVERY_SENTENCE}', 0, sums[{i}] * sums[{i}]))") for i in range(k))),
-    )
-
-
-def _with_distances(assigned: DataFrame, key: list[str], centres: Lookup) -> DataFrame:
-    """Add the ``distance`` from the mean of the sentence's own cluster, and the cluster whose mean is ``nearest``."""
-    distances = (
-        f"sum(weight * (weight - {2 / size}D * sums[{i}])) + {squares / size**2}D" if size else "double('infinity')"
-        for i, (size, squares) in enumerate(zip(centres.totals["sizes"], centres.totals["squares"], strict=True))
-    )
-    folded = fold_terms(
-        assigned.withColumn("vector", F.col("terms")), key, centres, F.array(*map(F.expr, distances)).alias("distances")
-    )
-    own = F.col("distances")[F.col("cluster")]
-    # Distances count as equal unless they differ by more than rounding can explain, so copies never part ways.
-    near_enough = F.array_min("distances") + 1e-9
-    first_near = F.array_position(F.transform("distances", lambda distance: distance <= near_enough), True) - 1
+    """Per term, ``sums``: its total weight in each cluster. Those of ``EVERY_SENTENCE`` are the clusters' sizes."""
+    counted = F.concat("terms", F.array(F.struct(F.lit(EVERY_SENTENCE).alias("term"), F.lit(1.0).alias("weight"))))
+    sums = F.array(*(F.expr(f"sum(if(cluster = {cluster}, weight, 0))") for cluster in range(k)))
+    entries = assigned.select("cluster", F.inline(counted))
+    return Lookup(entries.groupBy("term").agg(sums.alias("sums"), F.count("*").alias("uses")), ["term"], uses="uses")
+
+
+def _by_cluster(centres: Lookup) -> DataFrame:
+    return centres.table.select("term", F.posexplode("sums").alias("cluster", "total")).where("total > 0")
+
+
+def _distances(assigned: DataFrame, centres: Lookup, k: int) -> DataFrame:
+    """Replace ``terms`` by the ``distance`` from the own cluster's mean, and the cluster whose mean is ``nearest``."""
+    is_size, total = F.col("term") == EVERY_SENTENCE, F.col("total")
+    clusters = _by_cluster(centres).groupBy("cluster")
+    shapes = clusters.agg(F.sum(F.when(is_size, total)), F.sum(F.when(is_size, 0.0).otherwise(total * total)))
+    # |x - m|² = Σ x(x - 2m) + |m|², where the sum needs only the sentence's own terms.
+    to_mean = {
+        cluster: f"sum(weight * (weight - {2 / size}D * sums[{cluster}])) + {squares / size**2}D"
+        for cluster, size, squares in shapes.collect()
+    }
+    distances = F.array(*(F.expr(to_mean.get(cluster, "double('infinity')")) for cluster in range(k)))
+    sentence = assigned.drop("terms").columns
+    measured = centres.join(assigned.select(*sentence, F.inline("terms"))).groupBy(sentence).agg(distances.alias("all"))
+
+    own, near_enough = F.col("all")[F.col("cluster")], F.array_min("all") + _ROUNDING_SLACK
+    first_near = F.array_position(F.array(*(F.col("all")[cluster] <= near_enough for cluster in range(k))), True) - 1
     nearest = F.when(own <= near_enough, F.col("cluster")).otherwise(first_near.cast("int"))
-    measured = folded.withColumns({"distance": F.greatest(own, F.lit(0.0)), "nearest": nearest})
-    return measured.drop("distances").withColumnRenamed("vector", "terms")
+    return measured.select(*sentence, F.greatest(own, F.lit(0.0)).alias("distance"), nearest.alias("nearest"))

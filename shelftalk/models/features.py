@@ -6,11 +6,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelftalk.functions.reviews import whole_stars
 from shelftalk.functions.weights import unit_vector
-from shelftalk.operators.tfidf import Corpus, Vocabulary
+from shelftalk.operators.vocabulary import Vocabulary
+from shelftalk.sources.scratch import store
 
 # A model's coefficients are sent to every task, so their number is bounded however large the vocabulary is.
 _MAX_FEATURE_BITS = 20
@@ -24,32 +25,30 @@ def feature_count(vocabulary: Vocabulary) -> int:
     return 2 ** min(vocabulary.n_terms.bit_length() + 1, _MAX_FEATURE_BITS)
 
 
-def hashed_scores(corpus: Corpus, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, ``hashed``: the ``(index, tfidf)`` of all its terms, in ascending order."""
-    index = F.pmod(F.hash("term"), F.lit(feature_count(corpus.vocabulary))).alias("index")
-    return corpus.scores().groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(index, "tfidf"))).alias("hashed"))
-
-
-def with_term_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``hashed``, which may be null, by ``features``.
+def term_features(scores: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """A stored table with one sparse vector ``features`` per ``key``, from rows of ``term`` and ``tfidf``.
 
     A feature is the root of the highest score hashed to it, and the vector has unit length. The root keeps a very
-    short sentence, whose few scores are large, from drowning out the rest of a review.
+    short sentence, whose few scores are large, from drowning out the rest of a review. A null term adds nothing.
     """
-    hashed = F.col("hashed")
-    highest = F.filter(hashed, lambda entry, i: ~entry["index"].eqNullSafe(F.get(hashed, i + 1)["index"]))
-    vector = _sparse_vector(
-        feature_count(vocabulary), hashed["index"], unit_vector(F.transform(hashed["tfidf"], F.sqrt))
+    entry = F.when(F.isnotnull("term"), F.struct(F.pmod(F.hash("term"), F.lit(size)).alias("index"), "tfidf"))
+    entries = F.col("entries")
+    highest = F.filter(entries, lambda this, i: ~this["index"].eqNullSafe(F.get(entries, i + 1)["index"]))
+    # No function builds a sparse vector, but this is the form in which Parquet holds one, and it is read back as such.
+    sparse_vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        unit_vector("roots").alias("values"),
     )
-    return rows.withColumn("hashed", F.coalesce(highest, F.array())).withColumn("features", vector).drop("hashed")
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    # No function builds a sparse vector, but the JSON reader accepts the form in which vectors are stored.
-    stored_form = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    examples = (
+        scores.groupBy(*key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("entries", highest)
+        .withColumn("roots", F.transform(entries["tfidf"], F.sqrt))
+        .select(*key, sparse_vector.alias("features"))
     )
-    return F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT())).vector
+    return store(examples, read_as=StructType([*examples.select(*key).schema, StructField("features", VectorUDT())]))
 
 
 def circumstance_features() -> Column:
@@ -62,5 +61,6 @@ def circumstance_features() -> Column:
     decades = (seconds - _YEAR_2020) / _SECONDS_PER_DECADE
     dated = F.coalesce(F.abs(decades) < 3, F.lit(False))
     stars = F.coalesce(whole_stars(F.col("rating")), F.lit(0))
-    values = [log_length, log_length * log_length, dated, F.when(dated, decades).otherwise(0), *(stars == n for n in range(5))]
+    age = F.when(dated, decades).otherwise(0)
+    values = [log_length, log_length * log_length, dated, age, *(stars == n for n in range(5))]
     return array_to_vector(F.array(*(value.cast("double") for value in values)))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.reviews import helpful_votes, is_praise, whole_stars
 from shelftalk.models import features
-from shelftalk.operators.preprocessing import preprocess, tokenized_sentences
-from shelftalk.operators.tfidf import Corpus, Vocabulary
+from shelftalk.operators.preprocessing import preprocess
+from shelftalk.operators.tfidf import Corpus
+from shelftalk.operators.totals import totals
+from shelftalk.operators.vocabulary import Vocabulary
 from shelftalk.sources import filesystem
-from shelftalk.sources.scratch import store_measured
+from shelftalk.sources.scratch import store
 from shelftalk.sources.stop_words import load_stop_words
 
 log = logging.getLogger(__name__)
@@ -32,13 +34,14 @@ _MAX_ITERATIONS = 20
 class Target:
     """Something to predict: the probability of a label of 1, or, given a ``scale``, a number on it.
 
-    ``examples`` makes rows with ``review_id``, the column ``label`` and ``features`` from reviews and, if the target
-    ``reads_terms``, their corpus. ``penalty`` is the weight of the L2 penalty, counted in examples.
+    ``examples`` makes a stored table with ``review_id``, the column ``label`` and ``features``. It is given the corpus
+    of the preprocessed reviews if the target ``reads_terms``, and else those reviews themselves. ``penalty`` is the
+    weight of the L2 penalty, counted in examples.
     """
 
     label: str
     output: str
-    examples: Callable[[DataFrame, Corpus | None], DataFrame]
+    examples: Callable[[Corpus], DataFrame] | Callable[[DataFrame], DataFrame]
     penalty: float
     reads_terms: bool = True
     scale: tuple[float, float] | None = None
@@ -49,21 +52,22 @@ class Target:
         return sum(self.scale or (0, 1)) / 2
 
 
-def _rated_reviews(reviews: DataFrame, corpus: Corpus) -> DataFrame:
-    rated = preprocess(reviews).select("review_id", whole_stars(F.col("rating")).alias("stars"))
-    hashed = features.hashed_scores(corpus, ["review_id"])
-    return features.with_term_features(rated.join(hashed, "review_id", "left"), corpus.vocabulary)
+def _rated_reviews(corpus: Corpus) -> DataFrame:
+    # A review without tokens has no scores, but is an example all the same.
+    without_tokens = corpus.rows.where(F.col("n_tokens") == 0).select("review_id", "rating")
+    scores = corpus.scores().unionByName(without_tokens, allowMissingColumns=True)
+    rated = scores.withColumn("stars", whole_stars(F.col("rating")))
+    return features.term_features(rated, ["review_id", "stars"], features.feature_count(corpus.vocabulary))
 
 
-def _labelled_sentences(_: DataFrame, corpus: Corpus) -> DataFrame:
-    hashed = features.hashed_scores(corpus, ["review_id", "pos", "rating"])
-    labelled = hashed.select("review_id", "pos", is_praise(F.col("rating")).cast("int").alias("label"), "hashed")
-    return features.with_term_features(labelled, corpus.vocabulary)
+def _labelled_sentences(corpus: Corpus) -> DataFrame:
+    labelled = corpus.scores().withColumn("label", is_praise(F.col("rating")).cast("int"))
+    return features.term_features(labelled, ["review_id", "pos", "label"], features.feature_count(corpus.vocabulary))
 
 
-def _voted_reviews(reviews: DataFrame, _: None) -> DataFrame:
+def _voted_reviews(reviews: DataFrame) -> DataFrame:
     label = (helpful_votes(F.col("helpful_vote")) > 0).cast("int").alias("label")
-    return preprocess(reviews).select("review_id", label, features.circumstance_features().alias("features"))
+    return store(reviews.select("review_id", label, features.circumstance_features().alias("features")))
 
 
 RATING = Target("stars", "predicted", _rated_reviews, penalty=2.0, scale=(1.0, 5.0))
@@ -86,7 +90,8 @@ class Predictor:
         model = PipelineModel.load(f"{path}/model")
         if not target.reads_terms:
             return cls(target, model)
-        return cls(target, model, Vocabulary.load(spark, f"{path}/vocabulary"), load_stop_words(spark, f"{path}/stop_words.txt"))
+        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
+        return cls(target, model, vocabulary, load_stop_words(spark, f"{path}/stop_words.txt"))
 
     def save(self, path: str) -> None:
         """Write the model, and the vocabulary and stop words that it was trained with."""
@@ -98,9 +103,11 @@ class Predictor:
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Score raw reviews. Their labels may be null."""
-        return self._apply(self.target.examples(reviews, _corpus(self.target, reviews, self.stop_words, self.vocabulary)))
+        examples, _ = _examples(self.target, reviews, self.stop_words, self.vocabulary)
+        return self.predict_examples(examples)
 
-    def _apply(self, examples: DataFrame) -> DataFrame:
+    def predict_examples(self, examples: DataFrame) -> DataFrame:
+        """Replace ``features`` by the target's output."""
         if not self.model.stages:
             value = F.lit(self.target.neutral)
         elif self.target.scale:
@@ -108,7 +115,8 @@ class Predictor:
             value = F.greatest(lowest, F.least(highest, "prediction"))
         else:
             value = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(examples).select(*examples.drop("features").columns, value.alias(self.target.output))
+        kept = examples.drop("features").columns
+        return self.model.transform(examples).select(*kept, value.alias(self.target.output))
 
 
 @dataclass(frozen=True)
@@ -122,44 +130,45 @@ class Training:
 
 def train(target: Target, reviews: DataFrame, stop_words: Collection[str] = ()) -> Training:
     """Learn ``target`` from the raw reviews that are labelled and not held out."""
-    corpus = _corpus(target, reviews, stop_words)
-    taught = F.when(~F.col("held_out"), F.col(target.label))
-    examples, labels = store_measured(
-        target.examples(reviews, corpus).withColumn("held_out", F.col("review_id") % HELD_OUT_EVERY == 0),
-        count=F.count(taught),
-        mean=F.avg(taught),
-    )
+    examples, vocabulary = _examples(target, reviews, stop_words)
+    examples = examples.withColumn("held_out", F.col("review_id") % HELD_OUT_EVERY == 0)
+    labelled, held_out = F.isnotnull(target.label), F.col("held_out")
+    taught = examples.where(labelled & ~held_out)
+    n_taught, mean = totals(taught, n=F.count("*"), mean=F.avg(target.label))
+
     stages = []
-    if labels["count"] and (target.scale or 0 < labels["mean"] < 1):
+    if n_taught and (target.scale or 0 < mean < 1):
         learner = LinearRegression(solver="l-bfgs") if target.scale else LogisticRegression(family="binomial")
         learner.setParams(
-            labelCol=target.label, regParam=target.penalty / labels["count"], standardization=False, maxIter=_MAX_ITERATIONS
+            labelCol=target.label, regParam=target.penalty / n_taught, standardization=False, maxIter=_MAX_ITERATIONS
         )
-        stages.append(learner.fit(examples.where(taught.isNotNull())))
+        stages.append(learner.fit(taught))
 
-    predictor = Predictor(target, PipelineModel(stages), corpus and corpus.vocabulary, stop_words)
-    predictions = predictor._apply(examples)
-    quality = _quality(target, predictions.where(F.col("held_out") & F.isnotnull(target.label)), labels["mean"])
+    predictor = Predictor(target, PipelineModel(stages), vocabulary, stop_words)
+    predictions = predictor.predict_examples(examples)
+    quality = _quality(target, predictions.where(labelled & held_out), mean)
     log.info("Quality of %s on held-out reviews: %s", target.output, quality)
     return Training(predictor, predictions, quality)
 
 
-def _corpus(
+def _examples(
     target: Target, reviews: DataFrame, stop_words: Collection[str], frozen: Vocabulary | None = None
-) -> Corpus | None:
+) -> tuple[DataFrame, Vocabulary | None]:
+    """The target's examples from raw reviews, and the vocabulary that their terms were scored with, if any."""
     if not target.reads_terms:
-        return None
-    tokenized = tokenized_sentences(reviews.select("review_id", "rating", "text"), stop_words)
-    return Corpus(tokenized.drop("sentence"), frozen=frozen)
+        return target.examples(preprocess(reviews)), None
+    usable = preprocess(reviews.select("review_id", "rating", "text"))
+    corpus = Corpus(usable, stop_words, keep_text=False, frozen=frozen)
+    return target.examples(corpus), corpus.vocabulary
 
 
 def _quality(target: Target, held_out: DataFrame, training_mean: float | None) -> dict[str, float | None]:
-    """For a number, the root mean squared error beside that of always predicting the mean; for a probability, the AUC."""
+    """For a number, the root mean squared error and that of always predicting the mean; for a probability, the AUC."""
     label = F.col(target.label)
     if target.scale:
         guesses = {"rmse": F.col(target.output), "baseline_rmse": F.lit(training_mean or target.neutral)}
-        errors = (F.sqrt(F.avg(F.pow(guess - label, 2))).alias(name) for name, guess in guesses.items())
-        return held_out.agg(F.count("*").alias("n_held_out"), *errors).first().asDict()
-    n_held_out, n_positive = held_out.agg(F.count("*"), F.count_if(label == 1)).first()
+        errors = {name: F.sqrt(F.avg(F.pow(guess - label, 2))) for name, guess in guesses.items()}
+        return totals(held_out, n_held_out=F.count("*"), **errors).asDict()
+    n_held_out, n_positive = totals(held_out, n=F.count("*"), positive=F.count_if(label == 1))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=target.output, labelCol=target.label)
     return {"n_held_out": n_held_out, "auc": evaluator.evaluate(held_out) if 0 < n_positive < n_held_out else None}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions import text
 from shelftalk.functions.evaluation import with_column_once
-from shelftalk.sources.scratch import store_measured
+from shelftalk.sources.scratch import store
 
 _LEADING_TERMS = 10
 _SHARE_PER_UPDATE = 0.1
@@ -42,19 +42,17 @@ def learn_topics(
     seed: int = 42,
 ) -> Topics:
     """Learn topics by online variational inference (Hoffman et al., 2010); ten ``updates`` make one pass over the data."""
-    tokens = F.flatten(F.transform(text.split_sentences("text"), lambda sentence: text.tokenize(sentence, stop_words)))
-    reviews, size = store_measured(
-        with_column_once(preprocessed, "tokens", tokens).select("asin", "tokens").where(F.size("tokens") > 0),
-        rows=F.count("*"),
-    )
-    if not size["rows"]:
+    tokens = F.flatten(text.tokens_by_sentence("text", stop_words))
+    reviews = store(with_column_once(preprocessed, "tokens", tokens).where("size(tokens) > 0").select("asin", "tokens"))
+    n_reviews = reviews.count()
+    if not n_reviews:
         schema = "asin string, topic int, share double, terms array<string>"
         return Topics([], reviews.sparkSession.createDataFrame([], schema))
 
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_buckets)
     documents = hasher.transform(reviews)
     # Each update sees at least a few thousand reviews, or all there are; so the first ones need little damping.
-    share = min(max(_SHARE_PER_UPDATE, 2000 / size["rows"]), 1.0)
+    share = min(max(_SHARE_PER_UPDATE, 2000 / n_reviews), 1.0)
     model = LDA(
         k=n_topics,
         maxIter=updates,

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelftalk.functions import text
 from shelftalk.functions.evaluation import with_column_once
 from shelftalk.operators import preprocessing, sampling
-from shelftalk.operators.tfidf import EVERY_SENTENCE, counted_terms
-from shelftalk.sources.scratch import store_measured
+from shelftalk.operators.vocabulary import EVERY_SENTENCE, counted_terms
+from shelftalk.sources.scratch import store
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -29,7 +29,9 @@ def vocabulary_size(tokenized: DataFrame, precision_bits: int = 14) -> DataFrame
         .groupBy("asin")
         .agg(F.count("*").alias("n_tokens"), F.hll_sketch_agg("term", precision_bits).alias("sketch"))
     )
-    per_book = books.select(F.lit("book").alias("scope"), "asin", "n_tokens", F.hll_sketch_estimate("sketch").alias("n_terms"))
+    per_book = books.select(
+        F.lit("book").alias("scope"), "asin", "n_tokens", F.hll_sketch_estimate("sketch").alias("n_terms")
+    )
     corpus = books.agg(
         F.lit("corpus").alias("scope"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"),
@@ -46,9 +48,10 @@ def frequent_terms(tokenized: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     terms = tokenized.select(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_FAN)).alias("salt"), counted_terms())
     for capacity in _SKETCH_CAPACITIES:
-        sketched, seen = store_measured(_sketch(terms, capacity), terms=F.sum("terms"), sentences=F.sum("sentences"))
+        sketched = store(_sketch(terms, capacity))
+        seen = sketched.select("terms", "sentences").first()
         slots = 2 ** (capacity * 4 // 3).bit_length()
-        if not seen["terms"] or _OVERCOUNT_FACTOR * seen["terms"] / slots < min_share / 2 * seen["sentences"]:
+        if seen is None or _OVERCOUNT_FACTOR * seen.terms / slots < min_share / 2 * seen.sentences:
             return (
                 sketched.select("sentences", F.inline("items"))
                 .where((F.col("count") >= min_share * F.col("sentences")) & (F.col("item") != EVERY_SENTENCE))
@@ -79,8 +82,8 @@ def length_quantiles(reviews: DataFrame, stop_words: Collection[str], percents:
         return F.struct(F.lit(measure).alias("measure"), value.cast("bigint").alias("value"))
 
     length = F.col("text_length")
-    sentences = text.split_sentences(F.when(preprocessing.DEFAULT_LIMITS.admit(length), F.col("text")))
-    sizes = F.transform(sentences, lambda sentence: F.size(text.tokenize(sentence, stop_words)))
+    usable_text = F.when(preprocessing.DEFAULT_LIMITS.admit(length), F.col("text"))
+    sizes = F.transform(text.tokens_by_sentence(usable_text, stop_words), F.size)
     per_review = F.concat(
         F.array(measured("text_length", length), measured("sentences_per_review", F.size("sizes"))),
         F.transform("sizes", lambda size: measured("tokens_per_sentence", size)),
@@ -90,7 +93,8 @@ def length_quantiles(reviews: DataFrame, stop_words: Collection[str], percents:
         .select(F.inline(per_review))
         .where((F.col("value") > 0) | (F.col("measure") == "text_length"))
     )
-    of_books = sampling.book_counts(reviews).select(F.inline(F.array(measured("reviews_per_book", F.col("n_reviews")))))
+    per_book = F.array(measured("reviews_per_book", F.col("n_reviews")))
+    of_books = sampling.book_counts(reviews).select(F.inline(per_book))
     return count_quantiles(of_texts.unionByName(of_books), percents)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.operators.preprocessing import to_sentences
 from shelftalk.operators.skew import shard_of, with_shard_count
+from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources.scratch import store
 
 # A row has to fit one task's memory. Sampled books stay far below this; see ``number_within_books`` for others.
@@ -42,9 +43,12 @@ def nest_by_review(vectors: DataFrame, review_columns: Sequence[str] = ("review_
     return vectors.groupBy(*review_columns).agg(sentences.alias("sentences"))
 
 
-def nest_by_book(vectors: DataFrame) -> DataFrame:
-    """One ``(asin, reviews, num_reviews)`` per book, from sentence vectors that carry the ``BOOK_REVIEW_KEY``."""
-    reviews = nest_by_review(vectors.repartition("asin", "part"), BOOK_REVIEW_KEY)
+def nest_by_book(corpus: Corpus) -> DataFrame:
+    """One ``(asin, reviews, num_reviews)`` per book of a corpus whose reviews have the ``BOOK_REVIEW_KEY``.
+
+    Terms are gathered into sentences, sentences into reviews and reviews into books after one and the same shuffle.
+    """
+    reviews = nest_by_review(corpus.vectors(together=("asin", "part")), BOOK_REVIEW_KEY)
     return (
         reviews.groupBy("asin", "part")
         .agg(_collect_in_order("place", F.col("sentences")).alias("reviews"), F.count("*").alias("num_reviews"))

@@ -26,8 +26,11 @@ DEFAULT_LIMITS = LengthLimits()
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """Replace ``text`` by its cleaned form and add ``text_length``."""
-    return with_column_once(reviews, "text", text.clean_text("text")).withColumn("text_length", F.length("text"))
+    """Replace ``text`` by its cleaned form, that of ``text.clean_text``, and add ``text_length``."""
+    # Stripping links mentions its input several times, so the tags go in a projection of their own.
+    untagged = reviews.withColumn("text", text.strip_tags("text"))
+    cleaned = with_column_once(untagged, "text", text.tidy_spaces(text.strip_links("text")))
+    return cleaned.withColumn("text_length", F.length("text"))
 
 
 def preprocess(reviews: DataFrame, limits: LengthLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -35,9 +38,13 @@ def preprocess(reviews: DataFrame, limits: LengthLimits = DEFAULT_LIMITS) -> Dat
     return clean_reviews(reviews).where(limits.admit(F.col("text_length")))
 
 
-def to_sentences(reviews: DataFrame, min_length: int = text.MIN_SENTENCE_LENGTH) -> DataFrame:
-    """One row per sentence: ``text`` gives way to ``pos``, counted from 0, and ``sentence``."""
-    sentences = F.posexplode(text.split_sentences("text", min_length)).alias("pos", "sentence")
+def to_sentences(reviews: DataFrame, min_length: int = text.MIN_SENTENCE_LENGTH, outer: bool = False) -> DataFrame:
+    """One row per sentence: ``text`` gives way to ``pos``, counted from 0, and ``sentence``.
+
+    With ``outer``, a review without sentences keeps one row, in which both are null.
+    """
+    generate = F.posexplode_outer if outer else F.posexplode
+    sentences = generate(text.split_sentences("text", min_length)).alias("pos", "sentence")
     return reviews.select("*", sentences).drop("text", "text_length")
 
 

@@ -28,25 +28,23 @@ def preprocess_profile(preprocessed: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_profile(corpus: Corpus, n_reviews: int) -> DataFrame:
+def tfidf_profile(corpus: Corpus) -> DataFrame:
     """One row: stage counts, and tokens per sentence, sentences per review and reviews per book.
 
-    ``n_reviews`` is the number of reviews that the corpus was split from. The averages and extremes cover only
-    sentences with a token, and the reviews and books that have one.
+    The averages and extremes cover only sentences with a token, and the reviews and books that have one. At each
+    level a count of 0 is therefore turned into null, which the aggregates of the next level pass over.
     """
-    reviews = (
-        corpus.sentences.where(F.col("n_tokens") > 0)
-        .groupBy(*dict.fromkeys([*corpus.review_key, "asin"]))
-        .agg(
-            F.count("*").alias("sentences"),
-            F.sum("n_tokens").alias("tokens"),
-            F.min("n_tokens").alias("min_tokens"),
-            F.max("n_tokens").alias("max_tokens"),
-        )
+    tokens = F.nullifzero("n_tokens")
+    reviews = corpus.rows.groupBy(*dict.fromkeys([*corpus.review_key, "asin"])).agg(
+        F.nullifzero(F.count(tokens)).alias("sentences"),
+        F.sum(tokens).alias("tokens"),
+        F.min(tokens).alias("min_tokens"),
+        F.max(tokens).alias("max_tokens"),
     )
     token_range = [F.min("min_tokens").alias("min_tokens"), F.max("max_tokens").alias("max_tokens")]
     books = reviews.groupBy("asin").agg(
-        F.count("*").alias("reviews"),
+        F.count("*").alias("all_reviews"),
+        F.nullifzero(F.count("sentences")).alias("reviews"),
         F.sum("sentences").alias("sentences"),
         F.sum("tokens").alias("tokens"),
         *token_range,
@@ -54,11 +52,11 @@ def tfidf_profile(corpus: Corpus, n_reviews: int) -> DataFrame:
         F.max("sentences").alias("max_sentences"),
     )
     return books.agg(
-        F.lit(n_reviews).cast("bigint").alias("total_reviews"),
+        F.coalesce(F.sum("all_reviews"), F.lit(0)).alias("total_reviews"),
         F.lit(corpus.vocabulary.n_sentences).cast("bigint").alias("total_sentences"),
         F.coalesce(F.sum("sentences"), F.lit(0)).alias("scored_sentences"),
         F.lit(corpus.vocabulary.n_terms).cast("bigint").alias("vocabulary_size"),
-        F.count("*").alias("total_books"),
+        F.count("reviews").alias("total_books"),
         (F.sum("tokens") / F.sum("sentences")).alias("avg_tokens"),
         *token_range,
         (F.sum("sentences") / F.sum("reviews")).alias("avg_sentences"),
@@ -84,7 +82,7 @@ def cleaning_effects(reviews: DataFrame, limits: LengthLimits = DEFAULT_LIMITS)
     )
     length = F.col("length")
     outcome = (
-        F.when(length.isNull(), "null_text")
+        F.when(F.isnull("raw_length"), "null_text")
         .when(length == 0, "empty")
         .when(length < limits.shortest, "too_short")
         .when(length > limits.longest, "too_long")
@@ -95,5 +93,5 @@ def cleaning_effects(reviews: DataFrame, limits: LengthLimits = DEFAULT_LIMITS)
         F.count_if("had_tags").alias("n_with_tags"),
         F.count_if("had_links").alias("n_with_links"),
         F.coalesce(F.sum("raw_length"), F.lit(0)).alias("raw_chars"),
-        F.coalesce(F.sum(length), F.lit(0)).alias("clean_chars"),
+        F.sum(length).alias("clean_chars"),
     )

@@ -33,15 +33,25 @@ def shortlist(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return top_per_group(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
 
 
-def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of a whole-number ``amount`` over all earlier rows in a unique ``order``.
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``range``, which cuts the rows into even stretches of ``order``. They are stored, so the cuts stay put."""
+    return store(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
 
-    The rows are cut into ranges of the order. Each range adds up its own rows and starts from the total of the
-    ranges before it, so all that is gathered is one number per range.
+
+def with_total_before(
+    ranged: DataFrame, order: Sequence[Column | str], amount: Column, name: str, below: int | None = None
+) -> DataFrame:
+    """Replace ``range`` by ``name``: the sum of a whole-number ``amount`` over all earlier rows in a unique ``order``.
+
+    ``range`` numbers a bounded series of stretches of that order from 0. Each range adds up its own rows and starts
+    from the total of the ranges before it, so all that is gathered is one number per range. With ``below``, only the
+    rows with a smaller total are returned, and the ranges that start beyond it are not even sorted.
     """
-    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})[_range]")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, start + F.sum(amount).over(so_far) - amount).drop("_range")
+    sums = dict(ranged.groupBy("range").agg(F.sum(amount)).collect())
+    starts = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[F.col("range")]
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = start + F.sum(amount).over(so_far) - amount
+    if below is None:
+        return ranged.withColumn(name, before).drop("range")
+    return ranged.where(start < below).withColumn(name, before).where(F.col(name) < below).drop("range")

@@ -1,7 +1,6 @@
 """Reports for choosing the sampling rules: what they keep, and how they distort the corpus."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +10,7 @@ from shelftalk.functions import text, weights
 from shelftalk.functions.reviews import whole_stars
 from shelftalk.operators import preprocessing, sampling
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
-from shelftalk.operators.tfidf import Vocabulary, document_frequencies
+from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 
 
 def threshold_sweep(counts: DataFrame, minimums: Sequence[int], caps: Sequence[int]) -> DataFrame:
@@ -36,19 +35,14 @@ def threshold_sweep(counts: DataFrame, minimums: Sequence[int], caps: Sequence[i
 
 def rating_bias(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> DataFrame:
     """The mix of stars, with mean votes and text length, among the valid, the capped and the sampled reviews."""
-    stages = {
-        "valid": sampling.valid_reviews,
-        "capped": lambda reviews: sampling.cap_reviews(reviews, rules),
-        "sampled": lambda reviews: sampling.sample_books(reviews, rules).reviews,
-    }
     # Measured up front, so that ranking shuffles the lengths and not the texts.
-    measured = raw.withColumns({"stars": F.coalesce(whole_stars(F.col("rating")), F.lit(0)), "length": F.length("text")})
-    mixes = (
-        keep(measured).select(F.lit(stage).alias("stage"), "stars", "helpful_up", "length")
-        for stage, keep in stages.items()
-    )
+    stars = F.coalesce(whole_stars(F.col("rating")), F.lit(0))
+    measured = raw.withColumns({"stars": stars, "length": F.length("text")})
+    valid = sampling.valid_reviews(measured).withColumn("stage", F.lit("valid"))
+    capped = sampling.sample_books(raw, rules).books.join(sampling.cap_reviews(measured, rules), "left")
+    later_stages = F.when(F.isnull("review_count"), F.lit(["capped"])).otherwise(F.lit(["capped", "sampled"]))
     return (
-        reduce(DataFrame.unionByName, mixes)
+        valid.unionByName(capped.withColumn("stage", F.explode(later_stages)).drop("review_count"))
         .groupBy("stage", "stars")
         .agg(
             F.count("*").alias("n_reviews"),
@@ -62,7 +56,8 @@ def rating_bias(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> DataFra
 def book_attrition(capped: DataFrame, stop_words: Collection[str], rules: SamplingRules = DEFAULT_RULES) -> DataFrame:
     """Per capped book, the reviews left after cleaning and after tokenizing, and whether they are now too few."""
     kept = preprocessing.DEFAULT_LIMITS.admit(F.col("text_length"))
-    has_token = F.exists(text.split_sentences("text"), lambda sentence: F.size(text.tokenize(sentence, stop_words)) > 0)
+    sentences = text.split_sentences("text")
+    has_token = F.exists(sentences, lambda sentence: F.size(text.tokenize(sentence, stop_words)) > 0)
     return (
         preprocessing.clean_reviews(capped)
         .groupBy("asin")

@@ -13,6 +13,9 @@ from shelftalk.sources.scratch import store
 
 WORKING_COLUMNS = ("reviewText", "summary", "overall", "helpful_up", "helpful_total")
 
+# Books are drawn in ranges of their lots, which are told apart by this many leading hexadecimal digits.
+_RANGE_DIGITS = 3
+
 
 @dataclass(frozen=True)
 class SamplingRules:
@@ -36,8 +39,9 @@ DEFAULT_RULES = SamplingRules()
 
 @dataclass(frozen=True)
 class Sample:
-    """The sampled reviews, and one row with how many reviews and books were left after each stage."""
+    """The drawn books, their capped reviews, and one row with how much was left after each stage."""
 
+    books: Lookup
     reviews: DataFrame
     counts: DataFrame
 
@@ -102,13 +106,13 @@ def select_books(counts: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> Dat
     Returns ``asin``, ``review_count`` and ``reviews_before``. The last book is taken whole. The order is a hash of
     seed and key, so it does not depend on how the data lies, and a larger target only adds books.
     """
+    lot = F.md5(F.concat(F.lit(f"{rules.seed}:"), "asin"))
     books = counts.where("qualified").select(
         "asin",
         F.col("n_capped").alias("review_count"),
-        F.md5(F.concat(F.lit(f"{rules.seed}:"), "asin")).alias("_lot"),
+        F.conv(F.substring(lot, 1, _RANGE_DIGITS), 16, 10).cast("int").alias("range"),
     )
-    drawn = with_total_before(books, ["_lot", "asin"], F.col("review_count"), "reviews_before")
-    return drawn.where(F.col("reviews_before") < rules.target).drop("_lot")
+    return with_total_before(books, [lot, "asin"], F.col("review_count"), "reviews_before", below=rules.target)
 
 
 def sample_books(
@@ -125,7 +129,7 @@ def sample_books(
     order = most_helpful_first(tie_break)
     contenders = shortlist(drawn.join(valid_reviews(raw)).drop("review_count"), ["asin"], order, rules.cap)
     reviews = top_per_group(contenders, ["asin"], order, rules.cap).drop("rank")
-    return Sample(reviews, _stage_counts(counts, drawn.table))
+    return Sample(drawn, reviews, _stage_counts(counts, drawn.table))
 
 
 def _stage_counts(counts: DataFrame, drawn: DataFrame) -> DataFrame:

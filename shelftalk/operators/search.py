@@ -1,45 +1,48 @@
 """Searching the review sentences for phrases."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.functions import text, weights
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
-from shelftalk.operators.tfidf import Corpus, Vocabulary, fold_terms, restored
+from shelftalk.operators.tfidf import Corpus
 
 
-def search_sentences(corpus: Corpus, phrases: DataFrame, stop_words: Collection[str], k: int = 10) -> DataFrame:
+def search_sentences(corpus: Corpus, phrases: DataFrame, k: int = 10) -> DataFrame:
     """For each ``(phrase_id, phrase)``, the ``k`` sentences whose vectors have the greatest cosine with the phrase's.
 
-    The sentences are scanned against an index of the phrases, so only those that share a term with one are shuffled.
+    The scores are scanned once against an index of the phrases. Only numbers are shuffled and ranked; the texts are
+    fetched afterwards, for the sentences that were found.
     """
-    vocabulary, match_key = corpus.vocabulary, ["phrase_id", *corpus.sentence_key]
+    key, tfidf = corpus.sentence_key, F.col("tfidf")
+    hit = F.when(F.isnotnull("phrases"), F.struct(tfidf, "phrases"))
     matches = (
-        _phrase_index(phrases, stop_words, vocabulary)
-        .join(corpus.sentences.select("*", F.inline("terms")))
-        .select("*", F.inline("phrases"))
-        .groupBy(match_key)
-        .agg(*map(restored, ["asin", "sentence", "terms"]), F.sum(F.col("weight") * vocabulary.tfidf).alias("dot"))
+        _phrase_index(corpus, phrases)
+        .join(corpus.scores(), "left")
+        .groupBy(key)
+        .agg(weights.length_of(tfidf).alias("length"), F.collect_list(hit).alias("hits"))
+        .select(*key, "length", F.inline("hits"))
+        .select(*key, "length", tfidf, F.inline("phrases"))
+        .groupBy(*key, "phrase_id")
+        .agg(F.sum(F.col("weight") * tfidf / F.col("length")).alias("similarity"))
     )
-    measured = fold_terms(matches, match_key, vocabulary, weights.length_of(vocabulary.tfidf).alias("length"))
-    scored = measured.withColumn("similarity", F.col("dot") / F.col("length"))
-    best = top_per_group(scored, ["phrase_id"], [weights.rank_value("similarity").desc(), *corpus.sentence_key], k)
-    return best.select("phrase_id", "rank", *corpus.sentence_key, "asin", "sentence", "similarity")
+    best = top_per_group(matches, ["phrase_id"], [weights.rank_value("similarity").desc(), *key], k)
+    found = best.groupBy(key).agg(F.collect_list(F.struct("phrase_id", "rank", "similarity")).alias("found"))
+    with_texts = Lookup(found, key).join(corpus.sentences).select("*", F.inline("found"))
+    return with_texts.select("phrase_id", "rank", *key, "asin", "sentence", "similarity")
 
 
-def _phrase_index(phrases: DataFrame, stop_words: Collection[str], vocabulary: Vocabulary) -> Lookup:
-    """Per term of positive weight: its ``df`` and the ``phrases`` that use it, with its weight in their unit vectors."""
-    counted = phrases.select("phrase_id", F.inline(weights.term_counts(text.tokenize("phrase", stop_words))))
-    weight = F.col("n") * vocabulary.idf
+def _phrase_index(corpus: Corpus, phrases: DataFrame) -> Lookup:
+    """Per term of positive weight, the ``phrases`` that use it, with its weight in their unit vectors."""
+    counted = phrases.select("phrase_id", F.inline(weights.term_counts(text.tokenize("phrase", corpus.stop_words))))
+    weight = F.col("n") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("phrase_id")))
     index = (
-        vocabulary.join(counted)
+        counted.join(corpus.vocabulary.terms(), "term")
         .where(weight > 0)
         .withColumn("weight", weight / length)
-        .groupBy("term", "df")
+        .groupBy("term")
         .agg(F.collect_list(F.struct("phrase_id", "weight")).alias("phrases"))
     )
     return Lookup(index, ["term"])

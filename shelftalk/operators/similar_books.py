@@ -21,10 +21,12 @@ _ROUNDING_SLACK = 1e-6
 
 
 def similar_books(book_vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``(asin_a, asin_b, similarity)`` for all pairs from ``book_level_tfidf`` with a cosine of ``threshold`` or more."""
+    """``(asin_a, asin_b, similarity)`` for all books of ``book_level_tfidf`` whose cosine is ``threshold`` or more."""
     bound = threshold - _ROUNDING_SLACK
-    entries = store(_unit_entries(book_vectors, bound))
-    pairs = _cosines(_candidates(entries.where("indexed"), bound), entries)
+    entries = _unit_entries(book_vectors, bound)
+    candidates = store(_candidates(store(entries.where("indexed")), bound))
+    involved = Lookup(candidates.select(F.explode(F.array("asin", "other")).alias("asin")).distinct(), ["asin"])
+    pairs = _cosines(candidates, store(involved.join(entries).select("asin", "n_terms", "term", "weight")))
     return pairs.where(rank_value("similarity") >= threshold)
 
 

@@ -1,13 +1,15 @@
 """Joins and groupings that hold up when one book or one term has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelftalk import settings
-from shelftalk.sources.scratch import store_measured
+from shelftalk.operators.totals import totals
+from shelftalk.sources.scratch import store_sized
 
 _FIELD_BYTES = 8
 
@@ -15,50 +17,53 @@ _FIELD_BYTES = 8
 class Lookup:
     """A stored table with one row per key, to be joined to many rows per key.
 
-    The table is measured once it is stored, and ``join`` chooses its plan from the measurements:
+    ``join`` chooses its plan by measuring what was stored:
 
     * A table within the broadcast limit is broadcast.
     * Otherwise, if no key is hot, both sides are shuffled.
     * Otherwise the most used keys are broadcast, and only the rows of the other keys are shuffled.
 
     ``uses`` names the column that says how many rows will ask for each key. Without it they are counted when needed.
-    Further ``aggregates`` over the table are computed along with them and returned in ``totals``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None, **aggregates: Column):
+    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None):
         self.keys = list(keys)
+        self.table, self._file_bytes = store_sized(table)
         self._uses = uses
-        self._row_bytes = F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema))
-        if uses is not None:
-            aggregates.update(all_uses=F.sum(uses), most_uses=F.max(uses))
-        self.table, self.totals = store_measured(table, rows=F.count("*"), bytes=F.sum(self._row_bytes), **aggregates)
-
-    def __len__(self) -> int:
-        return self.totals["rows"]
+        self._limit = settings.broadcast_bytes(table.sparkSession)
 
     @property
     def is_broadcast(self) -> bool:
-        """Whether the whole table is within the broadcast limit."""
-        return (self.totals["bytes"] or 0) <= settings.broadcast_bytes(self.table.sparkSession)
+        """Whether the whole table is within the broadcast limit. For a small one its files tell, without a job."""
+        return self._file_bytes <= self._limit or (self._measured.bytes or 0) <= self._limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's columns added. ``how`` is inner or left."""
-        spark = self.table.sparkSession
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if self._uses is None:
             return self._count_uses_and_join(rows, how)
-        if self.totals["most_uses"] <= settings.group_rows(spark):
+        if self._measured.most_uses <= settings.group_rows(self.table.sparkSession):
             return rows.join(self.table.hint("merge"), self.keys, how)
+        return self._join_popular_keys_apart(rows, how)
+
+    @cached_property
+    def _row_bytes(self) -> Column:
+        return F.expr(" + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in self.table.schema))
+
+    @cached_property
+    def _measured(self) -> Row:
+        uses = self._uses or F.lit(1)
+        return totals(self.table, bytes=F.sum(self._row_bytes), all_uses=F.sum(uses), most_uses=F.max(uses))
 
+    def _join_popular_keys_apart(self, rows: DataFrame, how: str) -> DataFrame:
         # A key is popular if its share of all uses is at least its share of the broadcast limit. The shares of the
         # uses add up to 1, so the popular keys fit the limit; every other key has a tiny share of the rows.
-        is_popular = F.col(self._uses) / self.totals["all_uses"] * settings.broadcast_bytes(spark) >= self._row_bytes
-        popular = self.table.where(is_popular)
+        is_popular = F.col(self._uses) / self._measured.all_uses * self._limit >= self._row_bytes
+        popular, others = self.table.where(is_popular), self.table.where(~is_popular)
+        popular_rows = rows.join(F.broadcast(popular), self.keys)
         other_rows = rows.join(F.broadcast(popular.select(self.keys)), self.keys, "left_anti")
-        return rows.join(F.broadcast(popular), self.keys).unionByName(
-            other_rows.join(self.table.where(~is_popular).hint("merge"), self.keys, how)
-        )
+        return popular_rows.unionByName(other_rows.join(others.hint("merge"), self.keys, how))
 
     def _count_uses_and_join(self, rows: DataFrame, how: str) -> DataFrame:
         # Keys that the table lacks are listed too, since one of them may be the hot one.
@@ -98,11 +103,11 @@ def with_shard_count(rows: DataFrame, keys: Sequence[str], max_rows: int | None
 def _count_shards(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     # The count reads only the key columns. Groups are matched by hash, so that a null key is a group like any other.
     keyed = rows.withColumn("_group", F.xxhash64(*keys))
-    sizes = keyed.groupBy("_group").agg(F.ceil(F.count("*") / max_rows).alias("n_shards"))
-    hot = Lookup(sizes.where(F.col("n_shards") > 1), ["_group"])
-    if not hot:
+    hot = keyed.groupBy("_group").agg(F.ceil(F.count("*") / max_rows).alias("n_shards")).where("n_shards > 1")
+    if hot.isEmpty():
         return None
-    return hot.join(keyed, "left").select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
+    counted = Lookup(hot, ["_group"]).join(keyed, "left")
+    return counted.select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
 
 
 def shard_of(*identity: Column | str) -> Column:

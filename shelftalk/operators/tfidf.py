@@ -1,30 +1,71 @@
-"""TF-IDF with the sentence as the document."""
+"""TF-IDF scores and vectors."""
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions import weights
-from shelftalk.operators.ranking import with_total_before
+from shelftalk.operators.preprocessing import to_sentences, with_tokens
 from shelftalk.operators.skew import Lookup
-from shelftalk.sources import schemas
-from shelftalk.sources.files import read_parquet, write_parquet
+from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.sources.scratch import store
 
-# Every sentence is counted as holding the empty term. Its df is thus the number of sentences, which lets one
-# aggregation and one table, batch or streaming, hold all that IDF needs.
-EVERY_SENTENCE = ""
 
+class Corpus:
+    """The sentences of some reviews, tokenized and stored once, with the vocabulary counted from them.
+
+    ``sentences`` has the columns of the reviews, with ``pos``, ``sentence``, ``n_tokens`` and ``terms``, an array of
+    ``(term, tf)``, in place of ``text``. ``rows`` has in addition one row, with a null ``pos``, for each review without
+    sentences.
+
+    The methods share two options. ``sentences`` picks some of the corpus's own to work on; their weights stay those of
+    the whole. ``together`` names the columns, such as the book, by which the result will be grouped next. The rows
+    are then shuffled by those columns, and no later step on such a group has to shuffle them again.
+    """
+
+    def __init__(
+        self,
+        reviews: DataFrame,
+        stop_words: Collection[str] = (),
+        review_key: Sequence[str] = ("review_id",),
+        keep_text: bool = True,
+        frozen: Vocabulary | None = None,
+    ):
+        """Split and tokenize the ``text`` of ``reviews`` as it stands. ``review_key`` identifies a review.
+
+        Without ``keep_text`` the column ``sentence`` is left out, which is most of the bytes. With a ``frozen``
+        vocabulary, the sentences are scored against that and are not counted themselves.
+        """
+        self.stop_words = stop_words
+        self.review_key = list(review_key)
+        self.sentence_key = [*review_key, "pos"]
 
-def counted_terms() -> Column:
-    """A generator of the terms under which a tokenized sentence counts: its distinct tokens and ``EVERY_SENTENCE``."""
-    return F.explode(F.array_append(F.array_distinct("tokens"), EVERY_SENTENCE)).alias("term")
+        tokenized = with_tokens(to_sentences(reviews, outer=True), stop_words)
+        counted = tokenized.withColumns({"n_tokens": F.size("tokens"), "terms": weights.term_frequencies("tokens")})
+        self.rows = store(counted.drop("tokens") if keep_text else counted.drop("tokens", "sentence"))
+        self.sentences = self.rows.where(F.isnotnull("pos"))
+        self.vocabulary = frozen or Vocabulary(document_frequencies(self.sentences, F.col("terms.term")))
 
+    def scores(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """One row per sentence and term, as from ``explode_terms``, with ``term`` and ``tfidf``."""
+        rows = (self.sentences if sentences is None else sentences).drop("n_tokens")
+        # A broadcast join leaves rows where they are, so they can be shuffled early, while they are still compact.
+        if together and self.vocabulary.is_broadcast:
+            rows, together = rows.repartition(*together), ()
+        scores = self.vocabulary.score(explode_terms(rows)).drop("tf", "df")
+        return scores.repartition(*together) if together else scores
+
+    def fold(self, *aggregates: Column, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The sentences that have a token, with aggregates over their rows of ``scores``."""
+        rows = self.sentences if sentences is None else sentences
+        key = list(dict.fromkeys([*self.sentence_key, *together]))
+        carried = rows.drop(*key, "n_tokens", "terms").columns
+        return self.scores(rows, together).groupBy(key).agg(*map(restored, carried), *aggregates)
 
-def document_frequencies(tokenized: DataFrame) -> DataFrame:
-    """``(term, df)`` over tokenized sentences, including the row of ``EVERY_SENTENCE``."""
-    return tokenized.select(counted_terms()).groupBy("term").agg(F.count("*").alias("df"))
+    def vectors(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The sentences that have a token, with ``tfidf_vector``."""
+        return self.fold(collect_vector(F.col("tfidf")), sentences=sentences, together=together or self.review_key)
 
 
 def term_frequency_rows(tokenized: DataFrame) -> DataFrame:
@@ -33,127 +74,39 @@ def term_frequency_rows(tokenized: DataFrame) -> DataFrame:
     return counted.withColumn("tf", F.col("n") / F.size("tokens")).drop("tokens")
 
 
-def with_terms(tokenized: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by their number ``n_tokens`` and by ``terms``, an array of ``(term, tf)``."""
-    added = {"n_tokens": F.size("tokens"), "terms": weights.term_frequencies("tokens")}
-    return tokenized.withColumns(added).drop("tokens")
-
-
-def explode_terms(rows: DataFrame, once: Collection[str] = ("sentence",)) -> DataFrame:
+def explode_terms(rows: DataFrame) -> DataFrame:
     """One row per entry of the array ``terms``, with the entry's fields. ``is_first`` marks one entry of each row.
 
-    The columns named in ``once`` are filled on that entry alone, so that a text is not shuffled once per term.
-    ``restored`` gets them back when the entries are grouped again.
+    A column ``sentence`` is filled on that entry alone, so that the text is not sorted or shuffled once per term.
+    ``restored`` gets it back when the entries are grouped again.
     """
-    kept = (f"if(_place = 0, `{name}`, null) AS `{name}`" if name in once else name for name in rows.drop("terms").columns)
+    is_first = F.col("_place") == 0
+    kept = (
+        F.when(is_first, F.col(name)).alias(name) if name == "sentence" else name for name in rows.drop("terms").columns
+    )
     exploded = rows.select("*", F.posexplode("terms").alias("_place", "_entry"))
-    return exploded.selectExpr(*kept, "_entry.*", "_place = 0 AS is_first")
+    return exploded.select(*kept, "_entry.*", is_first.alias("is_first"))
 
 
 def restored(name: str) -> Column:
-    """Aggregate: the value of a column that ``explode_terms`` filled once."""
+    """Aggregate: the value of a sentence's own column, from the rows of its terms."""
     return F.first(name, ignorenulls=True).alias(name)
 
 
-def fold_terms(rows: DataFrame, key: Sequence[str], lookup: Lookup, *aggregates: Column) -> DataFrame:
-    """Look up every entry of the array ``terms`` and aggregate the results back to one row per ``key``.
-
-    The aggregates see the entry's fields and the lookup's columns, which are null for an unknown term. The other
-    columns of ``rows`` are kept. Rows without terms vanish.
-    """
-    carried = rows.drop(*key, "terms").columns
-    return lookup.join(explode_terms(rows, carried), "left").groupBy(*key).agg(*map(restored, carried), *aggregates)
-
-
 def collect_vector(tfidf: Column) -> Column:
     """Aggregate: ``tfidf_vector``, an array of ``(term, tfidf)`` by term ascending."""
     return F.sort_array(F.collect_list(F.struct("term", tfidf.alias("tfidf")))).alias("tfidf_vector")
 
 
-class Vocabulary(Lookup):
-    """The stored document frequencies of a corpus, from which any sentence can be scored."""
-
-    def __init__(self, frequencies: DataFrame):
-        """``frequencies`` is shaped like the result of ``document_frequencies``."""
-        super().__init__(frequencies, ["term"], uses="df")
-        self.n_sentences: int = self.totals["most_uses"] or 0
-        self.n_terms: int = max(len(self) - 1, 0)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a vocabulary that ``save`` wrote."""
-        return cls(read_parquet(spark, path, schemas.TERM_COUNTS))
-
-    def save(self, path: str) -> None:
-        """Freeze the vocabulary as a Parquet folder."""
-        write_parquet(self.table, path)
-
-    @property
-    def idf(self) -> Column:
-        """The IDF of a row that was joined to the vocabulary. An unknown term counts as being in no sentence."""
-        return weights.idf(self.n_sentences, F.coalesce("df", F.lit(0)))
-
-    @property
-    def tfidf(self) -> Column:
-        """The score of a row with ``tf`` that was joined to the vocabulary."""
-        return F.col("tf") * self.idf
-
-    def score(self, entries: DataFrame) -> DataFrame:
-        """Add ``tfidf`` to rows with ``term`` and ``tf``, and ``df``, which is null for an unknown term."""
-        return self.join(entries, "left").withColumn("tfidf", self.tfidf)
-
-    def terms(self) -> DataFrame:
-        """``(term, df, idf)`` for every term."""
-        return self.table.where(F.col("term") != EVERY_SENTENCE).withColumn("idf", self.idf)
-
-    def numbered(self) -> DataFrame:
-        """``(number, term, df, idf)``, numbered from 0 without gaps by ``df`` descending, then term."""
-        numbered = with_total_before(self.terms(), [F.desc("df"), "term"], F.lit(1), "number")
-        return numbered.select("number", "term", "df", "idf")
-
-
-class Corpus:
-    """Tokenized sentences, stored once, with the vocabulary counted from them.
-
-    ``sentences`` has the columns of the input, with ``n_tokens`` and ``terms`` in place of ``tokens``. Drop columns
-    that are not needed, such as ``sentence``, beforehand. ``review_key`` names the columns that identify a review.
-
-    Each method can be given some of the corpus's ``sentences`` to work on; the weights stay those of the whole.
-    """
-
-    def __init__(
-        self, tokenized: DataFrame, review_key: Sequence[str] = ("review_id",), frozen: Vocabulary | None = None
-    ):
-        """With a ``frozen`` vocabulary, the sentences are scored against that and are not counted themselves."""
-        self.review_key = list(review_key)
-        self.sentence_key = [*review_key, "pos"]
-        self.sentences = store(with_terms(tokenized))
-        distinct_tokens = self.sentences.select(F.col("terms.term").alias("tokens"))
-        self.vocabulary = Vocabulary(document_frequencies(distinct_tokens)) if frozen is None else frozen
-
-    def scores(self, sentences: DataFrame | None = None) -> DataFrame:
-        """One row per sentence and term, as from ``explode_terms``, with ``term`` and ``tfidf``."""
-        entries = explode_terms((self.sentences if sentences is None else sentences).drop("n_tokens"))
-        return self.vocabulary.score(entries).drop("tf", "df")
-
-    def vectors(self, sentences: DataFrame | None = None) -> DataFrame:
-        """The sentences that have a token, with ``tfidf_vector``."""
-        return self.fold(collect_vector(self.vocabulary.tfidf), sentences=sentences)
-
-    def fold(self, *aggregates: Column, sentences: DataFrame | None = None) -> DataFrame:
-        """The sentences that have a token, with aggregates over their terms, such as a sum of ``vocabulary.tfidf``."""
-        rows = self.sentences if sentences is None else sentences
-        return fold_terms(rows.drop("n_tokens"), self.sentence_key, self.vocabulary, *aggregates)
-
-
 def indexed_unit_vectors(corpus: Corpus, numbered: DataFrame) -> DataFrame:
     """Each sentence's vector as ascending term numbers (``indices``) and ``weights`` of Euclidean length 1."""
-    entries = F.sort_array(F.collect_list(F.struct("number", (F.col("tf") * F.col("idf")).alias("tfidf"))))
-    vectors = fold_terms(
-        corpus.sentences.select(*corpus.sentence_key, "terms"),
-        corpus.sentence_key,
-        Lookup(numbered, ["term"], uses="df"),
-        entries.alias("entries"),
+    entries = corpus.sentences.select(*corpus.sentence_key, F.inline("terms"))
+    entry = F.struct("number", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    vectors = (
+        Lookup(numbered, ["term"], uses="df")
+        .join(entries)
+        .groupBy(corpus.sentence_key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
     return vectors.select(
         *corpus.sentence_key,
@@ -173,5 +126,5 @@ def book_level_tfidf(tokenized: DataFrame) -> DataFrame:
     sizes = counts.groupBy("asin").agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_terms"))
     books = Lookup(sizes, ["asin"], uses="n_terms")
     terms = Lookup(counts.groupBy("term").agg(F.count("*").alias("n_books")), ["term"], uses="n_books")
-    tfidf = F.col("n") / F.col("n_tokens") * weights.idf(len(books), F.col("n_books"))
+    tfidf = F.col("n") / F.col("n_tokens") * weights.idf(books.table.count(), F.col("n_books"))
     return books.join(terms.join(counts)).select("asin", "term", "n", "n_books", tfidf.alias("tfidf"))

@@ -97,7 +97,7 @@ def review_vectors_parquet(
 ) -> DataFrame:
     """Store all sentence vectors as Parquet, nested by review, and read them back."""
     folder = output_dir or scratch_path(spark, "review_vectors")
-    vectors = inputs.corpus(spark, data_dir, "asin", "sentence").vectors()
+    vectors = inputs.corpus(spark, data_dir, "asin", keep_text=True).vectors()
     files.write_parquet(nesting.nest_by_review(vectors), folder, mode, single_file)
     return files.read_parquet(spark, folder, schemas.REVIEW_VECTORS)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk.operators.preprocessing import tokenized_sentences
+from shelftalk.operators.preprocessing import preprocess, tokenized_sentences
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources import stop_words as stop_lists
 from shelftalk.sources.tables import read_spread, read_table
@@ -23,6 +23,7 @@ def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized_sentences(reviews(spark, data_dir), stop_words(spark, data_dir))
 
 
-def corpus(spark: SparkSession, data_dir: str, *carried: str) -> Corpus:
-    """The corpus of all usable reviews, storing only the ``carried`` columns beside each sentence's key and terms."""
-    return Corpus(tokenized(spark, data_dir).select("review_id", "pos", *carried, "tokens"))
+def corpus(spark: SparkSession, data_dir: str, *carried: str, keep_text: bool = False) -> Corpus:
+    """The corpus of all usable reviews. Of their other columns it stores only the ``carried`` ones."""
+    usable = preprocess(reviews(spark, data_dir).select("review_id", *carried, "text"))
+    return Corpus(usable, stop_words(spark, data_dir), keep_text=keep_text)

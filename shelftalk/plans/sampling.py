@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators import sample_reports, sampling
+from shelftalk.operators.totals import totals
 from shelftalk.plans import inputs
 from shelftalk.plans.shared_sql import CORPUS, SAMPLING
-from shelftalk.sources.scratch import store_measured
+from shelftalk.sources.scratch import store
 from shelftalk.sources.tables import read_table
 
 SWEPT_MINIMUMS = (1, 5, 10, 20, 50)
@@ -59,8 +60,8 @@ CAP_REVIEWS_SQL = f"WITH {SAMPLING} SELECT review_id, asin, helpful_up, reviewTe
 
 def select_books_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books drawn, in a reproducible random order, until they hold half of the capped corpus."""
-    counts, corpus = store_measured(sampling.book_counts(read_table(spark, data_dir, "reviews")), size=F.sum("n_capped"))
-    half = ((corpus["size"] or 0) + 1) // 2
+    counts = store(book_review_counts(spark, data_dir))
+    half = ((totals(counts, capped=F.sum("n_capped")).capped or 0) + 1) // 2
     return sampling.select_books(counts, replace(sampling.DEFAULT_RULES, target=half))
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.functions import weights
-from shelftalk.operators import preprocessing, profiles, tfidf
+from shelftalk.operators import profiles, tfidf
+from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.plans import inputs
 from shelftalk.plans.shared_sql import CORPUS, NO_STOP_LINES, scoring
 from shelftalk.sources import files
@@ -27,7 +28,7 @@ def term_frequency_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each term's number of sentences and its IDF. With ``output_dir`` they are frozen there for scoring streams."""
-    vocabulary = tfidf.Vocabulary(tfidf.document_frequencies(inputs.tokenized(spark, data_dir)))
+    vocabulary = Vocabulary(document_frequencies(inputs.tokenized(spark, data_dir)))
     if output_dir:
         vocabulary.save(output_dir)
     return vocabulary.terms()
@@ -46,7 +47,7 @@ TFIDF_SCORES_SQL = f"WITH {CORPUS} SELECT * FROM scores"
 
 def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence that has a token, with its book and its sparse vector."""
-    return inputs.corpus(spark, data_dir, "asin", "sentence").vectors()
+    return inputs.corpus(spark, data_dir, "asin", keep_text=True).vectors()
 
 
 SENTENCE_VECTORS_SQL = f"WITH {CORPUS} SELECT review_id, pos, asin, sentence, tfidf_vector FROM vectors"
@@ -84,8 +85,7 @@ FROM counted
 
 def tfidf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the stage counts of vectorizing and the sizes of sentences, reviews and books."""
-    n_reviews = preprocessing.preprocess(inputs.reviews(spark, data_dir)).count()
-    return profiles.tfidf_profile(inputs.corpus(spark, data_dir, "asin"), n_reviews)
+    return profiles.tfidf_profile(inputs.corpus(spark, data_dir, "asin"))
 
 
 TFIDF_PROFILE_SQL = f"""
@@ -108,8 +108,7 @@ def tfidf_without_stop_list(spark: SparkSession, data_dir: str, stop_words_path:
     No stop list is kept for these texts, so by default the query warns that it cannot read one and goes on without.
     """
     stop_words = load_stop_words(spark, stop_words_path or f"{data_dir}/documents_stop_words.txt")
-    sentences = preprocessing.to_sentences(read_spread(spark, data_dir, "documents"))
-    corpus = tfidf.Corpus(preprocessing.with_tokens(sentences, stop_words).drop("sentence"), ["doc_id"])
+    corpus = tfidf.Corpus(read_spread(spark, data_dir, "documents"), stop_words, ["doc_id"], keep_text=False)
     return corpus.scores().select("doc_id", "pos", "term", "tfidf")
 
 

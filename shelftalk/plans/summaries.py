@@ -9,7 +9,7 @@ from shelftalk.summaries import aspects, centroid, greedy, quality, theme, weigh
 
 def review_key_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's highest-scoring sentence."""
-    return weighted.key_sentences(inputs.corpus(spark, data_dir, "asin", "sentence")).drop("lead")
+    return weighted.key_sentences(inputs.corpus(spark, data_dir, "asin", keep_text=True)).drop("lead")
 
 
 REVIEW_KEY_SENTENCE_SQL = f"""
@@ -21,7 +21,7 @@ QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY round(score, 9) DESC,
 
 def book_summary_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sentences most typical of each book's reviews."""
-    return centroid.centroid_summary(inputs.corpus(spark, data_dir, "asin", "sentence")).drop("tfidf_vector")
+    return centroid.centroid_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True)).drop("tfidf_vector")
 
 
 BOOK_SUMMARY_CENTROID_SQL = f"""
@@ -41,7 +41,7 @@ FROM candidates QUALIFY rank <= 5
 
 def book_summary_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three sentences of praise and three of complaint that set each book's happy and unhappy readers apart."""
-    return centroid.pros_and_cons(inputs.corpus(spark, data_dir, "asin", "rating", "sentence"))
+    return centroid.pros_and_cons(inputs.corpus(spark, data_dir, "asin", "rating", keep_text=True))
 
 
 BOOK_SUMMARY_PROS_CONS_SQL = f"""
@@ -88,8 +88,8 @@ QUALIFY n_reviews >= 2 AND row_number() OVER (PARTITION BY asin ORDER BY round(s
 
 def summary_title_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the highest-scoring sentence and the first sentence each match a review's own headline."""
-    corpus = inputs.corpus(spark, data_dir, "asin", "sentence")
-    return quality.title_overlap(corpus, inputs.reviews(spark, data_dir), inputs.stop_words(spark, data_dir))
+    corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
+    return quality.title_overlap(corpus, inputs.reviews(spark, data_dir))
 
 
 SUMMARY_TITLE_OVERLAP_SQL = f"""
@@ -112,7 +112,7 @@ FROM unnest(['key', 'lead']) methods(method) LEFT JOIN compared USING (method) G
 
 def summary_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each book's content its five most typical sentences cover, and how much shorter they are."""
-    corpus = inputs.corpus(spark, data_dir, "asin", "sentence")
+    corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
     return quality.term_coverage(corpus, centroid.centroid_summary(corpus))
 
 
@@ -132,12 +132,12 @@ FROM terms JOIN lengths USING (asin) GROUP BY ALL
 
 def book_summary_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five sentences per book that are typical of its reviews without repeating one another."""
-    return greedy.diverse_summary(inputs.corpus(spark, data_dir, "asin", "sentence"))
+    return greedy.diverse_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))
 
 
 def book_summary_budgeted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book, at most 500 characters of sentences that cover the most term weight."""
-    return greedy.budgeted_summary(inputs.corpus(spark, data_dir, "asin", "sentence"))
+    return greedy.budgeted_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))
 
 
 def book_main_theme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +147,4 @@ def book_main_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_summary_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five aspects per book, learned from its own sentences, each with the sentence that represents it best."""
-    return aspects.aspect_summary(inputs.corpus(spark, data_dir, "asin", "sentence"))
+    return aspects.aspect_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))

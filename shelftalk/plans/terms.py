@@ -29,7 +29,8 @@ FROM weighted QUALIFY rank <= 10
 
 def book_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten two-word phrases that the most reviews of each book use."""
-    return term_reports.book_key_phrases(preprocess(inputs.reviews(spark, data_dir)), inputs.stop_words(spark, data_dir))
+    usable = preprocess(inputs.reviews(spark, data_dir))
+    return term_reports.book_key_phrases(usable, inputs.stop_words(spark, data_dir))
 
 
 BOOK_KEY_PHRASES_SQL = f"""
@@ -76,9 +77,8 @@ SELECT counted.*, ((df_high + 1) / (n_high + 1)) / ((df_low + 1) / (n_low + 1))
 
 def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sentences that best match each saved search phrase."""
-    corpus = inputs.corpus(spark, data_dir, "asin", "sentence")
-    phrases = read_table(spark, data_dir, "search_phrases")
-    return search.search_sentences(corpus, phrases, inputs.stop_words(spark, data_dir))
+    corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
+    return search.search_sentences(corpus, read_table(spark, data_dir, "search_phrases"))
 
 
 SEARCH_SENTENCES_SQL = f"""

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The jobs run unattended and open no web page unless the caller's ``conf`` asks for it.
+STARTUP_DEFAULTS = {"spark.ui.enabled": "false"}
+
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     # Parsing and cleaning cost far more per byte than reading, so splits are half the usual size.
@@ -24,7 +27,7 @@ def get_spark(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Get or create a session. Without ``master`` it runs where spark-submit says, or else on all local cores."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_DEFAULTS, **(conf or {})})
     if master is not None:
         builder = builder.master(master)
     spark = builder.getOrCreate()

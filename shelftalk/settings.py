@@ -7,10 +7,10 @@ GROUP_ROWS = "spark.shelftalk.groupRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The most bytes of rows that one join may broadcast."""
+    """The most bytes of values that one join may broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task handles. A larger group is hot and is spread over tasks."""
-    return int(spark.conf.get(GROUP_ROWS, "50000"))
+    return int(spark.conf.get(GROUP_ROWS, "20000"))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions import json_values
-from shelftalk.functions.evaluation import with_column_once
 from shelftalk.functions.reviews import has_text
 from shelftalk.sources.files import write_json
 from shelftalk.sources.scratch import store
 
-VERDICTS = ("blank", "malformed", "no_asin", "no_text", "valid")
+REASONS = ("blank", "malformed", "no_asin", "no_text", "valid")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,39 +35,37 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
 
     Numbers written as strings are read; a value that cannot be read is null and does not affect the others.
     """
-    record = F.col("record")
     return _objects(lines).select(
         *lines.columns,
-        *(json_values.field(record, name, "string").alias(name) for name in ("asin", "title", "text")),
-        json_values.as_double(json_values.field(record, "rating")).alias("rating"),
-        json_values.as_bigint(json_values.field(record, "helpful_vote")).alias("helpful_vote"),
+        *(json_values.field(name, "string").alias(name) for name in ("asin", "title", "text")),
+        json_values.as_double(json_values.field("rating")).alias("rating"),
+        json_values.as_bigint(json_values.field("helpful_vote")).alias("helpful_vote"),
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason``, the first of ``VERDICTS`` that fits each line."""
-    record = F.col("record")
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``reason``, the first of ``REASONS`` that fits each line."""
     reason = (
-        F.when(F.col("raw_line").rlike(r"\A[ \t]*\z"), "blank")
-        .when(record.isNull(), "malformed")
-        .when(json_values.field(record, "asin", "string").isNull(), "no_asin")
-        .when(~has_text(json_values.field(record, "text", "string")), "no_text")
+        F.when(F.isnull("record"), F.when(F.col("raw_line").rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed"))
+        .when(json_values.field("asin", "string").isNull(), "no_asin")
+        .when(~has_text(json_values.field("text", "string")), "no_text")
         .otherwise("valid")
     )
-    return _with_records(lines).select(*lines.columns, reason.alias("reason"))
+    return json_values.with_record(lines, F.col("raw_line")).select(*lines.columns, reason.alias("reason"))
 
 
 def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Count each file's lines by verdict, and write those that sampling would drop to a quarantine folder.
+    """Count each file's lines by reason, and write those that sampling would drop to a quarantine folder.
 
     The quarantine holds JSON lines of ``file_name``, ``reason`` and the unchanged ``raw_line``.
     """
     rejected = F.col("reason") != "valid"
-    judged = store(judge_lines(lines).select("file_name", "reason", F.when(rejected, F.col("raw_line")).alias("raw_line")))
-    write_json(judged.where(rejected), quarantine_path)
-    return judged.groupBy("file_name").agg(
+    rejected_line = F.when(rejected, F.col("raw_line")).alias("raw_line")
+    classified = store(classify_lines(lines).select("file_name", "reason", rejected_line))
+    write_json(classified.where(rejected), quarantine_path)
+    return classified.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("reason") == verdict).alias(f"n_{verdict}") for verdict in VERDICTS),
+        *(F.count_if(F.col("reason") == reason).alias(f"n_{reason}") for reason in REASONS),
     )
 
 
@@ -76,15 +73,11 @@ def field_census(lines: DataFrame) -> DataFrame:
     """In how many lines and files each top-level field occurs with each kind of value."""
     return (
         _objects(lines)
-        .select("file_name", F.explode(json_values.fields(F.col("record"))).alias("field", "value"))
+        .select("file_name", F.explode(json_values.fields()).alias("field", "value"))
         .groupBy("field", json_values.kind_of(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
     )
 
 
-def _with_records(lines: DataFrame) -> DataFrame:
-    return with_column_once(lines, "record", json_values.parse_object(F.col("raw_line")))
-
-
 def _objects(lines: DataFrame) -> DataFrame:
-    return _with_records(lines).where(F.col("record").isNotNull())
+    return json_values.with_record(lines, F.col("raw_line")).where(F.isnotnull("record"))

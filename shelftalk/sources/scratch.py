@@ -5,14 +5,17 @@ the lineage, and each later step reads only the columns it needs.
 """
 
 import tempfile
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelftalk.sources import filesystem
+from shelftalk.sources.files import read_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PLAIN_VALUES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on a single machine may leave it unset."""
@@ -30,15 +33,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/{name}"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them as read back from a scratch table."""
+def store(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as read back from a scratch table, by default with the same schema."""
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, read_as or rows.schema)
 
 
-def store_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``store``, and also return aggregates over all the stored rows."""
-    stored = store(rows)
-    [totals] = stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
-    return stored, totals.asDict()
+def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``store``, and also return the bytes of all values. They are written as they are, so the files tell."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.options(**_PLAIN_VALUES).parquet(path)
+    return read_parquet(spark, path, rows.schema), filesystem.total_size(spark, path)

@@ -40,19 +40,25 @@ def to_set(words: DataFrame) -> frozenset[str]:
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct words of a stop-word file.
+    """The distinct words of a stop-word file as a table, which is empty if ``load_stop_words`` finds none."""
+    if not load_stop_words(spark, path):
+        return spark.range(0).select(F.lit("").alias("word"))
+    return _words_in(spark, path).distinct()
+
+
+def load_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[str]:
+    """The words of a stop-word file as a set, or the English list without a path.
 
     A missing or unreadable file is reported as a warning and gives no words, so that scoring can go on.
     """
+    if path is None:
+        return ENGLISH
     try:
-        lines = spark.read.schema("raw_line string").text(path).select("raw_line")
-        log.info("Read %d lines of stop words from %s", lines.count(), path)
+        return to_set(_words_in(spark, path))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("Cannot read stop words from %s, going on without any: %s", path, str(error).partition("\n")[0])
-        lines = spark.range(0).select(F.lit("").alias("raw_line"))
-    return normalize(lines).distinct()
+        return frozenset()
 
 
-def load_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[str]:
-    """The words of a stop-word file as a set, or the English list without a path."""
-    return ENGLISH if path is None else to_set(read_stop_words(spark, path))
+def _words_in(spark: SparkSession, path: str) -> DataFrame:
+    return normalize(spark.read.schema("raw_line string").text(path))

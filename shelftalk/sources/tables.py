@@ -1,9 +1,12 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftalk.sources import filesystem, schemas
 
+_LEAST_BYTES_PER_TASK = 128 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -15,10 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, for costly work per row.
 
-    Spark cannot split a row group, so a table too small to have one for every core is dealt out to the cores first.
-    A larger table is read as it lies.
+    Spark cannot split a row group, so a small table that would leave half the cores idle is dealt out to them first.
+    Any other table is read as it lies, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    small = filesystem.total_size(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores) if small else table
+    size = filesystem.total_size(spark, f"{data_dir}/{name}.parquet")
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return table if _has_more_splits_than(table, size, n_tasks // 2) else table.repartition(n_tasks)
+
+
+def _has_more_splits_than(table: DataFrame, size: int, n: int) -> bool:
+    """Whether over ``n`` tasks of a scan get rows. The footers are read only where the size leaves that open."""
+    if size >= n * _ROW_GROUP_BYTES:
+        return True
+    return size > n * _SMALLEST_SPLIT_BYTES and table.select(F.spark_partition_id()).distinct().count() > n

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftalk.operators.preprocessing import preprocess, tokenized_sentences
-from shelftalk.operators.tfidf import Vocabulary, term_frequency_rows
+from shelftalk.operators.tfidf import term_frequency_rows
+from shelftalk.operators.vocabulary import Vocabulary
 from shelftalk.streaming.arrivals import start
 
 DELIVERY_SCORES = "delivery_id bigint, pos int, term string, review_id bigint, tfidf double, known boolean"

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftalk.operators import preprocessing, sampling
 from shelftalk.operators.ranking import shortlist, top_per_group
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
-from shelftalk.operators.tfidf import Vocabulary, document_frequencies
+from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.sources import schemas
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.arrivals import start

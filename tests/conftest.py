@@ -13,6 +13,10 @@ from tests import made_up
 def spark():
     conf = {
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries end before the optimizing compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
         "spark.ui.enabled": "false",

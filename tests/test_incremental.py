@@ -6,7 +6,7 @@ from shelftalk.incremental.derived import CappedCorpus, TermStatistics
 from shelftalk.incremental.review_store import ReviewStore, arrival_batches
 from shelftalk.operators.preprocessing import tokenized_sentences
 from shelftalk.operators.sampling import cap_reviews
-from shelftalk.operators.tfidf import document_frequencies
+from shelftalk.operators.vocabulary import document_frequencies
 from shelftalk.plans import feed as feed_plans
 from shelftalk.sources.tables import read_table
 from tests import brute_force

@@ -69,6 +69,7 @@ def test_a_shortlist_holds_the_top_of_every_group(rows):
 
 @pytest.mark.usefixtures("either_limits")
 def test_running_totals_carry_over_ranges_and_beyond_32_bits(rows):
-    totalled = ranking.with_total_before(rows, [F.desc("id")], F.col("id") * 10**6, "before")
+    order = [F.desc("id")]
+    totalled = ranking.with_total_before(ranking.in_ranges(rows, order), order, F.col("id") * 10**6, "before")
     expected = list(accumulate((i * 10**6 for i in range(2999, 0, -1)), initial=0))
     assert [row.before for row in totalled.orderBy(F.desc("id")).collect()] == expected

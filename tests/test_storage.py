@@ -63,11 +63,16 @@ def test_a_list_too_long_to_ship_is_refused(spark):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    stored, totals = scratch.store_measured(spark.range(5), total=F.sum("id"))
-    assert totals == {"total": 10}
+    stored = scratch.store(spark.range(5))
+    assert sorted(row.id for row in stored.collect()) == [0, 1, 2, 3, 4]
     assert all(scratch.shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_the_size_of_a_stored_table_is_not_hidden_by_compression(spark):
+    _, size = scratch.store_sized(spark.range(1000).select(F.lit("x" * 100).alias("repeated")))
+    assert 100_000 < size < 120_000
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from shelftalk.operators import nesting
-from shelftalk.operators.preprocessing import to_sentences, with_tokens
-from shelftalk.operators.tfidf import Corpus, Vocabulary
+from shelftalk.operators.tfidf import Corpus
+from shelftalk.operators.vocabulary import Vocabulary
 from shelftalk.plans import exports, scoring
 from shelftalk.sources.stop_words import ENGLISH
 from tests import brute_force, made_up
@@ -23,12 +23,12 @@ REVIEWS = [
 TWICE, ONCE = math.log(5 / 3) / 3, math.log(5 / 2) / 3
 
 
-def tokenized(spark, rows):
-    return with_tokens(to_sentences(spark.createDataFrame(rows, "review_id bigint, asin string, text string")), ENGLISH)
+def corpus_of(spark, rows, frozen=None):
+    return Corpus(spark.createDataFrame(rows, "review_id bigint, asin string, text string"), ENGLISH, frozen=frozen)
 
 
 def test_scores_worked_out_by_hand(spark):
-    corpus = Corpus(tokenized(spark, REVIEWS))
+    corpus = corpus_of(spark, REVIEWS)
     assert (corpus.vocabulary.n_sentences, corpus.vocabulary.n_terms) == (4, 7)
     assert_same_rows(
         corpus.vectors().select("review_id", "pos", "tfidf_vector").collect(),
@@ -41,8 +41,8 @@ def test_scores_worked_out_by_hand(spark):
 
 
 def test_a_saved_vocabulary_scores_new_sentences(spark, tmp_path):
-    Corpus(tokenized(spark, REVIEWS)).vocabulary.save(f"{tmp_path}/frozen")
-    later = Corpus(tokenized(spark, [(9, "b9", "Dragons, unicorns!")]), frozen=Vocabulary.load(spark, f"{tmp_path}/frozen"))
+    corpus_of(spark, REVIEWS).vocabulary.save(f"{tmp_path}/frozen")
+    later = corpus_of(spark, [(9, "b9", "Dragons, unicorns!")], frozen=Vocabulary.load(spark, f"{tmp_path}/frozen"))
     expected = [("dragons", math.log(5 / 3) / 2), ("unicorns", math.log(5) / 2)]
     assert_same_rows(later.scores().select("term", "tfidf").collect(), expected)
     assert_same_rows(later.vectors().first().tfidf_vector, expected)
@@ -84,8 +84,7 @@ def test_generated_ids_keep_identical_reviews_apart_and_stay_the_same(spark, odd
 def test_a_book_too_large_for_one_row_takes_several_and_loses_nothing(spark):
     texts = [("huge", "The very same review.")] * 90 + [(None, "Second by its text."), (None, "First by its text.")]
     numbered = nesting.number_within_books(spark.createDataFrame(texts, "asin string, text string"), reviews_per_row=30)
-    corpus = Corpus(with_tokens(to_sentences(numbered)), nesting.BOOK_REVIEW_KEY)
-    books = nesting.nest_by_book(corpus.vectors()).collect()
+    books = nesting.nest_by_book(Corpus(numbered, review_key=nesting.BOOK_REVIEW_KEY)).collect()
 
     parts = [book.num_reviews for book in books if book.asin == "huge"]
     assert (len(parts), sum(parts)) == (3, 90)
