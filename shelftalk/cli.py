@@ -3,14 +3,14 @@
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from shelftalk.jobs import chain, preprocess, sample, summarize, vectorize
+from shelftalk.jobs import chain, merge_feed, predict, preprocess, sample, summarize, vectorize
+from shelftalk.models import predictors
 from shelftalk.operators.preprocessing import DEFAULT_LIMITS, LengthLimits
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
 from shelftalk.plans.catalogue import ready_made_queries
@@ -20,145 +20,220 @@ from shelftalk.sources.files import write_parquet
 from shelftalk.sources.stop_words import load_stop_words
 from shelftalk.streaming import appending, arrivals, live_tables
 
+Report = dict[str, Any] | None
+
+_JSON_INPUT_HELP = "file, folder or glob of JSON lines"
 _STOP_WORDS_HELP = "file with one stop word per line (default: the built-in English list)"
-_STREAMS = ("preprocess", "book-counts", "most-helpful", "term-weights", "scores", "daily-profile")
+_TARGETS = {"rating": predictors.RATING, "sentiment": predictors.SENTIMENT, "helpfulness": predictors.HELPFULNESS}
+_APPENDING_STREAMS = ("preprocess", "scores")
+_LIVE_TABLES = {
+    "book-counts": live_tables.BookCounts,
+    "most-helpful": live_tables.MostHelpfulReviews,
+    "term-weights": live_tables.TermWeights,
+    "daily-profile": live_tables.DailyProfile,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job's report is printed as JSON."""
     args = _parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in ready_made_queries().items():
+            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelftalk").setLevel(logging.INFO)
-    report = args.run(get_spark(f"shelftalk {args.command}", args.master, args.log_level), args)
+    report = args.run(get_spark(f"shelftalk {args.command}", args.master, args.log_level, dict(args.conf)), args)
     if report is not None:
         print(json.dumps(report, indent=2))
 
 
-def _sample(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+def _sample(spark: SparkSession, args: Namespace) -> Report:
     """Sample whole books from a raw export."""
     return sample.run(spark, args.input, args.output, _rules(args), args.single_file)
 
 
-def _preprocess(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+def _preprocess(spark: SparkSession, args: Namespace) -> Report:
     """Clean sampled reviews and keep those of usable length."""
-    return preprocess.run(spark, args.input, args.output, LengthLimits(args.shortest, args.longest), args.single_file)
+    return preprocess.run(spark, args.input, args.output, _limits(args), args.single_file)
 
 
-def _vectorize(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+def _vectorize(spark: SparkSession, args: Namespace) -> Report:
     """Score the sentences of preprocessed reviews and nest them by review and book."""
     return vectorize.run(spark, args.input, args.output, args.stop_words, args.single_file)
 
 
-def _chain(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+def _chain(spark: SparkSession, args: Namespace) -> Report:
     """Sample, preprocess and vectorize, skipping the stages that are finished."""
-    limits = LengthLimits(args.shortest, args.longest)
-    return chain.run(spark, args.input, args.output, args.stop_words, _rules(args), limits)
+    return chain.run(spark, args.input, args.output, args.stop_words, _rules(args), _limits(args))
 
 
-def _summarize(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+def _summarize(spark: SparkSession, args: Namespace) -> Report:
     """Summarize each book from the vectors that the vectorize command wrote."""
     return summarize.run(spark, args.input, args.output, args.sentences, args.single_file)
 
 
+def _merge_feed(spark: SparkSession, args: Namespace) -> Report:
+    """Merge new and changed reviews into a store, and refresh its term statistics and capped corpus."""
+    return merge_feed.run(spark, args.export, args.feed, args.store, args.stop_words)
+
+
+def _predict(spark: SparkSession, args: Namespace) -> Report:
+    """Score reviews with a saved model."""
+    return predict.run(spark, _TARGETS[args.target], args.model, args.input, args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     query = ready_made_queries()[args.name]
     if args.keep and "output_dir" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} has nothing to keep beside its result.")
-    result = query(spark, args.data_dir, **({"output_dir": args.keep} if args.keep else {}))
-    if args.output:
-        write_parquet(result, args.output, args.mode)
-    else:
-        result.show(truncate=80)
+    _deliver(query(spark, args.data_dir, output_dir=args.keep) if args.keep else query(spark, args.data_dir), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of arriving files, resuming where the last run stopped."""
-    _start_stream(spark, args).awaitTermination()
-
-
-def _start_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
     if args.kind in ("preprocess", "book-counts"):
         stream = arrivals.raw_review_stream(spark, args.input, args.files_per_batch)
     else:
         schema = schemas.FEED_MESSAGE if args.kind in ("scores", "daily-profile") else schemas.REVIEW
         stream = arrivals.parquet_stream(spark, args.input, schema, args.files_per_batch)
+
     checkpoint, stop_words = f"{args.output}/_checkpoint", load_stop_words(spark, args.stop_words)
     if args.kind == "preprocess":
-        return appending.preprocess_arrivals(stream, args.output, checkpoint, args.every)
-    if args.kind == "scores":
+        running = appending.preprocess_arrivals(stream, args.output, checkpoint, args.every)
+    elif args.kind == "scores":
         if not args.vocabulary:
             raise SystemExit("Scoring needs --vocabulary.")
-        return appending.score_deliveries(stream, args.vocabulary, stop_words, args.output, checkpoint, args.every)
-    tables = {
-        "book-counts": live_tables.BookCounts(spark, args.output),
-        "most-helpful": live_tables.MostHelpfulReviews(spark, args.output),
-        "term-weights": live_tables.TermWeights(spark, args.output, stop_words),
-        "daily-profile": live_tables.DailyProfile(spark, args.output),
-    }
-    return tables[args.kind].follow(stream, args.every)
+        running = appending.score_deliveries(stream, args.vocabulary, stop_words, args.output, checkpoint, args.every)
+    elif args.kind == "term-weights":
+        running = live_tables.TermWeights(spark, args.output, stop_words).follow(stream, args.every)
+    else:
+        running = _LIVE_TABLES[args.kind](spark, args.output).follow(stream, args.every)
+    running.awaitTermination()
+
+
+def _current(spark: SparkSession, args: Namespace) -> None:
+    """Read a table that a stream keeps, as of its last batch."""
+    _deliver(_LIVE_TABLES[args.kind](spark, args.table).read(), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        write_parquet(result, args.output, args.mode)
+    else:
+        result.show(truncate=80)
 
 
 def _rules(args: Namespace) -> SamplingRules:
     return SamplingRules(args.min_reviews, args.cap, args.target, args.seed)
 
 
+def _limits(args: Namespace) -> LengthLimits:
+    return LengthLimits(args.shortest, args.longest)
+
+
+def _setting(argument: str) -> tuple[str, str]:
+    name, equals, value = argument.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelftalk", description="Sample, clean, score and summarize book reviews.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or all local cores)")
     parser.add_argument("--log-level", default="WARN", help="Spark's log level")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], Any], *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+    def command(name: str, run: Callable[..., Report], *adders: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
+        for add_arguments in adders:
+            add_arguments(added)
         return added
 
-    folders = ArgumentParser(add_help=False)
-    folders.add_argument("input", help="file, folder or glob of JSON lines")
-    folders.add_argument("output", help="folder to write; what the job wrote there before is replaced")
-
-    one_file = ArgumentParser(add_help=False)
-    one_file.add_argument("--single-file", action="store_true", help="write one file; for small results only")
-
-    rules = ArgumentParser(add_help=False)
-    rules.add_argument("--min-reviews", type=int, default=DEFAULT_RULES.min_reviews, help="reviews that a book needs")
-    rules.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="most reviews kept of one book")
-    rules.add_argument("--seed", type=int, default=DEFAULT_RULES.seed, help="seed of the order of the draw")
     target = {"type": int, "default": DEFAULT_RULES.target, "help": "number of reviews to reach"}
-
-    limits = ArgumentParser(add_help=False)
-    limits.add_argument("--shortest", type=int, default=DEFAULT_LIMITS.shortest, help="least characters of a text")
-    limits.add_argument("--longest", type=int, default=DEFAULT_LIMITS.longest, help="most characters of a text")
-
-    sampler = command("sample", _sample, rules, one_file)
-    sampler.add_argument("input", help="file, folder or glob of JSON lines")
+    sampler = command("sample", _sample, _add_rules, _add_single_file)
+    sampler.add_argument("input", help=_JSON_INPUT_HELP)
     sampler.add_argument("output", nargs="?", default=sample.DEFAULT_OUTPUT, help="folder to replace")
     sampler.add_argument("target", nargs="?", **target)
 
-    command("preprocess", _preprocess, folders, limits, one_file)
-    command("vectorize", _vectorize, folders, one_file).add_argument("stop_words", nargs="?", help=_STOP_WORDS_HELP)
-
-    chainer = command("chain", _chain, folders, rules, limits)
-    chainer.add_argument("stop_words", nargs="?", help=_STOP_WORDS_HELP)
-    chainer.add_argument("--target", **target)
+    command("preprocess", _preprocess, _add_folders, _add_limits, _add_single_file)
+    command("vectorize", _vectorize, _add_folders, _add_stop_words, _add_single_file)
+    command("chain", _chain, _add_folders, _add_stop_words, _add_rules, _add_limits).add_argument("--target", **target)
 
-    summarizer = command("summarize", _summarize, folders, one_file)
+    summarizer = command("summarize", _summarize, _add_folders, _add_single_file)
     summarizer.add_argument("--sentences", type=int, default=5, help="sentences per book")
 
-    querier = command("query", _query)
-    querier.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
-    querier.add_argument("data_dir", help="folder with reviews.parquet and the other tables")
-    querier.add_argument("output", nargs="?", help="Parquet folder for the result (default: show its first rows)")
-    querier.add_argument("--mode", default="errorifexists", choices=("errorifexists", "overwrite", "append", "ignore"))
-    querier.add_argument("--keep", help="folder for the model, table or quarantine that the query also produces")
-
-    streamer = command("stream", _stream)
-    streamer.add_argument("kind", choices=_STREAMS)
-    streamer.add_argument("input", help="folder in which files arrive")
-    streamer.add_argument("output", help="folder for the result and the checkpoint")
-    streamer.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and stop)")
-    streamer.add_argument("--files-per-batch", type=int, default=arrivals.FILES_PER_BATCH)
-    streamer.add_argument("--stop-words", help=_STOP_WORDS_HELP)
-    streamer.add_argument("--vocabulary", help="for scores: the folder that 'query term_idf --keep' wrote")
+    command("merge-feed", _merge_feed, _add_store, _add_stop_words)
+    command("predict", _predict, _add_model)
+    commands.add_parser("queries", help="List the ready-made queries.")
+    command("query", _query, _add_query, _add_delivery)
+    command("stream", _stream, _add_stream)
+    command("current", _current, _add_live_table, _add_delivery)
     return parser
+
+
+def _add_folders(parser: ArgumentParser) -> None:
+    parser.add_argument("input", help=_JSON_INPUT_HELP)
+    parser.add_argument("output", help="folder to write; what the job wrote there before is replaced")
+
+
+def _add_stop_words(parser: ArgumentParser) -> None:
+    parser.add_argument("stop_words", nargs="?", help=_STOP_WORDS_HELP)
+
+
+def _add_single_file(parser: ArgumentParser) -> None:
+    parser.add_argument("--single-file", action="store_true", help="write one file; for small results only")
+
+
+def _add_rules(parser: ArgumentParser) -> None:
+    parser.add_argument("--min-reviews", type=int, default=DEFAULT_RULES.min_reviews, help="reviews that a book needs")
+    parser.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="most reviews kept of one book")
+    parser.add_argument("--seed", type=int, default=DEFAULT_RULES.seed, help="seed of the order of the draw")
+
+
+def _add_limits(parser: ArgumentParser) -> None:
+    parser.add_argument("--shortest", type=int, default=DEFAULT_LIMITS.shortest, help="least characters of a text")
+    parser.add_argument("--longest", type=int, default=DEFAULT_LIMITS.longest, help="most characters of a text")
+
+
+def _add_store(parser: ArgumentParser) -> None:
+    parser.add_argument("export", help="Parquet reviews from which a new store starts")
+    parser.add_argument("feed", help="Parquet messages to apply")
+    parser.add_argument("store", help="folder of the stored tables")
+
+
+def _add_model(parser: ArgumentParser) -> None:
+    parser.add_argument("target", choices=_TARGETS, help="what the model predicts")
+    parser.add_argument("model", help="folder that the training query wrote with --keep")
+    parser.add_argument("input", help="Parquet reviews")
+    parser.add_argument("output", help="Parquet folder to replace")
+
+
+def _add_query(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="see the command 'queries'")
+    parser.add_argument("data_dir", help="folder with reviews.parquet and the other tables")
+    parser.add_argument("--keep", help="folder for the model, table or quarantine that the query also produces")
+
+
+def _add_delivery(parser: ArgumentParser) -> None:
+    parser.add_argument("output", nargs="?", help="Parquet folder for the result (default: show its first rows)")
+    parser.add_argument("--mode", default="errorifexists", choices=("errorifexists", "overwrite", "append", "ignore"))
+
+
+def _add_stream(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=[*_APPENDING_STREAMS, *_LIVE_TABLES])
+    parser.add_argument("input", help="folder in which files arrive")
+    parser.add_argument("output", help="folder for the result and the checkpoint")
+    parser.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and stop)")
+    parser.add_argument("--files-per-batch", type=int, default=arrivals.FILES_PER_BATCH)
+    parser.add_argument("--stop-words", help=_STOP_WORDS_HELP)
+    parser.add_argument("--vocabulary", help="for scores: the folder that 'query term_idf --keep' wrote")
+
+
+def _add_live_table(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=_LIVE_TABLES)
+    parser.add_argument("table", help="the stream's output folder")

@@ -1,7 +1,5 @@
 """Term counts, TF-IDF weights and the arithmetic of sparse vectors."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,44 +9,41 @@ from shelftalk.functions.evaluation import let
 RANKING_DECIMALS = 9
 
 
-def term_counts(tokens: Column | str) -> Column:
-    """One ``(term, n)`` per distinct token, by term ascending."""
-    return _per_term(tokens, "n", lambda n, _: n)
-
+def run_ends(ordered: Column) -> Column:
+    """For each run of equal values in a sorted array, the number of elements up to its end."""
 
-def term_frequencies(tokens: Column | str) -> Column:
-    """One ``(term, tf)`` per distinct token, by term ascending; ``tf`` is the term's share of the tokens."""
-    return _per_term(tokens, "tf", F.try_divide)
+    def end_of_run(value: Column, i: Column) -> Column:
+        return F.when(value == F.get(ordered, i + 1), 0).otherwise(i + 1)
 
+    return F.array_remove(F.transform(ordered, end_of_run), 0)
 
-def _per_term(tokens: Column | str, name: str, value: Callable[[Column, Column], Column]) -> Column:
-    """Each distinct token with ``value`` of its count and the number of tokens.
 
-    The tokens are sorted and their runs measured, which stays fast for a sentence of any length. Most sentences
-    repeat no token and skip the measuring.
-    """
+def run_length(ends: Column, i: Column) -> Column:
+    """The length of run number ``i``, from ``run_ends``."""
+    return F.get(ends, i) - F.coalesce(F.get(ends, i - 1), F.lit(0))
 
-    def entries(ordered: Column) -> Column:
-        total = F.size(ordered)
 
-        def runs(starts: Column) -> Column:
-            def run(start: Column, i: Column) -> Column:
-                end = F.coalesce(F.get(starts, i + 1), total)
-                return F.struct(F.get(ordered, start).alias("term"), value(end - start, total).alias(name))
+def term_counts(tokens: Column | str) -> Column:
+    """One ``(term, n)`` per distinct token, by term ascending. Sorting keeps this fast for any number of tokens."""
 
-            return F.transform(starts, run)
+    def count_runs(ordered: Column) -> Column:
+        def entries(ends: Column) -> Column:
+            return F.transform(
+                ends, lambda end, i: F.struct(F.get(ordered, end - 1).alias("term"), run_length(ends, i).alias("n"))
+            )
 
-        run_starts = F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i - 1)), i))
-        singles = F.arrays_zip(ordered.alias("term"), F.array_repeat(value(F.lit(1), total), total).alias(name))
-        has_repeats = F.size(F.array_distinct(ordered)) < total
-        return F.when(has_repeats, let(F.array_compact(run_starts), runs)).otherwise(singles)
+        return let(run_ends(ordered), entries)
 
-    return let(F.sort_array(tokens), entries)
+    return let(F.sort_array(tokens), count_runs)
 
 
 def term_frequency_map(tokens: Column | str) -> Column:
-    """The term frequencies as one map from term to ``tf``, empty without tokens."""
-    return F.map_from_entries(term_frequencies(tokens))
+    """A map from each term to its share of the tokens, empty without tokens."""
+
+    def shares(tokens: Column) -> Column:
+        return F.transform_values(F.map_from_entries(term_counts(tokens)), lambda _, n: n / F.size(tokens))
+
+    return let(F.coalesce(tokens, F.array()), shares)
 
 
 def idf(n_documents: Column | int, df: Column) -> Column:

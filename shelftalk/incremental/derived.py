@@ -4,6 +4,7 @@ Each takes the version number of the store that it reflects. A refresh thus know
 that is repeated, or started again after a stop, changes nothing.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,16 @@ from shelftalk.operators.skew import Lookup
 from shelftalk.operators.vocabulary import Vocabulary, counted_terms, document_frequencies
 from shelftalk.sources import schemas
 from shelftalk.sources.keyed_table import KeyedTable
-from shelftalk.sources.scratch import store
+from shelftalk.sources.scratch import scratch_scope, store
 
 
-class DerivedTable:
+class DerivedTable(ABC):
     """A table that is built from the whole store once and updated from then on."""
 
     def __init__(self, source: ReviewStore, table: KeyedTable):
         self.source, self.table = source, table
 
+    @scratch_scope()
     def refresh(self) -> None:
         """Catch up with the latest version of the store."""
         seen, latest = self.table.latest_version(), self.source.reviews.latest_version()
@@ -35,11 +37,13 @@ class DerivedTable:
         else:
             self._update(seen, latest)
 
+    @abstractmethod
     def _build(self, reviews: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """All rows of the table, from all reviews."""
 
+    @abstractmethod
     def _update(self, seen: int, latest: int) -> None:
-        raise NotImplementedError
+        """Commit, as version ``latest``, what the store's changes since version ``seen`` do to the table."""
 
 
 class TermStatistics(DerivedTable):
@@ -57,7 +61,7 @@ class TermStatistics(DerivedTable):
         return document_frequencies(tokenized_sentences(reviews.select("text"), self._stop_words))
 
     def _update(self, seen: int, latest: int) -> None:
-        old, new = (rows.select("text") for rows in self.source.changes(seen, latest))
+        old, new = (rows.select("text") for rows in self.source.reviews.replacements(seen, latest))
         # A text that leaves as often as it comes, as when only the votes changed, is not tokenized at all.
         texts = (
             old.withColumn("copies", F.lit(-1))
@@ -88,9 +92,13 @@ class CappedCorpus(DerivedTable):
 
     def moves_since(self, version: int) -> DataFrame:
         """``(asin, review_id, change)`` for the reviews 'added' to or 'removed' from a book after ``version``."""
-        before = self.table.read(version).select("asin", "review_id", F.lit(-1).alias("balance"))
-        after = self.table.read().select("asin", "review_id", F.lit(1).alias("balance"))
-        moved = before.unionByName(after).groupBy("asin", "review_id").agg(F.sum("balance").alias("balance"))
+        before, after = self.table.replacements(version)
+        moved = (
+            before.withColumn("balance", F.lit(-1))
+            .unionByName(after.withColumn("balance", F.lit(1)))
+            .groupBy("asin", "review_id")
+            .agg(F.sum("balance").alias("balance"))
+        )
         change = F.when(F.col("balance") > 0, "added").otherwise("removed")
         return moved.where(F.col("balance") != 0).select("asin", "review_id", change.alias("change"))
 
@@ -98,7 +106,7 @@ class CappedCorpus(DerivedTable):
         return sampling.cap_reviews(reviews, self._rules)
 
     def _update(self, seen: int, latest: int) -> None:
-        old, new = (rows.select("asin") for rows in self.source.changes(seen, latest))
+        old, new = (rows.select("asin") for rows in self.source.reviews.replacements(seen, latest))
         touched = Lookup(old.unionByName(new).dropna().distinct(), ["asin"])
         # A review that the cap had cut can come back, so a touched book is ranked again from all its reviews.
         reviews = self.source.reviews.read(latest, restrict=touched.join)

@@ -42,11 +42,6 @@ class ReviewStore:
         newer = compared.where(F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored")))
         self.reviews.commit(self.reviews.next_version(), newer)
 
-    def changes(self, after: int, up_to: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that were replaced between two versions, and the rows that replaced them or are new."""
-        new = self.reviews.changes(after, up_to)
-        return self.reviews.read(after, restrict=lambda rows: rows.join(new, "review_id", "left_semi")), new
-
 
 def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
     """A backlog of the feed, cut into equal spans of ``received_at`` in order of arrival."""

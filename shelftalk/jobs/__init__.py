@@ -1 +1 @@
-"""The batch jobs, chained through JSON-lines folders: sample, preprocess, vectorize."""
+"""The batch jobs. Each has a function ``run`` that reads and writes folders and returns a report."""

@@ -66,6 +66,6 @@ def run(
 
 
 def _finish_marker(spark: SparkSession, folder: str, origin: list) -> str:
-    """The empty file that vouches for a folder. Its name digests all that went into the folder, and the folder's size."""
+    """The empty file that vouches for a folder. Its name digests the folder's size and all that went into it."""
     digest = hashlib.sha256(repr((origin, filesystem.total_size(spark, folder))).encode()).hexdigest()
     return f"{folder}/_FINISHED_{digest[:32]}"

@@ -8,6 +8,7 @@ from shelftalk.jobs.folders import require_apart
 from shelftalk.operators.sampling import DEFAULT_RULES, WORKING_COLUMNS, SamplingRules, sample_books
 from shelftalk.sources.files import write_lines
 from shelftalk.sources.review_lines import read_raw_reviews
+from shelftalk.sources.scratch import scratch_scope
 
 DEFAULT_OUTPUT = "./books_sample_10k_min10"
 
@@ -15,6 +16,7 @@ DEFAULT_OUTPUT = "./books_sample_10k_min10"
 _TIE_BREAK = ("reviewText", "summary", "overall", "raw_line")
 
 
+@scratch_scope()
 def run(
     spark: SparkSession,
     input_path: str,

@@ -10,11 +10,13 @@ from shelftalk.operators.profiles import tfidf_profile
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources import schemas
 from shelftalk.sources.files import read_json, write_json
+from shelftalk.sources.scratch import scratch_scope
 from shelftalk.sources.stop_words import load_stop_words
 
 _BOOKS_SHOWN = 3
 
 
+@scratch_scope()
 def run(
     spark: SparkSession,
     input_path: str,

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.weights import length_of, rank_value, ratio_or_zero
+from shelftalk.functions.weights import rank_value, unit_vector
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.operators.vocabulary import EVERY_SENTENCE
-from shelftalk.sources.scratch import store
+from shelftalk.sources.scratch import store, stored_briefly
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +47,14 @@ def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04, max_
     n_points = points.count()
     assigned = points.withColumn("cluster", _first_cluster(points, n_points, k))
     for _ in range(max_passes):
-        centres = _centres(assigned, k)
-        measured = store(_distances(assigned, centres, k))
+        with stored_briefly(assigned) as members:
+            centres = _centres(members, k)
+            measured = store(_distances(members, centres, k))
         misplaced = measured.where(F.col("nearest") != F.col("cluster")).count()
         if misplaced <= tolerance * n_points:
             break
         moves = measured.select(*corpus.sentence_key, F.col("nearest").alias("cluster"))
-        assigned = store(points.join(moves.hint("shuffle_hash"), corpus.sentence_key))
+        assigned = points.join(moves, corpus.sentence_key)
     else:
         log.warning("After %d passes, %d sentences are still nearer to another cluster.", max_passes, misplaced)
     return SentenceClusters(measured.drop("nearest"), centres)
@@ -61,13 +62,9 @@ def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04, max_
 
 def _unit_vectors(corpus: Corpus) -> DataFrame:
     """The sentences with ``terms``, an array of ``(term, weight)`` of Euclidean length 1 or 0."""
-
-    def scaled(entry: Column) -> Column:
-        return F.struct(entry.term.alias("term"), ratio_or_zero(entry.tfidf, F.col("length")).alias("weight"))
-
-    entries, length = F.collect_list(F.struct("term", "tfidf")), length_of(F.col("tfidf"))
-    vectors = corpus.fold(entries.alias("terms"), length.alias("length"))
-    return vectors.withColumn("terms", F.transform("terms", scaled)).drop("length")
+    entries = F.arrays_zip(F.col("tfidf_vector.term").alias("term"), unit_vector("scores").alias("weight"))
+    vectors = corpus.vectors().withColumn("scores", F.col("tfidf_vector.tfidf"))
+    return vectors.withColumn("terms", entries).drop("tfidf_vector", "scores")
 
 
 def _first_cluster(points: DataFrame, n_points: int, k: int) -> Column:

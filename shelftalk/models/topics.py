@@ -41,7 +41,7 @@ def learn_topics(
     updates: int = 20,
     seed: int = 42,
 ) -> Topics:
-    """Learn topics by online variational inference (Hoffman et al., 2010); ten ``updates`` make one pass over the data."""
+    """Learn topics by online variational inference (Hoffman et al., 2010). Ten ``updates`` make one pass."""
     tokens = F.flatten(text.tokens_by_sentence("text", stop_words))
     reviews = store(with_column_once(preprocessed, "tokens", tokens).where("size(tokens) > 0").select("asin", "tokens"))
     n_reviews = reviews.count()
@@ -67,7 +67,7 @@ def learn_topics(
         "asin", F.size("tokens").alias("n"), vector_to_array(F.col("topicDistribution")).alias("mix")
     )
     shares = F.array(*(F.expr(f"sum(n * mix[{topic}]) / sum(n)") for topic in range(n_topics)))
-    books = mixes.groupBy("asin").agg(shares.alias("shares")).select("asin", F.posexplode("shares").alias("topic", "share"))
+    books = mixes.groupBy("asin").agg(F.posexplode(shares).alias("topic", "share"))
     return Topics(terms, books.withColumn("terms", F.split(F.lit([" ".join(t) for t in terms])[F.col("topic")], " ")))
 
 

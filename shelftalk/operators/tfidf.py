@@ -11,13 +11,15 @@ from shelftalk.operators.skew import Lookup
 from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.sources.scratch import store
 
+# What ``count_terms`` turns the tokens of a sentence into.
+TERM_COLUMNS = ("n_tokens", "terms", "run_ends")
+
 
 class Corpus:
     """The sentences of some reviews, tokenized and stored once, with the vocabulary counted from them.
 
-    ``sentences`` has the columns of the reviews, with ``pos``, ``sentence``, ``n_tokens`` and ``terms``, an array of
-    ``(term, tf)``, in place of ``text``. ``rows`` has in addition one row, with a null ``pos``, for each review without
-    sentences.
+    ``sentences`` has the columns of the reviews, with ``pos``, ``sentence`` and the ``TERM_COLUMNS`` in place of
+    ``text``. ``rows`` has in addition one row, with a null ``pos``, for each review without sentences.
 
     The methods share two options. ``sentences`` picks some of the corpus's own to work on; their weights stay those of
     the whole. ``together`` names the columns, such as the book, by which the result will be grouped next. The rows
@@ -41,26 +43,25 @@ class Corpus:
         self.review_key = list(review_key)
         self.sentence_key = [*review_key, "pos"]
 
-        tokenized = with_tokens(to_sentences(reviews, outer=True), stop_words)
-        counted = tokenized.withColumns({"n_tokens": F.size("tokens"), "terms": weights.term_frequencies("tokens")})
-        self.rows = store(counted.drop("tokens") if keep_text else counted.drop("tokens", "sentence"))
+        counted = count_terms(with_tokens(to_sentences(reviews, outer=True), stop_words))
+        self.rows = store(counted if keep_text else counted.drop("sentence"))
         self.sentences = self.rows.where(F.isnotnull("pos"))
-        self.vocabulary = frozen or Vocabulary(document_frequencies(self.sentences, F.col("terms.term")))
+        self.vocabulary = frozen or Vocabulary(document_frequencies(self.sentences, F.col("terms")))
 
     def scores(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
-        """One row per sentence and term, as from ``explode_terms``, with ``term`` and ``tfidf``."""
-        rows = (self.sentences if sentences is None else sentences).drop("n_tokens")
+        """One row per sentence and term, as from ``explode_terms``, with ``tfidf`` in place of the counts."""
+        rows = self.sentences if sentences is None else sentences
         # A broadcast join leaves rows where they are, so they can be shuffled early, while they are still compact.
         if together and self.vocabulary.is_broadcast:
             rows, together = rows.repartition(*together), ()
-        scores = self.vocabulary.score(explode_terms(rows)).drop("tf", "df")
+        scores = self.vocabulary.score(explode_terms(rows)).drop("n", "tf", "df")
         return scores.repartition(*together) if together else scores
 
     def fold(self, *aggregates: Column, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The sentences that have a token, with aggregates over their rows of ``scores``."""
         rows = self.sentences if sentences is None else sentences
         key = list(dict.fromkeys([*self.sentence_key, *together]))
-        carried = rows.drop(*key, "n_tokens", "terms").columns
+        carried = rows.drop(*key, *TERM_COLUMNS).columns
         return self.scores(rows, together).groupBy(key).agg(*map(restored, carried), *aggregates)
 
     def vectors(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
@@ -68,24 +69,40 @@ class Corpus:
         return self.fold(collect_vector(F.col("tfidf")), sentences=sentences, together=together or self.review_key)
 
 
-def term_frequency_rows(tokenized: DataFrame) -> DataFrame:
-    """One row per sentence and distinct token: ``tokens`` gives way to ``term``, its count ``n`` and share ``tf``."""
-    counted = tokenized.select("*", F.inline(weights.term_counts("tokens")))
-    return counted.withColumn("tf", F.col("n") / F.size("tokens")).drop("tokens")
+def count_terms(tokenized: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by their number ``n_tokens``, the distinct ``terms`` in ascending order, and ``run_ends``.
+
+    ``run_ends`` holds the running count of tokens, term by term. It is null for a sentence that repeats no token,
+    as most do not.
+    """
+    has_repeats = F.size("terms") < F.col("n_tokens")
+    return (
+        tokenized.withColumn("tokens", F.sort_array("tokens"))
+        .withColumns({"n_tokens": F.size("tokens"), "terms": F.array_distinct("tokens")})
+        .withColumn("run_ends", F.when(has_repeats, weights.run_ends(F.col("tokens"))))
+        .drop("tokens")
+    )
 
 
-def explode_terms(rows: DataFrame) -> DataFrame:
-    """One row per entry of the array ``terms``, with the entry's fields. ``is_first`` marks one entry of each row.
+def explode_terms(counted: DataFrame) -> DataFrame:
+    """One row per sentence of ``count_terms`` and ``term``, with its count ``n`` and its share ``tf`` of the tokens.
 
-    A column ``sentence`` is filled on that entry alone, so that the text is not sorted or shuffled once per term.
-    ``restored`` gets it back when the entries are grouped again.
+    ``is_first`` marks one row of each sentence. A column ``sentence`` is filled on that row alone, so that the text is
+    not sorted or shuffled once per term; ``restored`` gets it back when the rows are grouped again.
     """
-    is_first = F.col("_place") == 0
-    kept = (
-        F.when(is_first, F.col(name)).alias(name) if name == "sentence" else name for name in rows.drop("terms").columns
-    )
-    exploded = rows.select("*", F.posexplode("terms").alias("_place", "_entry"))
-    return exploded.select(*kept, "_entry.*", is_first.alias("is_first"))
+    place = F.col("_place")
+    n = F.coalesce(weights.run_length(F.col("run_ends"), place), F.lit(1))
+    added = {"n": n, "tf": n / F.col("n_tokens"), "is_first": place == 0}
+    if "sentence" in counted.columns:
+        added["sentence"] = F.when(place == 0, F.col("sentence"))
+    # Before a plain explode Spark would filter out empty arrays, computing ``terms`` once more for that.
+    exploded = counted.select("*", F.posexplode_outer("terms").alias("_place", "term")).where(place.isNotNull())
+    return exploded.withColumns(added).drop("_place", *TERM_COLUMNS)
+
+
+def term_frequency_rows(tokenized: DataFrame) -> DataFrame:
+    """One row per sentence and distinct token: ``tokens`` gives way to ``term``, ``n`` and ``tf``. Nothing shuffles."""
+    return explode_terms(count_terms(tokenized.drop("sentence"))).drop("is_first")
 
 
 def restored(name: str) -> Column:
@@ -100,11 +117,10 @@ def collect_vector(tfidf: Column) -> Column:
 
 def indexed_unit_vectors(corpus: Corpus, numbered: DataFrame) -> DataFrame:
     """Each sentence's vector as ascending term numbers (``indices``) and ``weights`` of Euclidean length 1."""
-    entries = corpus.sentences.select(*corpus.sentence_key, F.inline("terms"))
     entry = F.struct("number", (F.col("tf") * F.col("idf")).alias("tfidf"))
     vectors = (
         Lookup(numbered, ["term"], uses="df")
-        .join(entries)
+        .join(explode_terms(corpus.sentences))
         .groupBy(corpus.sentence_key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )

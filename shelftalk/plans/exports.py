@@ -59,7 +59,9 @@ def assign_sentence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.select("sentence_id", "review_id", "asin", "pos", "sentence")
 
 
-def json_save_modes(spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False) -> DataFrame:
+def json_save_modes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Put the reviews and the feed in one JSON-lines folder, using every save mode on the way, and read it back.
 
     The first write is overwritten, and the last two find the folder there and leave it alone.

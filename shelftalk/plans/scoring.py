@@ -23,7 +23,8 @@ TERM_FREQUENCY_SQL = f"WITH {CORPUS} SELECT review_id, pos, term, n, tf FROM fre
 
 def term_frequency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence's term frequencies as one map, which is empty for a sentence without tokens."""
-    return inputs.tokenized(spark, data_dir).select("review_id", "pos", weights.term_frequency_map("tokens").alias("tf"))
+    frequencies = weights.term_frequency_map("tokens")
+    return inputs.tokenized(spark, data_dir).select("review_id", "pos", frequencies.alias("tf"))
 
 
 def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

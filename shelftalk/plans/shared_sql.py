@@ -9,7 +9,8 @@ def trimmed(value: str) -> str:
 def tokens_of(value: str) -> str:
     """The list of the tokens of ``value``, given a table ``stop_list``."""
     lowered = f"lower(replace(coalesce({value}, ''), chr(304), 'i' || chr(775)))"
-    return f"list_filter(regexp_extract_all({lowered}, '[a-z0-9]{{3,}}'), lambda t: NOT list_contains(stop_list.words, t))"
+    words = f"regexp_extract_all({lowered}, '[a-z0-9]{{3,}}')"
+    return f"list_filter({words}, lambda t: NOT list_contains(stop_list.words, t))"
 
 
 def sampling(source: str, tie_break: str = "review_id") -> str:
@@ -83,7 +84,7 @@ def _number(field: str) -> str:
 # ``lines`` has every raw line, with ``record`` if it is a JSON object; ``parsed`` has the objects in the raw schema.
 PARSING = f"""
 lines AS (
-    SELECT *, CASE WHEN json_valid(raw_line) THEN CASE WHEN json_type(raw_line) = 'OBJECT' THEN raw_line END END AS record
+    SELECT *, if(json_type(if(json_valid(raw_line), raw_line, NULL)) = 'OBJECT', raw_line, NULL) AS record
     FROM review_lines),
 parsed AS (
     SELECT file_name, record ->> '$.asin' AS asin, record ->> '$.title' AS title, record ->> '$.text' AS text,

@@ -78,8 +78,10 @@ own AS (SELECT asin, review_id, term, sum(tfidf) AS own FROM scores WHERE asin I
 centres AS (SELECT asin, term, sum(own) AS total FROM own GROUP BY ALL),
 squares AS (SELECT asin, sum(total * total) AS square FROM centres GROUP BY ALL),
 rated AS (
-    SELECT asin, review_id, coalesce(sum(own.own * (total - own.own)) / nullif(sqrt(
-               sum(own.own ** 2) * greatest(max(square) + sum((total - own.own) ** 2 - total ** 2), 0)), 0), 0) AS similarity
+    SELECT asin, review_id, coalesce(
+        sum(own.own * (total - own.own))
+        / nullif(sqrt(sum(own.own ** 2) * greatest(max(square) + sum((total - own.own) ** 2 - total ** 2), 0)), 0),
+        0) AS similarity
     FROM own JOIN centres USING (asin, term) JOIN squares USING (asin) GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY asin) AS n_reviews FROM rated
 QUALIFY n_reviews >= 2 AND row_number() OVER (PARTITION BY asin ORDER BY round(similarity, 9) DESC, review_id) = 1

@@ -62,9 +62,17 @@ class KeyedTable:
         untouched = base.join(self._scan("changes", later).select(self.key), self.key, "left_anti")
         return restrict(self._newest(later)).unionByName(untouched)
 
-    def changes(self, after: int, up_to: int) -> DataFrame:
+    def changes(self, after: int, up_to: int | None = None) -> DataFrame:
         """The rows, as of ``up_to``, of the keys that changed since the version ``after``."""
-        return self._newest([number for number in self._finished("changes", up_to) if number > after])
+        return self._newest(self._between(after, up_to))
+
+    def replacements(self, after: int, up_to: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows that the keys changed since the version ``after`` had then, and those they have as of ``up_to``."""
+        keys = self._scan("changes", self._between(after, up_to)).select(self.key)
+        return self.read(after, lambda rows: rows.join(keys, self.key, "left_semi")), self.changes(after, up_to)
+
+    def _between(self, after: int, up_to: int | None) -> list[int]:
+        return [number for number in self._finished("changes", up_to) if number > after]
 
     def _newest(self, versions: list[int]) -> DataFrame:
         rows = self._scan("changes", versions)

@@ -5,6 +5,9 @@ the lineage, and each later step reads only the columns it needs.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +18,7 @@ from shelftalk.sources.files import read_parquet
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _PLAIN_VALUES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block, or a decorator, that at its end removes the scratch tables made in it. Write your results inside it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder. What is written there is removed when the application ends."""
-    return f"{filesystem.make_temporary_folder(spark, shared_folder(spark))}/{name}"
+    """An unused path in the shared folder. It lasts to the end of the ``scratch_scope``, or else of the application."""
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return f"{folder.path}/{name}"
 
 
 def store(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
@@ -46,3 +61,15 @@ def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     path = scratch_path(spark, "rows")
     rows.write.options(**_PLAIN_VALUES).parquet(path)
     return read_parquet(spark, path, rows.schema), filesystem.total_size(spark, path)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store``, for one block only, so that a loop does not leave a large table behind on every pass."""
+    spark = rows.sparkSession
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield read_parquet(spark, f"{folder.path}/rows", rows.schema)
+    finally:
+        folder.remove()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftalk.operators.preprocessing import preprocess, tokenized_sentences
 from shelftalk.operators.tfidf import term_frequency_rows
 from shelftalk.operators.vocabulary import Vocabulary
-from shelftalk.streaming.arrivals import start
+from shelftalk.streaming.arrivals import drop_replays, start
 
 DELIVERY_SCORES = "delivery_id bigint, pos int, term string, review_id bigint, tfidf double, known boolean"
 
@@ -30,12 +30,9 @@ def score_deliveries(
     checkpoint_path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score each delivery's sentences against a saved ``Vocabulary``, appending ``DELIVERY_SCORES`` as Parquet.
-
-    A replay may come at any time, so there is no watermark: the state is one id for every delivery ever seen.
-    """
+    """Score each delivery's sentences against a saved ``Vocabulary``, appending ``DELIVERY_SCORES`` as Parquet."""
     vocabulary = Vocabulary.load(feed.sparkSession, vocabulary_path)
-    deliveries = feed.select("delivery_id", "review_id", "text").dropDuplicates(["delivery_id"])
+    deliveries = drop_replays(feed.select("delivery_id", "review_id", "text"))
     scores = vocabulary.score(term_frequency_rows(tokenized_sentences(deliveries, stop_words))).select(
         "delivery_id", "pos", "term", "review_id", "tfidf", F.isnotnull("df").alias("known")
     )

@@ -1,5 +1,9 @@
 """Folders of arriving files as streams, and starting a stream on them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +23,21 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def drop_replays(feed: DataFrame) -> DataFrame:
+    """One row per ``delivery_id``. A replay may come at any time, so the state is one id for every delivery ever seen.
+
+    Spark shuffles all rows of a stream before it drops duplicates. Each task therefore thins out its own first, so
+    that a message replayed over and over cannot flood the one task that keeps its state.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return feed.mapInArrow(first_of_each, feed.schema).dropDuplicates(["delivery_id"])
+
+
 def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
     """Start a stream that resumes from ``checkpoint_path``.
 

@@ -3,6 +3,7 @@
 No row is ever too late for these tables, so none of them has a watermark.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftalk.operators import preprocessing, sampling
 from shelftalk.operators.ranking import shortlist, top_per_group
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
+from shelftalk.operators.skew import Lookup
 from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.sources import schemas
 from shelftalk.sources.keyed_table import KeyedTable
-from shelftalk.streaming.arrivals import start
+from shelftalk.sources.scratch import scratch_scope
+from shelftalk.streaming.arrivals import drop_replays, start
 
 
-class LiveTable:
+class LiveTable(ABC):
     """A ``KeyedTable`` with one version per batch of a stream. A batch that is replayed is not written twice."""
 
     def __init__(self, table: KeyedTable):
@@ -32,14 +35,19 @@ class LiveTable:
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._commit)
         return start(writer, f"{self.table.path}/checkpoint", every)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last batch."""
+
+    @abstractmethod
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
-        raise NotImplementedError
 
     def _new_rows(self, batch: DataFrame) -> DataFrame:
         """The table's new rows for the keys in one batch of the prepared stream."""
         return batch
 
+    @scratch_scope()
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.commit(batch_id, self._new_rows(batch)):
             # The rows are stored already, but Spark saves the stream's own state only when the batch is computed.
@@ -92,7 +100,9 @@ class MostHelpfulReviews(LiveTable):
         entry = F.struct((-F.col("helpful_up").cast("bigint")).alias("minus_votes"), "review_id")
         best = top_per_group(shortlist(batch, ["asin"], order, cap), ["asin"], order, cap)
         arrived = best.groupBy("asin").agg(F.collect_list(entry).alias("arrived"))
-        books = arrived.join(batch.groupBy("asin").count(), "asin").join(self.table.read(), "asin", "left")
+        counts = Lookup(batch.groupBy("asin").count(), ["asin"])
+        stored = self.table.read(restrict=lambda rows: counts.join(rows).drop("count"))
+        books = counts.join(arrived).join(stored, "asin", "left")
         return books.select(
             "asin",
             (F.col("count") + F.coalesce("n_seen", F.lit(0))).alias("n_seen"),
@@ -103,7 +113,7 @@ class MostHelpfulReviews(LiveTable):
 class TermWeights(LiveTable):
     """Document frequencies and the number of sentences, from a stream of reviews."""
 
-    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str]):
+    def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str] = ()):
         super().__init__(KeyedTable(spark, path, "term", schemas.TERM_COUNTS))
         self._stop_words = stop_words
 
@@ -145,7 +155,7 @@ class DailyProfile(LiveTable):
             F.when(preprocessing.DEFAULT_LIMITS.admit(length), length).alias("kept_length"),
         )
         return (
-            measured.dropDuplicates(["delivery_id"])
+            drop_replays(measured)
             .groupBy("change_date")
             .agg(
                 F.count("*").alias("n_deliveries"),

@@ -44,12 +44,10 @@ def aspect_summary(corpus: Corpus, max_aspects: int = 5) -> DataFrame:
         items = books.vectors().withColumn("n_sentences", F.lit(1).cast("bigint"))
         if books.hot:
             items = _condense(items)
-        step = partial(_cluster, max_aspects, _LABEL_TERMS)
-        return apply_per_group(items, ["asin"], SENTENCE_KEY, step, _CLUSTER_SCHEMA)
+        return apply_per_group(items, ["asin"], SENTENCE_KEY, partial(_find_aspects, max_aspects), _CLUSTER_SCHEMA)
 
-    return for_all_books(corpus, summarize).select(
-        "asin", "rank", F.col("centre.term").alias("terms"), "n_sentences", "share", *SENTENCE_KEY, "sentence", "similarity"
-    )
+    aspects = for_all_books(corpus, summarize).withColumn("terms", F.col("centre.term"))
+    return aspects.select("asin", "rank", "terms", "n_sentences", "share", *SENTENCE_KEY, "sentence", "similarity")
 
 
 def _condense(items: DataFrame) -> DataFrame:
@@ -62,12 +60,17 @@ def _condense(items: DataFrame) -> DataFrame:
     return small_enough if still_hot is None else small_enough.unionByName(_condense(still_hot))
 
 
+def _find_aspects(max_aspects: int, items: pa.Table) -> Iterator[Rows]:
+    n_sentences = pc.sum(items["n_sentences"]).as_py()
+    return _cluster(min(max_aspects, math.ceil(math.sqrt(n_sentences / 2))), _LABEL_TERMS, items)
+
+
 def _cluster(max_clusters: int, n_terms: int, items: pa.Table) -> Iterator[Rows]:
     """Cluster sentences, or earlier clusters, whose ``centre`` is the sum of their sentences' unit vectors."""
     sentences = SentenceMatrix(items["tfidf_vector"], unit_rows=True)
     points = SentenceMatrix(items["centre"]) if "centre" in items.column_names else sentences
     sizes = items["n_sentences"].to_numpy()
-    label = _spherical_k_means(points, min(max_clusters, math.ceil(math.sqrt(sizes.sum() / 2))))
+    label = _spherical_k_means(points, max_clusters)
 
     members = [label == cluster for cluster in np.unique(label)]
     members.sort(key=lambda member: -np.linalg.norm(points.weighted_sum(member)))
@@ -88,13 +91,24 @@ def _cluster(max_clusters: int, n_terms: int, items: pa.Table) -> Iterator[Rows]
     }
 
 
-def _spherical_k_means(points: SentenceMatrix, k: int) -> np.ndarray:
-    """Each row's cluster. The first clusters are the rows that hold the weightiest term among those still without."""
-    label = np.full(points.n_rows, -1)
+def _seed_clusters(points: SentenceMatrix, k: int) -> np.ndarray:
+    """Up to ``k`` first clusters; -1 for the rows in none.
+
+    Each takes the free rows that hold one term: the weightiest in the free rows that are unlike the earlier clusters.
+    """
+    label, closest = np.full(points.n_rows, -1), np.zeros(points.n_rows)
     for cluster in range(k):
-        seed = points.weighted_sum(label < 0).argmax()
+        seed = points.weighted_sum((label < 0) * (1 - closest) ** 2).argmax()
         holders = points.rows[points.columns == seed]
         label[holders[label[holders] < 0]] = cluster
+        centre = points.weighted_sum(label == cluster)
+        closest = np.maximum(closest, divide_or_zero(points.dot(centre), points.row_lengths * np.linalg.norm(centre)))
+    return label
+
+
+def _spherical_k_means(points: SentenceMatrix, k: int) -> np.ndarray:
+    """Each row's cluster."""
+    label = _seed_clusters(points, k)
     for _ in range(_MAX_ITERATIONS):
         clusters = np.unique(label[label >= 0])
         centres = np.array([points.weighted_sum(label == cluster) for cluster in clusters])

@@ -57,7 +57,7 @@ def _solve_in_task(book: pa.Table) -> Iterator[Rows]:
 
 
 def _lanczos(matrix: SentenceMatrix, start: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The best estimate of the leading left singular vector within a few steps of ``start``, and whether it is final."""
+    """The leading left singular vector as estimated in a few steps from ``start``, and whether that is final."""
     basis, projected = np.zeros((_LANCZOS_STEPS + 1, matrix.n_rows)), np.zeros((_LANCZOS_STEPS, _LANCZOS_STEPS))
     basis[0] = start
     for size in range(1, _LANCZOS_STEPS + 1):

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 START = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 _INSTANT = pa.timestamp("us", "UTC")
+_DELIVERY = [("delivery_id", pa.int64()), ("received_at", _INSTANT), ("changed_at", _INSTANT)]
 _REVIEW = [
     ("review_id", pa.int64()),
     ("asin", pa.string()),
@@ -26,7 +27,7 @@ _REVIEW = [
 ]
 SCHEMAS = {
     "reviews": pa.schema(_REVIEW),
-    "review_feed": pa.schema([("delivery_id", pa.int64()), ("received_at", _INSTANT), ("changed_at", _INSTANT), *_REVIEW]),
+    "review_feed": pa.schema([*_DELIVERY, *_REVIEW]),
     "review_lines": pa.schema([("file_name", pa.string()), ("raw_line", pa.string())]),
     "stop_word_lines": pa.schema([("raw_line", pa.string())]),
     "search_phrases": pa.schema([("phrase_id", pa.int64()), ("phrase", pa.string())]),
@@ -58,7 +59,8 @@ ODD_TEXTS = [
     "dragon " * 60,
     f"{_STOCK_SENTENCE} " * 6,
     "A <b\nclass='x'>bold</b> plot, 1 < 2 and 3 > 2, awwwesome www.example.test <> and an <unclosed tail of words.",
-    "İstanbul at 300 Kelvin, cafés and cafés. No break here.\x0bBut\x01 here! \x01\U0001f600\U0001f600 nice. The end\x1f",
+    "İstanbul at 300 Kelvin, cafés and cafés. No break here.\x0bBut\x01 here! "
+    + "\x01\U0001f600\U0001f600 nice. The end\x1f",
     "Прекрасная книга. " * 4,
     "Dr. Smith said so.It was TRUE!  Wait... what?! Really now\u0085then, snake_case 3.14abc",
 ]
@@ -79,6 +81,8 @@ BROKEN_LINES = [
     "{'asin': 'HOT', 'text': 'single quotes'}",
 ]
 
+_NOT_NUMBERS = ['"1e2"', '"1,204"', '" 4"', '"4."', '"4\\n"', '"NaN"', '""', "true", "[4]", "null"]
+
 # Written values of rating and helpful_vote, with the rating and the votes that they are read as.
 NUMBERS = [
     ("4", 4.0, 4),
@@ -93,7 +97,7 @@ NUMBERS = [
     ('"12.6"', 12.6, 12),
     ('"-0.5"', -0.5, 0),
     ('"007"', 7.0, 7),
-    *((junk, None, None) for junk in ('"1e2"', '"1,204"', '" 4"', '"4."', '"4\\n"', '"NaN"', '""', "true", "[4]", "null")),
+    *((junk, None, None) for junk in _NOT_NUMBERS),
 ]
 
 
@@ -153,7 +157,8 @@ def odd_tables() -> dict[str, list[dict]]:
     sizes = {"HOT": 215, "WARM": 40, "NINE": 9, "TEN": 10, "0012": 12, "12": 3, "hot ": 2, "": 11, None: 5, "ONE": 1}
     texts = [(asin, prose(rng)) for asin, size in sizes.items() for _ in range(size)]
     texts += [("ODD", text) for text in ODD_TEXTS] + [("NO TOKENS", ODD_TEXTS[10])] * 10
-    texts += [(asin, f"Captain Quill sails the glass ocean with Marlow. {asin} edition.") for asin in ("First", "Second")]
+    for asin in ("First", "Second"):
+        texts.append((asin, f"Captain Quill sails the glass ocean with Marlow. {asin} edition."))
     rng.shuffle(texts)
     reviews = [
         review(
@@ -168,16 +173,15 @@ def odd_tables() -> dict[str, list[dict]]:
         for i, (asin, text) in enumerate(texts)
     ]
     phrases = ["dragon", "DRAGON dragon castle", "glass unheardof", "unheardof", "the and", "", None, "dragon"]
+    feed, lines = _odd_feed(rng, reviews), _odd_lines(rng, reviews)
+    documents = [*ODD_TEXTS, "\n".join(prose(rng) for _ in range(60)), "one line\nanother.\nA third line"]
     return {
         "reviews": reviews,
-        "review_feed": _odd_feed(rng, reviews),
-        "review_lines": _odd_lines(rng, reviews),
+        "review_feed": feed,
+        "review_lines": lines,
         "stop_word_lines": [{"raw_line": line} for line in STOP_LINES],
         "search_phrases": [{"phrase_id": i, "phrase": phrase} for i, phrase in enumerate(phrases)],
-        "documents": [
-            {"doc_id": i, "text": text}
-            for i, text in enumerate([*ODD_TEXTS, "\n".join(prose(rng) for _ in range(60)), "one line\nanother.\nA third line"])
-        ],
+        "documents": [{"doc_id": i, "text": text} for i, text in enumerate(documents)],
     }
 
 
@@ -187,7 +191,8 @@ def _odd_feed(rng: random.Random, reviews: list[dict]) -> list[dict]:
 
     states = [{**first_of("TEN"), "asin": "NINE"}, {**first_of("ONE"), "text": None}, review(None, "HOT", prose(rng))]
     for row in rng.choices([row for row in reviews if row["asin"] in ("HOT", "WARM", None)][:60], k=70):
-        states.append({**row, **rng.choice([{"helpful_vote": rng.randint(-9, 9)}, {"text": prose(rng)}, {"asin": None}])})
+        change = rng.choice([{"helpful_vote": rng.randint(-9, 9)}, {"text": prose(rng)}, {"asin": None}])
+        states.append({**row, **change})
     states += [review(5000 + i, rng.choice(["HOT", "NEW"]), f"{prose(rng)} Unseen word{i} arrives.") for i in range(25)]
     feed = [
         message(i, None if i % 20 == 19 else 12 * rng.randint(0, 7), state, rng.choice([1, 1, 24, 24.001, 400]))
@@ -201,7 +206,8 @@ def _odd_feed(rng: random.Random, reviews: list[dict]) -> list[dict]:
 def _odd_lines(rng: random.Random, reviews: list[dict]) -> list[dict]:
     fields = ["asin", "title", "text", "rating", "helpful_vote"]
     lines = [
-        json.dumps({name: row[name] for name in rng.sample(fields, 5)}, ensure_ascii=rng.random() < 0.5) for row in reviews
+        json.dumps({name: row[name] for name in rng.sample(fields, 5)}, ensure_ascii=rng.random() < 0.5)
+        for row in reviews
     ]
     lines += [f'{{"asin": "0012", "text": "{prose(rng)}", "rating": {n}, "helpful_vote": {n}}}' for n, _, _ in NUMBERS]
     lines += [

@@ -51,8 +51,9 @@ def test_no_similar_pair_is_missed(spark, threshold):
     matrix = rng.exponential(size=(150, 80)) ** 2 * (rng.random((150, 80)) < 2 / np.arange(2, 82))
     matrix[1], matrix[2] = matrix[0], 0
     n_books = (matrix > 0).sum(axis=0)
-    entries = [(f"{i:03}", f"t{j}", int(n_books[j]), float(matrix[i, j])) for i, j in zip(*matrix.nonzero(), strict=True)]
-    vectors = spark.createDataFrame([*entries, ("002", "zero", 1, 0.0)], "asin string, term string, n_books long, tfidf double")
+    entries = [(f"{i:03}", f"t{j}", int(n_books[j]), float(matrix[i, j])) for i, j in np.argwhere(matrix)]
+    entries.append(("002", "zero", 1, 0.0))
+    vectors = spark.createDataFrame(entries, "asin string, term string, n_books long, tfidf double")
 
     cosines = np.triu(brute_force.unit(matrix) @ brute_force.unit(matrix).T, 1)
     pairs = zip(*np.nonzero(cosines.round(9) >= threshold), strict=True)

@@ -50,7 +50,8 @@ def test_a_repeated_batch_writes_no_review(store, batches):
 
 
 def test_derived_tables_equal_a_rebuild_however_often_they_are_refreshed(store, batches, tmp_path):
-    statistics, capped = TermStatistics(store, f"{tmp_path}/terms", STOP_WORDS), CappedCorpus(store, f"{tmp_path}/capped")
+    statistics = TermStatistics(store, f"{tmp_path}/terms", STOP_WORDS)
+    capped = CappedCorpus(store, f"{tmp_path}/capped")
     for merged in ([], [batches[0]], [], [batches[-1], batches[1], batches[0]]):
         for batch in merged:
             store.merge(batch)

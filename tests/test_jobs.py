@@ -8,6 +8,7 @@ import pytest
 from shelftalk import cli
 from shelftalk.jobs import chain, preprocess, sample, vectorize
 from shelftalk.operators.sampling import SamplingRules
+from shelftalk.plans.catalogue import ready_made_queries
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
 
@@ -72,9 +73,10 @@ def test_the_commands_lead_from_raw_lines_to_summaries(tmp_path, capsys, export,
 def test_sampled_lines_keep_all_their_fields_and_replace_an_earlier_sample(spark, tmp_path):
     raw = {"asin": "007", "text": "t", "rating": "4.0", "helpful_vote": "n/a", "reply": {"text": "r"}, "images": []}
     (tmp_path / "in.jsonl").write_text(f"{json.dumps(raw)}\n" * 10)
+    added = {"reviewText": "t", "overall": 4.0, "helpful_up": 0, "helpful_total": 0}
     for cap in (10, 4):
         sample.run(spark, f"{tmp_path}/in.jsonl", f"{tmp_path}/out", SamplingRules(cap=cap))
-        assert records(tmp_path / "out") == [raw | {"reviewText": "t", "overall": 4.0, "helpful_up": 0, "helpful_total": 0}] * cap
+        assert records(tmp_path / "out") == [raw | added] * cap
 
 
 def test_an_export_without_usable_reviews_gives_empty_folders_and_reports(spark, tmp_path):
@@ -126,9 +128,34 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path,
     assert {row.known for row in spark.read.parquet(f"{tmp_path}/scores").collect()} == {True, False}
     run_command(capsys, "stream", "book-counts", Path(export).parent, tmp_path / "counts")
     assert list(tmp_path.glob("counts/changes-*/_SUCCESS"))
+    assert "WARM" in run_command(capsys, "current", "book-counts", tmp_path / "counts")
 
 
-@pytest.mark.parametrize("arguments", [[], ["sample"], ["preprocess", "in"], ["vectorize", "in"], ["query", "unknown", "in"]])
+def test_every_query_is_listed_with_its_purpose(capsys):
+    listed = dict(line.split(maxsplit=1) for line in run_command(capsys, "queries").splitlines())
+    assert listed.keys() == ready_made_queries().keys()
+
+
+@pytest.mark.usefixtures("spark")
+def test_merging_the_same_feed_again_changes_no_review(odd_dir, tmp_path, capsys, stop_list):
+    feed = brute_force.table(odd_dir, "review_feed")
+    changed = {row["review_id"] for row in feed if row["changed_at"]} - {None}
+    arguments = ("merge-feed", f"{odd_dir}/reviews.parquet", f"{odd_dir}/review_feed.parquet", tmp_path, stop_list)
+    assert json.loads(run_command(capsys, *arguments)) == {"version": 1, "changed_reviews": len(changed)}
+    assert json.loads(run_command(capsys, *arguments)) == {"version": 2, "changed_reviews": 0}
+
+
+def test_a_kept_model_scores_later_reviews(spark, odd_dir, tmp_path, capsys):
+    model, trained, later = (f"{tmp_path}/{name}" for name in ("model", "trained", "later"))
+    run_command(capsys, "query", "predict_helpful_reviews", odd_dir, trained, "--keep", model)
+    report = json.loads(run_command(capsys, "predict", "helpfulness", model, f"{odd_dir}/reviews.parquet", later))
+    assert report["predictions"] == len(brute_force.kept_reviews(odd_dir))
+    assert_same_rows(spark.read.parquet(later).collect(), spark.read.parquet(trained).drop("held_out").collect())
+
+
+@pytest.mark.parametrize(
+    "arguments", [[], ["sample"], ["preprocess", "in"], ["vectorize", "in"], ["query", "unknown", "in"]]
+)
 def test_missing_arguments_print_the_usage(capsys, arguments):
     with pytest.raises(SystemExit):
         cli.main(arguments)

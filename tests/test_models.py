@@ -22,7 +22,8 @@ PREDICTORS = {
 
 
 def area_under_curve(rows) -> float:
-    positive, negative = (np.array([row[-1] for row in rows if row.held_out and row.label == label]) for label in (1, 0))
+    held_out = [row for row in rows if row.held_out]
+    positive, negative = (np.array([row[-1] for row in held_out if row.label == label]) for label in (1, 0))
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -32,15 +33,19 @@ def reported_quality(folder) -> dict:
 
 def test_predicted_ratings_beat_the_mean(spark, data_dir, tmp_path):
     rows = learning.predict_rating(spark, data_dir, str(tmp_path)).collect()
-    assert sorted(row.review_id for row in rows) == sorted(row["review_id"] for row in brute_force.kept_reviews(data_dir))
+    kept = brute_force.kept_reviews(data_dir)
+    assert sorted(row.review_id for row in rows) == sorted(row["review_id"] for row in kept)
     mean = np.mean([row.stars for row in rows if row.stars and not row.held_out])
     stars, predicted = np.array([(row.stars, row.predicted) for row in rows if row.stars and row.held_out]).T
     error, baseline = (np.sqrt(np.mean((guess - stars) ** 2)) for guess in (predicted, mean))
     assert error < 0.85 * baseline
-    assert reported_quality(tmp_path) == pytest.approx({"n_held_out": len(stars), "rmse": error, "baseline_rmse": baseline})
+    measured = {"n_held_out": len(stars), "rmse": error, "baseline_rmse": baseline}
+    assert reported_quality(tmp_path) == pytest.approx(measured)
 
 
-@pytest.mark.parametrize(("query", "least"), [(learning.sentence_sentiment, 0.75), (learning.predict_helpful_reviews, 0.6)])
+@pytest.mark.parametrize(
+    ("query", "least"), [(learning.sentence_sentiment, 0.75), (learning.predict_helpful_reviews, 0.6)]
+)
 def test_probabilities_separate_held_out_labels(spark, data_dir, tmp_path, query, least):
     area = area_under_curve(query(spark, data_dir, str(tmp_path)).collect())
     assert area > least
@@ -56,7 +61,8 @@ def test_held_out_labels_have_no_influence_and_the_saved_model_predicts_the_same
     assert all(lowest <= row[-1] <= highest for row in expected)
 
     saved = predictors.Predictor.load(spark, f"{tmp_path}/model", target)
-    assert_same_rows(saved.predict(read_table(spark, odd_dir, "reviews")).select(predictions.columns).collect(), expected)
+    again = saved.predict(read_table(spark, odd_dir, "reviews"))
+    assert_same_rows(again.select(predictions.columns).collect(), expected)
 
     tables = made_up.odd_tables()
     for row in tables["reviews"]:
@@ -107,17 +113,20 @@ def test_sentences_lie_nearest_to_the_mean_of_their_own_cluster(spark, request,
     assert [row.distance for row in rows] == pytest.approx(own, abs=1e-9)
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.95
     assert own.sum() <= 0.8 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert len({(s.text, row.cluster) for s, row in zip(sentences, rows, strict=True)}) == len({s.text for s in sentences})
+    texts = [sentence.text for sentence in sentences]
+    assert len(set(zip(texts, place, strict=True))) == len(set(texts))
 
     described = spark.read.json(f"{tmp_path}/clusters").orderBy("cluster").collect()
     assert {row.cluster: row.n_sentences for row in described} == Counter(row.cluster for row in rows)
     terms = sorted({term for sentence in sentences for term in sentence.vector})
-    assert [row.terms[:1] for row in described] == [[terms[mean.round(9).argmax()]] * bool(mean.any()) for mean in means]
+    weightiest = [[terms[mean.round(9).argmax()]] if mean.any() else [] for mean in means]
+    assert [row.terms[:1] for row in described] == weightiest
 
 
 def test_topics_recover_planted_subjects(spark):
     texts = [(f"book{subject}", text) for subject, text in made_up.texts_on_subjects(n_subjects=3, n_texts=150)]
-    reviews = spark.createDataFrame([*texts, (None, texts[0][1]), ("no tokens", "a b c d e f g")], "asin string, text string")
+    texts += [(None, texts[0][1]), ("no tokens", "a b c d e f g")]
+    reviews = spark.createDataFrame(texts, "asin string, text string")
     rows = learn_topics(reviews, (), n_topics=6, n_buckets=2**10).books.collect()
     for subject in range(3):
         mix = [row for row in rows if row.asin == f"book{subject}"]
@@ -151,7 +160,8 @@ def test_words_for_the_same_thing_are_neighbours_though_they_never_meet(spark, t
 def test_nearest_terms_against_comparing_all_pairs(spark, probes, least_recall):
     points = brute_force.unit(np.random.default_rng(5).normal(size=(600, 6)))
     rows = [(str(i), 9 if i < 500 else 1, point.tolist()) for i, point in enumerate(points)]
-    found = nearest_terms(spark.createDataFrame(rows, "term string, df long, vector array<float>"), cell_size=50, probes=probes)
+    vectors = spark.createDataFrame(rows, "term string, df long, vector array<float>")
+    found = nearest_terms(vectors, cell_size=50, probes=probes)
     cosines = points @ points[:500].T - 9 * np.eye(600, 500)
     pairs = {(int(row.term), int(row.neighbour)): row.similarity for row in found.collect()}
     assert list(pairs.values()) == pytest.approx([cosines[pair] for pair in pairs], abs=1e-5)

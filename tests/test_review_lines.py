@@ -10,7 +10,14 @@ from shelftalk.sources.files import read_json
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import BROKEN_LINES, NUMBERS
 
-NOT_STRICT_JSON = ['{"rating": NaN}', '{"asin": "A",}', '{"rating": 01}', '{"text": "a\tb"}', '{"text": "\\q"}', "{} // c"]
+NOT_STRICT_JSON = [
+    '{"rating": NaN}',
+    '{"asin": "A",}',
+    '{"rating": 01}',
+    '{"text": "a\tb"}',
+    '{"text": "\\q"}',
+    "{} // c",
+]
 
 
 def lines_frame(spark, lines):
@@ -40,7 +47,8 @@ def test_reads_a_file_a_folder_or_a_glob_with_either_line_ending(spark, tmp_path
     (tmp_path / "b.jsonl").write_bytes(b'{"asin": "3"}\nbroken')
     (tmp_path / "c.txt").write_bytes(b'{"asin": "4"}')
     for path, expected in (("a.jsonl", "12"), ("*.jsonl", "123"), ("", "1234")):
-        assert sorted(row.asin for row in review_lines.read_raw_reviews(spark, f"{tmp_path}/{path}").collect()) == [*expected]
+        reviews = review_lines.read_raw_reviews(spark, f"{tmp_path}/{path}")
+        assert sorted(row.asin for row in reviews.collect()) == [*expected]
     lines = review_lines.read_lines(spark, f"{tmp_path}/a.jsonl").collect()
     assert [row.raw_line for row in lines] == ['{"asin": "1"}', "", '{"asin":\r"2"}']
     assert lines[0].file_name.endswith("/a.jsonl")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -73,6 +74,21 @@ def test_the_size_of_a_stored_table_is_not_hidden_by_compression(spark):
     assert 100_000 < size < 120_000
 
 
+def is_on_disk(stored) -> bool:
+    return all(Path(urlparse(name).path).exists() for name in stored.inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_in_it_even_if_it_fails(spark):
+    earlier = scratch.store(spark.range(1))
+    with pytest.raises(ConnectionError), scratch.scratch_scope():
+        inside = scratch.store(earlier)
+        with scratch.stored_briefly(inside) as brief:
+            assert brief.count() == 1
+        assert (is_on_disk(inside), is_on_disk(brief)) == (True, False)
+        raise ConnectionError
+    assert (is_on_disk(earlier), is_on_disk(inside), is_on_disk(scratch.store(earlier))) == (True, False, True)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -115,4 +131,5 @@ class TestKeyedTable:
         for version in range(5):
             self.commit(table, version, (f"k{version}", version), ("last", version), ("k0x", None))
         assert_same_rows(table.read().collect(), [*((f"k{i}", i) for i in range(5)), ("last", 4)])
-        assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-0000000003", "changes-0000000004"}
+        folders_read = {Path(name).parent.name for name in table.read().inputFiles()}
+        assert folders_read == {"snapshot-0000000003", "changes-0000000004"}

@@ -65,9 +65,10 @@ def deliveries(odd_dir):
 
 
 def test_preprocessing(spark, tmp_path, deliver, raw_reviews):
-    deliver("review_lines", lambda stream: appending.preprocess_arrivals(stream, f"{tmp_path}/out", f"{tmp_path}/state"))
+    output, state = f"{tmp_path}/out", f"{tmp_path}/state"
+    deliver("review_lines", lambda stream: appending.preprocess_arrivals(stream, output, state))
     expected = preprocessing.preprocess(raw_reviews.where(F.isnotnull("asin")).select("asin", "text"))
-    assert_same_rows(read_json(spark, f"{tmp_path}/out", schemas.PREPROCESSED_REVIEW).collect(), expected.collect())
+    assert_same_rows(read_json(spark, output, schemas.PREPROCESSED_REVIEW).collect(), expected.collect())
 
 
 def test_book_counts(spark, tmp_path, deliver, raw_reviews):
@@ -77,6 +78,7 @@ def test_book_counts(spark, tmp_path, deliver, raw_reviews):
     assert_same_rows(counts.read().collect(), sampling.book_counts(raw_reviews).drop("n_capped").collect())
 
 
+@pytest.mark.usefixtures("either_limits")
 def test_most_helpful_reviews(spark, odd_dir, tmp_path, deliver):
     rules = sampling.SamplingRules(min_reviews=10, cap=12)
     best = live_tables.MostHelpfulReviews(spark, f"{tmp_path}/out", rules)
@@ -101,10 +103,11 @@ def test_term_weights(spark, odd_dir, tmp_path, deliver):
     assert_same_rows(weights.read().collect(), expected)
 
 
+@pytest.mark.usefixtures("either_limits")
 def test_scores_against_frozen_weights(spark, odd_dir, tmp_path, deliver, deliveries):
-    frozen, output = f"{tmp_path}/frozen", f"{tmp_path}/out"
+    frozen, output, state = (f"{tmp_path}/{name}" for name in ("frozen", "out", "state"))
     scoring.term_idf(spark, odd_dir, frozen)
-    deliver("review_feed", lambda feed: appending.score_deliveries(feed, frozen, made_up.STOP_WORDS, output, f"{tmp_path}/state"))
+    deliver("review_feed", lambda feed: appending.score_deliveries(feed, frozen, made_up.STOP_WORDS, output, state))
 
     corpus = brute_force.sentences(odd_dir)
     df = Counter(term for sentence in corpus for term in sentence.vector)

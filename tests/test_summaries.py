@@ -104,7 +104,8 @@ def test_a_graph_too_dense_to_keep_gives_the_same_results(odd_dir, monkeypatch):
     monkeypatch.setattr(graph, "PRODUCTS_PER_BLOCK", 50)
     monkeypatch.setattr(graph, "BLOCKS_IN_MEMORY", 2)
     assert graph.connected_rows(matrix, 0.5).tolist() == in_one_block.tolist()
-    assert graph.page_rank(matrix, np.ones(len(rows)), 0.2) == pytest.approx(solve_page_rank(brute_force.dense(rows)), rel=1e-5)
+    solution = solve_page_rank(brute_force.dense(rows))
+    assert graph.page_rank(matrix, np.ones(len(rows)), 0.2) == pytest.approx(solution, rel=1e-5)
 
 
 @pytest.mark.usefixtures("either_limits")
@@ -122,9 +123,8 @@ def test_aspects_account_for_every_sentence(spark, folder):
 
 @pytest.mark.usefixtures("either_limits")
 def test_aspects_recover_planted_subjects(spark, tmp_path):
-    reviews = [
-        made_up.review(i, "BOOK", text) for i, (_, text) in enumerate(made_up.texts_on_subjects(n_subjects=5, n_texts=100))
-    ]
+    texts = made_up.texts_on_subjects(n_subjects=5, n_texts=100)
+    reviews = [made_up.review(i, "BOOK", text) for i, (_, text) in enumerate(texts)]
     aspects = summaries.book_summary_by_aspect(spark, made_up.write_tables(tmp_path, reviews=reviews)).collect()
     subjects = [{made_up.subject_of(word) for word in aspect.terms + aspect.sentence.split()} for aspect in aspects]
     assert sorted(map(tuple, subjects)) == [(subject,) for subject in range(5)]

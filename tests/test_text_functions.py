@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelftalk.functions import text, weights
+from shelftalk.operators.tfidf import term_frequency_rows
 from shelftalk.sources.stop_words import ENGLISH
 from tests import brute_force, made_up
 
@@ -82,16 +83,20 @@ def test_any_text_gives_what_plain_python_gives(spark, texts):
 
 
 def test_a_million_unclosed_brackets_are_cleaned_in_one_sweep(spark):
-    cleaned = spark.range(1).select(F.length(text.clean_text(F.repeat(F.lit("<"), F.col("id").cast("int") + 1_000_000))))
+    brackets = F.repeat(F.lit("<"), F.col("id").cast("int") + 1_000_000)
+    cleaned = spark.range(1).select(F.length(text.clean_text(brackets)))
     assert cleaned.first()[0] == 1_000_000
 
 
-@pytest.mark.parametrize("tokens", [[], ["one"], ["b", "a", "b", "10", "b"], [f"w{i % 5000}" for i in range(20_001)]], ids=len)
+@pytest.mark.parametrize(
+    "tokens", [[], ["one"], ["b", "a", "b", "10", "b"], [f"w{i % 5000}" for i in range(20_001)]], ids=len
+)
 def test_term_counts_and_frequencies(spark, tokens):
     row = spark.createDataFrame([(tokens,)], "tokens array<string>")
     counts, shares = row.select(weights.term_counts("tokens"), weights.term_frequency_map("tokens")).first()
     assert list(map(tuple, counts)) == sorted(Counter(tokens).items())
     assert shares == {term: n / len(tokens) for term, n in Counter(tokens).items()}
+    assert sorted(term_frequency_rows(row).collect()) == [(term, n, n / len(tokens)) for term, n in counts]
 
 
 def test_unit_vectors_leave_zeros_alone(spark):
