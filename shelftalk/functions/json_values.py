@@ -1,4 +1,8 @@
-"""Strict reading of one JSON object per line, and lenient reading of the values in it."""
+"""Strict reading of one JSON object per line, and lenient reading of the values in it.
+
+Variants serve here only to tell the kind of a value and to read numbers. Spark decodes a variant's text in the JVM's
+default charset, which garbles it on a machine without a UTF-8 locale.
+"""
 
 from collections.abc import Sequence
 
@@ -9,31 +13,35 @@ from shelftalk.functions.evaluation import with_column_once
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_FIELD_MAP = "map<string,variant>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+
 
+def with_record(rows: DataFrame, line: Column, schema: str) -> DataFrame:
+    """Add ``record``: the top-level fields of ``line`` that are in ``schema``, or null unless it is one JSON object.
 
-def with_record(rows: DataFrame, line: Column) -> DataFrame:
-    """Add ``record``, to be read with ``field`` or ``fields``. It is null unless ``line`` is exactly one JSON object.
+    The fields have to be strings or variants, which any JSON value fits. Of a field named twice the last one counts.
 
-    Spark's parsers stop after the first value and would accept ``{} junk``. So the line is parsed as the head of an
-    array that has to go on with the line's own hash, which only succeeds if nothing else follows the object.
-    An object that names a field twice counts as malformed.
+    Spark's parsers stop after the first value and would accept ``{} junk``. So a seal, a field that holds the line's
+    hash, is put in before the final brace. The parser only gets to see it if that brace closes the first object.
     """
-    seal = F.xxhash64(line)
-    opens_object = line.startswith("{") | line.rlike(r"\A\s+\{")
-    sealed = F.when(opens_object, F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    parsed = with_column_once(rows, "record", F.try_parse_json(sealed))
-    return parsed.withColumn("record", F.when(F.try_variant_get("record", "$[1]", "bigint") == seal, F.col("record")))
+    seal = F.xxhash64(line).cast("string")
+    trimmed = F.when(line.endswith("}"), line).otherwise(F.btrim(line, F.lit(_JSON_WHITE_SPACE)))
+    comma = F.when(line.contains(":"), ",").otherwise("")
+    sealed = F.concat(_without_last_byte(trimmed), comma, F.lit('"_seal":"'), seal, F.lit('"}'))
+    parsed = F.from_json(F.when(trimmed.endswith("}"), sealed), f"{schema}, _seal string, _broken string", _STRICT)
+
+    intact = F.isnull("record._broken") & (F.col("record._seal") == seal)
+    return with_column_once(rows, "record", parsed).withColumn("record", F.when(intact, F.col("record")))
 
 
-def field(name: str, data_type: str = "variant") -> Column:
-    """A top-level field of ``record``; null if it is missing."""
-    return F.try_variant_get("record", f"$[0].{name}", data_type)
+def _without_last_byte(text: Column) -> Column:
+    # Bytes are cut without the walk over all characters that a substring of text takes.
+    return F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
 
 
-def fields() -> Column:
-    """All top-level fields of ``record``, as a map from name to variant."""
-    return F.try_variant_get("record", "$[0]", _FIELD_MAP)
+def field_kinds(line: Column) -> Column:
+    """A map from each top-level field of a JSON object to the ``kind_of`` its value."""
+    return F.transform_values(F.from_json(line, "map<string,variant>"), lambda _, value: kind_of(value))
 
 
 def as_double(value: Column) -> Column:
@@ -69,10 +77,28 @@ def with_fields(line: Column, columns: Sequence[str]) -> Column:
     The object's own fields stay exactly as written, whatever they are. Only if it already has one of the new names
     is it rewritten, without the old field.
     """
-    own = F.try_parse_json(line).cast(_FIELD_MAP)
     clashes = F.arrays_overlap(F.json_object_keys(line), F.lit(list(columns)))
-    rewritten = F.to_json(F.map_filter(own, lambda name, _: ~name.isin(*columns)))
-    kept = F.when(clashes, rewritten).otherwise(F.btrim(line, F.lit(_JSON_WHITE_SPACE)))
     # A carriage return can only be white space here, but readers of JSON lines would take it for a line break.
-    unclosed = F.regexp_replace(kept, r"\r|\}\z", "")
-    return F.concat(unclosed, F.lit(","), F.substr(F.to_json(F.struct(*columns)), F.lit(2)))
+    as_written = F.regexp_replace(line, r"\A\s*\{|\r|\}\s*\z", "")
+    own = F.when(clashes, _members_except(line, columns)).otherwise(F.array(as_written))
+    added = _inside(F.to_json(F.struct(*columns)))
+    return F.concat(F.lit("{"), F.concat_ws(",", own, added), F.lit("}"))
+
+
+def _members_except(line: Column, names: Sequence[str]) -> Column:
+    """The texts ``"name":value`` of an object's other fields."""
+
+    def member(field: Column, kind: Column) -> Column:
+        value = F.when(kind.value == "string", _quoted(field.value)).otherwise(F.coalesce(field.value, F.lit("null")))
+        return F.when(~field.key.isin(*names), F.concat(_quoted(field.key), F.lit(":"), value))
+
+    return F.zip_with(F.map_entries(F.from_json(line, "map<string,string>")), F.map_entries(field_kinds(line)), member)
+
+
+def _quoted(text: Column) -> Column:
+    return _inside(F.to_json(F.array(text)))
+
+
+def _inside(json: Column) -> Column:
+    """A JSON object or array without its brackets."""
+    return F.substr(_without_last_byte(json), F.lit(2))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.json_values import with_fields
 from shelftalk.jobs.folders import require_apart
-from shelftalk.operators.sampling import DEFAULT_RULES, WORKING_COLUMNS, SamplingRules, sample_books
+from shelftalk.operators.sampling import DEFAULT_RULES, WORKING_COLUMNS, SamplingRules, draw_books
 from shelftalk.sources.files import write_lines
-from shelftalk.sources.review_lines import read_raw_reviews
+from shelftalk.sources.review_lines import parse_reviews, read_lines, skim_books
 from shelftalk.sources.scratch import scratch_scope
 
 DEFAULT_OUTPUT = "./books_sample_10k_min10"
@@ -30,7 +30,11 @@ def run(
     keeps all its fields as they were written and gains the five working columns.
     """
     require_apart(spark, input_path, output_path)
-    sample = sample_books(read_raw_reviews(spark, input_path), rules, _TIE_BREAK)
-    lines = sample.reviews.select(with_fields(F.col("raw_line"), WORKING_COLUMNS).alias("line"))
-    write_lines(lines, output_path, single_file=single_file)
-    return sample.counts.first().asDict()
+    lines = read_lines(spark, input_path).select("raw_line")
+    draw = draw_books(parse_reviews(lines), rules)
+    # The export is read a second time, but only the lines of the drawn books are parsed again in full.
+    wanted = draw.books.join(skim_books(lines)).select("raw_line")
+    sample = draw.reviews(parse_reviews(wanted), _TIE_BREAK)
+    extended = sample.select(with_fields(F.col("raw_line"), WORKING_COLUMNS).alias("line"))
+    write_lines(extended, output_path, single_file=single_file)
+    return draw.counts.first().asDict()

@@ -1,9 +1,8 @@
 """Reports for choosing the sampling rules: what they keep, and how they distort the corpus."""
 
 from collections.abc import Collection, Sequence
-from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.functions import text, weights
@@ -16,21 +15,21 @@ from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 def threshold_sweep(counts: DataFrame, minimums: Sequence[int], caps: Sequence[int]) -> DataFrame:
     """The size and balance of the corpus that each pair of minimum and cap would leave, from ``book_counts``."""
     size, books = F.col("n_reviews"), F.col("count")
-
-    def outcome(minimum: int, cap: int) -> Column:
-        contribution = F.when(size >= minimum, F.least(size, F.lit(cap)))
-        return F.struct(
-            F.lit(minimum).alias("min_reviews"),
-            F.lit(cap).alias("cap"),
-            F.sum(F.when(size >= minimum, books)).alias("n_books"),
+    # One row of nulls beside the histogram of book sizes keeps every choice in the result, even without books.
+    histogram = counts.groupBy("n_reviews").count().unionByName(counts.sparkSession.range(1), allowMissingColumns=True)
+    contribution = F.when(size >= F.col("min_reviews"), F.least(size, "cap"))
+    return (
+        histogram.withColumn("min_reviews", F.explode(F.lit(list(minimums))))
+        .withColumn("cap", F.explode(F.lit(list(caps))))
+        .groupBy("min_reviews", "cap")
+        .agg(
+            F.sum(F.when(contribution.isNotNull(), books)).alias("n_books"),
             F.sum(F.when(contribution < size, books)).alias("books_cut"),
             F.sum(contribution * books).alias("reviews_kept"),
             (F.max(contribution) / F.sum(contribution * books)).alias("largest_share"),
         )
-
-    outcomes = F.array(*(outcome(minimum, cap) for minimum, cap in product(minimums, caps)))
-    swept = counts.groupBy("n_reviews").count().agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-    return swept.fillna(0, ["n_books", "books_cut", "reviews_kept"])
+        .fillna(0, ["n_books", "books_cut", "reviews_kept"])
+    )
 
 
 def rating_bias(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> DataFrame:
@@ -39,7 +38,7 @@ def rating_bias(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> DataFra
     stars = F.coalesce(whole_stars(F.col("rating")), F.lit(0))
     measured = raw.withColumns({"stars": stars, "length": F.length("text")})
     valid = sampling.valid_reviews(measured).withColumn("stage", F.lit("valid"))
-    capped = sampling.sample_books(raw, rules).books.join(sampling.cap_reviews(measured, rules), "left")
+    capped = sampling.draw_books(raw, rules).books.join(sampling.cap_reviews(measured, rules), "left")
     later_stages = F.when(F.isnull("review_count"), F.lit(["capped"])).otherwise(F.lit(["capped", "sampled"]))
     return (
         valid.unionByName(capped.withColumn("stage", F.explode(later_stages)).drop("review_count"))

@@ -37,15 +37,6 @@ class SamplingRules:
 DEFAULT_RULES = SamplingRules()
 
 
-@dataclass(frozen=True)
-class Sample:
-    """The drawn books, their capped reviews, and one row with how much was left after each stage."""
-
-    books: Lookup
-    reviews: DataFrame
-    counts: DataFrame
-
-
 def adapt_reviews(raw: DataFrame) -> DataFrame:
     """Add the ``WORKING_COLUMNS`` to raw reviews, keeping all their own columns."""
     votes = helpful_votes(F.col("helpful_vote"))
@@ -115,21 +106,32 @@ def select_books(counts: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> Dat
     return with_total_before(books, [lot, "asin"], F.col("review_count"), "reviews_before", below=rules.target)
 
 
-def sample_books(
-    raw: DataFrame, rules: SamplingRules = DEFAULT_RULES, tie_break: Sequence[str] = ("review_id",)
-) -> Sample:
-    """The capped reviews of the drawn books.
+@dataclass(frozen=True)
+class Draw:
+    """The drawn ``books``, and one row of ``counts`` with the reviews and books that were left after each stage."""
 
-    Books are drawn from their counts alone. Review texts are shuffled only for the books that were drawn.
-    """
+    books: Lookup
+    counts: DataFrame
+    rules: SamplingRules
+
+    def reviews(self, raw: DataFrame, tie_break: Sequence[str] = ("review_id",)) -> DataFrame:
+        """The capped reviews of the drawn books among ``raw``. The texts of other books are not shuffled."""
+        order, cap = most_helpful_first(tie_break), self.rules.cap
+        contenders = self.books.join(valid_reviews(raw)).drop("review_count")
+        return top_per_group(shortlist(contenders, ["asin"], order, cap), ["asin"], order, cap).drop("rank")
+
+
+def draw_books(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> Draw:
+    """Choose the books of the sample, from their counts alone."""
     per_book = raw.groupBy("asin").agg(F.count("*").alias("n_rows"), F.count_if(is_valid()).alias("n_reviews"))
     counts = store(_with_contribution(per_book, rules))
     drawn = Lookup(select_books(counts, rules).drop("reviews_before"), ["asin"])
+    return Draw(drawn, _stage_counts(counts, drawn.table), rules)
+
 
-    order = most_helpful_first(tie_break)
-    contenders = shortlist(drawn.join(valid_reviews(raw)).drop("review_count"), ["asin"], order, rules.cap)
-    reviews = top_per_group(contenders, ["asin"], order, rules.cap).drop("rank")
-    return Sample(drawn, reviews, _stage_counts(counts, drawn.table))
+def sample_books(raw: DataFrame, rules: SamplingRules = DEFAULT_RULES) -> DataFrame:
+    """Draw books from raw reviews that have a ``review_id``, and return their capped reviews."""
+    return draw_books(raw, rules).reviews(raw)
 
 
 def _stage_counts(counts: DataFrame, drawn: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ WITH {SAMPLING} SELECT * FROM drawn WHERE reviews_before < (SELECT ceil(count(*)
 
 def sampling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the reviews and books that are left after each stage of sampling."""
-    return sampling.sample_books(read_table(spark, data_dir, "reviews")).counts
+    return sampling.draw_books(read_table(spark, data_dir, "reviews")).counts
 
 
 SAMPLING_COUNTS_SQL = f"""
@@ -139,7 +139,7 @@ FROM capped GROUP BY asin
 def sample_idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term weights from the default sample beside those from all reviews, to judge whether the sample is enough."""
     sample = sampling.sample_books(read_table(spark, data_dir, "reviews"))
-    return sample_reports.idf_drift(inputs.reviews(spark, data_dir), sample.reviews, inputs.stop_words(spark, data_dir))
+    return sample_reports.idf_drift(inputs.reviews(spark, data_dir), sample, inputs.stop_words(spark, data_dir))
 
 
 SAMPLE_IDF_DRIFT_SQL = f"""

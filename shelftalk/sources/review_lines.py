@@ -10,6 +10,8 @@ from shelftalk.sources.scratch import store
 
 REASONS = ("blank", "malformed", "no_asin", "no_text", "valid")
 
+_AS_WRITTEN = "asin string, title string, text string, rating variant, helpful_vote variant"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``(file_name, raw_line)`` per line of a file, folder or glob. ``file_name`` is the file's full path."""
@@ -37,21 +39,28 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     """
     return _objects(lines).select(
         *lines.columns,
-        *(json_values.field(name, "string").alias(name) for name in ("asin", "title", "text")),
-        json_values.as_double(json_values.field("rating")).alias("rating"),
-        json_values.as_bigint(json_values.field("helpful_vote")).alias("helpful_vote"),
+        "record.asin",
+        "record.title",
+        "record.text",
+        json_values.as_double(F.col("record.rating")).alias("rating"),
+        json_values.as_bigint(F.col("record.helpful_vote")).alias("helpful_vote"),
     )
 
 
+def skim_books(lines: DataFrame) -> DataFrame:
+    """Add ``asin`` without checking the lines, at less than half the cost. For a sound line it is the parsed value."""
+    return lines.select("*", F.json_tuple("raw_line", "asin").alias("asin"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason``, the first of ``REASONS`` that fits each line."""
     reason = (
         F.when(F.isnull("record"), F.when(F.col("raw_line").rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed"))
-        .when(json_values.field("asin", "string").isNull(), "no_asin")
-        .when(~has_text(json_values.field("text", "string")), "no_text")
+        .when(F.isnull("record.asin"), "no_asin")
+        .when(~has_text("record.text"), "no_text")
         .otherwise("valid")
     )
-    return json_values.with_record(lines, F.col("raw_line")).select(*lines.columns, reason.alias("reason"))
+    return _with_records(lines).select(*lines.columns, reason.alias("reason"))
 
 
 def audit_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -73,11 +82,15 @@ def field_census(lines: DataFrame) -> DataFrame:
     """In how many lines and files each top-level field occurs with each kind of value."""
     return (
         _objects(lines)
-        .select("file_name", F.explode(json_values.fields()).alias("field", "value"))
-        .groupBy("field", json_values.kind_of(F.col("value")).alias("kind"))
+        .select("file_name", F.explode(json_values.field_kinds(F.col("raw_line"))).alias("field", "kind"))
+        .groupBy("field", "kind")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
     )
 
 
+def _with_records(lines: DataFrame) -> DataFrame:
+    return json_values.with_record(lines, F.col("raw_line"), _AS_WRITTEN)
+
+
 def _objects(lines: DataFrame) -> DataFrame:
-    return json_values.with_record(lines, F.col("raw_line")).where(F.isnotnull("record"))
+    return _with_records(lines).where(F.isnotnull("record"))

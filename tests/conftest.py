@@ -8,13 +8,17 @@ from shelftalk import settings
 from shelftalk.session import get_spark
 from tests import made_up
 
+# Hundreds of tiny queries end before the JVM's optimizing compiler could pay for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Cluster machines often have no locale set, and no text may depend on one.
+NO_UTF8_LOCALE = "-Dfile.encoding=US-ASCII"
+
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries end before the optimizing compiler could pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"{QUICK_START} {NO_UTF8_LOCALE}",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",

@@ -34,7 +34,7 @@ def test_the_text_rules_run_once_per_row_without_python_or_a_shuffle(spark, odd_
 
 def test_a_line_is_parsed_once_however_many_fields_are_filtered_on(spark, odd_dir, plan_of):
     parsed = parse_reviews(read_table(spark, odd_dir, "review_lines")).where("asin > '' AND rating > 1 AND text > ''")
-    assert plan_of(parsed).count("parseJson") == 1
+    assert plan_of(parsed).count("from_json(") == 1
 
 
 def test_capping_filters_at_the_scan_and_limits_before_its_one_shuffle(spark, odd_dir, plan_of):

@@ -17,6 +17,13 @@ NOT_STRICT_JSON = [
     '{"text": "a\tb"}',
     '{"text": "\\q"}',
     "{} // c",
+    '{}, "another": 1',
+    '{}], "items": [{}, {}',
+    '{"skipped": [1, }, "asin": "A"}',
+    '{"skipped": "a\tb", "asin": "A"}',
+    '{"skipped": tru, "asin": "A"}',
+    '""',
+    "[]",
 ]
 
 
@@ -30,6 +37,22 @@ def test_only_a_line_that_is_exactly_one_object_gives_a_row(spark):
     assert sorted(row.raw_line for row in parsed.collect()) == sorted(good)
 
 
+def test_a_line_damaged_at_any_place_is_kept_exactly_if_it_is_still_an_object(spark):
+    line = '{"asin": "0\\u00e9", "images": [{"url": null}], "rating": -4.5e0, "ok": true, "text": "a \\"b\\""}'
+    places = range(len(line) + 1)
+    damaged = {line[:i] for i in places} | {line[i:] for i in places} | {line[:i] + line for i in places}
+    damaged |= {line[:i] + other + line[i + gone :] for i in places for other in ("", *'{}[]",:\\1') for gone in (0, 1)}
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    parsed = review_lines.parse_reviews(lines_frame(spark, damaged))
+    assert {row.raw_line for row in parsed.collect()} == set(filter(is_object, damaged))
+
+
 def test_numbers_are_read_leniently_and_never_spoil_the_record(spark):
     lines = [f'{{"rating": {n}, "helpful_vote": {n}, "asin": "{i:03}"}}' for i, (n, _, _) in enumerate(NUMBERS)]
     parsed = review_lines.parse_reviews(lines_frame(spark, lines)).orderBy("asin")
@@ -42,6 +65,20 @@ def test_fields_are_matched_exactly_and_at_the_top_level(spark):
     assert row == {"asin": "0é\n", "title": None, "text": None, "rating": None, "helpful_vote": None}
 
 
+def test_skimming_finds_the_same_book_as_parsing(spark):
+    lines = [
+        '{"reply": {"asin": "nested"}, "text": "\\"asin\\": \\"quoted\\"", "asin": "top"}',
+        ' {"\\u0061sin" : "\\u00e9 "}\t',
+        '{"asin": "first", "asin": "last"}',
+        '{"asin": 12.50}',
+        '{"asin": "null"}',
+        '{"asin": null}',
+    ]
+    frame = lines_frame(spark, lines)
+    skimmed = review_lines.skim_books(frame)
+    assert_same_rows(skimmed.collect(), review_lines.parse_reviews(frame).select(skimmed.columns).collect())
+
+
 def test_reads_a_file_a_folder_or_a_glob_with_either_line_ending(spark, tmp_path):
     (tmp_path / "a.jsonl").write_bytes(b'{"asin": "1"}\r\n\r\n{"asin":\r"2"}\r\n')
     (tmp_path / "b.jsonl").write_bytes(b'{"asin": "3"}\nbroken')
@@ -75,3 +112,16 @@ def test_added_fields_leave_the_others_as_written_and_replace_their_namesakes(sp
     plain, clashing = (row[0] for row in added.select(with_fields(F.col("raw_line"), ["summary"])).collect())
     assert plain == '{"rating":5.0,"reply": {"text": "}"} ,"summary":"\\"new\\""}'
     assert json.loads(clashing, object_pairs_hook=list) == [("rating", "n/a"), ("summary", '"new"')]
+
+
+def test_a_rewritten_line_keeps_the_values_of_every_kind(spark):
+    others = {"é\"": "ü\n\U0001f600", "n": 4.5, "quoted": "4.5", "no": None, "yes": True, "in": {"summary": ["ß", 1]}}
+    lines = [json.dumps({"summary": "old", **fields}, ensure_ascii=False) for fields in (others, {})]
+    added = lines_frame(spark, lines).withColumn("summary", F.lit("né"))
+    rewritten = added.select(with_fields(F.col("raw_line"), ["summary"])).collect()
+    assert [json.loads(row[0]) for row in rewritten] == [{**others, "summary": "né"}, {"summary": "né"}]
+
+
+def test_the_census_tells_kinds_apart_and_keeps_any_field_name(spark):
+    census = review_lines.field_census(lines_frame(spark, ['{"é": 1, "n": null}', '{"é": "1"}', '{"é": 2e0}', '{"é"']))
+    assert_same_rows(census.collect(), [("é", "number", 2, 1), ("é", "string", 1, 1), ("n", "null", 1, 1)])

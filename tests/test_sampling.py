@@ -46,15 +46,16 @@ def test_whole_books_are_drawn_until_the_target_is_reached(spark, target, n_book
     order = sorted("ABC", key=lambda asin: hashlib.md5(f"7:{asin}".encode()).hexdigest())
     books = [order[0]] * 3 + [order[1]] * 2 + [order[2]] * 6 + ["too small"]
     rules = SamplingRules(min_reviews=2, cap=4, target=target, seed=7)
-    sample = sampling.sample_books(frame(spark, [review(i, asin, "x") for i, asin in enumerate(books)]), rules)
-    assert ids(sample.reviews) == list(range(n_reviews))
-    assert sample.counts.collect() == [(12, 12, 3, 11, 9, n_books, n_reviews)]
+    raw = frame(spark, [review(i, asin, "x") for i, asin in enumerate(books)])
+    draw = sampling.draw_books(raw, rules)
+    assert ids(draw.reviews(raw)) == list(range(n_reviews))
+    assert draw.counts.collect() == [(12, 12, 3, 11, 9, n_books, n_reviews)]
 
 
 @pytest.mark.usefixtures("tight_limits")
 def test_the_sample_does_not_depend_on_how_the_rows_lie(spark, data_dir):
     reviews, rules = read_table(spark, data_dir, "reviews"), SamplingRules(target=1500)
-    one, many = (ids(sampling.sample_books(reviews.repartition(n), rules).reviews) for n in (1, 17))
+    one, many = (ids(sampling.sample_books(reviews.repartition(n), rules)) for n in (1, 17))
     assert one == many
     assert rules.target <= len(one) < rules.target + rules.cap
     assert set(one) < set(ids(sampling.cap_reviews(reviews)))
