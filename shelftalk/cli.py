@@ -38,8 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job's report is printed as JSON."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
-        for name, query in ready_made_queries().items():
-            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        _describe_queries(args.name)
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelftalk").setLevel(logging.INFO)
@@ -48,6 +47,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(report, indent=2))
 
 
+def _describe_queries(wanted: str | None) -> None:
+    for name, query in ready_made_queries().items():
+        if wanted is None:
+            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+        elif wanted == name:
+            print(inspect.getdoc(query))
+
+
 def _sample(spark: SparkSession, args: Namespace) -> Report:
     """Sample whole books from a raw export."""
     return sample.run(spark, args.input, args.output, _rules(args), args.single_file)
@@ -169,7 +176,8 @@ def _parser() -> ArgumentParser:
 
     command("merge-feed", _merge_feed, _add_store, _add_stop_words)
     command("predict", _predict, _add_model)
-    commands.add_parser("queries", help="List the ready-made queries.")
+    lister = commands.add_parser("queries", help="List the ready-made queries, or describe one.")
+    lister.add_argument("name", nargs="?", choices=sorted(ready_made_queries()), metavar="name")
     command("query", _query, _add_query, _add_delivery)
     command("stream", _stream, _add_stream)
     command("current", _current, _add_live_table, _add_delivery)

@@ -36,8 +36,9 @@ class Corpus:
     ):
         """Split and tokenize the ``text`` of ``reviews`` as it stands. ``review_key`` identifies a review.
 
-        Without ``keep_text`` the column ``sentence`` is left out, which is most of the bytes. With a ``frozen``
-        vocabulary, the sentences are scored against that and are not counted themselves.
+        All other columns are carried along with every sentence, so select those you need first. Without ``keep_text``
+        the column ``sentence`` is left out, which is most of the bytes. With a ``frozen`` vocabulary, the sentences
+        are scored against that and are not counted themselves.
         """
         self.stop_words = stop_words
         self.review_key = list(review_key)
@@ -60,9 +61,9 @@ class Corpus:
     def fold(self, *aggregates: Column, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The sentences that have a token, with aggregates over their rows of ``scores``."""
         rows = self.sentences if sentences is None else sentences
-        key = list(dict.fromkeys([*self.sentence_key, *together]))
-        carried = rows.drop(*key, *TERM_COLUMNS).columns
-        return self.scores(rows, together).groupBy(key).agg(*map(restored, carried), *aggregates)
+        text = [sentence_text()] if "sentence" in rows.columns else []
+        own_columns = rows.drop(*self.sentence_key, "sentence", *TERM_COLUMNS).columns
+        return self.scores(rows, together).groupBy(*self.sentence_key, *own_columns).agg(*text, *aggregates)
 
     def vectors(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The sentences that have a token, with ``tfidf_vector``."""
@@ -88,7 +89,7 @@ def explode_terms(counted: DataFrame) -> DataFrame:
     """One row per sentence of ``count_terms`` and ``term``, with its count ``n`` and its share ``tf`` of the tokens.
 
     ``is_first`` marks one row of each sentence. A column ``sentence`` is filled on that row alone, so that the text is
-    not sorted or shuffled once per term; ``restored`` gets it back when the rows are grouped again.
+    not sorted or shuffled once per term; ``sentence_text`` gets it back when the rows are grouped again.
     """
     place = F.col("_place")
     n = F.coalesce(weights.run_length(F.col("run_ends"), place), F.lit(1))
@@ -105,9 +106,9 @@ def term_frequency_rows(tokenized: DataFrame) -> DataFrame:
     return explode_terms(count_terms(tokenized.drop("sentence"))).drop("is_first")
 
 
-def restored(name: str) -> Column:
-    """Aggregate: the value of a sentence's own column, from the rows of its terms."""
-    return F.first(name, ignorenulls=True).alias(name)
+def sentence_text() -> Column:
+    """Aggregate: ``sentence``, from the one row that has it. ``first`` would copy the text again for every row."""
+    return F.get(F.collect_list("sentence"), 0).alias("sentence")
 
 
 def collect_vector(tfidf: Column) -> Column:

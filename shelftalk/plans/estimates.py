@@ -11,17 +11,28 @@ from shelftalk.plans.shared_sql import CORPUS, SAMPLING
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct terms of each book and of the whole corpus."""
+    """The estimated number of distinct terms of each book and of the whole corpus.
+
+    ``scope`` is 'book' or 'corpus'. ``n_tokens`` is exact, and ``n_terms`` is off by about 1%.
+    """
     return estimates.vocabulary_size(inputs.tokenized(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that are in about 0.2% of the sentences or more, found without counting the whole vocabulary."""
+    """The terms that are in about 0.2% of the sentences or more, found without counting the whole vocabulary.
+
+    No such term is missed, and none in under 0.1% is listed. ``df_estimate`` is off by less than 0.1% of the
+    sentences.
+    """
     return estimates.frequent_terms(inputs.tokenized(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of text length, sentences, tokens and book size, for choosing the length limits and the cap."""
+    """Percentiles of text length, sentences, tokens and book size, for choosing the length limits and the cap.
+
+    Each ``measure`` and ``pct`` has the number of values ``n`` and the ``estimate``. It is read from a histogram of
+    whole numbers, so it is in fact exact.
+    """
     return estimates.length_quantiles(inputs.reviews(spark, data_dir), inputs.stop_words(spark, data_dir))
 
 
@@ -39,7 +50,11 @@ FROM ordered, unnest([1, 5, 25, 50, 75, 95, 99]) percents(pct)
 
 
 def approx_similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of books whose reviews talk about the same things, such as editions and sequels."""
+    """The pairs of books whose reviews talk about the same things, such as editions and sequels.
+
+    These are all pairs whose vectors from ``book_level_tfidf`` have a cosine ``similarity`` of 0.5 or more. The search
+    prunes by bounds, so none is missed.
+    """
     return similar_books(book_level_tfidf(inputs.tokenized(spark, data_dir)))
 
 

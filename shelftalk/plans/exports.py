@@ -13,7 +13,11 @@ from shelftalk.sources.tables import read_spread, read_table
 
 
 def review_line_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every raw line per file, and put those that sampling would drop in ``output_dir``."""
+    """Account for every raw line per file, and put those that sampling would drop in ``output_dir``.
+
+    Use it to spot a damaged file before its reviews silently go missing. Each ``file_name`` gets ``n_lines`` and their
+    split into ``n_blank``, ``n_malformed``, ``n_no_asin``, ``n_no_text`` and ``n_valid``.
+    """
     lines = read_spread(spark, data_dir, "review_lines")
     return review_lines.audit_lines(lines, output_dir or scratch_path(spark, "quarantine"))
 
@@ -37,7 +41,11 @@ FROM judged GROUP BY file_name
 
 
 def review_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields the raw lines have, with which kinds of value, and how often."""
+    """Which fields the raw lines have, with which kinds of value, and how often.
+
+    Run it on a new export to find unexpected fields and numbers written as strings. Each top-level ``field`` and
+    ``kind`` gets the ``n_lines`` and ``n_files`` in which it occurs.
+    """
     return review_lines.field_census(read_spread(spark, data_dir, "review_lines"))
 
 
@@ -53,7 +61,10 @@ FROM lines, json_each(record) AS entry GROUP BY ALL
 
 
 def assign_sentence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentences of the keyless export, with ids that keep identical reviews apart."""
+    """The sentences of the keyless export, with ids that keep identical reviews apart.
+
+    ``sentence_id`` and ``review_id`` are unique within one run; another run may hand out other numbers.
+    """
     records = review_lines.parse_reviews(read_spread(spark, data_dir, "review_lines"))
     sentences = nesting.sentences_with_ids(preprocess(records.select("asin", "text")))
     return sentences.select("sentence_id", "review_id", "asin", "pos", "sentence")
@@ -97,7 +108,11 @@ def review_vectors_parquet(
     mode: str = "overwrite",
     single_file: bool = False,
 ) -> DataFrame:
-    """Store all sentence vectors as Parquet, nested by review, and read them back."""
+    """Store all sentence vectors as Parquet, nested by review, and read them back.
+
+    Each review with a token has one row; ``sentences`` lists its ``(sentence, tfidf_vector)`` in the order of the
+    text. Unlike nesting by book, this keeps rows small without any cap.
+    """
     folder = output_dir or scratch_path(spark, "review_vectors")
     vectors = inputs.corpus(spark, data_dir, "asin", keep_text=True).vectors()
     files.write_parquet(nesting.nest_by_review(vectors), folder, mode, single_file)

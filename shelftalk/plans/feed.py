@@ -29,7 +29,11 @@ def _apply_feed(spark: SparkSession, data_dir: str, derived: DerivedTable) -> No
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2) -> DataFrame:
-    """The stored reviews after the feed has been merged in, batch by batch."""
+    """The stored reviews after the feed has been merged in, batch by batch.
+
+    A review takes the whole state of its latest message, whose ``delivery_id`` it shows. Messages without a
+    ``review_id`` or ``changed_at`` go to the store's quarantine.
+    """
     store = _store_of_export(spark, data_dir, output_dir or scratch_path(spark, "store"))
     for batch in arrival_batches(read_table(spark, data_dir, "review_feed"), n_batches):
         store.merge(batch)
@@ -47,7 +51,11 @@ SELECT review_id, asin, rating, title, text, helpful_vote, NULL FROM reviews ANT
 
 
 def merge_term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored term statistics before and after the feed. Only texts that the feed changes are tokenized again."""
+    """The stored term statistics before and after the feed. Only texts that the feed changes are tokenized again.
+
+    Each term still in use has ``df_before``, which is 0 for a new one, and the ``df`` and ``idf`` that counting all
+    reviews afresh would give.
+    """
     folder = output_dir or scratch_path(spark, "store")
     store = _store_of_export(spark, data_dir, folder)
     statistics = TermStatistics(store, f"{folder}/term_statistics", inputs.stop_words(spark, data_dir))
@@ -65,7 +73,11 @@ SELECT term, coalesce(df_before, 0) AS df_before, df, idf FROM later LEFT JOIN e
 
 
 def refresh_capped_books(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The reviews that the feed moves into or out of the stored capped corpus. Only touched books are ranked again."""
+    """The reviews that the feed moves into or out of the stored capped corpus. Only touched books are ranked again.
+
+    ``change`` is 'added' or 'removed'. A book that crosses the minimum moves as a whole, and a review that the cap had
+    cut can come back.
+    """
     folder = output_dir or scratch_path(spark, "store")
     capped = CappedCorpus(_store_of_export(spark, data_dir, folder), f"{folder}/capped")
     _apply_feed(spark, data_dir, capped)

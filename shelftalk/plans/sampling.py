@@ -17,7 +17,12 @@ SWEPT_CAPS = (50, 100, 200, 500)
 
 
 def valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that name a book and have a text, in the working schema."""
+    """The reviews that name a book and have a text, in the working schema.
+
+    ``reviewText``, ``summary`` and ``overall`` are the text, title and rating as they came. Votes that are missing or
+    do not fit 32 bits become 0 in ``helpful_up`` and ``helpful_total``. Only a text of nothing but spaces counts as
+    missing.
+    """
     valid = sampling.valid_reviews(read_table(spark, data_dir, "reviews"))
     return valid.select("review_id", "asin", *sampling.WORKING_COLUMNS)
 
@@ -28,7 +33,11 @@ WITH {SAMPLING} SELECT review_id, asin, reviewText, summary, overall, helpful_up
 
 
 def book_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's valid reviews, whether it qualifies for sampling, and how many it would contribute."""
+    """Each book's valid reviews, whether it qualifies for sampling, and how many it would contribute.
+
+    Keys are taken as they are, so case and padding make different books. ``n_capped`` is 0 unless the book is
+    ``qualified``.
+    """
     return sampling.book_counts(read_table(spark, data_dir, "reviews"))
 
 
@@ -50,7 +59,11 @@ WITH {SAMPLING} SELECT review_id, asin, helpful_up, reviewText FROM valid JOIN b
 
 
 def cap_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 most helpful reviews of every book that has at least 10."""
+    """The 200 most helpful reviews of every book that has at least 10.
+
+    The cap keeps a few bestsellers from setting the term weights of the whole corpus. Among equal votes the lower
+    ``review_id`` stays.
+    """
     capped = sampling.cap_reviews(read_table(spark, data_dir, "reviews"))
     return capped.select("review_id", "asin", "helpful_up", "reviewText")
 
@@ -59,7 +72,11 @@ CAP_REVIEWS_SQL = f"WITH {SAMPLING} SELECT review_id, asin, helpful_up, reviewTe
 
 
 def select_books_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The books drawn, in a reproducible random order, until they hold half of the capped corpus."""
+    """The books drawn, in a reproducible random order, until they hold half of the capped corpus.
+
+    Each drawn book has its capped ``review_count`` and the ``reviews_before`` it in the draw. The last book is taken
+    whole, so the total may exceed the target by less than the cap.
+    """
     counts = store(book_review_counts(spark, data_dir))
     half = ((totals(counts, capped=F.sum("n_capped")).capped or 0) + 1) // 2
     return sampling.select_books(counts, replace(sampling.DEFAULT_RULES, target=half))
@@ -71,7 +88,11 @@ WITH {SAMPLING} SELECT * FROM drawn WHERE reviews_before < (SELECT ceil(count(*)
 
 
 def sampling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the reviews and books that are left after each stage of sampling."""
+    """One row with the reviews and books that are left after each stage of sampling.
+
+    The stages are loading, validating, the minimum per book, the cap, and the draw to the default target. All come
+    from the counts per book; no text is shuffled.
+    """
     return sampling.draw_books(read_table(spark, data_dir, "reviews")).counts
 
 
@@ -86,7 +107,11 @@ FROM books WHERE n_reviews >= 10
 
 
 def sampling_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and balance of the corpus under twenty choices of minimum and cap."""
+    """The size and balance of the corpus under twenty choices of minimum and cap.
+
+    Each ``min_reviews`` and ``cap`` gets the ``n_books`` that qualify, the ``books_cut`` by the cap, the
+    ``reviews_kept``, and the ``largest_share`` that one book has of them.
+    """
     return sample_reports.threshold_sweep(book_review_counts(spark, data_dir), SWEPT_MINIMUMS, SWEPT_CAPS)
 
 
@@ -103,7 +128,11 @@ FROM given GROUP BY ALL
 
 
 def sample_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How capping and sampling shift the mix of ratings, votes and text lengths."""
+    """How capping and sampling shift the mix of ratings, votes and text lengths.
+
+    Helpful reviews tend to differ from the rest, and a summary inherits that. There is one row per ``stage`` (valid,
+    capped, sampled) and ``stars``, which is 0 for a missing or odd rating; ``share`` adds up to 1 within a stage.
+    """
     return sample_reports.rating_bias(read_table(spark, data_dir, "reviews"))
 
 
@@ -121,7 +150,11 @@ FROM staged GROUP BY stage, stars
 
 
 def book_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning and tokenizing leave of each capped book, and whether that is under the minimum."""
+    """What cleaning and tokenizing leave of each capped book, and whether that is under the minimum.
+
+    The minimum is checked only before cleaning, so a book can reach the summarizer with fewer reviews. ``n_capped``,
+    ``n_kept`` and ``n_scored`` count them stage by stage.
+    """
     capped = sampling.cap_reviews(read_table(spark, data_dir, "reviews"))
     return sample_reports.book_attrition(capped, inputs.stop_words(spark, data_dir))
 
@@ -137,7 +170,10 @@ FROM capped GROUP BY asin
 
 
 def sample_idf_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term weights from the default sample beside those from all reviews, to judge whether the sample is enough."""
+    """Term weights from the default sample beside those from all reviews, to see whether the sample is enough.
+
+    Every term of the corpus has a row. One that the sample lacks has ``sample_df`` 0.
+    """
     sample = sampling.sample_books(read_table(spark, data_dir, "reviews"))
     return sample_reports.idf_drift(inputs.reviews(spark, data_dir), sample, inputs.stop_words(spark, data_dir))
 

@@ -14,7 +14,11 @@ from shelftalk.sources.tables import read_spread
 
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each term's count in its sentence and its share of the sentence's tokens."""
+    """Each term's count in its sentence and its share of the sentence's tokens.
+
+    There is one row per sentence and ``term``. Stop words and short words are gone before the shares are taken, so a
+    sentence's ``tf`` adds up to 1.
+    """
     return tfidf.term_frequency_rows(inputs.tokenized(spark, data_dir)).select("review_id", "pos", "term", "n", "tf")
 
 
@@ -28,7 +32,11 @@ def term_frequency_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each term's number of sentences and its IDF. With ``output_dir`` they are frozen there for scoring streams."""
+    """Each term's number of sentences and its IDF. With ``output_dir`` they are frozen there for scoring streams.
+
+    ``idf`` is ln((N + 1) / (df + 1)), where N also counts the sentences without a token. No term is left out for being
+    rare or common.
+    """
     vocabulary = Vocabulary(document_frequencies(inputs.tokenized(spark, data_dir)))
     if output_dir:
         vocabulary.save(output_dir)
@@ -39,7 +47,11 @@ TERM_IDF_SQL = f"WITH {CORPUS} SELECT * FROM vocabulary"
 
 
 def tfidf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score of every term of every sentence."""
+    """The score of every term of every sentence.
+
+    This flat table, keyed by ``review_id``, ``pos`` and ``term``, is the cheapest form of the result: the scores are
+    never gathered into vectors.
+    """
     return inputs.corpus(spark, data_dir, "asin").scores().select("review_id", "pos", "term", "asin", "tfidf")
 
 
@@ -47,7 +59,10 @@ TFIDF_SCORES_SQL = f"WITH {CORPUS} SELECT * FROM scores"
 
 
 def sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence that has a token, with its book and its sparse vector."""
+    """Every sentence that has a token, with its book and its sparse vector.
+
+    ``tfidf_vector`` lists ``(term, tfidf)`` by term ascending. It is not scaled, and keeps scores of 0.
+    """
     return inputs.corpus(spark, data_dir, "asin", keep_text=True).vectors()
 
 
@@ -55,7 +70,11 @@ SENTENCE_VECTORS_SQL = f"WITH {CORPUS} SELECT review_id, pos, asin, sentence, tf
 
 
 def indexed_unit_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sentence vectors as term numbers and weights of unit length. The numbered vocabulary goes to ``output_dir``."""
+    """Sentence vectors as term numbers and weights of unit length. The numbered vocabulary goes to ``output_dir``.
+
+    Terms are numbered from 0, the most widespread first. ``indices`` ascends and ``weights`` goes with it, ready for a
+    sparse matrix.
+    """
     folder = output_dir or scratch_path(spark, "vocabulary")
     corpus = inputs.corpus(spark, data_dir)
     numbered = corpus.vocabulary.numbered()
@@ -72,7 +91,11 @@ FROM scores JOIN numbered USING (term) JOIN vectors USING (review_id, pos) GROUP
 
 
 def book_level_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF with all reviews of a book as one document, to show what sets the book apart."""
+    """TF-IDF with all reviews of a book as one document, to show what sets the book apart.
+
+    Each book and ``term`` has its occurrences ``n`` and its ``tfidf``; the IDF here counts books, not sentences. All
+    reviews take part, without minimum or cap.
+    """
     return tfidf.book_level_tfidf(inputs.tokenized(spark, data_dir)).drop("n_books")
 
 
@@ -85,7 +108,10 @@ FROM counted
 
 
 def tfidf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the stage counts of vectorizing and the sizes of sentences, reviews and books."""
+    """One row with the stage counts of vectorizing and the sizes of sentences, reviews and books.
+
+    These are the figures that the vectorizing job reports. Means and extremes cover the sentences with a token.
+    """
     return profiles.tfidf_profile(inputs.corpus(spark, data_dir, "asin"))
 
 

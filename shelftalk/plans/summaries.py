@@ -8,7 +8,11 @@ from shelftalk.summaries import aspects, centroid, greedy, quality, theme, weigh
 
 
 def review_key_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's highest-scoring sentence."""
+    """Every review's highest-scoring sentence.
+
+    A sentence's ``score`` is the sum of its TF-IDF values, which favours unusual words. The earliest of equal
+    sentences wins.
+    """
     return weighted.key_sentences(inputs.corpus(spark, data_dir, "asin", keep_text=True)).drop("lead")
 
 
@@ -20,7 +24,11 @@ QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY round(score, 9) DESC,
 
 
 def book_summary_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five sentences most typical of each book's reviews."""
+    """The five sentences most typical of each book's reviews.
+
+    ``similarity`` is the cosine between a sentence and the mean of all the book's sentences. Copies all weigh in that
+    mean, but only the earliest can be picked.
+    """
     return centroid.centroid_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True)).drop("tfidf_vector")
 
 
@@ -40,7 +48,11 @@ FROM candidates QUALIFY rank <= 5
 
 
 def book_summary_pros_cons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three sentences of praise and three of complaint that set each book's happy and unhappy readers apart."""
+    """Three sentences of praise and three of complaint that set each book's happy and unhappy readers apart.
+
+    The ``side`` 'pro' is the reviews of 4 or 5 stars, 'con' those of 1 or 2. Sentences rank by their cosine with their
+    ``own`` side's mean less that with the ``other`` side's.
+    """
     return centroid.pros_and_cons(inputs.corpus(spark, data_dir, "asin", "rating", keep_text=True))
 
 
@@ -68,7 +80,11 @@ FROM candidates QUALIFY rank <= 3
 
 
 def representative_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review of each book that agrees most with the book's other reviews."""
+    """The review of each book that agrees most with the book's other reviews.
+
+    A review is compared with the sum of the others, so that a long one gains nothing from matching itself. A book
+    needs two reviews with a token.
+    """
     return centroid.representative_reviews(inputs.corpus(spark, data_dir, "asin"))
 
 
@@ -89,7 +105,11 @@ QUALIFY n_reviews >= 2 AND row_number() OVER (PARTITION BY asin ORDER BY round(s
 
 
 def summary_title_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the highest-scoring sentence and the first sentence each match a review's own headline."""
+    """How well the highest-scoring sentence and the first sentence each match a review's own headline.
+
+    Headlines are the only human summaries at hand. Each ``method``, 'key' and 'lead', gets its mean precision, recall
+    and F1 over the tokens of the titles.
+    """
     corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
     return quality.title_overlap(corpus, inputs.reviews(spark, data_dir))
 
@@ -113,7 +133,11 @@ FROM unnest(['key', 'lead']) methods(method) LEFT JOIN compared USING (method) G
 
 
 def summary_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each book's content its five most typical sentences cover, and how much shorter they are."""
+    """How much of each book's content its five most typical sentences cover, and how much shorter they are.
+
+    Per book, ``n_covered`` of its ``n_terms`` occur in the summary and carry ``weight_covered`` of its scores;
+    ``length_share`` is the summary's part of its characters.
+    """
     corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
     return quality.term_coverage(corpus, centroid.centroid_summary(corpus))
 
@@ -133,20 +157,36 @@ FROM terms JOIN lengths USING (asin) GROUP BY ALL
 
 
 def book_summary_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five sentences per book that are typical of its reviews without repeating one another."""
+    """Five sentences per book that are typical of its reviews without repeating one another.
+
+    Each pick has the highest merit: 0.7 times its ``similarity`` to the book's mean, less 0.3 times its cosine with
+    the closest earlier pick. ``rank`` is the order of picking.
+    """
     return greedy.diverse_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))
 
 
 def book_summary_budgeted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per book, at most 500 characters of sentences that cover the most term weight."""
+    """Per book, at most 500 characters of sentences that cover the most term weight.
+
+    This suits a display of fixed size. Each pick is the sentence that still fits and has the most ``gain``, the
+    book-wide weight of its terms that no earlier pick holds.
+    """
     return greedy.budgeted_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))
 
 
 def book_main_theme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentence's part in the strongest latent theme of its book."""
+    """Each sentence's part in the strongest latent theme of its book.
+
+    The theme is the leading singular pair of the book's sentence-by-term matrix: ``strength`` is the singular value,
+    and the sentences' ``weight`` is the left vector. A latent-semantic summary takes the heaviest sentences.
+    """
     return theme.main_theme(inputs.corpus(spark, data_dir, "asin"))
 
 
 def book_summary_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five aspects per book, learned from its own sentences, each with the sentence that represents it best."""
+    """Up to five aspects per book, learned from its own sentences, each with the sentence that represents it best.
+
+    ``terms`` names an aspect, ``n_sentences`` and ``share`` give its size, and ``similarity`` is the cosine between
+    the sentence and the aspect's centre.
+    """
     return aspects.aspect_summary(inputs.corpus(spark, data_dir, "asin", keep_text=True))

@@ -11,7 +11,11 @@ from shelftalk.summaries import weighted
 
 
 def book_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's ten weightiest terms."""
+    """Each book's ten weightiest terms.
+
+    A term's ``weight`` is its mean score over all the book's sentences with a token; ``n_sentences`` of them hold it.
+    Equal weights rank alphabetically.
+    """
     return weighted.book_keywords(inputs.corpus(spark, data_dir, "asin"))
 
 
@@ -28,7 +32,11 @@ FROM weighted QUALIFY rank <= 10
 
 
 def book_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten two-word phrases that the most reviews of each book use."""
+    """The ten two-word phrases that the most reviews of each book use.
+
+    A phrase is two tokens that are neighbours once stop words are gone. It needs two reviews, so that one writer
+    repeating it cannot make it a key phrase; ``n_uses`` breaks ties.
+    """
     usable = preprocess(inputs.reviews(spark, data_dir))
     return term_reports.book_key_phrases(usable, inputs.stop_words(spark, data_dir))
 
@@ -45,7 +53,10 @@ FROM used WHERE n_reviews >= 2 QUALIFY rank <= 10
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of terms that share five or more sentences, and how far above chance that is."""
+    """The pairs of terms that share five or more sentences, and how far above chance that is.
+
+    Each pair appears once, ``term_a`` before ``term_b``. A ``lift`` of 1 is what independent terms would have.
+    """
     return term_reports.term_cooccurrence(inputs.tokenized(spark, data_dir))
 
 
@@ -58,7 +69,11 @@ FROM held a JOIN held b USING (review_id, pos) WHERE a.term < b.term GROUP BY a.
 
 
 def terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often each term occurs under high ratings than under low ones."""
+    """How much more often each term occurs under high ratings than under low ones.
+
+    ``df_high`` counts the term's sentences in reviews of 4 or 5 stars, ``df_low`` in those of 1 or 2. A ``ratio``
+    above 1 marks a word of praise, and one below 1 a word of complaint.
+    """
     return term_reports.terms_by_rating(inputs.tokenized(spark, data_dir))
 
 
@@ -76,7 +91,11 @@ SELECT counted.*, ((df_high + 1) / (n_high + 1)) / ((df_low + 1) / (n_low + 1))
 
 
 def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sentences that best match each saved search phrase."""
+    """The ten sentences that best match each saved search phrase.
+
+    A phrase is weighted like a sentence and compared by cosine ``similarity``; ties go to the earliest sentence. A
+    phrase without a known term finds nothing.
+    """
     corpus = inputs.corpus(spark, data_dir, "asin", keep_text=True)
     return search.search_sentences(corpus, read_table(spark, data_dir, "search_phrases"))
 

@@ -11,7 +11,10 @@ from shelftalk.sources.tables import read_table
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's text without tags, links and surplus white space, and whether its length is usable."""
+    """Every review's text without tags, links and surplus white space, and whether its length is usable.
+
+    No review is dropped here: ``kept`` marks those of 50 to 2,000 code points, and a missing text comes out empty.
+    """
     return preprocessing.clean_reviews(inputs.reviews(spark, data_dir)).select(
         "review_id",
         F.col("text").alias("text_clean"),
@@ -24,7 +27,11 @@ CLEAN_TEXT_SQL = f"WITH {CLEANING} SELECT review_id, text_clean, text_length, is
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentences of all usable reviews."""
+    """The sentences of all usable reviews.
+
+    A text is cut at white space after '.', '!' or '?'. Fragments under ten characters are dropped before ``pos``
+    numbers the rest from 0.
+    """
     sentences = preprocessing.to_sentences(preprocessing.preprocess(inputs.reviews(spark, data_dir)))
     return sentences.select("review_id", "pos", "asin", "sentence")
 
@@ -33,7 +40,11 @@ SPLIT_SENTENCES_SQL = f"WITH {CORPUS} SELECT * FROM sentences"
 
 
 def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of every sentence that has any."""
+    """The tokens of every sentence that has any.
+
+    Tokens are lower-cased runs of three or more ASCII letters and digits that are not stop words, in the order of the
+    text and with repeats.
+    """
     return inputs.tokenized(spark, data_dir).where(F.size("tokens") > 0).select("review_id", "pos", "tokens")
 
 
@@ -41,7 +52,10 @@ TOKENIZE_SENTENCES_SQL = f"WITH {CORPUS} SELECT review_id, pos, tokens FROM toke
 
 
 def preprocess_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the size, the text lengths and the reviews per book of the preprocessed corpus."""
+    """One row with the size, the text lengths and the reviews per book of the preprocessed corpus.
+
+    Reviews without a book count as one book. These are the figures that the preprocessing job reports.
+    """
     return profiles.preprocess_profile(preprocessing.preprocess(inputs.reviews(spark, data_dir)))
 
 
@@ -57,7 +71,11 @@ SELECT * FROM (
 
 
 def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why preprocessing drops reviews, and how much markup it removes."""
+    """Why preprocessing drops reviews, and how much markup it removes.
+
+    Each ``outcome`` (null_text, empty, too_short, too_long, kept) gets its reviews, how many of them lost a tag or a
+    link, and their characters before and after.
+    """
     return profiles.cleaning_effects(inputs.reviews(spark, data_dir))
 
 
@@ -73,7 +91,11 @@ FROM cleaned GROUP BY outcome
 
 
 def stop_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each stop word applies, and which words in 1% or more of the sentences the list lacks."""
+    """How often each stop word applies, and which words in 1% or more of the sentences the list lacks.
+
+    A ``listed`` word with ``n_sentences`` 0 is dead weight; an unlisted one with a high ``share`` is a candidate for
+    the list.
+    """
     listed = stop_words.normalize(read_table(spark, data_dir, "stop_word_lines"))
     return term_reports.stop_list_review(split_sentences(spark, data_dir), listed)
 

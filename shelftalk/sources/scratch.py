@@ -17,7 +17,9 @@ from shelftalk.sources.files import read_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_PLAIN_VALUES = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+# Dictionaries would save a quarter of the bytes of a table of tokens, but take twice as long to write.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -50,26 +52,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def store(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as read back from a scratch table, by default with the same schema."""
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, path, read_as or rows.schema)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"), read_as)
 
 
 def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``store``, and also return the bytes of all values. They are written as they are, so the files tell."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.options(**_PLAIN_VALUES).parquet(path)
-    return read_parquet(spark, path, rows.schema), filesystem.total_size(spark, path)
+    """Like ``store``, and also return a bound on the bytes of all values: the size of their uncompressed files."""
+    path = scratch_path(rows.sparkSession, "rows")
+    return _write_and_read(rows, path, compression="none"), filesystem.total_size(rows.sparkSession, path)
 
 
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``store``, for one block only, so that a loop does not leave a large table behind on every pass."""
-    spark = rows.sparkSession
-    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    folder = filesystem.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        rows.write.parquet(f"{folder.path}/rows")
-        yield read_parquet(spark, f"{folder.path}/rows", rows.schema)
+        yield _write_and_read(rows, f"{folder.path}/rows")
     finally:
         folder.remove()
+
+
+def _write_and_read(rows: DataFrame, path: str, read_as: StructType | None = None, **options: str) -> DataFrame:
+    rows.write.options(**_PLAIN_ENCODING, **options).parquet(path)
+    return read_parquet(rows.sparkSession, path, read_as or rows.schema)
