@@ -14,15 +14,21 @@ from shelftalk.operators.vocabulary import Vocabulary
 from shelftalk.sources.scratch import store
 
 # A model's coefficients are sent to every task, so their number is bounded however large the vocabulary is.
-_MAX_FEATURE_BITS = 20
+_MAX_FEATURES = 2**20
+_SMALL_MODEL_FEATURES = 2**15
 
 _SECONDS_PER_DECADE = 315_576_000
 _YEAR_2020 = 1_577_836_800
 
 
 def feature_count(vocabulary: Vocabulary) -> int:
-    """The number of features that a vocabulary's terms are hashed into."""
-    return 2 ** min(vocabulary.n_terms.bit_length() + 1, _MAX_FEATURE_BITS)
+    """The number of features that a vocabulary's terms are hashed into.
+
+    A small model has room to spare. A large one is kept well filled, because MLlib would hold mostly unused
+    coefficients as a sparse vector and walk through all of them for every prediction.
+    """
+    roomy = min(2 ** (vocabulary.n_terms.bit_length() + 1), _SMALL_MODEL_FEATURES)
+    return min(max(roomy, vocabulary.n_terms // 2), _MAX_FEATURES)
 
 
 def term_features(scores: DataFrame, key: Sequence[str], size: int) -> DataFrame:

@@ -19,7 +19,7 @@ def search_sentences(corpus: Corpus, phrases: DataFrame, k: int = 10) -> DataFra
     hit = F.when(F.isnotnull("phrases"), F.struct(tfidf, "phrases"))
     matches = (
         _phrase_index(corpus, phrases)
-        .join(corpus.scores(), "left")
+        .join(corpus.scores().select(*key, "term", tfidf), "left", costly=True)
         .groupBy(key)
         .agg(weights.length_of(tfidf).alias("length"), F.collect_list(hit).alias("hits"))
         .select(*key, "length", F.inline("hits"))

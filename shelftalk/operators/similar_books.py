@@ -23,56 +23,57 @@ _ROUNDING_SLACK = 1e-6
 def similar_books(book_vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(asin_a, asin_b, similarity)`` for all books of ``book_level_tfidf`` whose cosine is ``threshold`` or more."""
     bound = threshold - _ROUNDING_SLACK
-    entries = _unit_entries(book_vectors, bound)
-    candidates = store(_candidates(store(entries.where("indexed")), bound))
-    involved = Lookup(candidates.select(F.explode(F.array("asin", "other")).alias("asin")).distinct(), ["asin"])
-    pairs = _cosines(candidates, store(involved.join(entries).select("asin", "n_terms", "term", "weight")))
-    return pairs.where(rank_value("similarity") >= threshold)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n_books")).cast("int").alias("level")
+    entries = store(book_vectors.where(F.col("tfidf") > 0).select("asin", "term", "tfidf", level))
+    # Level 0 has the terms of a single book. They add to its length but cannot link it to another.
+    shared, weight = entries.where(F.col("level") > 0), F.col("tfidf") / F.col("length")
 
+    levels = Lookup(_indexed_levels(entries, bound), ["asin", "level"])
+    candidates = store(_candidates(store(levels.join(shared).withColumn("weight", weight)), bound))
 
-def _unit_entries(book_vectors: DataFrame, bound: float) -> DataFrame:
-    """The entries of the books' unit vectors, for the terms that at least two books hold.
+    sides = candidates.select(F.inline(F.array("smaller", "larger")))
+    involved = Lookup(sides.distinct(), ["asin"]).join(shared).withColumn("weight", weight)
+    return _cosines(candidates, involved).where(rank_value("similarity") >= threshold)
 
-    ``beyond`` is the length of the book's vector over all commoner levels, ``unindexed`` that over its levels that
-    are not indexed.
-    """
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n_books"))
-    entries = book_vectors.where(F.col("tfidf") > 0).withColumn("level", level)
 
+def _indexed_levels(entries: DataFrame, bound: float) -> DataFrame:
+    """The levels under which each book is indexed, with the book's ``n_terms`` and the ``length`` of its vector.
+
+    ``beyond`` is the length of the book's unit vector over all commoner levels, ``unindexed`` that over its levels
+    that are not indexed.
+    """
     book = Window.partitionBy("asin")
     commoner = book.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     total, beyond = F.sum("squares").over(book), F.coalesce(F.sum("squares").over(commoner), F.lit(0.0))
-    levels = (
+    return (
         entries.groupBy("asin", "level")
         .agg(F.sum(F.col("tfidf") * F.col("tfidf")).alias("squares"), F.count("*").alias("n_entries"))
         .select(
             "asin",
             "level",
-            "n_entries",
             F.sum("n_entries").over(book).alias("n_terms"),
             F.sqrt(total).alias("length"),
             F.sqrt(beyond / total).alias("beyond"),
-            (F.sqrt((beyond + F.col("squares")) / total) >= bound).alias("indexed"),
+            F.sqrt((beyond + F.col("squares")) / total).alias("from_here"),
         )
-        .withColumn("unindexed", F.min(F.when(F.col("indexed"), F.col("beyond"))).over(book))
+        .where(F.col("from_here") >= bound)
+        .withColumn("unindexed", F.min("beyond").over(book))
+        .drop("from_here")
     )
-    shared = Lookup(levels, ["asin", "level"], uses="n_entries").join(entries.where(F.col("n_books") > 1))
-    weight = (F.col("tfidf") / F.col("length")).alias("weight")
-    return shared.select("asin", "term", weight, "n_terms", "indexed", "beyond", "unindexed")
 
 
 def _candidates(index: DataFrame, bound: float) -> DataFrame:
-    """``(asin, n_terms, other)`` for the pairs whose cosine can reach the bound; ``asin`` has the fewer terms."""
+    """The pairs whose cosine can reach the bound. ``smaller`` is the book with fewer terms, ``larger`` the other."""
     shard_size = min(_BOOKS_PER_SHARD, settings.group_rows(index.sparkSession))
-    index = with_shard_count(index, ["term"], shard_size)
+    index = with_shard_count(index, ["term"], shard_size).withColumn("book", F.struct("n_terms", "asin", "length"))
     smaller = index.withColumn("shard", every_shard()).alias("a")
     larger = index.withColumn("shard", shard_of("asin")).alias("b")
     # Whichever book's index ends first, the terms after its end add no more than these products of lengths.
     unseen = F.greatest(F.min("a.unindexed") * F.min("b.beyond"), F.min("b.unindexed") * F.min("a.beyond"))
     return (
         smaller.join(larger.hint("merge"), ["term", "shard"])
-        .where(F.struct("a.n_terms", "a.asin") < F.struct("b.n_terms", "b.asin"))
-        .groupBy("a.asin", "a.n_terms", F.col("b.asin").alias("other"))
+        .where(F.col("a.book") < F.col("b.book"))
+        .groupBy(F.col("a.book").alias("smaller"), F.col("b.book").alias("larger"))
         .agg((F.sum(F.col("a.weight") * F.col("b.weight")) + unseen).alias("at_most"))
         .where(F.col("at_most") >= bound)
     )
@@ -84,7 +85,8 @@ def _cosines(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     own = entries.withColumn("n_shards", n_shards).select("asin", shard_of("term").alias("shard"), "term", "weight")
     others = entries.select(F.col("asin").alias("other"), "term", F.col("weight").alias("other_weight"))
     return (
-        candidates.withColumn("n_shards", n_shards)
+        candidates.select("smaller.*", F.col("larger.asin").alias("other"))
+        .withColumn("n_shards", n_shards)
         .select("asin", "other", every_shard().alias("shard"))
         .join(own, ["asin", "shard"])
         .join(others, ["other", "term"])

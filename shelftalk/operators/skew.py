@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shelftalk import settings
 from shelftalk.operators.totals import totals
-from shelftalk.sources.scratch import store_sized
+from shelftalk.sources.scratch import store, store_sized
 
 _FIELD_BYTES = 8
 
@@ -37,15 +37,17 @@ class Lookup:
         """Whether the whole table is within the broadcast limit. For a small one its files tell, without a job."""
         return self._file_bytes <= self._limit or (self._measured.bytes or 0) <= self._limit
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the table's columns added. ``how`` is inner or left."""
+    def join(self, rows: DataFrame, how: str = "inner", costly: bool = False) -> DataFrame:
+        """``rows`` with the table's columns added. ``how`` is inner or left.
+
+        The plan for hot keys reads ``rows`` more than once. Mark them as ``costly`` to have that plan store them first.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if self._uses is None:
-            return self._count_uses_and_join(rows, how)
-        if self._measured.most_uses <= settings.group_rows(self.table.sparkSession):
+        if self._uses and self._measured.most_uses <= settings.group_rows(self.table.sparkSession):
             return rows.join(self.table.hint("merge"), self.keys, how)
-        return self._join_popular_keys_apart(rows, how)
+        rows = store(rows) if costly else rows
+        return self._join_popular_keys_apart(rows, how) if self._uses else self._count_uses_and_join(rows, how)
 
     @cached_property
     def _row_bytes(self) -> Column:

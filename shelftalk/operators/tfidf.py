@@ -144,4 +144,4 @@ def book_level_tfidf(tokenized: DataFrame) -> DataFrame:
     books = Lookup(sizes, ["asin"], uses="n_terms")
     terms = Lookup(counts.groupBy("term").agg(F.count("*").alias("n_books")), ["term"], uses="n_books")
     tfidf = F.col("n") / F.col("n_tokens") * weights.idf(books.table.count(), F.col("n_books"))
-    return books.join(terms.join(counts)).select("asin", "term", "n", "n_books", tfidf.alias("tfidf"))
+    return books.join(terms.join(counts), costly=True).select("asin", "term", "n", "n_books", tfidf.alias("tfidf"))

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelftalk.operators import preprocessing, tfidf
-from shelftalk.plans import sampling, summaries, terms
+from shelftalk.operators import nesting, preprocessing, tfidf
+from shelftalk.plans import sampling, scoring, summaries, terms
 from shelftalk.sources.review_lines import parse_reviews
-from shelftalk.sources.tables import read_table
+from shelftalk.sources.tables import read_spread, read_table
 
 
 @pytest.fixture
@@ -44,10 +45,28 @@ def test_capping_filters_at_the_scan_and_limits_before_its_one_shuffle(spark, od
     assert shuffles(plan) == 1
 
 
+def test_flat_scores_need_no_shuffle_and_vectors_one(spark, odd_dir, plan_of):
+    assert shuffles(plan_of(scoring.tfidf_scores(spark, odd_dir))) == 0
+    assert shuffles(plan_of(scoring.sentence_vectors(spark, odd_dir))) == 1
+
+
+def test_three_levels_of_nesting_share_one_shuffle(spark, odd_dir, plan_of):
+    reviews = nesting.number_within_books(read_table(spark, odd_dir, "reviews").select("asin", "text"))
+    assert shuffles(plan_of(nesting.nest_by_book(tfidf.Corpus(reviews, review_key=nesting.BOOK_REVIEW_KEY)))) == 1
+
+
+@pytest.mark.parametrize(("n_files", "n_shuffles"), [(1, 1), (3, 0)])
+def test_a_table_is_dealt_out_only_if_it_would_leave_cores_idle(spark, tmp_path, plan_of, n_files, n_shuffles):
+    rows = spark.range(0, 50_000, 1, n_files).select(F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    assert shuffles(plan_of(read_spread(spark, str(tmp_path), "documents"))) == n_shuffles
+
+
 @pytest.mark.parametrize(
     "query",
     [
         terms.book_keywords,
+        summaries.book_summary_budgeted,
         summaries.book_summary_centroid,
         summaries.book_summary_pros_cons,
         summaries.representative_review,

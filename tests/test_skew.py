@@ -42,6 +42,20 @@ def test_a_large_lookup_neither_gathers_a_hot_key_nor_broadcasts_beyond_the_limi
     assert 0 < max(sent) < settings.broadcast_bytes(rows.sparkSession) / 24
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_costly_rows_are_computed_once_by_the_plan_for_hot_keys(spark, rows):
+    lookup = skew.Lookup(rows.dropna().groupBy("key").count(), ["key"], "count")
+    computed = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert len(lookup.join(rows.mapInArrow(tally, rows.schema), "left", costly=True).collect()) == 3000
+    assert computed.value == 3000
+
+
 def test_wide_rows_count_against_the_broadcast_limit(spark, configure):
     configure({settings.BROADCAST_BYTES: 1000})
     for padding, fits in ((10, True), (400, False)):
