@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk.jobs import chain, merge_feed, predict, preprocess, sample, summarize, vectorize
+from shelftalk.jobs import audit, chain, merge_feed, predict, preprocess, sample, summarize, vectorize
 from shelftalk.models import predictors
 from shelftalk.operators.preprocessing import DEFAULT_LIMITS, LengthLimits
 from shelftalk.operators.sampling import DEFAULT_RULES, SamplingRules
@@ -55,6 +55,11 @@ def _describe_queries(wanted: str | None) -> None:
             print(inspect.getdoc(query))
 
 
+def _audit(spark: SparkSession, args: Namespace) -> Report:
+    """Account for every line of a raw export and set aside those that sampling would drop."""
+    return audit.run(spark, args.input, args.output)
+
+
 def _sample(spark: SparkSession, args: Namespace) -> Report:
     """Sample whole books from a raw export."""
     return sample.run(spark, args.input, args.output, _rules(args), args.single_file)
@@ -161,6 +166,8 @@ def _parser() -> ArgumentParser:
             add_arguments(added)
         return added
 
+    command("audit", _audit, _add_folders)
+
     target = {"type": int, "default": DEFAULT_RULES.target, "help": "number of reviews to reach"}
     sampler = command("sample", _sample, _add_rules, _add_single_file)
     sampler.add_argument("input", help=_JSON_INPUT_HELP)

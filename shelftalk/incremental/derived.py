@@ -23,12 +23,13 @@ from shelftalk.sources.scratch import scratch_scope, store
 class DerivedTable(ABC):
     """A table that is built from the whole store once and updated from then on."""
 
-    def __init__(self, source: ReviewStore, table: KeyedTable):
-        self.source, self.table = source, table
+    def __init__(self, source: ReviewStore, table: KeyedTable, settings: object):
+        self.source, self.table, self._settings = source, table, settings
 
     @scratch_scope()
     def refresh(self) -> None:
         """Catch up with the latest version of the store."""
+        self.table.pin_settings(self._settings)
         seen, latest = self.table.latest_version(), self.source.reviews.latest_version()
         if latest is None or seen == latest:
             return
@@ -50,7 +51,8 @@ class TermStatistics(DerivedTable):
     """The document frequency of every term, and the number of sentences."""
 
     def __init__(self, source: ReviewStore, path: str, stop_words: Collection[str]):
-        super().__init__(source, KeyedTable(source.reviews.spark, path, "term", schemas.TERM_COUNTS))
+        table = KeyedTable(source.reviews.spark, path, "term", schemas.TERM_COUNTS)
+        super().__init__(source, table, sorted(stop_words))
         self._stop_words = stop_words
 
     def vocabulary(self) -> Vocabulary:
@@ -87,7 +89,7 @@ class CappedCorpus(DerivedTable):
 
     def __init__(self, source: ReviewStore, path: str, rules: sampling.SamplingRules = sampling.DEFAULT_RULES):
         schema = "asin string, review_id bigint, helpful_up int, reviewText string"
-        super().__init__(source, KeyedTable(source.reviews.spark, path, "asin", schema))
+        super().__init__(source, KeyedTable(source.reviews.spark, path, "asin", schema), rules)
         self._rules = rules
 
     def moves_since(self, version: int) -> DataFrame:

@@ -16,7 +16,7 @@ def run(
 ) -> dict[str, int]:
     """Apply the Parquet messages at ``feed_path`` and return the store's new version and the reviews that changed.
 
-    The export is read only the first time, to start the store. Give the same stop words on every run, since the
+    The export is read only the first time, to start the store. Later runs must have the same stop words, since the
     term statistics are corrected and not counted again. A run that is repeated or restarted changes nothing more.
     """
     store = ReviewStore(spark, store_path)

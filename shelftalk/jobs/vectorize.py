@@ -29,6 +29,8 @@ def run(
     Without ``stop_words_path`` the English list is used. If the file cannot be read, the job warns and uses none.
     """
     require_apart(spark, input_path, output_path)
+    if stop_words_path:
+        require_apart(spark, stop_words_path, output_path)
     stop_words = load_stop_words(spark, stop_words_path)
     reviews = read_json(spark, input_path, schemas.PREPROCESSED_REVIEW)
     corpus = Corpus(number_within_books(reviews), stop_words, BOOK_REVIEW_KEY)

@@ -108,8 +108,10 @@ def _count_shards(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
     hot = keyed.groupBy("_group").agg(F.ceil(F.count("*") / max_rows).alias("n_shards")).where("n_shards > 1")
     if hot.isEmpty():
         return None
-    counted = Lookup(hot, ["_group"]).join(keyed, "left")
-    return counted.select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
+    shards = Lookup(hot, ["_group"])
+    counted = shards.join(keyed, "left").select(*rows.columns, F.coalesce("n_shards", F.lit(1)).alias("n_shards"))
+    # Callers read the result more than once, so a join that had to shuffle is not left to be repeated.
+    return counted if shards.is_broadcast else store(counted)
 
 
 def shard_of(*identity: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """A stored table that is updated by key without being rewritten."""
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +34,17 @@ class KeyedTable:
         """The number after that of the last finished version."""
         return max(self._finished("changes"), default=-1) + 1
 
+    def pin_settings(self, settings: object) -> None:
+        """Note the settings that the rows are derived with, and refuse other ones from then on.
+
+        A table that is only ever corrected would silently mix the two. Settings are compared by their ``repr``.
+        """
+        marker = f"{self.path}/_SETTINGS_{hashlib.sha256(repr(settings).encode()).hexdigest()[:32]}"
+        if not filesystem.glob(self.spark, f"{self.path}/_SETTINGS_*"):
+            filesystem.write_text(self.spark, marker, repr(settings))
+        elif not filesystem.exists(self.spark, marker):
+            raise ValueError(f"{self.path} was built with other settings; see its _SETTINGS file or use a new folder.")
+
     def commit(self, version: int, rows: DataFrame, removed: Column | None = None) -> bool:
         """Write ``rows`` as ``version``, unless the table has got that far; return whether they were written.
 

@@ -24,14 +24,16 @@ from shelftalk.streaming.arrivals import drop_replays, start
 class LiveTable(ABC):
     """A ``KeyedTable`` with one version per batch of a stream. A batch that is replayed is not written twice."""
 
-    def __init__(self, table: KeyedTable):
-        self.table = table
+    def __init__(self, table: KeyedTable, settings: object = None):
+        """``settings`` are those that the stored rows depend on; a stream cannot be resumed with others."""
+        self.table, self._settings = table, settings
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start updating the table from ``stream``, where the last run left off. See ``start`` for ``every``.
 
         The checkpoint lies inside the table's folder, because its batch numbers are the table's version numbers.
         """
+        self.table.pin_settings(self._settings)
         writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._commit)
         return start(writer, f"{self.table.path}/checkpoint", every)
 
@@ -78,7 +80,7 @@ class MostHelpfulReviews(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, rules: SamplingRules = DEFAULT_RULES):
         schema = "asin string, n_seen bigint, best array<struct<minus_votes:bigint,review_id:bigint>>"
-        super().__init__(KeyedTable(spark, path, "asin", schema))
+        super().__init__(KeyedTable(spark, path, "asin", schema), {"cap": rules.cap})
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -114,7 +116,7 @@ class TermWeights(LiveTable):
     """Document frequencies and the number of sentences, from a stream of reviews."""
 
     def __init__(self, spark: SparkSession, path: str, stop_words: Collection[str] = ()):
-        super().__init__(KeyedTable(spark, path, "term", schemas.TERM_COUNTS))
+        super().__init__(KeyedTable(spark, path, "term", schemas.TERM_COUNTS), sorted(stop_words))
         self._stop_words = stop_words
 
     def vocabulary(self) -> Vocabulary:
@@ -139,7 +141,7 @@ class DailyProfile(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 24):
         schema = "change_date date, n_deliveries bigint, n_late bigint, n_kept bigint, avg_text_length double"
-        super().__init__(KeyedTable(spark, path, "change_date", schema))
+        super().__init__(KeyedTable(spark, path, "change_date", schema), {"late_after_hours": late_after_hours})
         self._late_after_micros = late_after_hours * 3_600_000_000
 
     def read(self) -> DataFrame:

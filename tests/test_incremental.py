@@ -63,6 +63,13 @@ def test_derived_tables_equal_a_rebuild_however_often_they_are_refreshed(store,
     assert_same_rows(capped.table.read().collect(), cap_reviews(reviews).select(capped.table.read().columns).collect())
 
 
+def test_term_statistics_refuse_to_go_on_with_other_stop_words(store, tmp_path):
+    TermStatistics(store, f"{tmp_path}/terms", STOP_WORDS).refresh()
+    TermStatistics(store, f"{tmp_path}/terms", sorted(STOP_WORDS, reverse=True)).refresh()
+    with pytest.raises(ValueError, match="other settings"):
+        TermStatistics(store, f"{tmp_path}/terms", {"dragon"}).refresh()
+
+
 @pytest.mark.parametrize("query", [feed_plans.merge_term_idf, feed_plans.refresh_capped_books])
 def test_running_again_on_the_same_folder_changes_nothing(spark, odd_dir, tmp_path, query):
     first = query(spark, odd_dir, str(tmp_path)).collect()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelftalk import cli
-from shelftalk.jobs import chain, preprocess, sample, vectorize
+from shelftalk.jobs import audit, chain, preprocess, sample, vectorize
 from shelftalk.operators.sampling import SamplingRules
 from shelftalk.plans.catalogue import ready_made_queries
 from tests import brute_force, made_up
@@ -110,7 +110,7 @@ def test_the_chain_restarts_at_the_stage_that_was_cut_off(spark, tmp_path, monke
     assert run("broken", rules=SamplingRules(target=5)) == ["sample", "preprocess", "vectorize"]
 
 
-@pytest.mark.parametrize("job", [sample, preprocess, vectorize], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [audit, sample, preprocess, vectorize], ids=lambda job: job.__name__)
 def test_a_job_refuses_to_overwrite_its_input(spark, export, job):
     with pytest.raises(ValueError, match="lies in the output folder"):
         job.run(spark, export, str(Path(export).parent))
@@ -131,6 +131,16 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path,
     assert "WARM" in run_command(capsys, "current", "book-counts", tmp_path / "counts")
 
 
+@pytest.mark.usefixtures("spark")
+def test_an_audit_accounts_for_every_line_of_the_export(odd_dir, tmp_path, capsys, export):
+    counts = json.loads(run_command(capsys, "audit", export, tmp_path / "audit"))
+    assert sum(counts.values()) == len(brute_force.table(odd_dir, "review_lines"))
+    assert counts["blank"] + counts["malformed"] == len(made_up.BROKEN_LINES)
+    assert len(records(tmp_path / "audit/quarantine")) == sum(counts.values()) - counts["valid"]
+    assert [row["n_valid"] for row in records(tmp_path / "audit/files")] == [counts["valid"]]
+    assert {"field": "reply", "kind": "object", "n_lines": 1, "n_files": 1} in records(tmp_path / "audit/fields")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in run_command(capsys, "queries").splitlines())
     assert listed.keys() == ready_made_queries().keys()

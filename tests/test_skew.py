@@ -74,6 +74,12 @@ def test_hot_groups_are_set_apart_and_sharded(rows, configure):
     assert largest < 150
 
 
+def test_hot_groups_are_found_even_if_they_are_too_many_to_broadcast(rows, configure):
+    configure({settings.GROUP_ROWS: 1, settings.BROADCAST_BYTES: 500})
+    ordinary, hot = skew.split_hot(rows.where("id < 2999"), ["key"])
+    assert ([row.id for row in ordinary.collect()], hot.count()) == ([2998], 2998)
+
+
 def test_a_shortlist_holds_the_top_of_every_group(rows):
     order = [F.xxhash64("id")]
     short = ranking.shortlist(rows, ["key"], order, 3)
