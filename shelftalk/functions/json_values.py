@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.evaluation import with_column_once
+from shelftalk.functions.evaluation import let, with_column_once
 
 _JSON_WHITE_SPACE = " \t\r\n"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -25,7 +25,7 @@ def with_record(rows: DataFrame, line: Column, schema: str) -> DataFrame:
     hash, is put in before the final brace. The parser only gets to see it if that brace closes the first object.
     """
     seal = F.xxhash64(line).cast("string")
-    trimmed = F.when(line.endswith("}"), line).otherwise(F.btrim(line, F.lit(_JSON_WHITE_SPACE)))
+    trimmed = _trimmed(line)
     comma = F.when(line.contains(":"), ",").otherwise("")
     sealed = F.concat(_without_last_byte(trimmed), comma, F.lit('"_seal":"'), seal, F.lit('"}'))
     parsed = F.from_json(F.when(trimmed.endswith("}"), sealed), f"{schema}, _seal string, _broken string", _STRICT)
@@ -34,11 +34,6 @@ def with_record(rows: DataFrame, line: Column, schema: str) -> DataFrame:
     return with_column_once(rows, "record", parsed).withColumn("record", F.when(intact, F.col("record")))
 
 
-def _without_last_byte(text: Column) -> Column:
-    # Bytes are cut without the walk over all characters that a substring of text takes.
-    return F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
-
-
 def field_kinds(line: Column) -> Column:
     """A map from each top-level field of a JSON object to the ``kind_of`` its value."""
     return F.transform_values(F.from_json(line, "map<string,variant>"), lambda _, value: kind_of(value))
@@ -79,7 +74,7 @@ def with_fields(line: Column, columns: Sequence[str]) -> Column:
     """
     clashes = F.arrays_overlap(F.json_object_keys(line), F.lit(list(columns)))
     # A carriage return can only be white space here, but readers of JSON lines would take it for a line break.
-    as_written = F.regexp_replace(line, r"\A\s*\{|\r|\}\s*\z", "")
+    as_written = F.replace(_inside(_trimmed(line)), F.lit("\r"))
     own = F.when(clashes, _members_except(line, columns)).otherwise(F.array(as_written))
     added = _inside(F.to_json(F.struct(*columns)))
     return F.concat(F.lit("{"), F.concat_ws(",", own, added), F.lit("}"))
@@ -101,4 +96,14 @@ def _quoted(text: Column) -> Column:
 
 def _inside(json: Column) -> Column:
     """A JSON object or array without its brackets."""
-    return F.substr(_without_last_byte(json), F.lit(2))
+    return let(json, lambda text: _without_last_byte(text, start=2))
+
+
+def _trimmed(line: Column) -> Column:
+    is_bare = line.startswith("{") & line.endswith("}")
+    return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(_JSON_WHITE_SPACE)))
+
+
+def _without_last_byte(text: Column, start: int = 1) -> Column:
+    # Bytes are cut without the walk over all characters that a substring of text takes.
+    return F.substring(text.cast("binary"), F.lit(start), F.octet_length(text) - start).cast("string")

@@ -27,6 +27,7 @@ _MAX_ITERATIONS = 15
 _CLUSTERS_PER_SHARD = 32
 _CENTRE_TERMS = 100
 _LABEL_TERMS = 3
+_SHARD = ("asin", "shard")
 _CLUSTER_SCHEMA = (
     f"asin string, rank int, review_id bigint, pos int, sentence string, tfidf_vector {TFIDF_VECTOR}, "
     f"centre {TFIDF_VECTOR}, n_sentences bigint, share double, similarity double"
@@ -41,23 +42,32 @@ def aspect_summary(corpus: Corpus, max_aspects: int = 5) -> DataFrame:
     """
 
     def summarize(books: Books) -> DataFrame:
-        items = books.vectors().withColumn("n_sentences", F.lit(1).cast("bigint"))
+        one = F.lit(1).cast("bigint")
         if books.hot:
-            items = _condense(items)
+            items = _condense(corpus.vectors(_sharded(books.sentences), _SHARD).withColumn("n_sentences", one))
+        else:
+            items = books.vectors().withColumn("n_sentences", one)
         return apply_per_group(items, ["asin"], SENTENCE_KEY, partial(_find_aspects, max_aspects), _CLUSTER_SCHEMA)
 
     aspects = for_all_books(corpus, summarize).withColumn("terms", F.col("centre.term"))
     return aspects.select("asin", "rank", "terms", "n_sentences", "share", *SENTENCE_KEY, "sentence", "similarity")
 
 
-def _condense(items: DataFrame) -> DataFrame:
-    """Replace the items of hot books by clusters of them, until no book is hot."""
-    shard_size = max(settings.group_rows(items.sparkSession), 2)
-    shards = with_shard_count(store(items), ["asin"], shard_size).withColumn("shard", shard_of(*SENTENCE_KEY))
-    step = partial(_cluster, min(_CLUSTERS_PER_SHARD, math.ceil(shard_size / 4)), _CENTRE_TERMS)
-    clusters = store(apply_per_group(shards, ["asin", "shard"], SENTENCE_KEY, step, _CLUSTER_SCHEMA))
+def _shard_size(items: DataFrame) -> int:
+    return max(settings.group_rows(items.sparkSession), 2)
+
+
+def _sharded(items: DataFrame) -> DataFrame:
+    counted = with_shard_count(items, ["asin"], _shard_size(items))
+    return counted.withColumn("shard", shard_of(*SENTENCE_KEY)).drop("n_shards")
+
+
+def _condense(shards: DataFrame) -> DataFrame:
+    """Replace the sharded items of hot books by clusters of them, until no book is hot."""
+    step = partial(_cluster, min(_CLUSTERS_PER_SHARD, math.ceil(_shard_size(shards) / 4)), _CENTRE_TERMS)
+    clusters = store(apply_per_group(shards, _SHARD, SENTENCE_KEY, step, _CLUSTER_SCHEMA))
     small_enough, still_hot = split_hot(clusters, ["asin"])
-    return small_enough if still_hot is None else small_enough.unionByName(_condense(still_hot))
+    return small_enough if still_hot is None else small_enough.unionByName(_condense(_sharded(still_hot)))
 
 
 def _find_aspects(max_aspects: int, items: pa.Table) -> Iterator[Rows]:

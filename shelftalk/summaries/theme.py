@@ -24,7 +24,7 @@ _TASK_TOLERANCE = 1e-7
 _CLUSTER_TOLERANCE = 3e-4
 
 _LANCZOS_STEPS = 24
-_KRYLOV_STEPS = 6
+_KRYLOV_STEPS = 8
 _MAX_RESTARTS = 100
 
 
