@@ -16,14 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for costly work per row.
+    """Like ``read_table``, for costly work per row."""
+    return spread(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The Parquet ``table`` that was read from ``path``, laid out for costly work per row.
 
     Spark cannot split a row group, so a small table that would leave half the cores idle is dealt out to them first.
     Any other table is read as it lies, without a shuffle.
     """
-    table = read_table(spark, data_dir, name)
-    size = filesystem.total_size(spark, f"{data_dir}/{name}.parquet")
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    size = filesystem.total_size(table.sparkSession, path)
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
     return table if _has_more_splits_than(table, size, n_tasks // 2) else table.repartition(n_tasks)
 
 
