@@ -1,17 +1,12 @@
 """Array expressions that Spark has no single function for."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row even if ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def long_array(values: Iterable[int]) -> Column:
     """A constant array. It reaches the JVM as one string, not by one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
