@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.llm import chunk_recipes, language_id, simhash
+from shelftalk.llm import chunk_recipes, html_extraction, language_id, line_dedup, simhash
 from shelftalk.llm.documents import or_empty
 from shelftalk.llm.hash_ring import HashRing
 from shelftalk.llm.mixing import Mix, MixRules, cyclic_weights
@@ -89,6 +89,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "language.*")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat or nearly repeat an earlier one, and the numbers of those."""
+    cleaned = line_dedup.drop_duplicate_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, as a block labeller that has learned from these pages sees it."""
+    pages = read_corpus(spark, data_dir, "pages")
+    text = html_extraction.main_text(spark, html_extraction.fit_labeller(pages), "html")
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all texts as token files and read them back; return each document's place, length and checksum."""
     folder = scratch_path(spark, "tokens")
