@@ -1,24 +1,21 @@
 """The main text of web pages: train the block labeller on a bounded sample, then label every page where it lies."""
 
 from collections.abc import Iterator, Sequence
-from itertools import compress, pairwise
+from itertools import compress
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.llm.block_labeller import BlockLabeller, Pages, train
 from shelftalk.llm.html_blocks import leaf_blocks
 from shelftalk.llm.html_lessons import lessons_from
-from shelftalk.llm.workers import PerWorker, apply_to_batches, readable
+from shelftalk.llm.workers import PerWorker, apply_to_batches, portions, readable
 
 MAX_PAGES = 192
 MAX_PAGE_BYTES = 2**18
 N_LAYOUTS = 768
 _OVERSAMPLING = 8
-_BYTES_AT_ONCE = 2**21
 
 
 def fit_labeller(
@@ -44,9 +41,8 @@ def main_text(spark: SparkSession, labeller: BlockLabeller, html: Column | str)
     shared = PerWorker(spark, BlockLabeller, *labeller)
 
     def extract_all(batch: pa.Array) -> Iterator[str]:
-        _, firsts = np.unique(np.cumsum(pc.binary_length(batch).to_numpy()) // _BYTES_AT_ONCE, return_index=True)
-        for first, stop in pairwise([*firsts, len(batch)]):
-            yield from extract(shared.get(), batch[first:stop].to_pylist())
+        for pages in portions(batch):
+            yield from extract(shared.get(), pages.to_pylist())
 
     return apply_to_batches(extract_all, readable(html), "string")
 

@@ -10,11 +10,10 @@ from pyspark.sql import Column, SparkSession
 
 from shelftalk.llm.backtracking import BacktrackingEncoder
 from shelftalk.llm.piece_model import SPACE_MARK, Kind, Piece, parse_model
-from shelftalk.llm.workers import PerWorker, WordCache, apply_to_batches, readable
+from shelftalk.llm.workers import PerWorker, WordCache, apply_to_batches, portions, readable
 
-# Words with the spaces before them, and line breaks. If no piece reaches across these, each is encoded alone.
-_WORDS = re.compile(r" *[^ \n]+| +|\n")
-_WHOLE_TEXT = re.compile(r".+", re.DOTALL)
+# A word with the spaces before it, or a line break. If every piece lies within one such, each is encoded alone.
+_WORD = re.compile(r" *[^ \n]*|\n")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -34,9 +33,7 @@ class SentencePiece:
         encoder = self._encoder
 
         def encode_all(texts: pa.Array) -> pa.Array:
-            packed = [encoder.get().encode(text) for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, packed)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *packed]))
+            return pa.concat_arrays([encoder.get().encode(some) for some in portions(texts)])
 
         return apply_to_batches(encode_all, readable(text), "array<int>")
 
@@ -51,7 +48,7 @@ class SentencePiece:
 
 
 class Encoder:
-    """Turns one text at a time into ids, and remembers those of the words it has seen."""
+    """Turns texts into ids, and remembers those of the words it has seen."""
 
     def __init__(self, model_file: bytes):
         model = parse_model(model_file)
@@ -60,13 +57,16 @@ class Encoder:
         self._ids = {piece.text: struct.pack("<i", i) for i, piece in numbered if piece.kind == Kind.NORMAL}
         self._byte_ids = {_byte_value(piece): struct.pack("<i", i) for i, piece in numbered if piece.kind == Kind.BYTE}
         self._splitter = BacktrackingEncoder({text: score for text, score, kind in model.pieces if kind == Kind.NORMAL})
-        self._units = _WORDS if all(map(_WORDS.fullmatch, self._ids)) else _WHOLE_TEXT
-        self._known = WordCache(self._encode_word)
+        self._by_words = all(map(_WORD.fullmatch, self._ids))
+        self._known = WordCache(lambda words: map(self._encode_word, words))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``. A character outside the vocabulary becomes the ids of its UTF-8 bytes."""
-        words = self._units.findall(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
-        return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<i4")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A character outside the vocabulary becomes the ids of its UTF-8 bytes."""
+        spaced = [text and self._prefix + text.replace(SPACE_MARK, " ") for text in texts.to_pylist()]
+        words = _split_words(spaced) if self._by_words else pa.array([[text] for text in spaced], pa.list_(pa.string()))
+        packed = self._known.encode(words).to_pylist()
+        ids = np.frombuffer(b"".join(packed), "<i4")
+        return pa.ListArray.from_arrays((np.cumsum([0, *map(len, packed)]) // ids.itemsize).astype(np.int32), ids)
 
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._ids.get(piece) or self._spell(piece) for piece in self._splitter.split(word)])
@@ -96,6 +96,19 @@ class Decoder:
         return text[1:] if self._has_added_space[ids[is_control.argmin()]] else text
 
 
+def _split_words(texts: list[str]) -> pa.ListArray:
+    """The matches of ``_WORD`` in each text, found in all their bytes at once."""
+    encoded = [text.encode() for text in texts]
+    data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    is_space, is_break = data == ord(" "), data == ord("\n")
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts).astype(np.int32), words)
+
+
 def _byte_value(piece: Piece) -> int:
     """The value of a piece such as ``<0x0A>``."""
     return int(piece.text[1:-1], 16)

@@ -5,6 +5,7 @@ names no other attempt uses. Spark then commits a manifest of the files of the a
 executor or a speculative task can leave an unlisted file behind but never a wrong result.
 """
 
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,13 @@ from tokenizers import Tokenizer
 from shelftalk.llm import pfor
 from shelftalk.llm.ordering import with_offset
 from shelftalk.llm.token_file import ID_BYTES, TokenFileReader, TokenFileWriter
-from shelftalk.llm.workers import PerWorker, WordCache, readable
+from shelftalk.llm.workers import PerWorker, WordCache, portions, readable
 from shelftalk.sources import filesystem
 from shelftalk.sources.scratch import store
 
 MANIFEST = "manifest"
 _TOKENS_PER_BATCH = 2**18
+_TEXTS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -63,10 +66,10 @@ def write_tokens(docs: DataFrame, path: str, token_format: TokenFormat) -> None:
     encoder = PerWorker(spark, TextEncoder, definition, token_format.end_id, token_format.by_words)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for batch in batches)
-        return _write_files(((doc_id, encoder.get().encode(text)) for doc_id, text in rows), folder, token_format)
+        encoded = (zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"])) for batch in batches)
+        return _write_files(chain.from_iterable(encoded), folder, token_format)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     files = store(ranges.mapInArrow(write_range, "file string, n_docs bigint, n_tokens bigint"))
@@ -92,24 +95,31 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
 
 
 class TextEncoder:
-    """Turns UTF-8 text into little-endian unsigned 32-bit ids, with no special ones but ``end_id`` at the end."""
+    """Turns texts into little-endian unsigned 32-bit ids, with no special ones but ``end_id`` at the end."""
 
     def __init__(self, definition: bytes, end_id: int, by_words: bool):
+        # A task has one core, so the library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = struct.pack("<I", end_id)
         self._words = WordCache(self._tokenize) if by_words else None
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        if self._words is None:
-            return self._tokenize(text) + self._end
-        return b"".join(map(self._words.__getitem__, text.split())) + self._end
-
-    def _tokenize(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text."""
+        for some in portions(texts):
+            if self._words is None:
+                encoded = self._tokenize(some.to_pylist())
+            else:
+                encoded = self._words.encode(pc.ascii_split_whitespace(some)).to_pylist()
+            yield from (ids + self._end for ids in encoded)
+
+    def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
 
 def _write_files(docs: Iterator[tuple[int | None, bytes]], folder: str, token_format: TokenFormat):

@@ -1,9 +1,12 @@
 """Running Python steps in tasks, with models that are set up once per worker process."""
 
-from collections.abc import Callable
-from typing import Any, AnyStr
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from shelftalk.llm.documents import or_empty
 # The steps are sent along with their tasks, so the executors need the packages they use but not this one.
 cloudpickle.register_pickle_by_value(shelftalk)
 
+_BYTES_AT_ONCE = 2**22
 _CACHED_WORDS = 2**20
 _LONGEST_CACHED_WORD = 48
 
@@ -37,6 +41,12 @@ def apply_to_batches(step: Callable[[pa.Array], Any], values: Column, result_typ
     return F.arrow_udf(run, data_type).asNondeterministic()(values)
 
 
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts, a few megabytes each, for steps that need a multiple of that in memory."""
+    _, firsts = np.unique(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE, return_index=True)
+    return (texts[first:stop] for first, stop in pairwise([*firsts, len(texts)]))
+
+
 class PerWorker:
     """An object that each Python worker builds once, from ``arguments`` of a bounded size, and keeps between tasks."""
 
@@ -52,17 +62,24 @@ class PerWorker:
         return state["built"]
 
 
-class WordCache(dict):
-    """The encodings of the words seen so far. It starts afresh when it is full, so its memory is bounded."""
+class WordCache:
+    """Encodes texts word by word, giving ``encode`` only words not seen before. When full, it starts afresh."""
 
-    def __init__(self, encode: Callable[[AnyStr], bytes]):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-
-    def __missing__(self, word: AnyStr) -> bytes:
-        encoded = self._encode(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = encoded
-        return encoded
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.ListArray) -> pa.Array:
+        """For each list of words, their encodings joined together."""
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encodings = list(map(self._known.get, words))
+        unknown = [place for place, encoding in enumerate(encodings) if encoding is None]
+        if len(self._known) + len(unknown) > _CACHED_WORDS:
+            self._known.clear()
+        for place, encoding in zip(unknown, self._encode([words[place] for place in unknown]), strict=True):
+            encodings[place] = encoding
+            if len(words[place]) <= _LONGEST_CACHED_WORD:
+                self._known[words[place]] = encoding
+        in_order = pa.array(encodings, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), in_order), b"")
