@@ -6,6 +6,9 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftalk.functions.arrays import constant_array, count_below
+from shelftalk.functions.evaluation import let
+
 MIN_SENTENCE_LENGTH = 10
 MIN_TOKEN_LENGTH = 3
 
@@ -19,6 +22,7 @@ WORD_CHARACTER = "[a-z0-9]"
 _UNCLOSED_TAIL = r"<[^>]*\z"
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 _MAX_BYTES_PER_UTF16_UNIT = 3
+_MOST_LITERALS = 2000
 
 
 def trim_controls(text: Column | str) -> Column:
@@ -75,7 +79,7 @@ def tokenize(text: Column | str, stop_words: Collection[str] = (), min_length: i
     word = f"{WORD_CHARACTER}{{{max(min_length, 1)},}}"
     words = F.regexp_extract_all(F.lower(_or_empty(text)), F.lit(word), 0)
     matchable = sorted(filter(re.compile(word).fullmatch, stop_words))
-    return F.filter(words, lambda token: ~token.isin(matchable)) if matchable else words
+    return F.filter(words, lambda token: ~_is_among(token, matchable)) if matchable else words
 
 
 def tokens_by_sentence(text: Column | str, stop_words: Collection[str] = ()) -> Column:
@@ -83,6 +87,19 @@ def tokens_by_sentence(text: Column | str, stop_words: Collection[str] = ()) ->
     return F.transform(split_sentences(text), lambda sentence: tokenize(sentence, stop_words))
 
 
+def neighbour_pairs(tokens: Column) -> Column:
+    """Each token but the last, joined by a space to the one after it."""
+    return F.array_compact(F.transform(tokens, lambda token, i: F.concat(token, F.lit(" "), F.get(tokens, i + 1))))
+
+
+def _is_among(token: Column, ascending: list[str]) -> Column:
+    """A long list is searched as one constant array, because planning slows down with every literal."""
+    if len(ascending) <= _MOST_LITERALS:
+        return token.isin(ascending)
+    words = constant_array(ascending, "string")
+    return token.eqNullSafe(let(words, lambda listed: F.get(listed, count_below(listed, token))))
+
+
 def _or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -11,9 +11,6 @@ from shelftalk.functions.text import trim_controls
 
 log = logging.getLogger(__name__)
 
-# Stop words travel to the tasks inside the query plan, which bounds how many there can be.
-MAX_STOP_WORDS = 100_000
-
 # The default stop list: 111 common English words, in alphabetical order.
 ENGLISH = frozenset(
     """
@@ -32,11 +29,8 @@ def normalize(lines: DataFrame) -> DataFrame:
 
 
 def to_set(words: DataFrame) -> frozenset[str]:
-    """Normalized words as the set that tokenizing takes. A list too long to be a stop list is refused."""
-    found = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(found) > MAX_STOP_WORDS:
-        raise ValueError(f"A stop list can hold at most {MAX_STOP_WORDS} words.")
-    return frozenset(row.word for row in found)
+    """Normalized words as the set that tokenizing takes. Repeats are removed before they leave the executors."""
+    return frozenset(words.distinct().toArrow()["word"].to_pylist())
 
 
 def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
