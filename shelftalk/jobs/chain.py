@@ -56,7 +56,7 @@ def run(
         ),
     ]
     reports = {}
-    origin = [filesystem.describe(spark, input_path)]
+    origin = [filesystem.fingerprint(spark, input_path)]
     for name, folder, stage_settings, run_stage in stages:
         origin.append(stage_settings)
         if not filesystem.exists(spark, _finish_marker(spark, folder, origin)):

@@ -2,17 +2,9 @@
 
 import uuid
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
-
-
-class Entry(NamedTuple):
-    """A file or folder: its full path, when it last changed, and the bytes in or under it."""
-
-    path: str
-    modified: int
-    size: int
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,22 +22,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
 
 
-def describe(spark: SparkSession, pattern: str) -> list[Entry]:
-    """One entry per file or folder that matches a path or glob, in order."""
-    file_system, _ = _locate(spark, pattern)
-    return sorted(
-        Entry(
-            status.getPath().toString(),
-            status.getModificationTime(),
-            status.getLen() if status.isFile() else file_system.getContentSummary(status.getPath()).getLength(),
-        )
-        for status in _statuses(spark, pattern)
-    )
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A digest of the path, size and time of every data file in all that matches a path or glob. No file is read."""
+    files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.concat_ws("-", F.count("*"), digest)).first()[0]
 
 
 def total_size(spark: SparkSession, pattern: str) -> int:
     """The bytes in all that matches a path or glob."""
-    return sum(entry.size for entry in describe(spark, pattern))
+    file_system, _ = _locate(spark, pattern)
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in _statuses(spark, pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -67,6 +54,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file, even one whose name hides it from Spark's readers."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A new folder with a fresh name inside ``parent``. It is removed, at the latest, when the application ends."""
 
