@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftalk.functions.text import MIN_TOKEN_LENGTH
 from shelftalk.jobs import audit, chain, merge_feed, predict, preprocess, sample, summarize, vectorize
 from shelftalk.models import predictors
 from shelftalk.operators.preprocessing import DEFAULT_LIMITS, LengthLimits
@@ -72,7 +73,8 @@ def _preprocess(spark: SparkSession, args: Namespace) -> Report:
 
 def _vectorize(spark: SparkSession, args: Namespace) -> Report:
     """Score the sentences of preprocessed reviews and nest them by review and book."""
-    return vectorize.run(spark, args.input, args.output, args.stop_words, args.single_file)
+    options = {"by_review": args.by_review, "min_token_length": args.min_token_length}
+    return vectorize.run(spark, args.input, args.output, args.stop_words, args.single_file, **options)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> Report:
@@ -111,14 +113,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         schema = schemas.FEED_MESSAGE if args.kind in ("scores", "daily-profile") else schemas.REVIEW
         stream = arrivals.parquet_stream(spark, args.input, schema, args.files_per_batch)
 
-    checkpoint, stop_words = f"{args.output}/_checkpoint", load_stop_words(spark, args.stop_words)
+    checkpoint = f"{args.output}/_checkpoint"
     if args.kind == "preprocess":
         running = appending.preprocess_arrivals(stream, args.output, checkpoint, args.every)
     elif args.kind == "scores":
-        if not args.vocabulary:
-            raise SystemExit("Scoring needs --vocabulary.")
-        running = appending.score_deliveries(stream, args.vocabulary, stop_words, args.output, checkpoint, args.every)
+        if not args.vocabulary or args.stop_words:
+            raise SystemExit("Scoring needs --vocabulary, and takes its stop words from there.")
+        running = appending.score_deliveries(stream, args.vocabulary, args.output, checkpoint, args.every)
     elif args.kind == "term-weights":
+        stop_words = load_stop_words(spark, args.stop_words)
         running = live_tables.TermWeights(spark, args.output, stop_words).follow(stream, args.every)
     else:
         running = _LIVE_TABLES[args.kind](spark, args.output).follow(stream, args.every)
@@ -175,7 +178,7 @@ def _parser() -> ArgumentParser:
     sampler.add_argument("target", nargs="?", **target)
 
     command("preprocess", _preprocess, _add_folders, _add_limits, _add_single_file)
-    command("vectorize", _vectorize, _add_folders, _add_stop_words, _add_single_file)
+    command("vectorize", _vectorize, _add_folders, _add_stop_words, _add_single_file, _add_vector_options)
     command("chain", _chain, _add_folders, _add_stop_words, _add_rules, _add_limits).add_argument("--target", **target)
 
     summarizer = command("summarize", _summarize, _add_folders, _add_single_file)
@@ -204,6 +207,11 @@ def _add_single_file(parser: ArgumentParser) -> None:
     parser.add_argument("--single-file", action="store_true", help="write one file; for small results only")
 
 
+def _add_vector_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--by-review", action="store_true", help="write a line per review; for books without a cap")
+    parser.add_argument("--min-token-length", type=int, default=MIN_TOKEN_LENGTH, help="least characters of a token")
+
+
 def _add_rules(parser: ArgumentParser) -> None:
     parser.add_argument("--min-reviews", type=int, default=DEFAULT_RULES.min_reviews, help="reviews that a book needs")
     parser.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="most reviews kept of one book")
@@ -245,7 +253,7 @@ def _add_stream(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="folder for the result and the checkpoint")
     parser.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and stop)")
     parser.add_argument("--files-per-batch", type=int, default=arrivals.FILES_PER_BATCH)
-    parser.add_argument("--stop-words", help=_STOP_WORDS_HELP)
+    parser.add_argument("--stop-words", help=f"for term-weights: {_STOP_WORDS_HELP}")
     parser.add_argument("--vocabulary", help="for scores: the folder that 'query term_idf --keep' wrote")
 
 

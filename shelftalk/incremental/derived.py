@@ -57,7 +57,7 @@ class TermStatistics(DerivedTable):
 
     def vocabulary(self) -> Vocabulary:
         """The current statistics, ready for scoring."""
-        return Vocabulary(self.table.read())
+        return Vocabulary(self.table.read(), self._stop_words)
 
     def _build(self, reviews: DataFrame) -> DataFrame:
         return document_frequencies(tokenized_sentences(reviews.select("text"), self._stop_words))

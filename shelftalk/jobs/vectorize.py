@@ -4,10 +4,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from shelftalk.functions.text import MIN_TOKEN_LENGTH
 from shelftalk.jobs.folders import require_apart
-from shelftalk.operators.nesting import BOOK_REVIEW_KEY, nest_by_book, number_within_books
+from shelftalk.operators.nesting import keyless_corpus, nest_by_book, nest_by_review
 from shelftalk.operators.profiles import tfidf_profile
-from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources import schemas
 from shelftalk.sources.files import read_json, write_json
 from shelftalk.sources.scratch import scratch_scope
@@ -23,20 +23,29 @@ def run(
     output_path: str,
     stop_words_path: str | None = None,
     single_file: bool = False,
+    by_review: bool = False,
+    min_token_length: int = MIN_TOKEN_LENGTH,
 ) -> dict[str, Any]:
     """Replace ``output_path`` by one JSON line per book, and return the corpus's profile with a few of its books.
 
     Without ``stop_words_path`` the English list is used. If the file cannot be read, the job warns and uses none.
+    For books that no cap has bounded, ``by_review`` writes one line per review instead, under a generated id.
     """
     require_apart(spark, input_path, output_path)
     if stop_words_path:
         require_apart(spark, stop_words_path, output_path)
     stop_words = load_stop_words(spark, stop_words_path)
     reviews = read_json(spark, input_path, schemas.PREPROCESSED_REVIEW)
-    corpus = Corpus(number_within_books(reviews), stop_words, BOOK_REVIEW_KEY)
-    write_json(nest_by_book(corpus), output_path, single_file=single_file)
-
-    shown = read_json(spark, output_path, schemas.BOOK_VECTORS).select("asin", "num_reviews").take(_BOOKS_SHOWN)
+    corpus = keyless_corpus(reviews, stop_words, min_token_length)
+    if by_review:
+        vectors = corpus.vectors(corpus.sentences.drop("review_text"))
+        write_json(nest_by_review(vectors), output_path, single_file=single_file)
+        books = read_json(spark, output_path, schemas.REVIEW_VECTORS).groupBy("asin").count()
+    else:
+        write_json(nest_by_book(corpus), output_path, single_file=single_file)
+        books = read_json(spark, output_path, schemas.BOOK_VECTORS).drop("reviews")
+
+    shown = books.toDF("asin", "num_reviews").take(_BOOKS_SHOWN)
     return {
         "stop_words": len(stop_words),
         **tfidf_profile(corpus).first().asDict(),

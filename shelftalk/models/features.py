@@ -8,51 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelftalk.functions.evaluation import let
 from shelftalk.functions.reviews import whole_stars
-from shelftalk.functions.weights import unit_vector
-from shelftalk.operators.vocabulary import Vocabulary
+from shelftalk.functions.weights import array_sum, run_ends, run_length, unit_vector
 from shelftalk.sources.scratch import store
 
-# A model's coefficients are sent to every task, so their number is bounded however large the vocabulary is.
-_MAX_FEATURES = 2**20
-_SMALL_MODEL_FEATURES = 2**15
+# The default number of features that terms are hashed into. A model's coefficients are sent to every task. Raise it for
+# a large vocabulary, but not beyond: MLlib walks through all coefficients for every prediction if most are unused.
+TERM_FEATURES = 2**15
 
 _SECONDS_PER_DECADE = 315_576_000
 _YEAR_2020 = 1_577_836_800
 
 
-def feature_count(vocabulary: Vocabulary) -> int:
-    """The number of features that a vocabulary's terms are hashed into.
-
-    A small model has room to spare. A large one is kept well filled, because MLlib would hold mostly unused
-    coefficients as a sparse vector and walk through all of them for every prediction.
-    """
-    roomy = min(2 ** (vocabulary.n_terms.bit_length() + 1), _SMALL_MODEL_FEATURES)
-    return min(max(roomy, vocabulary.n_terms // 2), _MAX_FEATURES)
-
-
 def term_features(scores: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """A stored table with one sparse vector ``features`` per ``key``, from rows of ``term`` and ``tfidf``.
 
-    A feature is the root of the highest score hashed to it, and the vector has unit length. The root keeps a very
-    short sentence, whose few scores are large, from drowning out the rest of a review. A null term adds nothing.
+    A term counts with the root of its highest score, terms that hash to the same one of the ``size`` features add up,
+    and the vector has unit length. The root keeps a very short sentence, whose few scores are large, from drowning out
+    the rest of a review. A null term adds nothing.
     """
-    entry = F.when(F.isnotnull("term"), F.struct(F.pmod(F.hash("term"), F.lit(size)).alias("index"), "tfidf"))
-    entries = F.col("entries")
-    highest = F.filter(entries, lambda this, i: ~this["index"].eqNullSafe(F.get(entries, i + 1)["index"]))
+    index = F.pmod(F.hash("term"), F.lit(size)).alias("index")
+    entry = F.when(F.isnotnull("term"), F.struct(index, "term", F.sqrt("tfidf").alias("root")))
+    entries, indices = F.col("entries"), F.col("indices")
+    highest = F.filter(entries, lambda this, i: ~this["term"].eqNullSafe(F.get(entries, i + 1)["term"]))
+
+    def add_runs(ends: Column) -> Column:
+        lengths = F.transform(ends, lambda _, i: run_length(ends, i))
+        return F.zip_with(ends, lengths, lambda end, length: array_sum(F.slice("roots", end - length + 1, length)))
+
+    has_collision = F.size(F.array_distinct(indices)) < F.size(indices)
     # No function builds a sparse vector, but this is the form in which Parquet holds one, and it is read back as such.
-    sparse_vector = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        unit_vector("roots").alias("values"),
-    )
+    sparse_vector = F.struct(F.lit(0), F.lit(size), F.array_distinct(indices), unit_vector("values"))
     examples = (
         scores.groupBy(*key)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .withColumn("entries", highest)
-        .withColumn("roots", F.transform(entries["tfidf"], F.sqrt))
-        .select(*key, sparse_vector.alias("features"))
+        .withColumns({"indices": entries["index"], "roots": entries["root"]})
+        .withColumn("values", F.when(has_collision, let(run_ends(indices), add_runs)).otherwise(F.col("roots")))
+        .select(*key, sparse_vector.cast(VectorUDT.sqlType().toNullable()).alias("features"))
     )
     return store(examples, read_as=StructType([*examples.select(*key).schema, StructField("features", VectorUDT())]))
 

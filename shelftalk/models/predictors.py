@@ -18,9 +18,7 @@ from shelftalk.operators.preprocessing import preprocess
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.operators.totals import totals
 from shelftalk.operators.vocabulary import Vocabulary
-from shelftalk.sources import filesystem
 from shelftalk.sources.scratch import store
-from shelftalk.sources.stop_words import load_stop_words
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +33,13 @@ class Target:
     """Something to predict: the probability of a label of 1, or, given a ``scale``, a number on it.
 
     ``examples`` makes a stored table with ``review_id``, the column ``label`` and ``features``. It is given the corpus
-    of the preprocessed reviews if the target ``reads_terms``, and else those reviews themselves. ``penalty`` is the
-    weight of the L2 penalty, counted in examples.
+    of the preprocessed reviews and the number of features if the target ``reads_terms``, and else those reviews
+    themselves. ``penalty`` is the weight of the L2 penalty, counted in examples.
     """
 
     label: str
     output: str
-    examples: Callable[[Corpus], DataFrame] | Callable[[DataFrame], DataFrame]
+    examples: Callable[[Corpus, int], DataFrame] | Callable[[DataFrame], DataFrame]
     penalty: float
     reads_terms: bool = True
     scale: tuple[float, float] | None = None
@@ -52,17 +50,17 @@ class Target:
         return sum(self.scale or (0, 1)) / 2
 
 
-def _rated_reviews(corpus: Corpus) -> DataFrame:
+def _rated_reviews(corpus: Corpus, n_features: int) -> DataFrame:
     # A review without tokens has no scores, but is an example all the same.
     without_tokens = corpus.rows.where(F.col("n_tokens") == 0).select("review_id", "rating")
     scores = corpus.scores().unionByName(without_tokens, allowMissingColumns=True)
     rated = scores.withColumn("stars", whole_stars(F.col("rating")))
-    return features.term_features(rated, ["review_id", "stars"], features.feature_count(corpus.vocabulary))
+    return features.term_features(rated, ["review_id", "stars"], n_features)
 
 
-def _labelled_sentences(corpus: Corpus) -> DataFrame:
+def _labelled_sentences(corpus: Corpus, n_features: int) -> DataFrame:
     labelled = corpus.scores().withColumn("label", is_praise(F.col("rating")).cast("int"))
-    return features.term_features(labelled, ["review_id", "pos", "label"], features.feature_count(corpus.vocabulary))
+    return features.term_features(labelled, ["review_id", "pos", "label"], n_features)
 
 
 def _voted_reviews(reviews: DataFrame) -> DataFrame:
@@ -82,28 +80,23 @@ class Predictor:
     target: Target
     model: PipelineModel
     vocabulary: Vocabulary | None = None
-    stop_words: Collection[str] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, target: Target) -> "Predictor":
         """Read a predictor of ``target`` that ``save`` wrote."""
         model = PipelineModel.load(f"{path}/model")
-        if not target.reads_terms:
-            return cls(target, model)
-        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
-        return cls(target, model, vocabulary, load_stop_words(spark, f"{path}/stop_words.txt"))
+        return cls(target, model, Vocabulary.load(spark, f"{path}/vocabulary") if target.reads_terms else None)
 
     def save(self, path: str) -> None:
-        """Write the model, and the vocabulary and stop words that it was trained with."""
+        """Write the model, which knows its number of features, and the vocabulary, which knows its stop words."""
         self.model.write().overwrite().save(f"{path}/model")
         if self.vocabulary is not None:
             self.vocabulary.save(f"{path}/vocabulary")
-            spark = self.vocabulary.table.sparkSession
-            filesystem.write_text(spark, f"{path}/stop_words.txt", "\n".join(sorted(self.stop_words)))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Score raw reviews. Their labels may be null."""
-        examples, _ = _examples(self.target, reviews, self.stop_words, self.vocabulary)
+        n_features = self.model.stages[0].numFeatures if self.model.stages else 1
+        examples, _ = _examples(self.target, reviews, n_features, frozen=self.vocabulary)
         return self.predict_examples(examples)
 
     def predict_examples(self, examples: DataFrame) -> DataFrame:
@@ -128,9 +121,11 @@ class Training:
     quality: dict[str, float | None]
 
 
-def train(target: Target, reviews: DataFrame, stop_words: Collection[str] = ()) -> Training:
-    """Learn ``target`` from the raw reviews that are labelled and not held out."""
-    examples, vocabulary = _examples(target, reviews, stop_words)
+def train(
+    target: Target, reviews: DataFrame, stop_words: Collection[str] = (), n_features: int = features.TERM_FEATURES
+) -> Training:
+    """Learn ``target`` from the raw reviews that are labelled and not held out, hashing terms into ``n_features``."""
+    examples, vocabulary = _examples(target, reviews, n_features, stop_words)
     examples = examples.withColumn("held_out", F.col("review_id") % HELD_OUT_EVERY == 0)
     labelled, held_out = F.isnotnull(target.label), F.col("held_out")
     taught = examples.where(labelled & ~held_out)
@@ -144,7 +139,7 @@ def train(target: Target, reviews: DataFrame, stop_words: Collection[str] = ())
         )
         stages.append(learner.fit(taught))
 
-    predictor = Predictor(target, PipelineModel(stages), vocabulary, stop_words)
+    predictor = Predictor(target, PipelineModel(stages), vocabulary)
     predictions = predictor.predict_examples(examples)
     quality = _quality(target, predictions.where(labelled & held_out), mean)
     log.info("Quality of %s on held-out reviews: %s", target.output, quality)
@@ -152,14 +147,18 @@ def train(target: Target, reviews: DataFrame, stop_words: Collection[str] = ())
 
 
 def _examples(
-    target: Target, reviews: DataFrame, stop_words: Collection[str], frozen: Vocabulary | None = None
+    target: Target,
+    reviews: DataFrame,
+    n_features: int,
+    stop_words: Collection[str] = (),
+    frozen: Vocabulary | None = None,
 ) -> tuple[DataFrame, Vocabulary | None]:
     """The target's examples from raw reviews, and the vocabulary that their terms were scored with, if any."""
     if not target.reads_terms:
         return target.examples(preprocess(reviews)), None
     usable = preprocess(reviews.select("review_id", "rating", "text"))
     corpus = Corpus(usable, stop_words, keep_text=False, frozen=frozen)
-    return target.examples(corpus), corpus.vocabulary
+    return target.examples(corpus, n_features), corpus.vocabulary
 
 
 def _quality(target: Target, held_out: DataFrame, training_mean: float | None) -> dict[str, float | None]:

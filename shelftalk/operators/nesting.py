@@ -1,20 +1,15 @@
 """Keys for reviews that have none, and sentence vectors nested by review and by book."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftalk.functions.text import MIN_TOKEN_LENGTH
 from shelftalk.operators.preprocessing import to_sentences
-from shelftalk.operators.skew import shard_of, with_shard_count
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.sources.scratch import store
 
-# A row has to fit one task's memory. Sampled books stay far below this; see ``number_within_books`` for others.
-REVIEWS_PER_ROW = 10_000
-
-BOOK_REVIEW_KEY = ("asin", "part", "place")
-
 
 def sentences_with_ids(reviews: DataFrame) -> DataFrame:
     """Split keyless reviews into sentences with a unique ``review_id`` and ``sentence_id``.
@@ -26,15 +21,15 @@ def sentences_with_ids(reviews: DataFrame) -> DataFrame:
     return store(sentences.withColumn("sentence_id", F.monotonically_increasing_id()))
 
 
-def number_within_books(reviews: DataFrame, reviews_per_row: int = REVIEWS_PER_ROW) -> DataFrame:
-    """Give keyless reviews, as read from files, the ``BOOK_REVIEW_KEY``. ``place`` follows the order of their texts.
+def keyless_corpus(
+    reviews: DataFrame, stop_words: Collection[str] = (), min_token_length: int = MIN_TOKEN_LENGTH
+) -> Corpus:
+    """The corpus of reviews without a key, as read from files. Nothing is shuffled.
 
-    ``part`` is 0 throughout, unless a book has more than ``reviews_per_row`` reviews. Such a book is dealt into parts
-    of about that size, and ``nest_by_book`` gives it one row per part.
+    Each review gets a ``review_id``, and keeps its ``review_text`` for ``nest_by_book`` to order it by.
     """
-    counted = with_shard_count(reviews, ["asin"], reviews_per_row)
-    parts = counted.withColumn("part", shard_of(F.monotonically_increasing_id())).drop("n_shards")
-    return parts.withColumn("place", F.row_number().over(Window.partitionBy("asin", "part").orderBy("text")))
+    keyed = reviews.withColumns({"review_id": F.monotonically_increasing_id(), "review_text": F.col("text")})
+    return Corpus(keyed, stop_words, min_token_length=min_token_length, once_per_review=["review_text"])
 
 
 def nest_by_review(vectors: DataFrame, review_columns: Sequence[str] = ("review_id", "asin")) -> DataFrame:
@@ -44,16 +39,17 @@ def nest_by_review(vectors: DataFrame, review_columns: Sequence[str] = ("review_
 
 
 def nest_by_book(corpus: Corpus) -> DataFrame:
-    """One ``(asin, reviews, num_reviews)`` per book of a corpus whose reviews have the ``BOOK_REVIEW_KEY``.
+    """One ``(asin, reviews, num_reviews)`` per book of a ``keyless_corpus``, with the reviews ordered by their texts.
 
-    Terms are gathered into sentences, sentences into reviews and reviews into books after one and the same shuffle.
+    Reviews are ordered, and terms gathered into sentences, reviews and books, after one and the same shuffle. A book's
+    row has to fit a task's memory, as that of a capped book does; nest others by review.
     """
-    reviews = nest_by_review(corpus.vectors(together=("asin", "part")), BOOK_REVIEW_KEY)
-    return (
-        reviews.groupBy("asin", "part")
-        .agg(_collect_in_order("place", F.col("sentences")).alias("reviews"), F.count("*").alias("num_reviews"))
-        .drop("part")
-    )
+    text = F.first("review_text").over(Window.partitionBy("asin", "review_id").orderBy("pos"))
+    place = F.dense_rank().over(Window.partitionBy("asin").orderBy("review_text", "review_id"))
+    by_book = corpus.sentences.repartition("asin").withColumn("review_text", text)
+    vectors = corpus.vectors(by_book.withColumn("place", place).drop("review_text"), together=["asin"])
+    books = nest_by_review(vectors, ("review_id", "asin", "place")).groupBy("asin")
+    return books.agg(_collect_in_order("place", F.col("sentences")).alias("reviews"), F.count("*").alias("num_reviews"))
 
 
 def flatten_books(books: DataFrame) -> DataFrame:

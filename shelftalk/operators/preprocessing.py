@@ -55,6 +55,8 @@ def with_tokens(
     return with_column_once(sentences, "tokens", text.tokenize("sentence", stop_words, min_length))
 
 
-def tokenized_sentences(reviews: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
+def tokenized_sentences(
+    reviews: DataFrame, stop_words: Collection[str] = (), min_token_length: int = text.MIN_TOKEN_LENGTH
+) -> DataFrame:
     """Preprocess, split and tokenize raw review texts with the default limits."""
-    return with_tokens(to_sentences(preprocess(reviews)), stop_words)
+    return with_tokens(to_sentences(preprocess(reviews)), stop_words, min_token_length)

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftalk.functions import text, weights
+from shelftalk.functions import weights
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
-from shelftalk.operators.tfidf import Corpus
+from shelftalk.operators.tfidf import TERM_COLUMNS, Corpus
+from shelftalk.sources.scratch import store
 
 
 def search_sentences(corpus: Corpus, phrases: DataFrame, k: int = 10) -> DataFrame:
     """For each ``(phrase_id, phrase)``, the ``k`` sentences whose vectors have the greatest cosine with the phrase's.
 
-    The scores are scanned once against an index of the phrases. Only numbers are shuffled and ranked; the texts are
-    fetched afterwards, for the sentences that were found.
+    The sentences are scanned against an index of the phrases, and only those that hold a term of one are shuffled and
+    scored. The texts are fetched afterwards, for the sentences that were found.
     """
-    key, tfidf = corpus.sentence_key, F.col("tfidf")
+    key, tfidf, index = corpus.sentence_key, F.col("tfidf"), _phrase_index(corpus, phrases)
+    holders = index.join(corpus.sentences.select(*key, *TERM_COLUMNS, F.explode("terms").alias("term")))
+    candidates = store(holders.select(*key, *TERM_COLUMNS).distinct())
     hit = F.when(F.isnotnull("phrases"), F.struct(tfidf, "phrases"))
     matches = (
-        _phrase_index(corpus, phrases)
-        .join(corpus.scores().select(*key, "term", tfidf), "left", costly=True)
+        index.join(corpus.scores(candidates).select(*key, "term", tfidf), "left", costly=True)
         .groupBy(key)
         .agg(weights.length_of(tfidf).alias("length"), F.collect_list(hit).alias("hits"))
         .select(*key, "length", F.inline("hits"))
@@ -35,7 +37,7 @@ def search_sentences(corpus: Corpus, phrases: DataFrame, k: int = 10) -> DataFra
 
 def _phrase_index(corpus: Corpus, phrases: DataFrame) -> Lookup:
     """Per term of positive weight, the ``phrases`` that use it, with its weight in their unit vectors."""
-    counted = phrases.select("phrase_id", F.inline(weights.term_counts(text.tokenize("phrase", corpus.stop_words))))
+    counted = phrases.select("phrase_id", F.inline(weights.term_counts(corpus.tokenize("phrase"))))
     weight = F.col("n") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("phrase_id")))
     index = (

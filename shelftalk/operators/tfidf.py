@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions import weights
+from shelftalk.functions.text import MIN_TOKEN_LENGTH, tokenize
 from shelftalk.operators.preprocessing import to_sentences, with_tokens
 from shelftalk.operators.skew import Lookup
 from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
@@ -33,21 +34,29 @@ class Corpus:
         review_key: Sequence[str] = ("review_id",),
         keep_text: bool = True,
         frozen: Vocabulary | None = None,
+        min_token_length: int = MIN_TOKEN_LENGTH,
+        once_per_review: Sequence[str] = (),
     ):
         """Split and tokenize the ``text`` of ``reviews`` as it stands. ``review_key`` identifies a review.
 
-        All other columns are carried along with every sentence, so select those you need first. Without ``keep_text``
-        the column ``sentence`` is left out, which is most of the bytes. With a ``frozen`` vocabulary, the sentences
-        are scored against that and are not counted themselves.
+        All other columns are carried along with every sentence, so select those you need first; those named in
+        ``once_per_review`` are null after its first sentence. Without ``keep_text`` the column ``sentence`` is left
+        out, which is most of the bytes. With a ``frozen`` vocabulary, the sentences are tokenized by its rules and
+        scored against it, and are not counted themselves.
         """
-        self.stop_words = stop_words
+        token_rules = (frozen.stop_words, frozen.min_token_length) if frozen else (stop_words, min_token_length)
         self.review_key = list(review_key)
         self.sentence_key = [*review_key, "pos"]
 
-        counted = count_terms(with_tokens(to_sentences(reviews, outer=True), stop_words))
-        self.rows = store(counted if keep_text else counted.drop("sentence"))
+        counted = count_terms(with_tokens(to_sentences(reviews, outer=True), *token_rules))
+        thinned = counted.withColumns({name: F.when(F.col("pos") == 0, F.col(name)) for name in once_per_review})
+        self.rows = store(thinned if keep_text else thinned.drop("sentence"))
         self.sentences = self.rows.where(F.isnotnull("pos"))
-        self.vocabulary = frozen or Vocabulary(document_frequencies(self.sentences, F.col("terms")))
+        self.vocabulary = frozen or Vocabulary(document_frequencies(self.sentences, F.col("terms")), *token_rules)
+
+    def tokenize(self, other_text: Column | str) -> Column:
+        """The tokens of a title, phrase or other text by the corpus's rules."""
+        return tokenize(other_text, self.vocabulary.stop_words, self.vocabulary.min_token_length)
 
     def scores(self, sentences: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """One row per sentence and term, as from ``explode_terms``, with ``tfidf`` in place of the counts."""

@@ -1,20 +1,25 @@
 """Document frequencies and IDF, with the sentence as the document."""
 
+import json
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions import weights
+from shelftalk.functions.text import MIN_TOKEN_LENGTH
 from shelftalk.operators.ranking import in_ranges, with_total_before
 from shelftalk.operators.skew import Lookup
-from shelftalk.sources import schemas
+from shelftalk.sources import filesystem, schemas
 from shelftalk.sources.files import read_parquet, write_parquet
 
 # Every sentence is counted as holding the empty term. Its df is thus the number of sentences, which lets one
 # aggregation and one table, batch or streaming, hold all that IDF needs.
 EVERY_SENTENCE = ""
 
+_TOKEN_RULES = "_TOKEN_RULES.json"
+
 
 def counted_terms(distinct_terms: Column | None = None) -> Column:
     """A generator of the terms under which a sentence counts: its distinct ``tokens`` and ``EVERY_SENTENCE``."""
@@ -30,18 +35,24 @@ def document_frequencies(sentences: DataFrame, distinct_terms: Column | None = N
 class Vocabulary(Lookup):
     """The stored document frequencies of a corpus, from which any sentence can be scored."""
 
-    def __init__(self, frequencies: DataFrame):
-        """``frequencies`` is shaped like the result of ``document_frequencies``."""
+    def __init__(
+        self, frequencies: DataFrame, stop_words: Collection[str] = (), min_token_length: int = MIN_TOKEN_LENGTH
+    ):
+        """``frequencies`` are the ``document_frequencies`` of sentences that were tokenized with the other two."""
         super().__init__(frequencies, ["term"], uses="df")
+        self.stop_words, self.min_token_length = frozenset(stop_words), min_token_length
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a vocabulary that ``save`` wrote."""
-        return cls(read_parquet(spark, path, schemas.TERM_COUNTS))
+        token_rules = json.loads(filesystem.read_text(spark, f"{path}/{_TOKEN_RULES}"))
+        return cls(read_parquet(spark, path, schemas.TERM_COUNTS), **token_rules)
 
     def save(self, path: str) -> None:
-        """Freeze the vocabulary as a Parquet folder."""
+        """Freeze the vocabulary as a Parquet folder, with the rules by which later sentences have to be tokenized."""
         write_parquet(self.table, path)
+        token_rules = {"stop_words": sorted(self.stop_words), "min_token_length": self.min_token_length}
+        filesystem.write_text(self.table.sparkSession, f"{path}/{_TOKEN_RULES}", json.dumps(token_rules))
 
     @cached_property
     def n_sentences(self) -> int:

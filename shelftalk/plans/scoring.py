@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.functions import weights
 from shelftalk.operators import profiles, tfidf
+from shelftalk.operators.preprocessing import tokenized_sentences
 from shelftalk.operators.vocabulary import Vocabulary, document_frequencies
 from shelftalk.plans import inputs
 from shelftalk.plans.shared_sql import CORPUS, NO_STOP_LINES, scoring
@@ -37,7 +38,9 @@ def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     ``idf`` is ln((N + 1) / (df + 1)), where N also counts the sentences without a token. No term is left out for being
     rare or common.
     """
-    vocabulary = Vocabulary(document_frequencies(inputs.tokenized(spark, data_dir)))
+    stop_words = inputs.stop_words(spark, data_dir)
+    tokenized = tokenized_sentences(inputs.reviews(spark, data_dir), stop_words)
+    vocabulary = Vocabulary(document_frequencies(tokenized), stop_words)
     if output_dir:
         vocabulary.save(output_dir)
     return vocabulary.terms()

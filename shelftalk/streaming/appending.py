@@ -1,7 +1,5 @@
 """Streams that append to a folder. Spark's log of the folder's files makes each row appear exactly once."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,17 +21,13 @@ def preprocess_arrivals(
 
 
 def score_deliveries(
-    feed: DataFrame,
-    vocabulary_path: str,
-    stop_words: Collection[str],
-    output_path: str,
-    checkpoint_path: str,
-    every: str | None = None,
+    feed: DataFrame, vocabulary_path: str, output_path: str, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Score each delivery's sentences against a saved ``Vocabulary``, appending ``DELIVERY_SCORES`` as Parquet."""
+    """Score each delivery against a saved ``Vocabulary``, by its stop words; append ``DELIVERY_SCORES`` as Parquet."""
     vocabulary = Vocabulary.load(feed.sparkSession, vocabulary_path)
     deliveries = drop_replays(feed.select("delivery_id", "review_id", "text"))
-    scores = vocabulary.score(term_frequency_rows(tokenized_sentences(deliveries, stop_words))).select(
+    tokenized = tokenized_sentences(deliveries, vocabulary.stop_words, vocabulary.min_token_length)
+    scores = vocabulary.score(term_frequency_rows(tokenized)).select(
         "delivery_id", "pos", "term", "review_id", "tfidf", F.isnotnull("df").alias("known")
     )
     return start(scores.writeStream.format("parquet").option("path", output_path), checkpoint_path, every)

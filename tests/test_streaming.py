@@ -107,7 +107,7 @@ def test_term_weights(spark, odd_dir, tmp_path, deliver):
 def test_scores_against_frozen_weights(spark, odd_dir, tmp_path, deliver, deliveries):
     frozen, output, state = (f"{tmp_path}/{name}" for name in ("frozen", "out", "state"))
     scoring.term_idf(spark, odd_dir, frozen)
-    deliver("review_feed", lambda feed: appending.score_deliveries(feed, frozen, made_up.STOP_WORDS, output, state))
+    deliver("review_feed", lambda feed: appending.score_deliveries(feed, frozen, output, state))
 
     corpus = brute_force.sentences(odd_dir)
     df = Counter(term for sentence in corpus for term in sentence.vector)

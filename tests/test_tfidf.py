@@ -23,8 +23,8 @@ REVIEWS = [
 TWICE, ONCE = math.log(5 / 3) / 3, math.log(5 / 2) / 3
 
 
-def corpus_of(spark, rows, frozen=None):
-    return Corpus(spark.createDataFrame(rows, "review_id bigint, asin string, text string"), ENGLISH, frozen=frozen)
+def corpus_of(spark, rows, stop_words=ENGLISH, **options):
+    return Corpus(spark.createDataFrame(rows, "review_id bigint, asin string, text string"), stop_words, **options)
 
 
 def test_scores_worked_out_by_hand(spark):
@@ -40,10 +40,16 @@ def test_scores_worked_out_by_hand(spark):
     )
 
 
-def test_a_saved_vocabulary_scores_new_sentences(spark, tmp_path):
-    corpus_of(spark, REVIEWS).vocabulary.save(f"{tmp_path}/frozen")
-    later = corpus_of(spark, [(9, "b9", "Dragons, unicorns!")], frozen=Vocabulary.load(spark, f"{tmp_path}/frozen"))
-    expected = [("dragons", math.log(5 / 3) / 2), ("unicorns", math.log(5) / 2)]
+def test_shorter_tokens_count_if_the_minimum_is_lowered(spark):
+    corpus = corpus_of(spark, REVIEWS, stop_words=(), min_token_length=2)
+    assert_same_rows(corpus.vectors().where("review_id = 3").first().tfidf_vector, [("am", ONCE), ("so", 2 * ONCE)])
+
+
+def test_a_saved_vocabulary_scores_new_sentences_by_its_own_rules(spark, tmp_path):
+    corpus_of(spark, REVIEWS, {"wyverns"}, min_token_length=5).vocabulary.save(f"{tmp_path}/frozen")
+    frozen = Vocabulary.load(spark, f"{tmp_path}/frozen")
+    later = corpus_of(spark, [(9, "b9", "Dragons, orcs, wyverns, people!")], frozen=frozen)
+    expected = [("dragons", math.log(5 / 3) / 2), ("people", math.log(5) / 2)]
     assert_same_rows(later.scores().select("term", "tfidf").collect(), expected)
     assert_same_rows(later.vectors().first().tfidf_vector, expected)
 
@@ -81,12 +87,8 @@ def test_generated_ids_keep_identical_reviews_apart_and_stay_the_same(spark, odd
     assert_same_rows(list(by_review.values()), list(filter(None, expected)))
 
 
-def test_a_book_too_large_for_one_row_takes_several_and_loses_nothing(spark):
-    texts = [("huge", "The very same review.")] * 90 + [(None, "Second by its text."), (None, "First by its text.")]
-    numbered = nesting.number_within_books(spark.createDataFrame(texts, "asin string, text string"), reviews_per_row=30)
-    books = nesting.nest_by_book(Corpus(numbered, review_key=nesting.BOOK_REVIEW_KEY)).collect()
-
-    parts = [book.num_reviews for book in books if book.asin == "huge"]
-    assert (len(parts), sum(parts)) == (3, 90)
-    [unnamed] = (book for book in books if book.asin is None)
-    assert [sentences[0].sentence for sentences in unnamed.reviews] == ["First by its text.", "Second by its text."]
+def test_reviews_are_nested_in_the_order_of_their_whole_texts(spark):
+    texts = ["Ok. All but its fragment would be first.", "I am so so. Zero tokens begin this one.", "Middle by text."]
+    reviews = spark.createDataFrame([(None, text) for text in [*texts, texts[2]]], "asin string, text string")
+    [book] = nesting.nest_by_book(nesting.keyless_corpus(reviews)).collect()
+    assert [sentence.sentence.split()[0] for [sentence] in book.reviews] == ["Zero", "Middle", "Middle", "All"]
