@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.sources import schemas
 from shelftalk.sources.keyed_table import KeyedTable
+from shelftalk.sources.scratch import scratch_scope, store
 
 _RECENCY = ("changed_at", "delivery_id")
 
@@ -30,17 +31,26 @@ class ReviewStore:
         """Apply a batch of the feed. Only the reviews that it changes are written.
 
         A message replaces a review if it is later than what is stored, by ``changed_at`` and then ``delivery_id``.
-        Neither the order of batches nor applying one twice can therefore change the outcome.
+        The order of batches therefore cannot change the outcome, and a batch that is applied again writes nothing.
         """
         usable = F.isnotnull("review_id") & F.isnotnull("changed_at")
-        self.quarantine.commit(self.quarantine.next_version(), messages.where(~usable).dropDuplicates(["delivery_id"]))
+        unusable = messages.where(~usable).dropDuplicates(["delivery_id"])
+        known = self.quarantine.read().select(F.col("delivery_id").alias("known"))
+        _commit_any(self.quarantine, unusable.join(known, F.expr("delivery_id <=> known"), "left_anti"))
 
         latest = top_per_group(messages.where(usable), ["review_id"], [F.desc(name) for name in _RECENCY], 1)
         # Any message beats an exported row, so those rows are skipped by their file statistics and never joined.
         stored = self.reviews.read(restrict=lambda rows: rows.where(F.isnotnull("delivery_id")))
         compared = latest.join(stored.select("review_id", F.struct(*_RECENCY).alias("stored")), "review_id", "left")
         newer = compared.where(F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored")))
-        self.reviews.commit(self.reviews.next_version(), newer)
+        _commit_any(self.reviews, newer)
+
+
+def _commit_any(table: KeyedTable, rows: DataFrame) -> None:
+    """Add a version to the table, unless it would be empty."""
+    with scratch_scope():
+        if not (changes := store(rows)).isEmpty():
+            table.commit(table.next_version(), changes)
 
 
 def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:

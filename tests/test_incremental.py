@@ -42,11 +42,13 @@ def test_batches_in_reverse_and_repeated_give_the_same_store(odd_dir, store, bat
     assert sorted(row.delivery_id for row in store.quarantine.read().collect()) == sorted(unusable)
 
 
-def test_a_repeated_batch_writes_no_review(store, batches):
-    store.merge(batches[0])
-    store.merge(batches[0])
-    assert store.reviews.changes(0, 1).count() > 0
-    assert store.reviews.changes(1, 2).count() == 0
+def test_a_repeated_batch_writes_nothing(spark, odd_dir, store, tmp_path):
+    feed = read_table(spark, odd_dir, "review_feed")
+    store.merge(feed)
+    written = sorted(tmp_path.rglob("*"))
+    assert store.reviews.changes(0).count() > 0 and store.quarantine.read().count() > 0
+    store.merge(feed)
+    assert sorted(tmp_path.rglob("*")) == written
 
 
 def test_derived_tables_equal_a_rebuild_however_often_they_are_refreshed(store, batches, tmp_path):
