@@ -7,7 +7,7 @@ from shelftalk.functions.json_values import with_fields
 from shelftalk.jobs.folders import require_apart
 from shelftalk.operators.sampling import DEFAULT_RULES, WORKING_COLUMNS, SamplingRules, draw_books
 from shelftalk.sources.files import write_lines
-from shelftalk.sources.review_lines import parse_reviews, read_lines, skim_books
+from shelftalk.sources.review_lines import parse_reviews, parse_texts, read_lines, skim_books
 from shelftalk.sources.scratch import scratch_scope
 
 DEFAULT_OUTPUT = "./books_sample_10k_min10"
@@ -31,7 +31,7 @@ def run(
     """
     require_apart(spark, input_path, output_path)
     lines = read_lines(spark, input_path).select("raw_line")
-    draw = draw_books(parse_reviews(lines), rules)
+    draw = draw_books(parse_texts(lines), rules)
     # The export is read a second time, but only the lines of the drawn books are parsed again in full.
     wanted = draw.books.join(skim_books(lines)).select("raw_line")
     sample = draw.reviews(parse_reviews(wanted), _TIE_BREAK)

@@ -47,6 +47,11 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_texts(lines: DataFrame) -> DataFrame:
+    """The ``asin`` and ``text`` that ``parse_reviews`` gives, which is all that counting valid reviews needs."""
+    return _objects(lines, "asin string, text string").select("record.asin", "record.text")
+
+
 def skim_books(lines: DataFrame) -> DataFrame:
     """Add ``asin`` without checking the lines, at less than half the cost. For a sound line it is the parsed value."""
     return lines.select("*", F.json_tuple("raw_line", "asin").alias("asin"))
@@ -88,9 +93,9 @@ def field_census(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_records(lines: DataFrame) -> DataFrame:
-    return json_values.with_record(lines, F.col("raw_line"), _AS_WRITTEN)
+def _with_records(lines: DataFrame, schema: str = _AS_WRITTEN) -> DataFrame:
+    return json_values.with_record(lines, F.col("raw_line"), schema)
 
 
-def _objects(lines: DataFrame) -> DataFrame:
-    return _with_records(lines).where(F.isnotnull("record"))
+def _objects(lines: DataFrame, schema: str = _AS_WRITTEN) -> DataFrame:
+    return _with_records(lines, schema).where(F.isnotnull("record"))
