@@ -33,7 +33,23 @@ def apply_per_group(
     sort_keys = [(name, "ascending") for name in order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in step(pa.Table.from_batches(batches).sort_by(sort_keys)):
-            yield from pa.table([result[name] for name in arrow_schema.names], schema=arrow_schema).to_batches()
+        return _to_batches(step(pa.Table.from_batches(batches).sort_by(sort_keys)), arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
+def apply_per_row(rows: DataFrame, step: Callable[[pa.StructScalar], Iterable[Rows]], schema: str) -> DataFrame:
+    """Like ``apply_per_group``, without a shuffle, for groups that are stored as the arrays of one row each."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from _to_batches(step(row), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _to_batches(results: Iterable[Rows], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for result in results:
+        yield from pa.table([result[name] for name in schema.names], schema=schema).to_batches()

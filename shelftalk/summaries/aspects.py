@@ -1,37 +1,29 @@
 """Summaries with one sentence per aspect, the aspects being clusters of the book's own sentences.
 
-Clustering is spherical k-means (Dhillon and Modha, 2001). A hot book is clustered by divide and conquer (Guha et al.,
-2003): each shard is condensed to a few clusters, and those are clustered in turn, until the book fits one task.
+Clustering is spherical k-means (Dhillon and Modha, 2001). It is written once, as passes over the sentences, so a book
+gets the same aspects whether it fits one task or is spread over many.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftalk import settings
-from shelftalk.operators.grouped import Rows, apply_per_group
-from shelftalk.operators.skew import shard_of, split_hot, with_shard_count
+from shelftalk.functions.weights import RANKING_DECIMALS, rank_value
+from shelftalk.operators.grouped import Rows
 from shelftalk.operators.tfidf import Corpus
-from shelftalk.sources.schemas import TFIDF_VECTOR
-from shelftalk.sources.scratch import store
-from shelftalk.summaries.books import SENTENCE_KEY, Books, for_all_books
+from shelftalk.summaries.books import SENTENCE_KEY, for_all_books
 from shelftalk.summaries.matrix import SentenceMatrix, divide_or_zero
+from shelftalk.summaries.passes import Step, Sums, iterate
 
-_MAX_ITERATIONS = 15
-_CLUSTERS_PER_SHARD = 32
-_CENTRE_TERMS = 100
+# The clusters are final once a pass raises the total of the sentences' cosines with their centres by less than this
+# share. That total never falls and is bounded, so every book gets there.
+_LEAST_GAIN = 0.005
 _LABEL_TERMS = 3
-_SHARD = ("asin", "shard")
-_CLUSTER_SCHEMA = (
-    f"asin string, rank int, review_id bigint, pos int, sentence string, tfidf_vector {TFIDF_VECTOR}, "
-    f"centre {TFIDF_VECTOR}, n_sentences bigint, share double, similarity double"
-)
 
 
 def aspect_summary(corpus: Corpus, max_aspects: int = 5) -> DataFrame:
@@ -40,102 +32,101 @@ def aspect_summary(corpus: Corpus, max_aspects: int = 5) -> DataFrame:
     ``terms`` names the aspect. ``n_sentences`` and ``share`` say how much of the book it takes up; every sentence
     belongs to one aspect. The sentence shown is the one closest to the aspect's centre, by the cosine ``similarity``.
     """
+    reports = for_all_books(corpus, lambda books: iterate(books, _SphericalKMeans(max_aspects)))
+    closest = F.min(F.struct(-rank_value("similarity"), *SENTENCE_KEY, "sentence", "similarity"))
+    # A term has the same weight in every shard, so the aspect's leading terms are among those of its shards.
+    leading = F.array_distinct(F.sort_array(F.flatten(F.collect_set("leading"))))
+    aspects = reports.groupBy("asin", "cluster", "strength", "book_size").agg(
+        F.sum("n_sentences").alias("n_sentences"),
+        closest.alias("closest"),
+        F.slice(leading["term"], 1, _LABEL_TERMS).alias("terms"),
+    )
+    rank = F.row_number().over(Window.partitionBy("asin").orderBy(rank_value("strength").desc(), "cluster"))
+    shown = (f"closest.{name}" for name in (*SENTENCE_KEY, "sentence", "similarity"))
+    share = F.col("n_sentences") / F.col("book_size")
+    return aspects.select("asin", rank.alias("rank"), "terms", "n_sentences", share.alias("share"), *shown)
+
+
+class _SphericalKMeans:
+    """The sums are the centres. A pass that looks for the next seed has the candidate terms' weights instead.
+
+    Each first cluster takes the free sentences that hold one term, its seed: the weightiest term in the free sentences
+    that are unlike the earlier clusters.
+    """
 
-    def summarize(books: Books) -> DataFrame:
-        one = F.lit(1).cast("bigint")
-        if books.hot:
-            items = _condense(corpus.vectors(_sharded(books.sentences), _SHARD).withColumn("n_sentences", one))
-        else:
-            items = books.vectors().withColumn("n_sentences", one)
-        return apply_per_group(items, ["asin"], SENTENCE_KEY, partial(_find_aspects, max_aspects), _CLUSTER_SCHEMA)
-
-    aspects = for_all_books(corpus, summarize).withColumn("terms", F.col("centre.term"))
-    return aspects.select("asin", "rank", "terms", "n_sentences", "share", *SENTENCE_KEY, "sentence", "similarity")
-
-
-def _shard_size(items: DataFrame) -> int:
-    return max(settings.group_rows(items.sparkSession), 2)
-
-
-def _sharded(items: DataFrame) -> DataFrame:
-    counted = with_shard_count(items, ["asin"], _shard_size(items))
-    return counted.withColumn("shard", shard_of(*SENTENCE_KEY)).drop("n_shards")
-
-
-def _condense(shards: DataFrame) -> DataFrame:
-    """Replace the sharded items of hot books by clusters of them, until no book is hot."""
-    step = partial(_cluster, min(_CLUSTERS_PER_SHARD, math.ceil(_shard_size(shards) / 4)), _CENTRE_TERMS)
-    clusters = store(apply_per_group(shards, _SHARD, SENTENCE_KEY, step, _CLUSTER_SCHEMA))
-    small_enough, still_hot = split_hot(clusters, ["asin"])
-    return small_enough if still_hot is None else small_enough.unionByName(_condense(_sharded(still_hot)))
-
-
-def _find_aspects(max_aspects: int, items: pa.Table) -> Iterator[Rows]:
-    n_sentences = pc.sum(items["n_sentences"]).as_py()
-    return _cluster(min(max_aspects, math.ceil(math.sqrt(n_sentences / 2))), _LABEL_TERMS, items)
-
-
-def _cluster(max_clusters: int, n_terms: int, items: pa.Table) -> Iterator[Rows]:
-    """Cluster sentences, or earlier clusters, whose ``centre`` is the sum of their sentences' unit vectors."""
-    sentences = SentenceMatrix(items["tfidf_vector"], unit_rows=True)
-    points = SentenceMatrix(items["centre"]) if "centre" in items.column_names else sentences
-    sizes = items["n_sentences"].to_numpy()
-    label = _spherical_k_means(points, max_clusters)
-
-    members = [label == cluster for cluster in np.unique(label)]
-    members.sort(key=lambda member: -np.linalg.norm(points.weighted_sum(member)))
-    centres = np.array([points.weighted_sum(member) for member in members])
-    # The centres once more, over the terms of the sentences and with unit length.
-    known = pc.index_in(sentences.terms, points.terms).fill_null(-1).to_numpy()
-    directions = divide_or_zero(centres[:, known] * (known >= 0), np.linalg.norm(centres, axis=1, keepdims=True))
-    closeness = np.where(members, [sentences.dot(direction) for direction in directions], -1.0)
+    unit_rows = True
+    schema = (
+        "asin string, cluster bigint, strength double, book_size bigint, n_sentences bigint, review_id bigint, "
+        "pos int, sentence string, similarity double, leading array<struct<negated_weight: double, term: string>>"
+    )
+
+    def __init__(self, max_clusters: int):
+        self.n_sums = max_clusters
+
+    def step(self, matrix: SentenceMatrix, book_size: int, sums: Sums | None) -> Step:
+        if sums is None:
+            return Step(self._sums(matrix, [np.ones(matrix.n_rows)]), {"seeds": [], "seeking": True})
+        seeds = sums.notes["seeds"]
+        if sums.notes.get("seeking"):
+            seeds = [*seeds, sums.leader]
+            return Step(self._centres(matrix, _by_seed(matrix, seeds)), {"seeds": seeds})
+        strengths, closeness = _cosines(matrix, sums)
+        if len(seeds) < min(self.n_sums, math.ceil(math.sqrt(book_size / 2))):
+            free_and_unlike = (_by_seed(matrix, seeds) < 0) * (1 - closeness.max(axis=0)) ** 2
+            return Step(self._sums(matrix, [free_and_unlike]), {"seeds": seeds, "seeking": True})
+        total = float(strengths.sum())
+        is_last = total <= sums.notes.get("total", 0) * (1 + _LEAST_GAIN)
+        return Step(self._centres(matrix, _nearest(closeness)), {"seeds": seeds, "total": total}, is_last)
+
+    def report(self, sentences: pa.Table, matrix: SentenceMatrix, book_size: int, sums: Sums) -> Iterator[Rows]:
+        strengths, closeness = _cosines(matrix, sums)
+        label = _nearest(closeness)
+        # A sentence that shares no term with any centre would add the most to the weakest one.
+        label[label < 0] = np.where(strengths > 0, strengths.round(RANKING_DECIMALS), np.inf).argmin()
+        clusters, sizes = np.unique(label, return_counts=True)
+        closest = np.where(label == clusters[:, None], closeness[clusters].round(RANKING_DECIMALS), -1).argmax(axis=1)
+        shown = sentences.select(["asin", *SENTENCE_KEY, "sentence"]).take(closest)
+        yield {
+            **dict(zip(shown.column_names, shown.columns, strict=True)),
+            "cluster": clusters,
+            "strength": strengths[clusters],
+            "book_size": np.full(len(clusters), book_size),
+            "n_sentences": sizes,
+            "similarity": closeness[clusters, closest],
+            "leading": [_leading_terms(sums.values[cluster], strengths[cluster], matrix.terms) for cluster in clusters],
+        }
+
+    def _centres(self, matrix: SentenceMatrix, label: np.ndarray) -> np.ndarray:
+        return self._sums(matrix, [label == cluster for cluster in range(label.max() + 1)])
+
+    def _sums(self, matrix: SentenceMatrix, row_weights: list[np.ndarray]) -> np.ndarray:
+        sums = np.zeros((self.n_sums, matrix.n_columns))
+        for number, weights in enumerate(row_weights):
+            sums[number] = matrix.weighted_sum(weights)
+        return sums
+
+
+def _by_seed(matrix: SentenceMatrix, seeds: list[str]) -> np.ndarray:
+    """For each sentence, the number of the first seed that it holds, or -1."""
+    label = np.full(matrix.n_rows, -1)
+    for cluster, seed in reversed(list(enumerate(seeds))):
+        label[matrix.rows[matrix.columns == matrix.terms.index(seed).as_py()]] = cluster
+    return label
 
-    shown, n_sentences = items.take(closeness.argmax(axis=1)), np.array(members) @ sizes
-    yield {
-        **{name: shown[name] for name in ("asin", *SENTENCE_KEY, "sentence", "tfidf_vector")},
-        "rank": np.arange(1, len(members) + 1, dtype=np.int32),
-        "centre": _leading_entries(centres, points.terms, n_terms),
-        "n_sentences": n_sentences,
-        "share": n_sentences / sizes.sum(),
-        "similarity": closeness.max(axis=1),
-    }
 
+def _cosines(matrix: SentenceMatrix, centres: Sums) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each centre, and its cosine with each sentence."""
+    strengths = np.sqrt(centres.products.diagonal())
+    return strengths, divide_or_zero(np.array([matrix.dot(centre) for centre in centres.values]), strengths[:, None])
 
-def _seed_clusters(points: SentenceMatrix, k: int) -> np.ndarray:
-    """Up to ``k`` first clusters; -1 for the rows in none.
 
-    Each takes the free rows that hold one term: the weightiest in the free rows that are unlike the earlier clusters.
-    """
-    label, closest = np.full(points.n_rows, -1), np.zeros(points.n_rows)
-    for cluster in range(k):
-        seed = points.weighted_sum((label < 0) * (1 - closest) ** 2).argmax()
-        holders = points.rows[points.columns == seed]
-        label[holders[label[holders] < 0]] = cluster
-        centre = points.weighted_sum(label == cluster)
-        closest = np.maximum(closest, divide_or_zero(points.dot(centre), points.row_lengths * np.linalg.norm(centre)))
-    return label
+def _nearest(closeness: np.ndarray) -> np.ndarray:
+    """Each sentence's closest centre, or -1 if it shares no term with any."""
+    return np.where(closeness.any(axis=0), closeness.round(RANKING_DECIMALS).argmax(axis=0), -1)
 
 
-def _spherical_k_means(points: SentenceMatrix, k: int) -> np.ndarray:
-    """Each row's cluster."""
-    label = _seed_clusters(points, k)
-    for _ in range(_MAX_ITERATIONS):
-        clusters = np.unique(label[label >= 0])
-        centres = np.array([points.weighted_sum(label == cluster) for cluster in clusters])
-        strengths = np.linalg.norm(centres, axis=1, keepdims=True)
-        closeness = np.array([points.dot(direction) for direction in divide_or_zero(centres, strengths)])
-        previous, label = label, np.where(closeness.any(axis=0), clusters[closeness.argmax(axis=0)], label)
-        if (label == previous).all():
-            break
-    # A row that shares no term with any centre adds the most to the weakest one.
-    return np.where(label < 0, clusters[strengths.argmin()], label)
-
-
-def _leading_entries(centres: np.ndarray, terms: pa.Array, n_terms: int) -> pa.ListArray:
-    """Per centre, its weightiest ``(term, tfidf)`` entries in descending order; at least one."""
-    leading = np.argsort(-centres, axis=1, kind="stable")[:, :n_terms]
-    values = np.take_along_axis(centres, leading, axis=1)
-    kept = values > 0
-    kept[:, 0] = True
-    entries = pa.StructArray.from_arrays([terms.take(leading[kept]), pa.array(values[kept])], ["term", "tfidf"])
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(kept.sum(axis=1))).astype(np.int32), entries)
+def _leading_terms(centre: np.ndarray, strength: float, terms: pa.Array) -> list[tuple[float, str]]:
+    """The weightiest terms of a centre, alphabetical among equals. Only a centre of zeros lists terms of no weight."""
+    negated = 0.0 - centre.round(RANKING_DECIMALS)
+    leading = np.lexsort([pc.rank(terms).to_numpy(), negated])[:_LABEL_TERMS]
+    return [(negated[place], terms[place].as_py()) for place in leading if negated[place] or not strength]

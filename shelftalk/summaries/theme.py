@@ -1,31 +1,30 @@
 """Each book's strongest latent theme: the leading singular value and vector of its sentence-by-term matrix A.
 
-An ordinary book is solved in one task by the Lanczos method. A hot book is solved by a restarted Krylov method in
-which every product with A is a Spark join and aggregation, so that neither its sentences nor its terms come together.
+Each shard finds its own theme by the Lanczos method. For an ordinary book, which is one shard, that is the answer. The
+shards of a hot book are random samples of it, so the sum of their themes is close, and a few passes of the locally
+optimal conjugate gradient method (Knyazev, 2001) finish it.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelftalk.operators.grouped import Rows, apply_per_group
-from shelftalk.operators.skew import Lookup
+from shelftalk.operators.grouped import Rows
 from shelftalk.operators.tfidf import Corpus
-from shelftalk.sources.scratch import store
-from shelftalk.summaries.books import SENTENCE_KEY, Books, for_all_books, per_sentence
+from shelftalk.summaries.books import for_all_books
 from shelftalk.summaries.matrix import SentenceMatrix, divide_or_zero
+from shelftalk.summaries.passes import Step, Sums, iterate
 
 # Both methods stop when multiplying the estimate by the Gram matrix turns it by less than this angle. The strength
 # is then off by about the square of it.
-_TASK_TOLERANCE = 1e-7
-_CLUSTER_TOLERANCE = 3e-4
+_SHARD_TOLERANCE = 1e-7
+_BOOK_TOLERANCE = 3e-4
 
 _LANCZOS_STEPS = 24
-_KRYLOV_STEPS = 8
-_MAX_RESTARTS = 100
+# No estimate is returned before it has settled. This only turns a method that never would into an error.
+MAX_ROUNDS = 1000
 
 
 def main_theme(corpus: Corpus) -> DataFrame:
@@ -33,27 +32,41 @@ def main_theme(corpus: Corpus) -> DataFrame:
 
     The weights are not negative and their squares add up to 1 per book.
     """
+    return for_all_books(corpus, lambda books: iterate(books, _LeadingTheme()))
 
-    def solve(books: Books) -> DataFrame:
-        if books.hot:
-            return _solve_across_tasks(books)
-        schema = "review_id bigint, pos int, asin string, weight double, strength double"
-        return apply_per_group(books.vectors().drop("sentence"), ["asin"], SENTENCE_KEY, _solve_in_task, schema)
 
-    return for_all_books(corpus, solve)
+class _LeadingTheme:
+    """The sums are three vectors over the terms (the estimate, its residual and its last move), then AᵀA times each."""
 
+    n_sums = 6
+    unit_rows = False
+    schema = "review_id bigint, pos int, asin string, weight double, strength double"
 
-def _solve_in_task(book: pa.Table) -> Iterator[Rows]:
-    matrix = SentenceMatrix(book["tfidf_vector"])
-    weight = np.full(len(book), len(book) ** -0.5)
-    for _ in range(_MAX_RESTARTS):
+    def step(self, matrix: SentenceMatrix, book_size: int, sums: Sums | None) -> Step:
+        if sums is None:
+            own = np.outer([1, 0, 0], matrix.weighted_sum(leading_weights(matrix)))
+            return Step(_with_products(matrix, own, 1), 0, is_last=matrix.n_rows == book_size)
+        if sums.notes == MAX_ROUNDS:
+            raise RuntimeError(f"The main theme of a book did not settle within {MAX_ROUNDS} passes.")
+        # The first sums hold each shard's product with its own theme, so the products are yet to be computed.
+        vectors, is_last = _improve(sums) if sums.notes else (sums.values[:3], False)
+        return Step(_with_products(matrix, vectors, sums.n_holders), sums.notes + 1, is_last)
+
+    def report(self, sentences: pa.Table, matrix: SentenceMatrix, book_size: int, sums: Sums) -> Iterator[Rows]:
+        length, stretched = np.sqrt(sums.products[0, [0, 3]])
+        weight = matrix.dot(sums.values[0]) / stretched if stretched else np.full(matrix.n_rows, book_size**-0.5)
+        strength = np.full(matrix.n_rows, divide_or_zero(stretched, length))
+        yield sentences.append_column("weight", pa.array(weight)).append_column("strength", pa.array(strength))
+
+
+def leading_weights(matrix: SentenceMatrix) -> np.ndarray:
+    """The leading left singular vector. No entry of the matrix is negative, so dropping its signs loses nothing."""
+    weight = np.full(matrix.n_rows, matrix.n_rows**-0.5)
+    for _ in range(MAX_ROUNDS):
         weight, converged = _lanczos(matrix, weight)
         if converged:
-            break
-    # No entry of the matrix is negative, so dropping the signs can only strengthen the theme.
-    weight = np.abs(weight) / np.linalg.norm(weight)
-    strength = np.full(len(book), np.linalg.norm(matrix.weighted_sum(weight)))
-    yield book.append_column("weight", pa.array(weight)).append_column("strength", pa.array(strength))
+            return np.abs(weight)
+    raise RuntimeError(f"The main theme of a book did not settle within {MAX_ROUNDS} restarts.")
 
 
 def _lanczos(matrix: SentenceMatrix, start: np.ndarray) -> tuple[np.ndarray, bool]:
@@ -66,74 +79,28 @@ def _lanczos(matrix: SentenceMatrix, start: np.ndarray) -> tuple[np.ndarray, boo
         product -= projected[size - 1, :size] @ basis[:size]
         product -= basis[:size] @ product @ basis[:size]
         remainder = np.linalg.norm(product)
-        if remainder <= _TASK_TOLERANCE * projected[0, 0]:
+        if remainder <= _SHARD_TOLERANCE * projected[0, 0]:
             break
         basis[size] = product / remainder
     values, vectors = np.linalg.eigh(projected[:size, :size])
-    return vectors[:, -1] @ basis[:size], remainder * abs(vectors[-1, -1]) <= _TASK_TOLERANCE * values[-1]
-
-
-def _solve_across_tasks(books: Books) -> DataFrame:
-    """Refine a vector x over each book's terms. Its column ``powers`` holds x, AᵀA x, (AᵀA)² x and so on."""
-    entries = store(books.scores().select("asin", *SENTENCE_KEY, "term", "tfidf"))
-    start = entries.groupBy("asin", "term").agg(F.count("*").alias("uses"), F.array(F.sum("tfidf")).alias("powers"))
-    terms = _by_term(start)
-    for restart in range(_MAX_RESTARTS):
-        for _ in range(_KRYLOV_STEPS - 1 if restart else _KRYLOV_STEPS):
-            terms = _by_term(_with_next_power(terms, entries))
-        terms = _by_term(_best_combination(terms.table))
-        if _has_converged(terms.table):
-            break
-    else:
-        raise RuntimeError(f"The main theme of a hot book did not settle within {_MAX_RESTARTS} restarts.")
-
-    parts = per_sentence(terms.join(entries), F.sum(F.col("tfidf") * F.abs(F.col("powers")[0])).alias("part"))
-    sized = books.with_totals(parts, ["asin"], squares=F.sum(F.col("part") * F.col("part")), n=F.count("*"))
-    weight = F.coalesce(F.try_divide("part", F.sqrt("squares")), 1 / F.sqrt("n"))
-    return sized.select(*SENTENCE_KEY, "asin", weight.alias("weight"), F.sqrt("squares").alias("strength"))
-
+    return vectors[:, -1] @ basis[:size], remainder * abs(vectors[-1, -1]) <= _SHARD_TOLERANCE * values[-1]
 
-def _by_term(terms: DataFrame) -> Lookup:
-    return Lookup(terms, ["asin", "term"], uses="uses")
 
+def _with_products(matrix: SentenceMatrix, vectors: np.ndarray, n_holders: np.ndarray | int) -> np.ndarray:
+    """A shard's parts of the vectors themselves, which all holders of a term carry in equal shares, and of AᵀA x."""
+    return np.vstack([vectors / n_holders, *(matrix.weighted_sum(matrix.dot(vector)) for vector in vectors)])
 
-def _with_next_power(terms: Lookup, entries: DataFrame) -> DataFrame:
-    projection = F.sum(F.col("tfidf") * F.element_at("powers", -1)).over(Window.partitionBy(*SENTENCE_KEY))
-    products = (
-        terms.join(entries)
-        .select("asin", "term", (F.col("tfidf") * projection).alias("product"))
-        .groupBy("asin", "term")
-        .agg(F.sum("product").alias("product"))
-    )
-    extended = F.array_append("powers", F.col("product")).alias("powers")
-    return products.join(terms.table.hint("merge"), ["asin", "term"]).select("asin", "term", "uses", extended)
 
-
-def _moment(k: int) -> Column:
-    """Aggregate: the dot product of x with (AᵀA)^k x."""
-    return F.expr(f"sum(powers[{k // 2}] * powers[{k - k // 2}])")
-
-
-def _best_combination(terms: DataFrame) -> DataFrame:
-    """Restart from the unit combination of the powers that A stretches most (Rayleigh-Ritz), with its next power."""
-    moments = terms.groupBy("asin").agg(F.array(*map(_moment, range(2 * _KRYLOV_STEPS))).alias("moments"))
-    mixes = apply_per_group(moments, ["asin"], ["asin"], _ritz_coefficients, "asin string, mix array<double>")
-    combined = (" + ".join(f"mix[{i}] * powers[{i + shift}]" for i in range(_KRYLOV_STEPS)) for shift in (0, 1))
-    return Lookup(mixes, ["asin"]).join(terms).withColumn("powers", F.array(*map(F.expr, combined))).drop("mix")
-
-
-def _ritz_coefficients(book: pa.Table) -> Iterator[Rows]:
-    moments = np.array(book["moments"][0].as_py())
-    exponents = np.add.outer(np.arange(_KRYLOV_STEPS), np.arange(_KRYLOV_STEPS))
-    scale = np.diag(divide_or_zero(1.0, np.sqrt(moments[::2])))
-    # The powers soon become nearly parallel; directions in which they differ only by rounding are left out.
-    spread, directions = np.linalg.eigh(scale @ moments[exponents] @ scale)
+def _improve(sums: Sums) -> tuple[np.ndarray, bool]:
+    """The three vectors for the mix of the last three that A stretches most (Rayleigh-Ritz), and if it has settled."""
+    overlaps, stretches = sums.products[:3, :3], sums.products[:3, 3:]
+    scale = np.diag(divide_or_zero(1.0, np.sqrt(overlaps.diagonal())))
+    # Directions in which the vectors differ only by rounding are left out.
+    spread, directions = np.linalg.eigh(scale @ overlaps @ scale)
     orthonormal = scale @ divide_or_zero(directions, np.sqrt(np.where(spread > 1e-10, spread, 0)))
-    _, vectors = np.linalg.eigh(orthonormal.T @ moments[exponents + 1] @ orthonormal)
-    yield {"asin": book["asin"], "mix": [orthonormal @ vectors[:, -1]]}
-
-
-def _has_converged(terms: DataFrame) -> bool:
-    squared_sine = 1 - F.try_divide(F.pow(_moment(1), 2), _moment(0) * _moment(2))
-    angles = terms.groupBy("asin").agg(squared_sine.alias("squared_sine"))
-    return angles.where(F.col("squared_sine") > _CLUSTER_TOLERANCE**2).isEmpty()
+    values, vectors = np.linalg.eigh(orthonormal.T @ stretches @ orthonormal)
+    mix = orthonormal @ vectors[:, -1]
+    residual = np.concatenate([-values[-1] * mix, mix])
+    settled = bool(residual @ sums.products @ residual <= (_BOOK_TOLERANCE * values[-1]) ** 2)
+    estimate, move = mix @ sums.values[:3], mix[1:] @ sums.values[1:3]
+    return np.array([np.abs(estimate) if settled else estimate, residual @ sums.values, move]), settled
