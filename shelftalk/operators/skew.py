@@ -87,9 +87,9 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return f"{_FIELD_BYTES}L"
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and the rows of the hot groups or None if there is no such group."""
-    counted = _count_shards(rows, keys, settings.group_rows(rows.sparkSession))
+def split_hot(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups within ``max_rows``, by default one task's worth, and those of any others or None."""
+    counted = _count_shards(rows, keys, max_rows or settings.group_rows(rows.sparkSession))
     if counted is None:
         return rows, None
     is_hot = F.col("n_shards") > 1
