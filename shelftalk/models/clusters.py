@@ -4,7 +4,6 @@ The centres span the whole vocabulary, which has no bound. They are therefore ke
 and each pass of Lloyd's method is a join with that table and an aggregation that makes the next one.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +14,7 @@ from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
 from shelftalk.operators.tfidf import Corpus
 from shelftalk.operators.vocabulary import EVERY_SENTENCE
-from shelftalk.sources.scratch import store, stored_briefly
-
-log = logging.getLogger(__name__)
+from shelftalk.sources.scratch import RollingScope, store
 
 # Distances count as equal unless they differ by more than rounding can explain, so that copies never part ways.
 _ROUNDING_SLACK = 1e-9
@@ -41,23 +38,24 @@ class SentenceClusters:
         )
 
 
-def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04, max_passes: int = 100) -> SentenceClusters:
-    """Cluster the sentences that have a token, until at most the share ``tolerance`` is nearer to another mean."""
-    points = store(_unit_vectors(corpus))
-    n_points = points.count()
+def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04) -> SentenceClusters:
+    """Cluster the sentences that have a token, until at most the share ``tolerance`` is nearer to another mean.
+
+    Every pass lowers the sum of squares, so that point is always reached. The vectors are stored once. A pass writes
+    only the centres and each sentence's cluster, and removes those of the pass before.
+    """
+    key, points = corpus.sentence_key, store(_unit_vectors(corpus))
+    n_points, tables = points.count(), RollingScope()
     assigned = points.withColumn("cluster", _first_cluster(points, n_points, k))
-    for _ in range(max_passes):
-        with stored_briefly(assigned) as members:
-            centres = _centres(members, k)
-            measured = store(_distances(members, centres, k))
-        misplaced = measured.where(F.col("nearest") != F.col("cluster")).count()
-        if misplaced <= tolerance * n_points:
-            break
-        moves = measured.select(*corpus.sentence_key, F.col("nearest").alias("cluster"))
-        assigned = points.join(moves, corpus.sentence_key)
-    else:
-        log.warning("After %d passes, %d sentences are still nearer to another cluster.", max_passes, misplaced)
-    return SentenceClusters(measured.drop("nearest"), centres)
+    labels = assigned.select(*key, "cluster")
+    while True:
+        with tables.next_pass():
+            centres = _centres(assigned, k)
+            measured = store(_compare(_distances(points, centres, k).join(labels, key), k))
+        if measured.where(F.col("nearest") != F.col("cluster")).count() <= tolerance * n_points:
+            return SentenceClusters(measured.drop("nearest"), centres)
+        labels = measured.select(*key, F.col("nearest").alias("cluster"))
+        assigned = points.join(labels, key)
 
 
 def _unit_vectors(corpus: Corpus) -> DataFrame:
@@ -100,8 +98,8 @@ def _by_cluster(centres: Lookup) -> DataFrame:
     return centres.table.select("term", F.posexplode("sums").alias("cluster", "total")).where("total > 0")
 
 
-def _distances(assigned: DataFrame, centres: Lookup, k: int) -> DataFrame:
-    """Replace ``terms`` by the ``distance`` from the own cluster's mean, and the cluster whose mean is ``nearest``."""
+def _distances(points: DataFrame, centres: Lookup, k: int) -> DataFrame:
+    """Replace ``terms`` by ``all``: the squared distance from each cluster's mean."""
     is_size, total = F.col("term") == EVERY_SENTENCE, F.col("total")
     clusters = _by_cluster(centres).groupBy("cluster")
     shapes = clusters.agg(F.sum(F.when(is_size, total)), F.sum(F.when(is_size, 0.0).otherwise(total * total)))
@@ -111,10 +109,13 @@ def _distances(assigned: DataFrame, centres: Lookup, k: int) -> DataFrame:
         for cluster, size, squares in shapes.collect()
     }
     distances = F.array(*(F.expr(to_mean.get(cluster, "double('infinity')")) for cluster in range(k)))
-    sentence = assigned.drop("terms").columns
-    measured = centres.join(assigned.select(*sentence, F.inline("terms"))).groupBy(sentence).agg(distances.alias("all"))
+    sentence = points.drop("terms").columns
+    return centres.join(points.select(*sentence, F.inline("terms"))).groupBy(sentence).agg(distances.alias("all"))
+
 
+def _compare(measured: DataFrame, k: int) -> DataFrame:
+    """Replace ``all`` by the ``distance`` from the own cluster's mean, and the cluster whose mean is ``nearest``."""
     own, near_enough = F.col("all")[F.col("cluster")], F.array_min("all") + _ROUNDING_SLACK
     first_near = F.array_position(F.array(*(F.col("all")[cluster] <= near_enough for cluster in range(k))), True) - 1
     nearest = F.when(own <= near_enough, F.col("cluster")).otherwise(first_near.cast("int"))
-    return measured.select(*sentence, F.greatest(own, F.lit(0.0)).alias("distance"), nearest.alias("nearest"))
+    return measured.withColumns({"distance": F.greatest(own, F.lit(0.0)), "nearest": nearest}).drop("all")

@@ -42,6 +42,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+class RollingScope:
+    """Scratch tables for a loop in which each pass reads those of the pass before it, and no older ones."""
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+        if cleanup := _scope.get():
+            cleanup.callback(self._latest.close)
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """A block that at its end removes the tables of the one before. Those of the last stay, like any others."""
+        with self._latest.pop_all() as previous:
+            previous.callback(_scope.reset, _scope.set(self._latest))
+            yield
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. It lasts to the end of the ``scratch_scope``, or else of the application."""
     folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
@@ -61,16 +77,6 @@ def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return _write_and_read(rows, path, compression="none"), filesystem.total_size(rows.sparkSession, path)
 
 
-@contextmanager
-def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``store``, for one block only, so that a loop does not leave a large table behind on every pass."""
-    folder = filesystem.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
-    try:
-        yield _write_and_read(rows, f"{folder.path}/rows")
-    finally:
-        folder.remove()
-
-
 def _write_and_read(rows: DataFrame, path: str, read_as: StructType | None = None, **options: str) -> DataFrame:
     rows.write.options(**_PLAIN_ENCODING, **options).parquet(path)
     return read_parquet(rows.sparkSession, path, read_as or rows.schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelftalk.functions.text import tokenize
 from shelftalk.sources import files, scratch, stop_words
 from shelftalk.sources.keyed_table import KeyedTable
 from tests import made_up
@@ -58,9 +59,16 @@ def test_the_default_stop_list_is_english(spark):
     assert len(stop_words.load_stop_words(spark)) == 111
 
 
-def test_a_list_too_long_to_ship_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        stop_words.to_set(spark.range(stop_words.MAX_STOP_WORDS + 1).select(F.col("id").cast("string").alias("word")))
+def test_repeated_lines_are_one_stop_word(spark, tmp_path):
+    (tmp_path / "stop.txt").write_text("the\n" * 100_001)
+    assert stop_words.load_stop_words(spark, f"{tmp_path}/stop.txt") == {"the"}
+
+
+def test_a_stop_list_of_any_length_is_applied(spark, tmp_path):
+    (tmp_path / "stop.txt").write_text("\n".join(f"word{number}" for number in range(0, 240_000, 2)))
+    words = stop_words.load_stop_words(spark, f"{tmp_path}/stop.txt")
+    texts = spark.createDataFrame([("abc word0 word1 word7 word7 word99998 word239998 zzz",)], "text string")
+    assert texts.select(tokenize("text", words)).first()[0] == ["abc", "word1", "word7", "word7", "zzz"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -82,11 +90,14 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it_even_if_it_fails(spa
     earlier = scratch.store(spark.range(1))
     with pytest.raises(ConnectionError), scratch.scratch_scope():
         inside = scratch.store(earlier)
-        with scratch.stored_briefly(inside) as brief:
-            assert brief.count() == 1
-        assert (is_on_disk(inside), is_on_disk(brief)) == (True, False)
+        loop, passes = scratch.RollingScope(), [inside]
+        for _ in range(3):
+            with loop.next_pass():
+                passes.append(scratch.store(passes[-1]))
+        assert list(map(is_on_disk, passes)) == [True, False, False, True]
         raise ConnectionError
-    assert (is_on_disk(earlier), is_on_disk(inside), is_on_disk(scratch.store(earlier))) == (True, False, True)
+    assert not any(map(is_on_disk, passes))
+    assert is_on_disk(earlier) and is_on_disk(scratch.store(earlier))
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
