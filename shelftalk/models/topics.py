@@ -1,25 +1,31 @@
-"""Topics of the reviews by latent Dirichlet allocation, and each book's mix of them.
+"""Topics of the reviews, and each book's mix of them.
 
-The documents are the reviews, whose length is bounded, and not the books. Tokens are hashed into a fixed number of
-buckets, so that all of them count while the model's size stays the same for any vocabulary.
+The model is latent Dirichlet allocation, fitted by expectation maximization (Asuncion and others, 2009). The documents
+are the reviews, whose length is bounded, and not the books. Every pass reads every token where it lies and shuffles
+only counts. For that the model's weights are hashed into a fixed number of buckets; its terms are still told apart.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions import text
 from shelftalk.functions.evaluation import with_column_once
+from shelftalk.functions.weights import rank_value
+from shelftalk.models.dense import as_list_array, as_matrix
+from shelftalk.operators.ranking import top_per_group
 from shelftalk.sources.scratch import store
 
 _LEADING_TERMS = 10
-_SHARE_PER_UPDATE = 0.1
+# The Dirichlet priors, as counts that are added to each topic of a review and to each bucket of a topic.
+_REVIEW_PRIOR, _TOPIC_PRIOR = 0.05, 0.01
+_STEPS_PER_REVIEW = 8
+_REVIEWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -37,57 +43,73 @@ def learn_topics(
     preprocessed: DataFrame,
     stop_words: Collection[str],
     n_topics: int = 12,
-    n_buckets: int = 2**15,
-    updates: int = 20,
+    n_buckets: int = 2**17,
+    tolerance: float = 0.005,
     seed: int = 42,
 ) -> Topics:
-    """Learn topics by online variational inference (Hoffman et al., 2010). Ten ``updates`` make one pass."""
+    """Learn topics from all reviews, until a pass raises the log-likelihood per token by less than ``tolerance``."""
     tokens = F.flatten(text.tokens_by_sentence("text", stop_words))
-    reviews = store(with_column_once(preprocessed, "tokens", tokens).where("size(tokens) > 0").select("asin", "tokens"))
-    n_reviews = reviews.count()
-    if not n_reviews:
+    buckets = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(n_buckets)))
+    tokenized = with_column_once(preprocessed, "tokens", tokens).where("size(tokens) > 0")
+    reviews = store(tokenized.select("asin", "tokens", buckets.alias("buckets")))
+    if reviews.isEmpty():
         schema = "asin string, topic int, share double, terms array<string>"
         return Topics([], reviews.sparkSession.createDataFrame([], schema))
 
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_buckets)
-    documents = hasher.transform(reviews)
-    # Each update sees at least a few thousand reviews, or all there are; so the first ones need little damping.
-    share = min(max(_SHARE_PER_UPDATE, 2000 / n_reviews), 1.0)
-    model = LDA(
-        k=n_topics,
-        maxIter=updates,
-        subsamplingRate=share,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
-
-    terms = _leading_terms(model, hasher, reviews)
-    mixes = model.transform(documents.where(F.isnotnull("asin"))).select(
-        "asin", F.size("tokens").alias("n"), vector_to_array(F.col("topicDistribution")).alias("mix")
-    )
-    shares = F.array(*(F.expr(f"sum(n * mix[{topic}]) / sum(n)") for topic in range(n_topics)))
-    books = mixes.groupBy("asin").agg(F.posexplode(shares).alias("topic", "share"))
-    return Topics(terms, books.withColumn("terms", F.split(F.lit([" ".join(t) for t in terms])[F.col("topic")], " ")))
-
-
-def _leading_terms(model: LDAModel, hasher: HashingTF, reviews: DataFrame) -> list[list[str]]:
-    """Per topic, the terms that are both likely in it and unlikely in the others (Blei and Lafferty, 2009).
-
-    A bucket goes by the name of its most frequent term.
-    """
-    probability = model.topicsMatrix().toArray()
-    probability = probability / probability.sum(axis=0)
-    score = probability * (np.log(probability) - np.log(probability).mean(axis=1, keepdims=True))
-
-    counts = reviews.select(F.explode("tokens").alias("term")).groupBy("term").count()
-    bucket = F.unwrap_udt("features")["indices"][0].alias("bucket")
-    named = (
-        hasher.transform(counts.withColumn("tokens", F.array("term")))
-        .groupBy(bucket)
-        .agg(F.max(F.struct("count", "term"))["term"].alias("term"))
-        .toArrow()
-        .sort_by("bucket")
-    )
-    leading = np.argsort(-score[named["bucket"].to_numpy()], axis=0, kind="stable")[:_LEADING_TERMS]
-    return [named["term"].take(rows).to_pylist() for rows in leading.T]
+    counts, previous, likelihood = np.random.default_rng(seed).exponential(size=(n_topics, n_buckets)), -np.inf, -1e9
+    while likelihood - previous >= tolerance:
+        summed = _expected_counts(reviews, counts, "buckets", "int").toArrow()
+        counts = np.zeros_like(counts)
+        counts[:, summed["key"].to_numpy()] = as_matrix(summed["counts"]).T
+        previous, likelihood = likelihood, summed["log_likelihood"].to_numpy().sum() / counts.sum()
+
+    terms = _leading_terms(_expected_counts(reviews, counts, "tokens", "string"), counts.sum(axis=1))
+    named = reviews.where(F.isnotnull("asin")).withColumn("books", F.array_repeat("asin", F.size("buckets")))
+    by_book = _expected_counts(named, counts, "books", "string")
+    by_topic = by_book.select("key", "n_tokens", F.posexplode("counts").alias("topic", "count"))
+    names = F.split(F.lit([" ".join(leading) for leading in terms])[F.col("topic")], " ").alias("terms")
+    share = (F.col("count") / F.col("n_tokens")).alias("share")
+    return Topics(terms, by_topic.select(F.col("key").alias("asin"), "topic", share, names))
+
+
+def _expected_counts(reviews: DataFrame, counts: np.ndarray, keys: str, key_type: str) -> DataFrame:
+    """How the tokens divide among the topics of the model ``counts``, summed by each token's value in ``keys``."""
+    smoothed = counts + _TOPIC_PRIOR
+    model = reviews.sparkSession.sparkContext.broadcast((smoothed / smoothed.sum(axis=1, keepdims=True)).astype("f4"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = range(0, len(batch), _REVIEWS_AT_ONCE)
+            found = [_topic_shares(batch["buckets"][start : start + _REVIEWS_AT_ONCE], model.value) for start in starts]
+            shares, probabilities = map(np.hstack, zip(*found, strict=True))
+            coded = batch[keys].flatten().dictionary_encode()
+            total = partial(np.bincount, coded.indices.to_numpy())
+            by_topic = as_list_array(np.column_stack([total(share) for share in shares]))
+            columns = [coded.dictionary, total(None), total(np.log(probabilities)), by_topic]
+            yield pa.record_batch(columns, ["key", "n_tokens", "log_likelihood", "counts"])
+
+    schema = f"key {key_type}, n_tokens bigint, log_likelihood double, counts array<double>"
+    parts = reviews.select(*dict.fromkeys(["buckets", keys])).mapInArrow(count, schema)
+    summed = F.array(*(F.expr(f"sum(counts[{topic}])") for topic in range(len(counts)))).alias("counts")
+    return parts.groupBy("key").agg(summed, *(F.sum(name).alias(name) for name in ("n_tokens", "log_likelihood")))
+
+
+def _topic_shares(reviews: pa.ListArray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per topic and token, the chance that the token comes from it; and each token's probability in its review."""
+    sizes = reviews.value_lengths().to_numpy()
+    likelihoods = joint = model[:, reviews.flatten().to_numpy()].astype(np.float64, order="C")
+    for _ in range(_STEPS_PER_REVIEW):
+        mixes = np.add.reduceat(joint / joint.sum(axis=0), np.cumsum(sizes) - sizes, axis=1) + _REVIEW_PRIOR
+        joint = likelihoods * np.repeat(mixes / mixes.sum(axis=0), sizes, axis=1)
+    return joint / joint.sum(axis=0), joint.sum(axis=0)
+
+
+def _leading_terms(by_term: DataFrame, topic_sizes: np.ndarray) -> list[list[str]]:
+    """Per topic, the terms that are both likely in it and unlikely in the others (Blei and Lafferty, 2009)."""
+    likely = [(F.col("counts")[topic] + _TOPIC_PRIOR) / (size + 1) for topic, size in enumerate(topic_sizes.tolist())]
+    typical = by_term.withColumn("typical", sum(map(F.log, likely)) / len(likely))
+    scores = F.array(*(probability * (F.log(probability) - F.col("typical")) for probability in likely))
+    scored = typical.select("key", F.posexplode(scores).alias("topic", "score"))
+    leading = top_per_group(scored, ["topic"], [rank_value("score").desc(), "key"], _LEADING_TERMS)
+    in_order = sorted(leading.collect(), key=lambda row: row.rank)
+    return [[row.key for row in in_order if row.topic == topic] for topic in range(len(likely))]
