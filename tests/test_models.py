@@ -1,13 +1,16 @@
 """The learned models, judged on held-out reviews or on structure planted in made-up texts."""
 
 import json
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from shelftalk import settings
 from shelftalk.models import predictors
 from shelftalk.models.dense import nearest_terms
+from shelftalk.models.features import term_features
 from shelftalk.models.topics import learn_topics
 from shelftalk.plans import learning
 from shelftalk.sources.tables import read_table
@@ -135,6 +138,20 @@ def test_topics_recover_planted_subjects(spark):
     assert len(rows) == 3 * 6
 
 
+def test_terms_that_share_a_bucket_can_all_lead_a_topic(spark):
+    texts = [("book", text) for _, text in made_up.texts_on_subjects(n_subjects=3, n_texts=30)]
+    topics = learn_topics(spark.createDataFrame(texts, "asin string, text string"), (), n_topics=2, n_buckets=4)
+    assert [len(set(terms)) for terms in topics.terms] == [10, 10]
+
+
+def test_clusters_of_the_supplied_sentences_are_tighter_than_a_single_one(spark, data_dir):
+    sentences, centre = [row.vector for row in brute_force.sentences(data_dir) if row.tokens], Counter()
+    for vector in sentences:
+        centre.update({term: score / math.hypot(*vector.values()) for term, score in vector.items()})
+    in_one_cluster = len(sentences) - math.hypot(*centre.values()) ** 2 / len(sentences)
+    assert sum(row.distance for row in learning.cluster_sentences(spark, data_dir).collect()) <= 0.985 * in_one_cluster
+
+
 def test_every_book_with_a_token_has_a_mix_of_topics(spark, odd_dir):
     shares = defaultdict(float)
     for row in learning.book_topics(spark, odd_dir).collect():
@@ -148,24 +165,35 @@ def test_words_for_the_same_thing_are_neighbours_though_they_never_meet(spark, t
     texts = [text for _, text in made_up.texts_on_subjects(n_subjects=49, n_texts=1000)]
     texts = [text.replace("x0", "xsynonym") if i % 2 else text for i, text in enumerate(texts)]
     texts.append("subject3xrare subject3x1 subject3x2 subject3x3 subject3x4.")
+    texts.append("subject3xrare subject3xrarer. Unaccompanied. Unaccompanied.")
     folder = made_up.write_tables(tmp_path, reviews=[made_up.review(i, "A", text) for i, text in enumerate(texts)])
-    rows = learning.latent_term_neighbours(spark, folder).collect()
-    assert len(rows) == (49 * 9 + 1) * 5
+    *rows, alone = sorted(learning.latent_term_neighbours(spark, folder).collect())
+    assert (len(rows), alone) == ((49 * 9 + 2) * 5, ("unaccompanied", None, None, None))
     assert np.mean([made_up.subject_of(row.term) == made_up.subject_of(row.neighbour) for row in rows]) > 0.95
     assert sum(row.neighbour == row.term.replace("x0", "xsynonym") for row in rows) > 49 * 0.6
 
 
-@pytest.mark.parametrize(("probes", "least_recall"), [(10, 1.0), (4, 0.85)])
-@pytest.mark.usefixtures("tight_limits")
-def test_nearest_terms_against_comparing_all_pairs(spark, probes, least_recall):
-    points = brute_force.unit(np.random.default_rng(5).normal(size=(600, 6)))
-    rows = [(str(i), 9 if i < 500 else 1, point.tolist()) for i, point in enumerate(points)]
-    vectors = spark.createDataFrame(rows, "term string, df long, vector array<float>")
-    found = nearest_terms(vectors, cell_size=50, probes=probes)
-    cosines = points @ points[:500].T - 9 * np.eye(600, 500)
-    pairs = {(int(row.term), int(row.neighbour)): row.similarity for row in found.collect()}
-    assert list(pairs.values()) == pytest.approx([cosines[pair] for pair in pairs], abs=1e-5)
-    assert np.mean([(i, j) in pairs for i in range(600) for j in np.argsort(-cosines[i])[:5]]) >= least_recall
+@pytest.mark.parametrize(("dimensions", "n_cells"), [(3, 40), (12, 8)])
+def test_nearest_terms_equal_those_of_comparing_all_pairs(spark, configure, dimensions, n_cells):
+    configure({settings.GROUP_ROWS: 60})
+    points = brute_force.unit(np.random.default_rng(5).normal(size=(600, dimensions)))
+    rows = [(str(i), point.tolist()) for i, point in enumerate(points)]
+    vectors = spark.createDataFrame([*rows, ("alone", None)], "term string, vector array<float>")
+    cosines = points @ points.T - 9 * np.eye(600)
+    nearest = ((i, rank, j) for i in range(600) for rank, j in enumerate(np.argsort(-cosines[i])[:5], 1))
+    expected = [("alone", None, None, None), *((str(i), rank, str(j), float(cosines[i, j])) for i, rank, j in nearest)]
+    assert_same_rows(nearest_terms(vectors, n_cells=n_cells).collect(), expected, tolerance=1e-5)
+
+
+def test_terms_that_share_a_feature_add_up(spark):
+    rows = [(1, "one", 4.0), (1, "one", 9.0), (1, "two", 1.0), (1, "six", 16.0), (1, "ten", 25.0), (2, None, None)]
+    scores = spark.createDataFrame(rows, "review_id long, term string, tfidf double")
+    expected = np.zeros(2)
+    for term, index in scores.dropna().selectExpr("term", "pmod(hash(term), 2)").distinct().collect():
+        expected[index] += {"one": 3, "two": 1, "six": 4, "ten": 5}[term]
+    full, empty = (row.features.toArray() for row in sorted(term_features(scores, ["review_id"], 2).collect()))
+    assert expected.all() and full == pytest.approx(brute_force.unit(expected))
+    assert empty.tolist() == [0, 0]
 
 
 @pytest.mark.parametrize("query", [learning.cluster_sentences, learning.book_topics, learning.latent_term_neighbours])
