@@ -23,13 +23,17 @@ class Sentence(NamedTuple):
     vector: dict[str, float]
 
 
-def clean(text: str | None) -> str:
+def strip_tags(text: str | None) -> str:
     untagged, rest = "", text or ""
     while rest:
         close = rest.find(">") if rest[0] == "<" else -1
         untagged, rest = (untagged, rest[close + 1 :]) if close > 1 else (untagged + rest[0], rest[1:])
+    return untagged
+
+
+def clean(text: str | None) -> str:
     words = []
-    for is_space, run in groupby(untagged, WHITE_SPACE.__contains__):
+    for is_space, run in groupby(strip_tags(text), WHITE_SPACE.__contains__):
         word = "".join(run)
         links = [word.find(start) for start in ("http", "www") if start in word[:-1]]
         words.append("" if is_space else word[: min(links, default=None)])
@@ -54,6 +58,12 @@ def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+@cache
+def stop_list(data_dir: str) -> set[str]:
+    return {row["raw_line"].strip(TRIMMED).lower() for row in table(data_dir, "stop_word_lines")} - {""}
+
+
+@cache
 def kept_reviews(data_dir: str) -> list[dict]:
     cleaned = ({**row, "text": clean(row["text"])} for row in table(data_dir, "reviews"))
     return [row for row in cleaned if 50 <= len(row["text"]) <= 2000]
@@ -62,9 +72,8 @@ def kept_reviews(data_dir: str) -> list[dict]:
 @cache
 def sentences(data_dir: str) -> list[Sentence]:
     """All sentences, also those without tokens, by review and position."""
-    stop_words = {row["raw_line"].strip(TRIMMED).lower() for row in table(data_dir, "stop_word_lines")}
     found = [
-        Sentence(row["review_id"], pos, row["asin"], text, tokenize(text, stop_words), {})
+        Sentence(row["review_id"], pos, row["asin"], text, tokenize(text, stop_list(data_dir)), {})
         for row in kept_reviews(data_dir)
         for pos, text in enumerate(split(row["text"]))
     ]

@@ -27,11 +27,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """Assert equal column names, column types and rows."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> list[dict]:
+    """Assert equal column names, column types and rows, and return the frame's rows."""
     expected = run_sql(statement, data_dir)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    assert_same_rows(rows_of(frame), expected.to_pylist())
+    rows = rows_of(frame)
+    assert_same_rows(rows, expected.to_pylist())
+    return rows
 
 
 def assert_same_rows(actual: list, expected: list, tolerance: float = 1e-9) -> None:

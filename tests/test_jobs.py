@@ -1,6 +1,7 @@
 """The batch jobs and the command line, from files to files."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,28 @@ def test_the_commands_lead_from_raw_lines_to_summaries(tmp_path, capsys, export,
 
     summary = json.loads(run_command(capsys, "summarize", tmp_path / "vectors", tmp_path / "summary", "--sentences", 2))
     assert summary == {"books": len(expected), "sentences": 2 * len(expected)}
+    best = []
+    for asin, sentences in brute_force.books(as_tables).items():
+        scores, uses = {row.text: sum(row.vector.values()) for row in sentences}, Counter(row.text for row in sentences)
+        ranked = sorted(scores, key=lambda text: (-round(scores[text], 9), text))[:2]
+        best += [(asin, rank, text, scores[text], uses[text]) for rank, text in enumerate(ranked, 1)]
+    assert_same_rows([tuple(row.values()) for row in records(tmp_path / "summary")], best)
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_book_of_any_size_is_one_line_unless_lines_by_review_are_asked_for(tmp_path, capsys):
+    texts = [f"Review number {number * 7919 % 10_007} of it." for number in range(10_001)]
+    (tmp_path / "in.jsonl").write_text("\n".join(json.dumps({"asin": "B", "text": text}) for text in texts))
+    run_command(capsys, "vectorize", tmp_path / "in.jsonl", tmp_path / "books")
+    [book] = records(tmp_path / "books")
+    assert [review[0]["sentence"] for review in book["reviews"]] == sorted(texts)
+
+    options = ("--by-review", "--min-token-length", 7)
+    report = json.loads(run_command(capsys, "vectorize", tmp_path / "in.jsonl", tmp_path / "reviews", options[0]))
+    assert len({row["review_id"] for row in records(tmp_path / "reviews")}) == book["num_reviews"] == 10_001
+    assert report["some_books"] == [{"asin": "B", "num_reviews": 10_001}]
+    run_command(capsys, "vectorize", tmp_path / "in.jsonl", tmp_path / "reviews", *options)
+    assert records(tmp_path / "reviews") == []
 
 
 def test_sampled_lines_keep_all_their_fields_and_replace_an_earlier_sample(spark, tmp_path):
@@ -88,7 +111,7 @@ def test_an_export_without_usable_reviews_gives_empty_folders_and_reports(spark,
 
 def test_the_chain_restarts_at_the_stage_that_was_cut_off(spark, tmp_path, monkeypatch, export, stop_list):
     def run(work: str, **options) -> list[str]:
-        return list(chain.run(spark, export, f"{tmp_path}/{work}", stop_list, **options))
+        return list(chain.run(spark, str(Path(export).parent), f"{tmp_path}/{work}", stop_list, **options))
 
     def die_halfway(_spark, _input, output, _limits):
         Path(output).mkdir()
@@ -109,6 +132,10 @@ def test_the_chain_restarts_at_the_stage_that_was_cut_off(spark, tmp_path, monke
     assert run("broken") == ["preprocess"]
     assert run("broken", rules=SamplingRules(target=5)) == ["sample", "preprocess", "vectorize"]
 
+    Path(export).write_bytes(Path(export).read_bytes().replace(b'"WARM"', b'"COLD"'))
+    assert run("unbroken") == ["sample", "preprocess", "vectorize"]
+    assert "COLD" in {book["asin"] for book in records(tmp_path / "unbroken/book_vectors")}
+
 
 @pytest.mark.parametrize("job", [audit, sample, preprocess, vectorize], ids=lambda job: job.__name__)
 def test_a_job_refuses_to_overwrite_its_input(spark, export, job):
@@ -123,9 +150,13 @@ def test_queries_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/terms").columns == ["term", "df", "idf"]
 
     made_up.write_rows(tmp_path / "feed/0.parquet", "review_feed", brute_force.table(odd_dir, "review_feed"))
-    options = ("--vocabulary", tmp_path / "frozen", "--stop-words", stop_list)
-    run_command(capsys, "stream", "scores", tmp_path / "feed", tmp_path / "scores", *options)
-    assert {row.known for row in spark.read.parquet(f"{tmp_path}/scores").collect()} == {True, False}
+    scoring = ("stream", "scores", tmp_path / "feed", tmp_path / "scores", "--vocabulary", tmp_path / "frozen")
+    run_command(capsys, *scoring)
+    scores = spark.read.parquet(f"{tmp_path}/scores").collect()
+    assert {row.known for row in scores} == {True, False}
+    assert "could" in {row.term for row in scores} - made_up.STOP_WORDS == {row.term for row in scores}
+    with pytest.raises(SystemExit, match="takes its stop words"):
+        run_command(capsys, *scoring, "--stop-words", stop_list)
     run_command(capsys, "stream", "book-counts", Path(export).parent, tmp_path / "counts")
     assert list(tmp_path.glob("counts/changes-*/_SUCCESS"))
     assert "WARM" in run_command(capsys, "current", "book-counts", tmp_path / "counts")
@@ -152,7 +183,7 @@ def test_merging_the_same_feed_again_changes_no_review(odd_dir, tmp_path, capsys
     changed = {row["review_id"] for row in feed if row["changed_at"]} - {None}
     arguments = ("merge-feed", f"{odd_dir}/reviews.parquet", f"{odd_dir}/review_feed.parquet", tmp_path, stop_list)
     assert json.loads(run_command(capsys, *arguments)) == {"version": 1, "changed_reviews": len(changed)}
-    assert json.loads(run_command(capsys, *arguments)) == {"version": 2, "changed_reviews": 0}
+    assert json.loads(run_command(capsys, *arguments)) == {"version": 1, "changed_reviews": 0}
 
 
 def test_a_kept_model_scores_later_reviews(spark, odd_dir, tmp_path, capsys):

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelftalk.operators import nesting, preprocessing, tfidf
-from shelftalk.plans import sampling, scoring, summaries, terms
-from shelftalk.sources.review_lines import parse_reviews
+from shelftalk.plans import learning, sampling, scoring, summaries, terms
+from shelftalk.sources.review_lines import parse_reviews, parse_texts
 from shelftalk.sources.tables import read_spread, read_table
+from tests import brute_force
 
 
 @pytest.fixture
@@ -20,6 +22,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The DataFrames that are written as Parquet during the test, in order."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -50,9 +65,35 @@ def test_flat_scores_need_no_shuffle_and_vectors_one(spark, odd_dir, plan_of):
     assert shuffles(plan_of(scoring.sentence_vectors(spark, odd_dir))) == 1
 
 
-def test_three_levels_of_nesting_share_one_shuffle(spark, odd_dir, plan_of):
-    reviews = nesting.number_within_books(read_table(spark, odd_dir, "reviews").select("asin", "text"))
-    assert shuffles(plan_of(nesting.nest_by_book(tfidf.Corpus(reviews, review_key=nesting.BOOK_REVIEW_KEY)))) == 1
+def test_three_levels_of_nesting_share_the_only_shuffle_of_the_text(spark, odd_dir, plan_of, stored):
+    books = nesting.nest_by_book(nesting.keyless_corpus(read_table(spark, odd_dir, "reviews").select("asin", "text")))
+    sentences, vocabulary = stored
+    assert (shuffles(plan_of(sentences)), vocabulary.columns, shuffles(plan_of(books))) == (0, ["term", "df"], 1)
+
+
+def test_counting_an_export_parses_only_the_book_and_the_text(spark, odd_dir, plan_of):
+    lines = read_table(spark, odd_dir, "review_lines")
+    assert not re.search("title|rating|Variant", plan_of(parse_texts(lines)))
+    assert parse_texts(lines).collect() == parse_reviews(lines).select("asin", "text").collect()
+
+
+def test_a_search_scores_only_the_sentences_that_hold_a_term_of_a_phrase(spark, odd_dir, stored):
+    terms.search_sentences(spark, odd_dir)
+    [candidates] = (table for table in stored if table.columns == ["review_id", "pos", *tfidf.TERM_COLUMNS])
+    holders = [row for row in brute_force.sentences(odd_dir) if {"dragon", "castle", "glass"} & row.vector.keys()]
+    assert candidates.count() == len(holders)
+
+
+def test_clustering_stores_the_vectors_once(spark, odd_dir, stored):
+    learning.cluster_sentences(spark, odd_dir)
+    assert sum("weight" in table.schema.simpleString() for table in stored) == 1
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_the_passes_over_a_hot_book_store_its_sentences_once(spark, uniform_dir, stored):
+    summaries.book_main_theme(spark, uniform_dir)
+    assert sum("tfidf" in table.schema.simpleString() for table in stored) == 1
+    assert sum("leader" in table.columns for table in stored) == 3
 
 
 @pytest.mark.parametrize(("n_files", "n_shuffles"), [(1, 1), (3, 0)])

@@ -6,11 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelftalk import settings
+from shelftalk.operators.nesting import keyless_corpus, nest_by_book
+from shelftalk.operators.preprocessing import preprocess
 from shelftalk.plans import graphs, sampling, summaries
-from shelftalk.summaries import graph
+from shelftalk.summaries import links, theme
 from shelftalk.summaries.matrix import SentenceMatrix
-from tests import brute_force, made_up
-from tests.comparing import assert_same_rows, run_sql
+from shelftalk.summaries.weighted import summarize_book_vectors
+from tests import brute_force, by_hand, made_up
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(params=["odd_dir", "uniform_dir", "empty_dir"])
@@ -18,6 +22,11 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+def sparse(rows: list[brute_force.Sentence]) -> SentenceMatrix:
+    vectors = [[{"term": term, "tfidf": tfidf} for term, tfidf in row.vector.items()] for row in rows]
+    return SentenceMatrix(pa.chunked_array([vectors]), unit_rows=True)
+
+
 def by_book(frame) -> dict[str, list]:
     grouped = defaultdict(list)
     for row in sorted(frame.collect(), key=lambda row: (row.review_id, row.pos)):
@@ -80,35 +89,70 @@ def solve_page_rank(matrix: np.ndarray) -> np.ndarray:
     return np.linalg.solve(np.eye(n) - 0.85 * passing.T, np.full(n, 0.15 / n))
 
 
-def test_centrality_solves_the_page_rank_equations(spark, folder, tmp_path):
-    capped = set(run_sql(sampling.CAP_REVIEWS_SQL, folder)["review_id"].to_pylist())
-    expected, best = [], []
-    for asin, rows in brute_force.books(folder).items():
-        if nodes := [row for row in rows if row.review_id in capped]:
-            rated = list(zip(nodes, solve_page_rank(brute_force.dense(nodes)).tolist(), strict=True))
-            expected += [(*node[:3], value) for node, value in rated]
-            highest = sorted({node.text: value for node, value in rated}.values(), reverse=True)[:5]
-            best += [(asin, rank, value) for rank, value in enumerate(highest, 1)]
+def page_ranks(folder: str) -> dict[str, list[tuple[brute_force.Sentence, float]]]:
+    books = by_hand.graph_nodes(folder).items()
+    return {asin: list(zip(nodes, solve_page_rank(brute_force.dense(nodes)).tolist())) for asin, nodes in books}
 
-    assert_same_rows(graphs.sentence_centrality(spark, folder, f"{tmp_path}/best").collect(), expected, tolerance=1e-5)
+
+def test_the_most_central_sentences_are_the_summary(spark, folder, tmp_path):
+    best = []
+    for asin, rated in page_ranks(folder).items():
+        highest = sorted({node.text: value for node, value in rated}.values(), reverse=True)[:5]
+        best += [(asin, rank, value) for rank, value in enumerate(highest, 1)]
     summary = graphs.book_summary_central(spark, folder).collect()
     assert_same_rows([(row.asin, row.rank, row.centrality) for row in summary], best, tolerance=1e-5)
+
+    expected = [(*node[:3], value) for rated in page_ranks(folder).values() for node, value in rated]
+    assert_same_rows(graphs.sentence_centrality(spark, folder, f"{tmp_path}/best").collect(), expected, tolerance=1e-5)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/best").collect(), summary)
 
 
-def test_a_graph_too_dense_to_keep_gives_the_same_results(odd_dir, monkeypatch):
+@pytest.mark.parametrize("tables", ["odd_dir", "uniform_dir"])
+def test_centrality_in_tiles_solves_the_page_rank_equations(spark, request, configure, tables):
+    configure({settings.GROUP_ROWS: 60})
+    folder = request.getfixturevalue(tables)
+    expected = [(*node[:3], value) for rated in page_ranks(folder).values() for node, value in rated]
+    assert_same_rows(graphs.sentence_centrality(spark, folder).collect(), expected, tolerance=1e-5)
+
+
+@pytest.mark.parametrize("n_left", [None, 30])
+def test_edges_in_many_blocks_are_those_of_the_full_matrix(odd_dir, monkeypatch, n_left):
     rows = brute_force.books(odd_dir)["WARM"]
-    vectors = [[{"term": term, "tfidf": tfidf} for term, tfidf in row.vector.items()] for row in rows]
-    matrix = SentenceMatrix(pa.chunked_array([vectors]), unit_rows=True)
-    in_one_block = graph.connected_rows(matrix, 0.5)
-    monkeypatch.setattr(graph, "PRODUCTS_PER_BLOCK", 50)
-    monkeypatch.setattr(graph, "BLOCKS_IN_MEMORY", 2)
-    assert graph.connected_rows(matrix, 0.5).tolist() == in_one_block.tolist()
-    solution = solve_page_rank(brute_force.dense(rows))
-    assert graph.page_rank(matrix, np.ones(len(rows)), 0.2) == pytest.approx(solution, rel=1e-5)
+    unit = brute_force.unit(brute_force.dense(rows))
+    similar = np.argwhere(np.triu((unit @ unit.T).round(9) >= 0.2, 1)).tolist()
+    monkeypatch.setattr(links, "PRODUCTS_PER_BLOCK", 50)
+    blocks = [np.column_stack([a, b]) for a, b, _ in links.similar_rows(sparse(rows), 0.2, n_left)]
+    assert np.vstack(blocks).tolist() == [[a, b] for a, b in similar if n_left is None or a < n_left <= b]
+
+
+def test_a_theme_that_has_not_settled_is_not_returned(odd_dir, monkeypatch):
+    monkeypatch.setattr(theme, "_LANCZOS_STEPS", 2)
+    monkeypatch.setattr(theme, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        theme.leading_weights(sparse(brute_force.books(odd_dir)["HOT"]))
+
+
+def test_aspects_are_the_same_whether_a_book_is_hot_or_not(spark, data_dir, configure):
+    expected = summaries.book_summary_by_aspect(spark, data_dir).collect()
+    configure({settings.GROUP_ROWS: 60})
+    assert_same_rows(summaries.book_summary_by_aspect(spark, data_dir).collect(), expected)
+
+
+def test_summarizers_are_compared_on_the_headlines(spark, odd_dir, empty_dir, tmp_path):
+    named = {method: getattr(summaries, f"book_summary_{method}") for method in ("centroid", "diverse", "budgeted")}
+    named["central"] = graphs.book_summary_central
+    picked = {method: query(spark, odd_dir) for method, query in named.items()}
+    capped = preprocess(sampling.cap_reviews(spark, odd_dir).select("asin", "reviewText").toDF("asin", "text"))
+    picked["from_saved_vectors"] = summarize_book_vectors(nest_by_book(keyless_corpus(capped, made_up.STOP_WORDS)))
+    sentences = {method: rows.select("asin", "sentence").collect() for method, rows in picked.items()}
+
+    expected = list(by_hand.compare_book_summaries(odd_dir, sentences))
+    assert_same_rows(graphs.compare_book_summaries(spark, odd_dir, f"{tmp_path}/means").collect(), expected)
+    means = {method: np.mean([row[2] for row in expected if row[1] == method]) for method in picked}
+    assert dict(spark.read.json(f"{tmp_path}/means").select("method", "avg_n_chars").collect()) == pytest.approx(means)
+    assert graphs.compare_book_summaries(spark, empty_dir).collect() == []
 
 
-@pytest.mark.usefixtures("either_limits")
 def test_aspects_account_for_every_sentence(spark, folder):
     found, books = by_book(summaries.book_summary_by_aspect(spark, folder)), brute_force.books(folder)
     assert found.keys() == books.keys()
