@@ -26,7 +26,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, seed:
     The sample is drawn by a hash of the text, with about as many texts of a rare language as of a common one, and
     copies count once. Only its subword counts leave the executors.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable("text").alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), readable("text").alias("text"))
     sizes = Lookup(labelled.groupBy("lang").agg(F.count("*").alias("n_docs")), ["lang"], uses="n_docs")
     # About the text's place in a random order of its language's texts.
     place = (F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5) * F.col("n_docs")

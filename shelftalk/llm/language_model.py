@@ -1,4 +1,4 @@
-"""A language classifier in numpy: the mean of hashed subword embeddings under a linear softmax (Joulin and others, 2017)."""
+"""A language classifier: the mean of hashed subword embeddings under a linear softmax (Joulin and others, 2017)."""
 
 import re
 import zlib
@@ -41,7 +41,7 @@ class Example(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """The weights, and the calibration: logits count ``sharpness`` times, and half of that at ``half_trust`` subwords."""
+    """The weights, and the calibration: logits count ``sharpness`` times, or half that at ``half_trust`` subwords."""
 
     languages: list[str]
     embeddings: np.ndarray
