@@ -40,11 +40,18 @@ class SentencePiece:
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, or null for null. An id outside the vocabulary is an error."""
         decoder = self._decoder
+        return apply_to_batches(lambda rows: decoder.get().decode_all(rows), ids, "string")
 
-        def decode_all(rows: pa.Array) -> list[str | None]:
-            return [decoder.get().decode(row.values.to_numpy()) if row.is_valid else None for row in rows]
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+        encoder, decoder = self._encoder, self._decoder
 
-        return apply_to_batches(decode_all, ids, "string")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encoded = map(encoder.get().encode, portions(texts))
+            both = ([ids, pa.array(decoder.get().decode_all(ids), pa.string())] for ids in encoded)
+            return pa.concat_arrays([pa.StructArray.from_arrays(fields, ["ids", "decoded"]) for fields in both])
+
+        return apply_to_batches(there_and_back, readable(text), "struct<ids: array<int>, decoded: string>")
 
 
 class Encoder:
@@ -84,6 +91,10 @@ class Decoder:
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._has_added_space = [model.adds_space and piece.text.startswith(" ") for piece in model.pieces]
 
+    def decode_all(self, rows: pa.ListArray) -> list[str | None]:
+        """The text of each row of ids."""
+        return [self.decode(row.values.to_numpy()) if row.is_valid else None for row in rows]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. Control ids give nothing, and each byte that is not part of a character U+FFFD."""
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._surfaces):
