@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.llm.arrays import count_below, long_array
+from shelftalk.functions.arrays import constant_array, count_below
 from shelftalk.llm.ordering import with_rank
 
 
@@ -53,12 +53,12 @@ class HashRing:
         position = F.xxhash64(F.lit(self.seed), key)
         placed = rows.select(position.alias("position"), F.struct(key, *ties).alias("ties"), F.struct("*").alias("row"))
         ranked = with_rank(placed, ["position", "ties"], "rank")
-        arrivals = ranked.groupBy(count_below(long_array(nodes), F.col("position")).alias("node")).count()
+        arrivals = ranked.groupBy(count_below(constant_array(nodes), F.col("position")).alias("node")).count()
         runs = list(self._fill(dict(arrivals.collect()), owners))
 
-        located = ranked.withColumn("run", count_below(long_array(run.last_rank for run in runs), F.col("rank")))
-        shard = long_array(run.shard for run in runs)[F.col("run")].cast("int")
-        slot = F.col("rank") + long_array(run.last_slot - run.last_rank for run in runs)[F.col("run")]
+        located = ranked.withColumn("run", count_below(constant_array(run.last_rank for run in runs), F.col("rank")))
+        shard = constant_array(run.shard for run in runs)[F.col("run")].cast("int")
+        slot = F.col("rank") + constant_array(run.last_slot - run.last_rank for run in runs)[F.col("run")]
         assigned = F.col("row").withField("shard", shard).withField("slot", slot)
         return located.select(F.inline(F.array(assigned)))
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftalk.functions.arrays import constant_array, count_below
 from shelftalk.functions.evaluation import let
-from shelftalk.llm.arrays import count_below, long_array
 from shelftalk.llm.documents import WORD, or_empty
 
 CHARACTER = r"(?s)."
@@ -77,7 +77,7 @@ class OrderMinHash:
             by_place = F.sort_array(F.transform(smallest, _swap_halves))
             return F.hash(F.transform(by_place, lambda kmer: kmer.bitwiseAND(_LOW)))
 
-        origins = long_array(slot * 2**64 // self.n_slots - 2**63 for slot in range(self.n_slots))
+        origins = constant_array(slot * 2**64 // self.n_slots - 2**63 for slot in range(self.n_slots))
         return F.transform(F.transform(origins, lambda origin: count_below(kmers, origin)), hash_in_text_order)
 
 

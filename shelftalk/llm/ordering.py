@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.llm.arrays import long_array
+from shelftalk.functions.arrays import constant_array
 from shelftalk.operators.ranking import in_ranges, with_total_before
 from shelftalk.sources.scratch import store
 
@@ -25,7 +25,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     stretch, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     counts = dict(numbered.groupBy(stretch).count().collect())
     starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
-    return numbered.withColumn(name, long_array(starts)[stretch] + within)
+    return numbered.withColumn(name, constant_array(starts)[stretch] + within)
 
 
 def with_offset(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
