@@ -1,26 +1,28 @@
-"""SentencePiece encoding and decoding as column functions, with the same results as the sentencepiece library."""
+"""SentencePiece encoding and decoding, with the same results as the sentencepiece library."""
 
 import re
 import struct
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.llm.backtracking import BacktrackingEncoder
 from shelftalk.llm.piece_model import SPACE_MARK, Kind, Piece, parse_model
-from shelftalk.llm.workers import PerWorker, WordCache, apply_to_batches, portions, readable
+from shelftalk.llm.workers import PerWorker, WordCache, expand_column, readable
 
-# A word with the spaces before it, or a line break. If every piece lies within one such, each is encoded alone.
-_WORD = re.compile(r" *[^ \n]*|\n")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class SentencePiece:
     """The merge-type model in the file ``model_path``. Only this process reads the file; the executors are sent it.
 
-    Both directions work row by row without a shuffle, so repeated rows and empty tables need no care.
+    Both directions work row by row without a shuffle, so repeated rows and empty tables need no care. All other
+    columns are kept, except any with the name of a result.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -28,30 +30,25 @@ class SentencePiece:
         self.n_pieces = len(parse_model(model).pieces)
         self._encoder, self._decoder = PerWorker(spark, Encoder, model), PerWorker(spark, Decoder, model)
 
-    def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text of any length, without begin or end ids. A null or empty text has none."""
-        encoder = self._encoder
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Replace each whole ``text`` by its ``ids``, without begin or end ids. A null or empty text has none."""
+        encoder, texts = self._encoder, docs.withColumn("text", readable("text"))
+        return expand_column(texts, "text", lambda some: [encoder.get().encode(some)], "ids array<int>")
 
-        def encode_all(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([encoder.get().encode(some) for some in portions(texts)])
-
-        return apply_to_batches(encode_all, readable(text), "array<int>")
-
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids, or null for null. An id outside the vocabulary is an error."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Replace ``ids`` by the ``decoded`` text, or null for null. An id outside the vocabulary is an error."""
         decoder = self._decoder
-        return apply_to_batches(lambda rows: decoder.get().decode_all(rows), ids, "string")
+        return expand_column(encoded, "ids", lambda some: [decoder.get().decode_all(some)], "decoded string")
 
-    def round_trip(self, text: Column | str) -> Column:
-        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
-        encoder, decoder = self._encoder, self._decoder
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``ids`` and what they are ``decoded`` to, in one Python worker instead of two."""
+        encoder, decoder, texts = self._encoder, self._decoder, docs.withColumn("text", readable("text"))
 
-        def there_and_back(texts: pa.Array) -> pa.Array:
-            encoded = map(encoder.get().encode, portions(texts))
-            both = ([ids, pa.array(decoder.get().decode_all(ids), pa.string())] for ids in encoded)
-            return pa.concat_arrays([pa.StructArray.from_arrays(fields, ["ids", "decoded"]) for fields in both])
+        def there_and_back(some: pa.Array) -> list[pa.Array]:
+            ids = encoder.get().encode(some)
+            return [ids, decoder.get().decode_all(ids)]
 
-        return apply_to_batches(there_and_back, readable(text), "struct<ids: array<int>, decoded: string>")
+        return expand_column(texts, "text", there_and_back, "ids array<int>, decoded string")
 
 
 class Encoder:
@@ -64,14 +61,13 @@ class Encoder:
         self._ids = {piece.text: struct.pack("<i", i) for i, piece in numbered if piece.kind == Kind.NORMAL}
         self._byte_ids = {_byte_value(piece): struct.pack("<i", i) for i, piece in numbered if piece.kind == Kind.BYTE}
         self._splitter = BacktrackingEncoder({text: score for text, score, kind in model.pieces if kind == Kind.NORMAL})
-        self._by_words = all(map(_WORD.fullmatch, self._ids))
+        self._may_cut = _cuts_between(self._ids)
         self._known = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A character outside the vocabulary becomes the ids of its UTF-8 bytes."""
         spaced = [text and self._prefix + text.replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        words = _split_words(spaced) if self._by_words else pa.array([[text] for text in spaced], pa.list_(pa.string()))
-        packed = self._known.encode(words).to_pylist()
+        packed = self._known.encode(_split_words(spaced, self._may_cut)).to_pylist()
         ids = np.frombuffer(b"".join(packed), "<i4")
         return pa.ListArray.from_arrays((np.cumsum([0, *map(len, packed)]) // ids.itemsize).astype(np.int32), ids)
 
@@ -91,9 +87,9 @@ class Decoder:
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._has_added_space = [model.adds_space and piece.text.startswith(" ") for piece in model.pieces]
 
-    def decode_all(self, rows: pa.ListArray) -> list[str | None]:
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
         """The text of each row of ids."""
-        return [self.decode(row.values.to_numpy()) if row.is_valid else None for row in rows]
+        return pa.array([self.decode(row.values.to_numpy()) if row.is_valid else None for row in rows], pa.string())
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``. Control ids give nothing, and each byte that is not part of a character U+FFFD."""
@@ -107,13 +103,21 @@ class Decoder:
         return text[1:] if self._has_added_space[ids[is_control.argmin()]] else text
 
 
-def _split_words(texts: list[str]) -> pa.ListArray:
-    """The matches of ``_WORD`` in each text, found in all their bytes at once."""
+def _cuts_between(pieces: Iterable[str]) -> np.ndarray:
+    """For two bytes in a row, whether no piece or character has them so. No merge can cross such a place."""
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, _CONTINUATION_BYTES] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        may_cut[pair] = False
+    return may_cut
+
+
+def _split_words(texts: list[str], may_cut: np.ndarray) -> pa.ListArray:
+    """Each text in stretches that can be encoded alone. They are mostly words, with the spaces before them."""
     encoded = [text.encode() for text in texts]
     data, text_starts = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
-    is_space, is_break = data == ord(" "), data == ord("\n")
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]
+    is_start[1:-1] = may_cut[data[:-1], data[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))

@@ -61,8 +61,7 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text with SentencePiece and decode it again; return the number of ids and digests of both."""
     model = SentencePiece(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = read_corpus(spark, data_dir).select("doc_id", model.round_trip("text").alias("trip"))
-    return encoded.select("doc_id", "trip.*").select(
+    return model.round_trip(read_corpus(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

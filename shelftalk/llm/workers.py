@@ -1,6 +1,6 @@
 """Running Python steps in tasks, with models that are set up once per worker process."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 import shelftalk
 from shelftalk.llm.documents import or_empty
@@ -19,7 +19,7 @@ from shelftalk.llm.documents import or_empty
 # The steps are sent along with their tasks, so the executors need the packages they use but not this one.
 cloudpickle.register_pickle_by_value(shelftalk)
 
-_BYTES_AT_ONCE = 2**22
+_ELEMENTS_AT_ONCE = 2**22
 _CACHED_WORDS = 2**20
 _LONGEST_CACHED_WORD = 48
 
@@ -41,10 +41,37 @@ def apply_to_batches(step: Callable[[pa.Array], Any], values: Column, result_typ
     return F.arrow_udf(run, data_type).asNondeterministic()(values)
 
 
+def expand_column(
+    rows: DataFrame, column: str, step: Callable[[pa.Array], Sequence[pa.Array]], results: str
+) -> DataFrame:
+    """Replace ``column`` by those of the schema ``results``, for steps whose output is much larger than their input.
+
+    The output leaves the worker portion by portion. Other columns with the names of results are replaced.
+    """
+    added = StructType.fromDDL(results)
+    schema = StructType([*rows.drop(column, *added.names).schema, *added]).toNullable()
+    arrow_schema, given = to_arrow_schema(schema), rows.drop(*added.names)
+    place = given.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in _portion_bounds(batch[place]):
+                others = batch.remove_column(place)[start:stop].columns
+                yield pa.record_batch([*others, *step(batch[place][start:stop])], schema=arrow_schema)
+
+    # The columns go by their places, since names with dots would be read as paths.
+    return given.toDF(*(f"column_{number}" for number in range(len(given.columns)))).mapInArrow(run, schema)
+
+
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, a few megabytes each, for steps that need a multiple of that in memory."""
-    _, firsts = np.unique(np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE, return_index=True)
-    return (texts[first:stop] for first, stop in pairwise([*firsts, len(texts)]))
+    return (texts[start:stop] for start, stop in _portion_bounds(texts))
+
+
+def _portion_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    _, firsts = np.unique(np.cumsum(lengths.fill_null(0).to_numpy()) // _ELEMENTS_AT_ONCE, return_index=True)
+    return pairwise([*firsts, len(values)])
 
 
 class PerWorker:

@@ -9,7 +9,6 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shelftalk.llm import queries
 from shelftalk.llm.backtracking import BacktrackingEncoder
@@ -83,8 +82,13 @@ def test_documents_make_the_round_trip(spark, any_corpus, library):
     assert_same_rows(queries.piece_round_trip(spark, any_corpus).collect(), expected)
 
 
-def test_broken_utf8_is_encoded_and_null_ids_decode_to_null(spark, library):
+def test_other_columns_are_kept_broken_utf8_is_encoded_and_null_ids_decode_to_null(spark, odd_docs, library):
     model = SentencePiece(spark, queries.tokenizer_file(queries.PIECE_MODEL))
+    decoded = model.decode(model.encode(odd_docs)).collect()
+    assert [row[:-1] for row in decoded] == odd_docs.drop("text", "ids").collect()
+    assert [row.decoded for row in decoded] == [(row.text or "").replace("▁", " ") for row in odd_docs.collect()]
+
     # The stray byte is made up for the test.
-    columns = model.encode(F.lit(b"a\xffb").cast("string")), model.decode(F.lit(None).cast("array<int>"))
-    assert tuple(spark.range(1).select(*columns).first()) == (library.encode(b"a\xffb"), None)
+    odd = spark.sql("SELECT string(x'61FF62') AS text, CAST(NULL AS array<int>) AS ids")
+    assert model.encode(odd).first().ids == library.encode(b"a\xffb")
+    assert model.decode(odd.drop("text")).first().decoded is None
