@@ -87,7 +87,7 @@ class Mix:
         first_block = F.pmod(F.xxhash64(F.lit(rules.seed), "origin"), F.ceil(source_size / width))
         # Places count from the source's first block. What lies before it is reached on the next lap of the circle.
         laps = (
-            self._sources.join(self._laid_out)
+            self._sources.join(self._laid_out.where("size > 0"))
             .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(rules.max_epochs))))
             .withColumn("start", F.expr("offset - source_offset + lap * source_size") - first_block * width)
             .withColumn("low", F.greatest(start, F.lit(0)))
