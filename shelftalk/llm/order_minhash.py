@@ -70,7 +70,7 @@ class OrderMinHash:
         return F.sort_array(F.transform(kmers, numbered))
 
     def _slots(self, kmers: Column) -> Column:
-        """A slot's hash starts at its own origin and wraps round, so its smallest k-mers follow that origin."""
+        """A slot's hash starts at its own origin and wraps around, so its smallest k-mers follow that origin."""
 
         def hash_in_text_order(first: Column) -> Column:
             smallest = F.array(*(kmers[(first + step) % F.size(kmers)] for step in range(self.tuple_size)))
