@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelftalk import settings
 from shelftalk.operators.totals import totals
@@ -77,7 +77,7 @@ class Lookup:
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for about how many bytes a value takes in a row."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"({2 * _FIELD_BYTES}L + coalesce(octet_length({value}), 0))"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)

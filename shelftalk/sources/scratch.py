@@ -19,6 +19,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Dictionaries would save a quarter of the bytes of a table of tokens, but take twice as long to write.
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v1"}
+# A row may hold megabytes, so the writer has to look at its buffers before a hundred rows have piled up.
+_EARLY_SIZE_CHECK = {"parquet.page.size.row.check.min": "4"}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -78,5 +80,5 @@ def store_sized(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _write_and_read(rows: DataFrame, path: str, read_as: StructType | None = None, **options: str) -> DataFrame:
-    rows.write.options(**_PLAIN_ENCODING, **options).parquet(path)
+    rows.write.options(**_PLAIN_ENCODING, **_EARLY_SIZE_CHECK, **options).parquet(path)
     return read_parquet(rows.sparkSession, path, read_as or rows.schema)

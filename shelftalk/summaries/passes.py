@@ -20,7 +20,7 @@ from shelftalk import settings
 from shelftalk.functions.weights import RANKING_DECIMALS, rank_value
 from shelftalk.operators.grouped import Rows, apply_per_group, apply_per_row
 from shelftalk.operators.skew import Lookup, shard_of
-from shelftalk.sources.scratch import store
+from shelftalk.sources.scratch import RollingScope, store
 from shelftalk.summaries.books import SENTENCE_KEY, Books
 from shelftalk.summaries.matrix import SentenceMatrix
 
@@ -88,17 +88,17 @@ def _across_tasks(books: Books, method: Method) -> DataFrame:
     shards = _stored_shards(books)
     own_terms = F.array_distinct(F.flatten("sentences.tfidf_vector")["term"])
     holdings = store(shards.select(*_SHARD, F.explode(own_terms).alias("term")))
-    running, finished = shards, []
-    while True:
+    running, finished, tables = shards, [], RollingScope()
+    while running is not None:
         parts = apply_per_row(running, partial(_on_shard, method, partial(_parts, method)), _PARTS)
-        delivered = _add_up(parts, holdings, method.n_sums)
+        with tables.next_pass():
+            delivered = _add_up(parts, holdings, method.n_sums)
         outcomes = {row.is_last for row in delivered.table.select("is_last").distinct().collect()}
         if True in outcomes:
-            finished.append(delivered.join(shards).where("is_last"))
-        if False not in outcomes:
-            report = partial(_on_shard, method, method.report)
-            return apply_per_row(reduce(DataFrame.union, finished), report, method.schema)
-        running = delivered.join(shards).where("NOT is_last")
+            finished.append(store(delivered.table.where("is_last")))
+        running = delivered.join(shards).where("NOT is_last") if False in outcomes else None
+    last_sums = Lookup(reduce(DataFrame.union, finished), _SHARD, uses="uses")
+    return apply_per_row(last_sums.join(shards), partial(_on_shard, method, method.report), method.schema)
 
 
 def _stored_shards(books: Books) -> DataFrame:

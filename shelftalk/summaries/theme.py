@@ -24,7 +24,7 @@ _BOOK_TOLERANCE = 3e-4
 
 _LANCZOS_STEPS = 24
 # No estimate is returned before it has settled. This only turns a method that never would into an error.
-MAX_ROUNDS = 1000
+MAX_ATTEMPTS = 1000
 
 
 def main_theme(corpus: Corpus) -> DataFrame:
@@ -46,8 +46,8 @@ class _LeadingTheme:
         if sums is None:
             own = np.outer([1, 0, 0], matrix.weighted_sum(leading_weights(matrix)))
             return Step(_with_products(matrix, own, 1), 0, is_last=matrix.n_rows == book_size)
-        if sums.notes == MAX_ROUNDS:
-            raise RuntimeError(f"The main theme of a book did not settle within {MAX_ROUNDS} passes.")
+        if sums.notes == MAX_ATTEMPTS:
+            raise RuntimeError(f"The main theme of a book did not settle within {MAX_ATTEMPTS} passes.")
         # The first sums hold each shard's product with its own theme, so the products are yet to be computed.
         vectors, is_last = _improve(sums) if sums.notes else (sums.values[:3], False)
         return Step(_with_products(matrix, vectors, sums.n_holders), sums.notes + 1, is_last)
@@ -62,11 +62,11 @@ class _LeadingTheme:
 def leading_weights(matrix: SentenceMatrix) -> np.ndarray:
     """The leading left singular vector. No entry of the matrix is negative, so dropping its signs loses nothing."""
     weight = np.full(matrix.n_rows, matrix.n_rows**-0.5)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ATTEMPTS):
         weight, converged = _lanczos(matrix, weight)
         if converged:
             return np.abs(weight)
-    raise RuntimeError(f"The main theme of a book did not settle within {MAX_ROUNDS} restarts.")
+    raise RuntimeError(f"The main theme of a book did not settle within {MAX_ATTEMPTS} restarts.")
 
 
 def _lanczos(matrix: SentenceMatrix, start: np.ndarray) -> tuple[np.ndarray, bool]:

@@ -93,7 +93,7 @@ def test_clustering_stores_the_vectors_once(spark, odd_dir, stored):
 def test_the_passes_over_a_hot_book_store_its_sentences_once(spark, uniform_dir, stored):
     summaries.book_main_theme(spark, uniform_dir)
     assert sum("tfidf" in table.schema.simpleString() for table in stored) == 1
-    assert sum("leader" in table.columns for table in stored) == 3
+    assert sum("n_holders" in table.columns for table in stored) == 3
 
 
 @pytest.mark.parametrize(("n_files", "n_shuffles"), [(1, 1), (3, 0)])

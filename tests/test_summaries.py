@@ -127,7 +127,7 @@ def test_edges_in_many_blocks_are_those_of_the_full_matrix(odd_dir, monkeypatch,
 
 def test_a_theme_that_has_not_settled_is_not_returned(odd_dir, monkeypatch):
     monkeypatch.setattr(theme, "_LANCZOS_STEPS", 2)
-    monkeypatch.setattr(theme, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(theme, "MAX_ATTEMPTS", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
         theme.leading_weights(sparse(brute_force.books(odd_dir)["HOT"]))
 
@@ -165,7 +165,6 @@ def test_aspects_account_for_every_sentence(spark, folder):
         assert all(aspect.terms and 0 <= aspect.similarity <= 1 + 1e-9 for aspect in aspects)
 
 
-@pytest.mark.usefixtures("either_limits")
 def test_aspects_recover_planted_subjects(spark, tmp_path):
     texts = made_up.texts_on_subjects(n_subjects=5, n_texts=100)
     reviews = [made_up.review(i, "BOOK", text) for i, (_, text) in enumerate(texts)]
