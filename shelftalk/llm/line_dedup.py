@@ -1,6 +1,6 @@
 """Removing repeated and nearly repeated lines from a whole corpus, in DataFrame operations only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.evaluation import let
@@ -45,7 +45,7 @@ def drop_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     decisions = per_document.agg(numbers.alias("decision"), F.ceil(F.count("*") / F.size(numbers)).alias("n_rows"))
     removed = unused_name(docs, "_removed")
 
-    def without_removed(lines):
+    def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), _LINE_BREAK)
 

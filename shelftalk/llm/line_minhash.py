@@ -1,18 +1,19 @@
 """Which lines are alike: MinHash bands propose, the exact Jaccard similarity of character shingles decides.
 
-Each shingle falls by its hash into one of ``rows`` parts, and a band holds the least value of its own hash function in
-every part (one-permutation hashing; Li and others, 2012). Two lines of similarity J agree in a band with a probability
-of about J ** rows, as usual, but a shingle costs one comparison per band instead of one per band and row.
+Each shingle falls by its hash into one of twice ``rows`` parts, and a band holds the least value of a hash function in
+each of half of the parts (one-permutation hashing; Li and others, 2012). Two lines of similarity J agree in a band with
+a probability of about J ** rows, as usual, but a shingle costs one comparison per two bands, not one per band and row.
 
 A bucket of lines that agree in a band is never expanded into all its pairs. First each line is compared with the
 bucket's most frequent one, which joins nearly all that belong together. Then, so that no link is lost, the lines
 outside the bucket's largest set meet the lines of the other sets, in tiles that are spread over the tasks.
 """
 
-import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions.evaluation import let
@@ -23,6 +24,10 @@ from shelftalk.sources.scratch import store
 # In UTF-32 a shingle can be cut out of a line without counting the characters before it.
 _ENCODING, _CHARACTER_BYTES = "UTF-32", 4
 _PARITY_WORDS = 16
+# One hash of 64 bits gives several nearly independent orders, each read from a few bits further on.
+_ORDERS_PER_HASH, _BITS_BETWEEN_ORDERS = 8, 5
+_SHORT_LINE, _MOST_REPEATS = 80, 3
+_FRONT_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 _LINES_PER_TILE = 256
 _ROUNDING_SLACK = 1e-9
 
@@ -38,7 +43,6 @@ class LineMatching:
     shingle_chars: int = 8
     bands: int = 16
     rows: int = 5
-    seed: int = 42
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
@@ -53,9 +57,10 @@ def line_key() -> Column:
 def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
     """The sets of the ``line_key`` values that chains of alike lines connect. ``lines`` may repeat a ``line``."""
     lines = lines.select(line_key()["id"].alias("id"), "line")
-    signed = store(band_buckets(lines.groupBy("id").agg(F.min("line").alias("line")), matching))
-    entries = signed.select("id", F.explode("buckets").alias("bucket"))
-    shared = Lookup(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), ["bucket"], uses="n")
+    with _without_front_map(lines.sparkSession):
+        signed = store(band_buckets(lines.groupBy("id").agg(F.min("line").alias("line")), matching))
+        entries = signed.select("id", F.explode("buckets").alias("bucket")).where(F.isnotnull("bucket"))
+        shared = Lookup(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), ["bucket"], uses="n")
     proposed = store(shared.join(entries).drop("n"))
 
     wanted = Lookup(proposed.select("id").distinct(), ["id"]).join(lines).groupBy("id")
@@ -69,27 +74,38 @@ def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
 
 
 def band_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each ``id`` and ``line``, its ``buckets``: one hash per band. Rows partitioned by ``id`` are not shuffled."""
-    points, shingle = F.col("points"), F.col("shingle")
-    wide = distinct.select("id", F.encode("line", _ENCODING).alias("points"))
-    starts = wide.select("id", "points", F.explode(_starts(points, matching)).alias("start"))
-    hashed = starts.select("id", F.xxhash64(_shingle_at(points, F.col("start"), matching)).alias("shingle"))
-    part = F.shiftrightunsigned(F.shiftrightunsigned(shingle, 32) * matching.rows, 32)
-    parted = hashed.select("id", part.alias("part"), shingle.bitwiseAND(2**31 - 1).alias("value"))
+    """Rows of ``id`` and ``buckets`` for each ``line``: a hash per band, or null if no shingle falls into its parts.
 
-    multipliers = random.Random(matching.seed).sample(range(2**30 + 1, 2**31, 2), matching.bands)
-    minima = (F.min((F.col("value") * multiplier).bitwiseAND(2**31 - 1)) for multiplier in multipliers)
-    signatures = parted.groupBy("id", "part").agg(*(least.alias(f"least_{band}") for band, least in enumerate(minima)))
-    buckets = (F.bit_xor(F.xxhash64(F.lit(band), "part", f"least_{band}")) for band in range(matching.bands))
-    return signatures.groupBy("id").agg(F.array(*buckets).alias("buckets"))
+    In a short line a single shingle can decide a part, and so spoil half the bands. Such a line is therefore signed
+    several times, with other parts. Rows that are partitioned by ``id`` are not shuffled.
+    """
+    points, shingle, n_orders, n_parts = F.col("points"), F.col("shingle"), (matching.bands + 1) // 2, 2 * matching.rows
+    n_repeats = F.least(F.floor(_SHORT_LINE / F.greatest(F.length("line"), F.lit(1))), F.lit(_MOST_REPEATS))
+    repeated = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(0), n_repeats)))
+    wide = repeated.select("id", "repeat", F.encode("line", _ENCODING).alias("points"))
+    starts = wide.withColumn("start", F.explode(_starts(points, matching)))
+    cut = starts.withColumn("shingle", _shingle_at(points, F.col("start"), matching))
+    hashed = cut.withColumn("shingle", F.when(F.col("repeat") == 0, shingle).otherwise(F.xxhash64("repeat", shingle)))
+
+    def least(order: int) -> Column:
+        rehash, step = divmod(order, _ORDERS_PER_HASH)
+        value = F.xxhash64(F.lit(rehash), shingle) if rehash else shingle
+        return F.min(F.shiftleft(value, step * _BITS_BETWEEN_ORDERS)).alias(f"least_{order}")
+
+    def bucket(band: int) -> Column:
+        return F.bit_xor(F.when(F.col("part") % 2 == band % 2, F.xxhash64(F.lit(band), f"least_{band // 2}")))
+
+    part = F.col("repeat") * n_parts + F.shiftright(shingle.bitwiseAND(0xFFF) * n_parts, 12)
+    minima = hashed.groupBy("id", part.alias("part")).agg(*map(least, range(n_orders)))
+    signatures = minima.groupBy("id", F.floor(F.col("part") / n_parts))
+    return signatures.agg(F.array(*map(bucket, range(matching.bands))).alias("buckets")).select("id", "buckets")
 
 
 def shingle_set(line: Column | str, matching: LineMatching) -> Column:
-    """The distinct shingles of a line, as opaque values that are equal exactly if the characters are."""
+    """All distinct shingles of a line, each as its 64-bit hash."""
 
     def cut(points: Column) -> Column:
-        # Spark's set functions hash strings, whereas they would compare all pairs of binary values.
-        return F.transform(_starts(points, matching), lambda start: _shingle_at(points, start, matching).cast("string"))
+        return F.transform(_starts(points, matching), lambda start: _shingle_at(points, start, matching))
 
     return F.array_distinct(let(F.encode(line, _ENCODING), cut))
 
@@ -110,7 +126,18 @@ def _starts(points: Column, matching: LineMatching) -> Column:
 
 
 def _shingle_at(points: Column, start: Column, matching: LineMatching) -> Column:
-    return F.substring(points, start, F.lit(matching.shingle_chars * _CHARACTER_BYTES))
+    return F.xxhash64(F.substring(points, start, F.lit(matching.shingle_chars * _CHARACTER_BYTES)))
+
+
+@contextmanager
+def _without_front_map(spark: SparkSession) -> Iterator[None]:
+    """Spark looks each group up in a small map first. With millions of groups per task that only wastes time."""
+    before = spark.conf.get(_FRONT_MAP, "true")
+    spark.conf.set(_FRONT_MAP, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FRONT_MAP, before)
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -139,7 +166,8 @@ def _pairs_across_sets(members: DataFrame, texts: DataFrame, matching: LineMatch
         .groupBy("bucket")
         .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.sum("n").alias("n"), F.count("*").alias("n_sets"))
     )
-    unsettled = store(Lookup(buckets.where("n_sets > 1"), ["bucket"], uses="n").join(members))
+    # The only pair of a bucket of two was that with its pivot.
+    unsettled = store(Lookup(buckets.where("n_sets > 1 AND n > 2"), ["bucket"], uses="n").join(members))
     sketches = _sketches(texts.join(unsettled, "key", "left_semi"), matching)
     sketched = store(unsettled.join(sketches, "key").withColumn("n_shards", F.ceil(F.col("n") / _LINES_PER_TILE)))
 

@@ -58,17 +58,20 @@ def test_chains_and_crowds_of_near_lines_lose_no_link(spark, tmp_path):
     assert_same_rows(found.drop("n_removed").collect(), expected)
 
 
-def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark):
+@pytest.mark.parametrize("n_words", [4, 10, 60])
+def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark, n_words):
     rng, lines = random.Random(9), []
-    while len(lines) < 3000:
-        line = corpus.prose(rng, rng.randint(4, 60))
-        other = corpus.with_edits(rng, line, rng.randint(1, 3))
+    for _ in range(8000):
+        line = corpus.prose(rng, n_words)
+        other = corpus.with_edits(rng, line, n_words // 30)[rng.randrange(n_words) :] + "x" * rng.randrange(6)
         if 0.8 <= jaccard(shingles(line), shingles(other)) < 0.83:
             lines += [line, other]
-    signed = band_buckets(spark.createDataFrame(enumerate(lines), "id long, line string"), LineMatching())
-    buckets = np.array([row.buckets for row in sorted(signed.collect())])
-    assert (buckets[::2] == buckets[1::2]).any(axis=1).mean() > 0.99
-    assert not (buckets[:-2] == buckets[2:]).any()
+    assert len(lines) > 1000
+    buckets = [set() for _ in lines]
+    for row in band_buckets(spark.createDataFrame(enumerate(lines), "id long, line string"), LineMatching()).collect():
+        buckets[row.id].update(filter(None, row.buckets))
+    assert np.mean([bool(one & other) for one, other in zip(buckets[::2], buckets[1::2], strict=True)]) > 0.99
+    assert not any(one & other for one, other in zip(buckets, buckets[2:]))
 
 
 def test_an_empty_table_stays_empty(spark, empty_corpus):
