@@ -31,14 +31,15 @@ from shelftalk.sources.scratch import store
 MANIFEST = "manifest"
 _TOKENS_PER_BATCH = 2**18
 _TEXTS_PER_CALL = 128
+_PROBE = "It's 10 Words,  or so.\nÉtude"
 
 
 @dataclass(frozen=True)
 class TokenFormat:
     """How texts become files: by the tokenizers-library file ``tokenizer_path``, with ``end_id`` after each document.
 
-    Set ``by_words`` for a tokenizer that drops white space and never merges across it; each distinct word is then
-    encoded only once per worker. A file ends with the document that brings it to ``file_tokens``.
+    Set ``by_words`` for a tokenizer that lower-cases, drops white space and takes each run of letters by itself; each
+    distinct word is then encoded only once per worker. A file ends with the document that brings it to ``file_tokens``.
     """
 
     tokenizer_path: str
@@ -103,8 +104,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = struct.pack("<I", end_id)
-        self._words = WordCache(self._tokenize) if by_words else None
+        self._end = _packed([end_id])
+        self._words = WordCache(self._tokenize_words) if by_words else None
+        if by_words and next(self.encode(pa.array([_PROBE]))) != next(self._tokenize([_PROBE])) + self._end:
+            raise ValueError("This tokenizer cannot be applied word by word.")
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each whole text."""
@@ -112,14 +115,30 @@ class TextEncoder:
             if self._words is None:
                 encoded = self._tokenize(some.to_pylist())
             else:
-                encoded = self._words.encode(pc.ascii_split_whitespace(some)).to_pylist()
+                encoded = self._words.encode(_split_words(some)).to_pylist()
             yield from (ids + self._end for ids in encoded)
 
+    def _tokenize_words(self, words: list[str]) -> Iterator[bytes]:
+        """A word of ASCII letters needs no normalizing or splitting, which would take longer than merging it."""
+        is_plain, merge = [word.isascii() and word.isalpha() for word in words], self._tokenizer.model.tokenize
+        others = self._tokenize([word for word, plain in zip(words, is_plain, strict=True) if not plain])
+        for word, plain in zip(words, is_plain, strict=True):
+            yield _packed([token.id for token in merge(word.lower())]) if plain else next(others)
+
     def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+                yield _packed(encoding.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut at white space, and between a letter and a full stop or comma, which leaves far fewer distinct words."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([a-z])([.,])", r"\1 \2"))
 
 
 def _write_files(docs: Iterator[tuple[int | None, bytes]], folder: str, token_format: TokenFormat):

@@ -18,7 +18,8 @@ from shelftalk.llm.token_file import TokenFileReader, TokenFileWriter
 from tests.comparing import assert_same_rows
 from tests.llm import corpus
 
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\xa0", chr(0x301), "e", "Σ", "İ", "'s", "'", "12", "?!", "<|endoftext|>", "<|"]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\xa0", chr(0x301), "e", "Σ", "İ", "'s", "'", "12", ".", ","]
+FRAGMENTS += ["word", "WORD", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,11 @@ def test_encoding_word_by_word_equals_encoding_the_whole_text(tokenizer, word_en
     assert [np.frombuffer(ids, "<u4").tolist() for ids in word_encoder.encode(pa.array([text]))] == [expected]
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        TextEncoder(Path(queries.tokenizer_file("byte_bpe_50k.json")).read_bytes(), end_id=2, by_words=True)
+
+
 def test_documents_come_back_from_the_files(spark, any_corpus, tokenizer):
     rows = in_file_order(any_corpus, tokenizer)
     expected = [(*place, zlib.crc32(np.array(ids, "<u4").tobytes())) for *place, ids in rows]
