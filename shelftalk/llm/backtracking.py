@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 
 class BacktrackingEncoder:

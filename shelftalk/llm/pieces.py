@@ -14,6 +14,7 @@ from shelftalk.llm.backtracking import BacktrackingEncoder
 from shelftalk.llm.piece_model import SPACE_MARK, Kind, Piece, parse_model
 from shelftalk.llm.workers import PerWorker, WordCache, expand_column, readable
 
+_CACHED_WORDS = 2**18
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -62,7 +63,7 @@ class Encoder:
         self._byte_ids = {_byte_value(piece): struct.pack("<i", i) for i, piece in numbered if piece.kind == Kind.BYTE}
         self._splitter = BacktrackingEncoder({text: score for text, score, kind in model.pieces if kind == Kind.NORMAL})
         self._may_cut = _cuts_between(self._ids)
-        self._known = WordCache(lambda words: map(self._encode_word, words))
+        self._known = WordCache(lambda words: map(self._encode_word, words), _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A character outside the vocabulary becomes the ids of its UTF-8 bytes."""

@@ -20,7 +20,7 @@ from shelftalk.llm.documents import or_empty
 cloudpickle.register_pickle_by_value(shelftalk)
 
 _ELEMENTS_AT_ONCE = 2**22
-_CACHED_WORDS = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONGEST_CACHED_WORD = 48
 
 
@@ -29,8 +29,18 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python a few megabytes at a time instead of 64.
+
+    The JVM and each worker keep several times the largest batch they have seen, also while other stages run.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _ELEMENTS_AT_ONCE)
+
+
 def apply_to_batches(step: Callable[[pa.Array], Any], values: Column, result_type: str) -> Column:
     """A column computed by ``step``, which turns a batch of values into an array or list of as many results."""
+    _prefer_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -48,6 +58,7 @@ def expand_column(
 
     The output leaves the worker portion by portion. Other columns with the names of results are replaced.
     """
+    _prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(results)
     schema = StructType([*rows.drop(column, *added.names).schema, *added]).toNullable()
     arrow_schema, given = to_arrow_schema(schema), rows.drop(*added.names)
@@ -58,6 +69,7 @@ def expand_column(
             for start, stop in _portion_bounds(batch[place]):
                 others = batch.remove_column(place)[start:stop].columns
                 yield pa.record_batch([*others, *step(batch[place][start:stop])], schema=arrow_schema)
+                pa.default_memory_pool().release_unused()
 
     # The columns go by their places, since names with dots would be read as paths.
     return given.toDF(*(f"column_{number}" for number in range(len(given.columns)))).mapInArrow(run, schema)
@@ -90,10 +102,10 @@ class PerWorker:
 
 
 class WordCache:
-    """Encodes texts word by word, giving ``encode`` only words not seen before. When full, it starts afresh."""
+    """Encodes texts word by word, giving ``encode`` only new words. At ``capacity`` words it starts afresh."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 2**20):
+        self._encode, self._capacity = encode, capacity
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.ListArray) -> pa.Array:
@@ -102,7 +114,7 @@ class WordCache:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encodings = list(map(self._known.get, words))
         unknown = [place for place, encoding in enumerate(encodings) if encoding is None]
-        if len(self._known) + len(unknown) > _CACHED_WORDS:
+        if len(self._known) + len(unknown) > self._capacity:
             self._known.clear()
         for place, encoding in zip(unknown, self._encode([words[place] for place in unknown]), strict=True):
             encodings[place] = encoding
