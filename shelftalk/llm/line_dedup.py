@@ -10,6 +10,7 @@ from shelftalk.operators.skew import Lookup
 from shelftalk.sources.scratch import store
 
 _LINE_BREAK = "\n"
+_BLANKS = " \t\v\f\r"
 
 
 def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -20,11 +21,13 @@ def duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     """
     keyed = docs.select(identity().alias("identity"), or_empty("text").alias("text"))
     numbered = keyed.select("identity", F.posexplode(F.split("text", _LINE_BREAK)).alias("line_no", "line"))
-    lines = numbered.where(F.col("line").rlike(r"\S"))
+    lines = numbered.where(F.ltrim("line", F.lit(_BLANKS)) != "")
     places = lines.select(F.struct("identity", "line_no").alias("place"), line_key().alias("key"))
     rooted = store(similar_lines(lines, matching).find(places, "key").drop("key"))
-    sets = rooted.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    later = Lookup(sets.where("n > 1"), ["root"], uses="n").join(rooted).where("place != first")
+    # Spark sorts far faster by the fields of a struct than by the struct.
+    sets = rooted.groupBy("root.id", "root.check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    contested = sets.where("n > 1").select(F.struct("id", "check").alias("root"), "first", "n")
+    later = Lookup(contested, ["root"], uses="n").join(rooted).where("place != first")
     return later.select(
         "place.identity.doc_id",
         "place.line_no",

@@ -9,9 +9,10 @@ bucket's most frequent one, which joins nearly all that belong together. Then, s
 outside the bucket's largest set meet the lines of the other sets, in tiles that are spread over the tasks.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,27 @@ from shelftalk.llm.union_find import UnionFind
 from shelftalk.operators.skew import Lookup, every_shard, shard_of
 from shelftalk.sources.scratch import store
 
-# In UTF-32 a shingle can be cut out of a line without counting the characters before it.
-_ENCODING, _CHARACTER_BYTES = "UTF-32", 4
+
+class _Units(NamedTuple):
+    """An encoding with units of one size, in which a shingle is cut out without counting the characters before it."""
+
+    encoding: str
+    n_bytes: int
+
+    def starts(self, encoded: Column, n_units: int) -> Column:
+        last = F.greatest(F.length(encoded) - n_units * self.n_bytes + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(self.n_bytes))
+
+    def hash_at(self, encoded: Column, start: Column, n_units: int) -> Column:
+        return F.xxhash64(F.substring(encoded, start, F.lit(n_units * self.n_bytes)))
+
+
+_CODE_POINTS, _CODE_UNITS = _Units("UTF-32", 4), _Units("UTF-16LE", 2)
 _PARITY_WORDS = 16
 # One hash of 64 bits gives several nearly independent orders, each read from a few bits further on.
 _ORDERS_PER_HASH, _BITS_BETWEEN_ORDERS = 8, 5
 _SHORT_LINE, _MOST_REPEATS = 80, 3
-_FRONT_MAP = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+_SPLITS_PER_PARTITION = 3
 _LINES_PER_TILE = 256
 _ROUNDING_SLACK = 1e-9
 
@@ -56,8 +71,8 @@ def line_key() -> Column:
 
 def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
     """The sets of the ``line_key`` values that chains of alike lines connect. ``lines`` may repeat a ``line``."""
-    lines = lines.select(line_key()["id"].alias("id"), "line")
-    with _without_front_map(lines.sparkSession):
+    spark, lines = lines.sparkSession, lines.select(line_key()["id"].alias("id"), "line")
+    with _configured(spark, _settings_for_many_groups(spark)):
         signed = store(band_buckets(lines.groupBy("id").agg(F.min("line").alias("line")), matching))
         entries = signed.select("id", F.explode("buckets").alias("bucket")).where(F.isnotnull("bucket"))
         shared = Lookup(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), ["bucket"], uses="n")
@@ -74,17 +89,19 @@ def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
 
 
 def band_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """Rows of ``id`` and ``buckets`` for each ``line``: a hash per band, or null if no shingle falls into its parts.
+    """Rows of ``id`` and ``buckets``, a hash per band, for each half of a ``line``'s parts that has a shingle.
 
     In a short line a single shingle can decide a part, and so spoil half the bands. Such a line is therefore signed
-    several times, with other parts. Rows that are partitioned by ``id`` are not shuffled.
+    several times, with other parts. Lines are signed in UTF-16, which is cheaper to hash, so here an emoji counts as
+    two characters. Rows that are partitioned by ``id`` are not shuffled.
     """
-    points, shingle, n_orders, n_parts = F.col("points"), F.col("shingle"), (matching.bands + 1) // 2, 2 * matching.rows
-    n_repeats = F.least(F.floor(_SHORT_LINE / F.greatest(F.length("line"), F.lit(1))), F.lit(_MOST_REPEATS))
-    repeated = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(0), n_repeats)))
-    wide = repeated.select("id", "repeat", F.encode("line", _ENCODING).alias("points"))
-    starts = wide.withColumn("start", F.explode(_starts(points, matching)))
-    cut = starts.withColumn("shingle", _shingle_at(points, F.col("start"), matching))
+    units, shingle, n_orders, n_parts = F.col("units"), F.col("shingle"), (matching.bands + 1) // 2, 2 * matching.rows
+    encoded = distinct.select("id", F.encode("line", _CODE_UNITS.encoding).alias("units"))
+    n_units = F.greatest(F.length(units) / _CODE_UNITS.n_bytes, F.lit(1))
+    n_repeats = F.least(F.floor(_SHORT_LINE / n_units), F.lit(_MOST_REPEATS))
+    repeated = encoded.withColumn("repeat", F.explode(F.sequence(F.lit(0), n_repeats)))
+    starts = repeated.withColumn("start", F.explode(_CODE_UNITS.starts(units, matching.shingle_chars)))
+    cut = starts.withColumn("shingle", _CODE_UNITS.hash_at(units, F.col("start"), matching.shingle_chars))
     hashed = cut.withColumn("shingle", F.when(F.col("repeat") == 0, shingle).otherwise(F.xxhash64("repeat", shingle)))
 
     def least(order: int) -> Column:
@@ -92,52 +109,64 @@ def band_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         value = F.xxhash64(F.lit(rehash), shingle) if rehash else shingle
         return F.min(F.shiftleft(value, step * _BITS_BETWEEN_ORDERS)).alias(f"least_{order}")
 
-    def bucket(band: int) -> Column:
-        return F.bit_xor(F.when(F.col("part") % 2 == band % 2, F.xxhash64(F.lit(band), f"least_{band // 2}")))
+    def bucket(order: int) -> Column:
+        band = (2 * order + F.col("part") % 2).cast("int")
+        return F.bit_xor(F.when(band < matching.bands, F.xxhash64(band, f"least_{order}")))
 
     part = F.col("repeat") * n_parts + F.shiftright(shingle.bitwiseAND(0xFFF) * n_parts, 12)
     minima = hashed.groupBy("id", part.alias("part")).agg(*map(least, range(n_orders)))
-    signatures = minima.groupBy("id", F.floor(F.col("part") / n_parts))
-    return signatures.agg(F.array(*map(bucket, range(matching.bands))).alias("buckets")).select("id", "buckets")
+    halves = minima.groupBy("id", F.expr(f"part div {n_parts} * 2 + part % 2"))
+    return halves.agg(F.array(*map(bucket, range(n_orders))).alias("buckets")).select("id", "buckets")
 
 
-def shingle_set(line: Column | str, matching: LineMatching) -> Column:
-    """All distinct shingles of a line, each as its 64-bit hash."""
+def shingles(line: Column | str, matching: LineMatching) -> Column:
+    """All shingles of a line, repeats included, each as its 64-bit hash."""
 
     def cut(points: Column) -> Column:
-        return F.transform(_starts(points, matching), lambda start: _shingle_at(points, start, matching))
+        starts = _CODE_POINTS.starts(points, matching.shingle_chars)
+        return F.transform(starts, lambda start: _CODE_POINTS.hash_at(points, start, matching.shingle_chars))
 
-    return F.array_distinct(let(F.encode(line, _ENCODING), cut))
+    return let(F.encode(line, _CODE_POINTS.encoding), cut)
 
 
-def jaccard(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two arrays without repeats, each of which is computed once."""
+def has_jaccard(one: Column, other: Column, threshold: float) -> Column:
+    """Whether the sets of the elements of two arrays, each of which is computed once, are at least that similar."""
 
-    def of_sets(sets: Column) -> Column:
-        total = F.size(sets[0]) + F.size(sets[1])
-        return let(F.size(F.array_union(sets[0], sets[1])), lambda n_united: (total - n_united) / n_united)
+    def of_arrays(arrays: Column) -> Column:
+        def given_union(n_united: Column) -> Column:
+            def reaches(first: Column, second: Column) -> Column:
+                return (F.size(first) + F.size(second) - n_united) / n_united >= threshold
 
-    return let(F.array(one, other), of_sets)
+            # Counting repeats can only overstate the similarity, and spares most unlike pairs the search for them.
+            return reaches(arrays[0], arrays[1]) & reaches(F.array_distinct(arrays[0]), F.array_distinct(arrays[1]))
 
+        return let(F.size(F.array_union(arrays[0], arrays[1])), given_union)
 
-def _starts(points: Column, matching: LineMatching) -> Column:
-    last = F.greatest(F.length(points) - matching.shingle_chars * _CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+    return let(F.array(one, other), of_arrays)
 
 
-def _shingle_at(points: Column, start: Column, matching: LineMatching) -> Column:
-    return F.xxhash64(F.substring(points, start, F.lit(matching.shingle_chars * _CHARACTER_BYTES)))
+def _settings_for_many_groups(spark: SparkSession) -> dict[str, str | int | bool]:
+    """Enlarge the fast map in which Spark first looks a group up, and cut tasks so small that their groups fit it."""
+    n_partitions = _SPLITS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20,
+        "spark.sql.codegen.aggregate.map.twolevel.partialOnly": False,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
 
 
 @contextmanager
-def _without_front_map(spark: SparkSession) -> Iterator[None]:
-    """Spark looks each group up in a small map first. With millions of groups per task that only wastes time."""
-    before = spark.conf.get(_FRONT_MAP, "true")
-    spark.conf.set(_FRONT_MAP, "false")
-    try:
+def _configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """A block in which the session has other settings."""
+    with ExitStack() as restore:
+        for name, value in values.items():
+            if (before := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_FRONT_MAP, before)
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -148,8 +177,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     """The pairs whose lines are alike. The rows of a line that is in very many pairs are split by the skew join."""
     for end in ("a", "b"):
         pairs = pairs.join(texts.select("key", "line").toDF(end, f"line_{end}").hint("merge"), end)
-    similarity = jaccard(shingle_set("line_a", matching), shingle_set("line_b", matching))
-    return pairs.where(similarity >= matching.threshold)
+    return pairs.where(has_jaccard(shingles("line_a", matching), shingles("line_b", matching), matching.threshold))
 
 
 def _pairs_with_pivots(members: DataFrame) -> DataFrame:
@@ -183,8 +211,10 @@ def _pairs_across_sets(members: DataFrame, texts: DataFrame, matching: LineMatch
 
 def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per line, the ``size`` of its shingle set, and the ``parities`` of how many shingles hash to each bit."""
-    shingles = texts.select("key.*", F.explode(shingle_set("line", matching)).alias("shingle"))
-    bits = shingles.select("id", "check", F.pmod(F.hash("shingle"), F.lit(64 * _PARITY_WORDS)).alias("bit"))
+    sets = texts.select("key.*", F.array_distinct(shingles("line", matching)).alias("shingles"))
+    # Before a plain explode Spark would filter out empty arrays, computing each set once more for that.
+    exploded = sets.select("id", "check", F.explode_outer("shingles").alias("shingle"))
+    bits = exploded.select("id", "check", F.pmod(F.hash("shingle"), F.lit(64 * _PARITY_WORDS)).alias("bit"))
     words = (F.expr(f"bit_xor(if(bit >> 6 = {i}, shiftleft(1L, bit & 63), 0L))") for i in range(_PARITY_WORDS))
     sketches = bits.groupBy("id", "check").agg(F.count("*").alias("size"), F.array(*words).alias("parities"))
     return sketches.select(F.struct("id", "check").alias("key"), "size", "parities")

@@ -74,5 +74,24 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(s
     assert not any(one & other for one, other in zip(buckets, buckets[2:]))
 
 
+def test_emoji_count_as_one_character_and_repeated_shingles_once(spark, tmp_path):
+    # Made up for the test: lines of emoji, and lines that repeat one phrase, with ever longer endings of their own.
+    rng = random.Random(10)
+
+    def emoji(length: int) -> str:
+        return "".join(chr(rng.randrange(0x1F600, 0x1F650)) for _ in range(length))
+
+    lines = [" \t\v\f\r", " \t\v\f\r", "\u00a0", "\u00a0"]
+    for n_added in range(1, 16):
+        for line in (emoji(47), corpus.prose(rng, 6) * 9):
+            lines += [line, line + emoji(n_added)]
+    docs = [corpus.document(number, line) for number, line in enumerate(lines)]
+    expected = [(doc["doc_id"], doc["text"], doc["removed_lines"]) for doc in by_all_pairs(docs)]
+    before = spark.conf.getAll
+    found = queries.deduplicated_lines(spark, corpus.write_documents(tmp_path, docs))
+    assert_same_rows(found.drop("n_removed").collect(), expected)
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_table_stays_empty(spark, empty_corpus):
     assert queries.deduplicated_lines(spark, empty_corpus).collect() == []
