@@ -1,4 +1,4 @@
-"""Removing repeated and nearly repeated lines from a whole corpus, in DataFrame operations only."""
+"""Removing repeated and nearly repeated lines from a whole corpus, by default in DataFrame operations only."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -14,11 +14,14 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions.evaluation import let
+from shelftalk.llm.line_signing import sign
 from shelftalk.llm.union_find import UnionFind
+from shelftalk.llm.workers import apply_to_batches, readable
 from shelftalk.operators.skew import Lookup, every_shard, shard_of
 from shelftalk.sources.scratch import store
 
@@ -43,6 +46,8 @@ _PARITY_WORDS = 16
 _ORDERS_PER_HASH, _BITS_BETWEEN_ORDERS = 8, 5
 _SHORT_LINE, _MOST_REPEATS = 80, 3
 _SPLITS_PER_PARTITION = 3
+# Nearly every bucket is counted only once, and then the fast map in which Spark first looks a group up wastes time.
+_WITHOUT_FAST_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 _LINES_PER_TILE = 256
 _ROUNDING_SLACK = 1e-9
 
@@ -52,12 +57,14 @@ class LineMatching:
     """Lines are alike if their sets of ``shingle_chars`` consecutive characters have a Jaccard of ``threshold``.
 
     A shorter line is its own only shingle. The default bands propose 99.8% of the pairs at 0.8 and 99.99% at 0.85.
+    With ``sign_with_numpy`` the bands cost less time, but the executors need Python. All other steps stay the same.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
     bands: int = 16
     rows: int = 5
+    sign_with_numpy: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
@@ -72,9 +79,10 @@ def line_key() -> Column:
 def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
     """The sets of the ``line_key`` values that chains of alike lines connect. ``lines`` may repeat a ``line``."""
     spark, lines = lines.sparkSession, lines.select(line_key()["id"].alias("id"), "line")
-    with _configured(spark, _settings_for_many_groups(spark)):
+    with _configured(spark, {} if matching.sign_with_numpy else _settings_for_many_groups(spark)):
         signed = store(band_buckets(lines.groupBy("id").agg(F.min("line").alias("line")), matching))
-        entries = signed.select("id", F.explode("buckets").alias("bucket")).where(F.isnotnull("bucket"))
+    entries = signed.select("id", F.explode("buckets").alias("bucket")).where(F.isnotnull("bucket"))
+    with _configured(spark, _WITHOUT_FAST_MAP):
         shared = Lookup(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), ["bucket"], uses="n")
     proposed = store(shared.join(entries).drop("n"))
 
@@ -89,17 +97,36 @@ def similar_lines(lines: DataFrame, matching: LineMatching) -> UnionFind:
 
 
 def band_buckets(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """Rows of ``id`` and ``buckets``, a hash per band, for each half of a ``line``'s parts that has a shingle.
+    """Rows of ``id`` and ``buckets`` for each ``line``: a hash per band, left out or null if it has no shingle.
 
     In a short line a single shingle can decide a part, and so spoil half the bands. Such a line is therefore signed
-    several times, with other parts. Lines are signed in UTF-16, which is cheaper to hash, so here an emoji counts as
-    two characters. Rows that are partitioned by ``id`` are not shuffled.
+    several times, with other parts. Rows that are partitioned by ``id`` are not shuffled.
     """
+    return (_buckets_by_numpy if matching.sign_with_numpy else _buckets_by_aggregation)(distinct, matching)
+
+
+def _every_repeat(length: Column) -> Column:
+    n_repeats = F.least(F.floor(_SHORT_LINE / F.greatest(length, F.lit(1))), F.lit(_MOST_REPEATS))
+    return F.explode(F.sequence(F.lit(0), n_repeats))
+
+
+def _buckets_by_numpy(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    sizes = matching.shingle_chars, matching.bands, matching.rows
+
+    def sign_batch(batch: pa.StructArray) -> pa.ListArray:
+        return sign(batch.field("line").to_numpy(zero_copy_only=False), batch.field("repeat").to_numpy(), *sizes)
+
+    # Whether a line is short is known without counting all its characters.
+    repeated = distinct.withColumn("repeat", _every_repeat(F.length(F.left("line", F.lit(_SHORT_LINE + 1)))))
+    buckets = apply_to_batches(sign_batch, F.struct(readable("line").alias("line"), "repeat"), "array<bigint>")
+    return repeated.select("id", buckets.alias("buckets"))
+
+
+def _buckets_by_aggregation(distinct: DataFrame, matching: LineMatching) -> DataFrame:
+    """Lines are signed in UTF-16, which is cheaper to hash, so here an emoji counts as two characters."""
     units, shingle, n_orders, n_parts = F.col("units"), F.col("shingle"), (matching.bands + 1) // 2, 2 * matching.rows
     encoded = distinct.select("id", F.encode("line", _CODE_UNITS.encoding).alias("units"))
-    n_units = F.greatest(F.length(units) / _CODE_UNITS.n_bytes, F.lit(1))
-    n_repeats = F.least(F.floor(_SHORT_LINE / n_units), F.lit(_MOST_REPEATS))
-    repeated = encoded.withColumn("repeat", F.explode(F.sequence(F.lit(0), n_repeats)))
+    repeated = encoded.withColumn("repeat", _every_repeat(F.length(units) / _CODE_UNITS.n_bytes))
     starts = repeated.withColumn("start", F.explode(_CODE_UNITS.starts(units, matching.shingle_chars)))
     cut = starts.withColumn("shingle", _CODE_UNITS.hash_at(units, F.col("start"), matching.shingle_chars))
     hashed = cut.withColumn("shingle", F.when(F.col("repeat") == 0, shingle).otherwise(F.xxhash64("repeat", shingle)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelftalk.llm import chunk_recipes, html_extraction, language_id, line_dedup, simhash
 from shelftalk.llm.documents import or_empty
 from shelftalk.llm.hash_ring import HashRing
+from shelftalk.llm.line_minhash import LineMatching
 from shelftalk.llm.mixing import Mix, MixRules, cyclic_weights
 from shelftalk.llm.pieces import SentencePiece
 from shelftalk.llm.token_export import TokenFormat, read_tokens, write_tokens
@@ -18,6 +19,7 @@ N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RULES = MixRules(budget=1.5, max_epochs=2)
+LINE_MATCHING = LineMatching(sign_with_numpy=True)
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -88,9 +90,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "language.*")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, matching: LineMatching = LINE_MATCHING) -> DataFrame:
     """Each document's text without the lines that repeat or nearly repeat an earlier one, and the numbers of those."""
-    cleaned = line_dedup.drop_duplicate_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+    cleaned = line_dedup.drop_duplicate_lines(read_corpus(spark, data_dir).select("doc_id", "text"), matching)
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 
 

@@ -12,6 +12,12 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpus
 
 
+@pytest.fixture(params=[False, True], ids=["aggregation", "numpy"])
+def matching(request):
+    """Runs a test with each way of signing lines."""
+    return LineMatching(sign_with_numpy=request.param)
+
+
 def shingles(line: str) -> set[str]:
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
@@ -38,13 +44,15 @@ def by_all_pairs(docs: list[dict]) -> list[dict]:
     return results
 
 
-@pytest.mark.usefixtures("without_python")
-def test_odd_documents_lose_the_same_lines_as_by_all_pairs(odd_docs, odd_corpus):
-    assert_same_rows(rows_of(line_dedup.drop_duplicate_lines(odd_docs)), by_all_pairs(corpus.read_rows(odd_corpus)))
+def test_odd_documents_lose_the_same_lines_as_by_all_pairs(request, odd_docs, odd_corpus, matching):
+    if not matching.sign_with_numpy:
+        request.getfixturevalue("without_python")
+    cleaned = line_dedup.drop_duplicate_lines(odd_docs, matching)
+    assert_same_rows(rows_of(cleaned), by_all_pairs(corpus.read_rows(odd_corpus)))
 
 
 @pytest.mark.usefixtures("tight_limits")
-def test_chains_and_crowds_of_near_lines_lose_no_link(spark, tmp_path):
+def test_chains_and_crowds_of_near_lines_lose_no_link(spark, tmp_path, matching):
     rng = random.Random(8)
     original, chain = corpus.prose(rng, 50), [corpus.prose(rng, 60, "cc")]
     for _ in range(15):
@@ -54,12 +62,12 @@ def test_chains_and_crowds_of_near_lines_lose_no_link(spark, tmp_path):
     rng.shuffle(lines)
     docs = [corpus.document(number, f"{corpus.prose(rng, 9)}\n\n{line}") for number, line in enumerate(lines)]
     expected = [(doc["doc_id"], doc["text"], doc["removed_lines"]) for doc in by_all_pairs(docs)]
-    found = queries.deduplicated_lines(spark, corpus.write_documents(tmp_path, docs))
+    found = queries.deduplicated_lines(spark, corpus.write_documents(tmp_path, docs), matching)
     assert_same_rows(found.drop("n_removed").collect(), expected)
 
 
 @pytest.mark.parametrize("n_words", [4, 10, 60])
-def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark, n_words):
+def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark, n_words, matching):
     rng, lines = random.Random(9), []
     for _ in range(8000):
         line = corpus.prose(rng, n_words)
@@ -68,13 +76,13 @@ def test_bands_propose_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(s
             lines += [line, other]
     assert len(lines) > 1000
     buckets = [set() for _ in lines]
-    for row in band_buckets(spark.createDataFrame(enumerate(lines), "id long, line string"), LineMatching()).collect():
+    for row in band_buckets(spark.createDataFrame(enumerate(lines), "id long, line string"), matching).collect():
         buckets[row.id].update(filter(None, row.buckets))
     assert np.mean([bool(one & other) for one, other in zip(buckets[::2], buckets[1::2], strict=True)]) > 0.99
     assert not any(one & other for one, other in zip(buckets, buckets[2:]))
 
 
-def test_emoji_count_as_one_character_and_repeated_shingles_once(spark, tmp_path):
+def test_emoji_count_as_one_character_and_repeated_shingles_once(spark, tmp_path, matching):
     # Made up for the test: lines of emoji, and lines that repeat one phrase, with ever longer endings of their own.
     rng = random.Random(10)
 
@@ -88,10 +96,10 @@ def test_emoji_count_as_one_character_and_repeated_shingles_once(spark, tmp_path
     docs = [corpus.document(number, line) for number, line in enumerate(lines)]
     expected = [(doc["doc_id"], doc["text"], doc["removed_lines"]) for doc in by_all_pairs(docs)]
     before = spark.conf.getAll
-    found = queries.deduplicated_lines(spark, corpus.write_documents(tmp_path, docs))
+    found = queries.deduplicated_lines(spark, corpus.write_documents(tmp_path, docs), matching)
     assert_same_rows(found.drop("n_removed").collect(), expected)
     assert spark.conf.getAll == before
 
 
-def test_an_empty_table_stays_empty(spark, empty_corpus):
-    assert queries.deduplicated_lines(spark, empty_corpus).collect() == []
+def test_an_empty_table_stays_empty(spark, empty_corpus, matching):
+    assert queries.deduplicated_lines(spark, empty_corpus, matching).collect() == []
