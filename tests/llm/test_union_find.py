@@ -16,3 +16,11 @@ def test_paths_stars_and_later_links_give_the_smallest_node_as_root(spark):
         sets.union(spark.createDataFrame(links, "a long, b long"))
     expected = {node: min(members) for node, members in corpus.components(range(101), first + later).items()}
     assert dict(sets.find(spark.range(101), "id").collect()) == expected
+
+
+def test_the_roots_of_many_nodes_are_not_broadcast(spark, capsys):
+    nodes = spark.range(40_000)
+    found = UnionFind().union(nodes.selectExpr("id AS a", "id - id % 4 AS b")).find(nodes, "id")
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert dict(found.collect()) == {node: node - node % 4 for node in range(40_000)}
