@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelftalk.models.dense import nearest_terms
 from shelftalk.operators import nesting, preprocessing, tfidf
 from shelftalk.plans import learning, sampling, scoring, summaries, terms
 from shelftalk.sources.review_lines import parse_reviews, parse_texts
@@ -117,3 +118,10 @@ def test_a_table_is_dealt_out_only_if_it_would_leave_cores_idle(spark, tmp_path,
 )
 def test_ordinary_books_are_summarized_with_one_shuffle(spark, odd_dir, plan_of, query):
     assert shuffles(plan_of(query(spark, odd_dir))) == 1
+
+
+def test_a_term_travels_to_a_few_regions_however_many_cells_there_are(spark, stored):
+    signs = F.array(*(F.expr(f"float((getbit(xxhash64(id), {bit}) - 0.5) / sqrt(8))") for bit in range(32)))
+    nearest_terms(spark.range(400).select(F.expr("string(id) AS term"), signs.alias("vector")), n_cells=40)
+    [travellers] = (table for table in stored if ("cell", "array<bigint>") in table.dtypes)
+    assert max(len(row.cell) for row in travellers.collect()) <= 6
