@@ -4,19 +4,35 @@ This is prefix filtering with Euclidean bounds (Bayardo et al., 2007; Anastasiu
 from rare to common. A book is indexed under its rarest terms only, until what is left of its unit vector is shorter
 than the threshold. Two books that meet the threshold must then share an indexed term, so no pair is missed, and the
 common terms that would pair everything with everything are hardly ever indexed.
+
+The pairs that share an indexed term still grow faster than the catalogue, so they are never shuffled. The index is
+stored in blocks of books; a task reads two blocks, bounds their pairs, and passes on only the few that may be similar.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk import settings
 from shelftalk.functions.weights import rank_value
-from shelftalk.operators.skew import Lookup, every_shard, shard_of, with_shard_count
+from shelftalk.operators.grouped import Rows, apply_per_group, apply_per_row
+from shelftalk.operators.packing import pack, unpack
+from shelftalk.operators.skew import Lookup, every_shard, shard_of, split_hot
 from shelftalk.sources.scratch import store
 
 # Terms are ordered by levels of rarity, so that a book's running sums have a few dozen steps however large it is.
 _LEVELS_PER_DOUBLING = 4
-_BOOKS_PER_SHARD = 1000
+# An entry of the index is a few numbers, so a block has this many for each row that a task may hold.
+_ENTRIES_PER_ROW = 25
+_PRODUCTS_AT_ONCE = 2**16
+_BOOK = "struct<n_terms: bigint, asin: string, length: double>"
 _ROUNDING_SLACK = 1e-6
 
 
@@ -25,32 +41,43 @@ def similar_books(book_vectors: DataFrame, threshold: float = 0.5) -> DataFrame:
     bound = threshold - _ROUNDING_SLACK
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n_books")).cast("int").alias("level")
     entries = store(book_vectors.where(F.col("tfidf") > 0).select("asin", "term", "tfidf", level))
-    # Level 0 has the terms of a single book. They add to its length but cannot link it to another.
-    shared, weight = entries.where(F.col("level") > 0), F.col("tfidf") / F.col("length")
-
-    levels = Lookup(_indexed_levels(entries, bound), ["asin", "level"])
-    candidates = store(_candidates(store(levels.join(shared).withColumn("weight", weight)), bound))
+    candidates = store(_candidates(store(_index(entries, bound)), bound))
 
     sides = candidates.select(F.inline(F.array("smaller", "larger")))
-    involved = Lookup(sides.distinct(), ["asin"]).join(shared).withColumn("weight", weight)
+    involved = Lookup(sides.distinct(), ["asin"], uses="n_terms").join(entries.where(F.col("level") > 0))
+    involved = involved.withColumn("weight", F.col("tfidf") / F.col("length"))
     return _cosines(candidates, involved).where(rank_value("similarity") >= threshold)
 
 
-def _indexed_levels(entries: DataFrame, bound: float) -> DataFrame:
+def _index(entries: DataFrame, bound: float) -> DataFrame:
+    """The entries of the ``_indexed_levels``. An ordinary book is shuffled once; a hot one is never gathered."""
+    ordinary, hot = split_hot(entries, ["asin"])
+    # Level 0 has the terms of a single book. They add to its length but cannot link it to another.
+    is_shared, listed = F.col("level") > 0, F.collect_list(F.struct("term", "tfidf"))
+    levels = _indexed_levels(ordinary.repartition("asin"), bound, terms=listed)
+    index = levels.where(is_shared).select("*", F.inline("terms")).drop("terms")
+    if hot is None:
+        return index
+    return index.unionByName(Lookup(_indexed_levels(hot, bound), ["asin", "level"]).join(hot.where(is_shared)))
+
+
+def _indexed_levels(entries: DataFrame, bound: float, **aggregates: Column) -> DataFrame:
     """The levels under which each book is indexed, with the book's ``n_terms`` and the ``length`` of its vector.
 
     ``beyond`` is the length of the book's unit vector over all commoner levels, ``unindexed`` that over its levels
-    that are not indexed.
+    that are not indexed. ``aggregates`` are further columns, computed over the entries of a level.
     """
     book = Window.partitionBy("asin")
     commoner = book.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     total, beyond = F.sum("squares").over(book), F.coalesce(F.sum("squares").over(commoner), F.lit(0.0))
+    further = (value.alias(name) for name, value in aggregates.items())
     return (
         entries.groupBy("asin", "level")
-        .agg(F.sum(F.col("tfidf") * F.col("tfidf")).alias("squares"), F.count("*").alias("n_entries"))
+        .agg(F.sum(F.col("tfidf") * F.col("tfidf")).alias("squares"), F.count("*").alias("n_entries"), *further)
         .select(
             "asin",
             "level",
+            *aggregates,
             F.sum("n_entries").over(book).alias("n_terms"),
             F.sqrt(total).alias("length"),
             F.sqrt(beyond / total).alias("beyond"),
@@ -64,19 +91,66 @@ def _indexed_levels(entries: DataFrame, bound: float) -> DataFrame:
 
 def _candidates(index: DataFrame, bound: float) -> DataFrame:
     """The pairs whose cosine can reach the bound. ``smaller`` is the book with fewer terms, ``larger`` the other."""
-    shard_size = min(_BOOKS_PER_SHARD, settings.group_rows(index.sparkSession))
-    index = with_shard_count(index, ["term"], shard_size).withColumn("book", F.struct("n_terms", "asin", "length"))
-    smaller = index.withColumn("shard", every_shard()).alias("a")
-    larger = index.withColumn("shard", shard_of("asin")).alias("b")
-    # Whichever book's index ends first, the terms after its end add no more than these products of lengths.
-    unseen = F.greatest(F.min("a.unindexed") * F.min("b.beyond"), F.min("b.unindexed") * F.min("a.beyond"))
-    return (
-        smaller.join(larger.hint("merge"), ["term", "shard"])
-        .where(F.col("a.book") < F.col("b.book"))
-        .groupBy(F.col("a.book").alias("smaller"), F.col("b.book").alias("larger"))
-        .agg((F.sum(F.col("a.weight") * F.col("b.weight")) + unseen).alias("at_most"))
-        .where(F.col("at_most") >= bound)
+    n_blocks = math.ceil(index.count() / (_ENTRIES_PER_ROW * settings.group_rows(index.sparkSession)))
+    dealt = index.withColumn("block", F.pmod(F.xxhash64("asin"), F.lit(max(n_blocks, 1))))
+    blocks = store(apply_per_group(dealt, ["block"], ["asin"], _as_block, "block bigint, books binary, entries binary"))
+    others = blocks.toDF("other_block", "other_books", "other_entries").hint("shuffle_replicate_nl")
+    tiles = blocks.join(others, F.col("block") <= F.col("other_block"))
+    return apply_per_row(tiles, partial(_bounded_pairs, bound), f"smaller {_BOOK}, larger {_BOOK}")
+
+
+def _as_block(index: pa.Table) -> Iterator[Rows]:
+    """One row with the ``books`` of a block, and their ``entries`` in the same order."""
+    book = index["asin"].combine_chunks().dictionary_encode().indices
+    books = index.select(["n_terms", "asin", "length", "unindexed"]).take(np.unique(book, return_index=True)[1])
+    term, weight = index["term"].combine_chunks().dictionary_encode(), pc.divide(index["tfidf"], index["length"])
+    entries = pa.table({"book": book, "term": term, "weight": weight, "beyond": index["beyond"]})
+    yield {"block": index["block"][:1], "books": [pack(books)], "entries": [pack(entries)]}
+
+
+def _bounded_pairs(bound: float, tile: pa.StructScalar) -> Iterator[Rows]:
+    """The candidates with one book in each of two blocks, or with both in a block that meets itself."""
+    books_a, books_b, a, b = (unpack(tile[name]) for name in ("books", "other_books", "entries", "other_entries"))
+    book_a, book_b = (side["book"].to_numpy().astype(np.int64) for side in (a, b))
+    weight_a, weight_b, beyond_a, beyond_b = (side[name].to_numpy() for name in ("weight", "beyond") for side in (a, b))
+    unindexed_a, unindexed_b = books_a["unindexed"].to_numpy(), books_b["unindexed"].to_numpy()
+    found = []
+    for own, other in _entries_of_one_term(a["term"], b["term"], book_a):
+        if tile["block"] == tile["other_block"]:
+            is_earlier = book_a[own] < book_b[other]
+            own, other = own[is_earlier], other[is_earlier]
+        pairs = book_a[own] * len(books_b) + book_b[other]
+        by_pair = np.argsort(pairs)
+        own, other, starts = own[by_pair], other[by_pair], np.flatnonzero(np.diff(pairs[by_pair], prepend=-1))
+        one, another = book_a[own[starts]], book_b[other[starts]]
+        # Whichever book's index ends first, the terms after its end add no more than these products of lengths.
+        unseen = np.maximum(
+            unindexed_a[one] * np.minimum.reduceat(beyond_b[other], starts),
+            unindexed_b[another] * np.minimum.reduceat(beyond_a[own], starts),
+        )
+        may_reach = np.add.reduceat(weight_a[own] * weight_b[other], starts) + unseen >= bound
+        found.append((one[may_reach], another[may_reach]))
+    one, another = (
+        books.drop_columns("unindexed").to_struct_array().take(np.concatenate(rows))
+        for books, rows in zip((books_a, books_b), zip(*found, strict=True), strict=True)
     )
+    is_smaller = pc.less(one.field("n_terms"), another.field("n_terms"))
+    yield {"smaller": pc.if_else(is_smaller, one, another), "larger": pc.if_else(is_smaller, another, one)}
+
+
+def _entries_of_one_term(
+    terms: pa.DictionaryArray, others: pa.DictionaryArray, books: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place in ``terms`` beside each place of the same term in ``others``, for a few whole ``books`` at a time."""
+    codes, missing = others.indices.to_numpy(), len(others.dictionary)
+    by_term, sizes = np.argsort(codes), np.bincount(codes, minlength=missing + 1)
+    wanted = pc.index_in(terms.dictionary, others.dictionary).fill_null(missing).take(terms.indices).to_numpy()
+    n_partners, term_end = sizes[wanted], np.cumsum(sizes)[wanted]
+    portion_of_book = np.cumsum(np.bincount(books, n_partners)) // _PRODUCTS_AT_ONCE
+    for start, end in pairwise([*np.flatnonzero(np.diff(portion_of_book[books], prepend=-1)), len(books)]):
+        counts = n_partners[start:end]
+        own = np.repeat(np.arange(start, end), counts)
+        yield own, by_term[term_end[own] + np.arange(len(own)) - np.repeat(np.cumsum(counts), counts)]
 
 
 def _cosines(candidates: DataFrame, entries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.models.dense import nearest_terms
 from shelftalk.operators import nesting, preprocessing, tfidf
-from shelftalk.plans import learning, sampling, scoring, summaries, terms
+from shelftalk.plans import estimates, learning, sampling, scoring, summaries, terms
 from shelftalk.sources.review_lines import parse_reviews, parse_texts
 from shelftalk.sources.tables import read_spread, read_table
 from tests import brute_force
@@ -125,3 +125,10 @@ def test_a_term_travels_to_a_few_regions_however_many_cells_there_are(spark, sto
     nearest_terms(spark.range(400).select(F.expr("string(id) AS term"), signs.alias("vector")), n_cells=40)
     [travellers] = (table for table in stored if ("cell", "array<bigint>") in table.dtypes)
     assert max(len(row.cell) for row in travellers.collect()) <= 6
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_pairs_of_books_are_bounded_without_a_shuffle(spark, odd_dir, plan_of, stored):
+    estimates.approx_similar_books(spark, odd_dir)
+    [candidates] = (table for table in stored if table.columns == ["smaller", "larger"])
+    assert "Exchange" not in plan_of(candidates)
