@@ -1,23 +1,37 @@
 """Clusters of like wording among all sentences: k-means on their unit vectors.
 
 The centres span the whole vocabulary, which has no bound. They are therefore kept as a table with one row per term,
-and each pass of Lloyd's method is a join with that table and an aggregation that makes the next one.
+and each pass of Lloyd's method is a join with that table and an aggregation that makes the next one. The sentences are
+stored in blocks, and a block is sent the centres' weights once for each of its terms, not once for each use of it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.weights import rank_value, unit_vector
+from shelftalk import settings
+from shelftalk.functions.weights import rank_value
+from shelftalk.operators.grouped import Rows, apply_per_chunk, apply_per_row
+from shelftalk.operators.packing import pack, unpack
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.operators.skew import Lookup
-from shelftalk.operators.tfidf import Corpus
+from shelftalk.operators.tfidf import TERM_COLUMNS, Corpus
+from shelftalk.operators.totals import totals
 from shelftalk.operators.vocabulary import EVERY_SENTENCE
 from shelftalk.sources.scratch import RollingScope, store
 
 # Distances count as equal unless they differ by more than rounding can explain, so that copies never part ways.
 _ROUNDING_SLACK = 1e-9
+# A sentence of a block is a few dozen bytes, so there are this many for each row that a task may hold.
+_SENTENCES_PER_ROW = 5
+# What a pass leaves of a block: its sentences' ``labels``, and its ``parts`` of the next centres.
+_OUTCOME = "block bigint, labels binary, n_moved bigint, parts array<struct<term: string, cluster: int, total: double>>"
 
 
 @dataclass(frozen=True)
@@ -44,78 +58,146 @@ def cluster_sentences(corpus: Corpus, k: int = 20, tolerance: float = 0.04) -> S
     Every pass lowers the sum of squares, so that point is always reached. The vectors are stored once. A pass writes
     only the centres and each sentence's cluster, and removes those of the pass before.
     """
-    key, points = corpus.sentence_key, store(_unit_vectors(corpus))
-    n_points, tables = points.count(), RollingScope()
-    assigned = points.withColumn("cluster", _first_cluster(points, n_points, k))
-    labels = assigned.select(*key, "cluster")
+    points = corpus.sentences.where(F.col("n_tokens") > 0)
+    block_size, tables = _SENTENCES_PER_ROW * settings.group_rows(points.sparkSession), RollingScope()
+    blocks = apply_per_chunk(points, block_size, _as_block, "sentences binary, weights binary, terms array<string>")
+    blocks, n_points = store(blocks.withColumn("block", F.monotonically_increasing_id())), points.count()
+    holdings = corpus.vocabulary.join(blocks.select("block", F.posexplode("terms").alias("place", "term")))
+    holdings = store(holdings.select("block", "place", "term", corpus.vocabulary.idf.alias("idf")))
+
+    seeds = _seeds(_with_terms(blocks, holdings), n_points, k)
+    outcome = store(apply_per_row(_with_terms(blocks, holdings), partial(_nearest_seeds, seeds), _OUTCOME))
     while True:
         with tables.next_pass():
-            centres = _centres(assigned, k)
-            measured = store(_compare(_distances(points, centres, k).join(labels, key), k))
-        if measured.where(F.col("nearest") != F.col("cluster")).count() <= tolerance * n_points:
-            return SentenceClusters(measured.drop("nearest"), centres)
-        labels = measured.select(*key, F.col("nearest").alias("cluster"))
-        assigned = points.join(labels, key)
+            centres = _centres(outcome, k)
+            supplied = _with_terms(blocks, centres.join(holdings).drop("uses"))
+            labelled = supplied.join(outcome.select("block", "labels").hint("merge"), "block")
+            outcome = store(apply_per_row(labelled, partial(_nearest_means, _shapes(centres), k), _OUTCOME))
+        if (totals(outcome, n_moved=F.sum("n_moved")).n_moved or 0) <= tolerance * n_points:
+            break
+    labelled = blocks.select("block", "sentences").join(outcome.select("block", "labels").hint("merge"), "block")
+    schema = f"{points.drop(*TERM_COLUMNS).schema.toNullable().toDDL()}, cluster int, distance double"
+    return SentenceClusters(apply_per_row(labelled, _labelled_sentences, schema), centres)
+
+
+def _as_block(sentences: pa.Table) -> Iterator[Rows]:
+    """One row with the distinct ``terms`` of some sentences, and as ``weights`` how often each sentence holds which."""
+    lists, run_ends = sentences["terms"].combine_chunks(), sentences["run_ends"].combine_chunks()
+    terms, rows = lists.flatten().dictionary_encode(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+    is_first, counts = np.diff(rows, prepend=-1) > 0, np.ones(len(rows), np.int32)
+    has_repeats, ends = run_ends.is_valid().to_numpy(zero_copy_only=False)[rows], run_ends.flatten().to_numpy()
+    counts[has_repeats] = np.where(is_first[has_repeats], ends, np.diff(ends, prepend=0))
+    yield {
+        "sentences": [pack(sentences.drop_columns(list(TERM_COLUMNS)))],
+        "weights": [pack(pa.table({"is_first": is_first, "place": terms.indices, "n": counts}))],
+        "terms": _as_one_list(terms.dictionary),
+    }
+
+
+def _as_one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _with_terms(blocks: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each block's ``weights`` beside ``terms``, the array of its rows of ``holdings``."""
+    terms = F.collect_list(F.struct(*holdings.drop("block").columns)).alias("terms")
+    by_block = holdings.repartition("block").groupBy("block").agg(terms)
+    return blocks.select("block", "weights").join(by_block.hint("merge"), "block")
+
 
+class _Points:
+    """The vectors of a row of ``_with_terms``, of Euclidean length 1 or 0, as parallel arrays of their entries."""
 
-def _unit_vectors(corpus: Corpus) -> DataFrame:
-    """The sentences with ``terms``, an array of ``(term, weight)`` of Euclidean length 1 or 0."""
-    entries = F.arrays_zip(F.col("tfidf_vector.term").alias("term"), unit_vector("scores").alias("weight"))
-    vectors = corpus.vectors().withColumn("scores", F.col("tfidf_vector.tfidf"))
-    return vectors.withColumn("terms", entries).drop("tfidf_vector", "scores")
+    def __init__(self, block: pa.StructScalar):
+        entries, terms = unpack(block["weights"]), block["terms"].values
+        self._block, self.terms = block["block"].as_py(), terms.take(pc.sort_indices(terms.field("place")))
+        self.rows = np.cumsum(entries["is_first"].to_numpy(zero_copy_only=False)) - 1
+        self.columns, self.n_rows = entries["place"].to_numpy().astype(np.intp), self.rows[-1] + 1
+        counts = entries["n"].to_numpy()
+        scores = counts / np.bincount(self.rows, counts)[self.rows] * self.terms.field("idf").to_numpy()[self.columns]
+        lengths = np.sqrt(np.bincount(self.rows, scores * scores))
+        self.weights = scores / np.where(lengths > 0, lengths, 1)[self.rows]
 
+    def outcome(self, nearest: np.ndarray, n_moved: int, **labels: np.ndarray) -> Rows:
+        """The row of ``_OUTCOME`` for the sentences' ``nearest`` clusters and any further ``labels``."""
+        sizes, n_terms = np.bincount(nearest), len(self.terms)
+        sums = np.bincount(self.columns * len(sizes) + nearest[self.rows], self.weights, n_terms * len(sizes))
+        sums = np.vstack([sums.reshape(n_terms, -1), sizes])
+        # A term without weight is listed too, so that the centres have a row for every term.
+        places, clusters = np.nonzero((sums > 0) | (np.arange(len(sizes)) == sums.argmax(axis=1)[:, None]))
+        names = self.terms.field("term")
+        terms = pa.concat_arrays([names, pa.array([EVERY_SENTENCE], names.type)]).take(places)
+        parts = pa.record_batch({"term": terms, "cluster": clusters.astype(np.int32), "total": sums[places, clusters]})
+        return {
+            "block": [self._block],
+            "labels": [pack(pa.table({"nearest": nearest.astype(np.int32), **labels}))],
+            "n_moved": [n_moved],
+            "parts": _as_one_list(parts.to_struct_array()),
+        }
 
-def _first_cluster(points: DataFrame, n_points: int, k: int) -> Column:
-    """Each sentence's nearest seed. The seeds are the origin and a point on the axis of each of ``k`` - 1 terms.
+
+def _seeds(blocks: DataFrame, n_points: int, k: int) -> list[tuple[str, float]]:
+    """Up to ``k`` - 1 terms with their mean weights. The seeds are the origin and those points on the terms' axes.
 
     The terms are those for which setting their sentences apart would take the most off the sum of squares.
     """
-    n, mean = F.count("*"), F.avg("weight")
+
+    def add_up(block: pa.StructScalar) -> Iterator[Rows]:
+        points = _Points(block)
+        n, total = np.bincount(points.columns), np.bincount(points.columns, points.weights)
+        yield {"term": points.terms.field("term"), "n": n, "total": total}
+
+    n, mean = F.sum("n"), F.sum("total") / F.sum("n")
     gain = n * mean * mean * (1 - n / max(n_points, 1))
-    axes = points.select(F.inline("terms")).groupBy("term").agg(mean.alias("mean"), gain.alias("gain"))
-    seeds = axes.orderBy(rank_value("gain").desc(), "term").take(k - 1)
-    terms = F.lit([seed.term for seed in seeds]).cast("array<string>")
-    means = F.lit([0.0, *(seed.mean for seed in seeds)])
+    parts = apply_per_row(blocks, add_up, "term string, n bigint, total double")
+    axes = parts.groupBy("term").agg(mean.alias("mean"), gain.alias("gain"))
+    return [(axis.term, axis.mean) for axis in axes.orderBy(rank_value("gain").desc(), "term").take(k - 1)]
 
-    def advantage(entry: Column) -> Column:
-        cluster = F.array_position(terms, entry.term).cast("int")
-        nearer_by = means[cluster] * (2 * entry.weight - means[cluster])
-        return F.when(nearer_by > 0, F.struct(nearer_by.alias("nearer_by"), cluster.alias("cluster")))
 
-    on_an_axis = F.filter("terms", lambda entry: entry.term.isin([seed.term for seed in seeds]))
-    return F.coalesce(F.array_max(F.transform(on_an_axis, advantage)).cluster, F.lit(0))
+def _nearest_seeds(seeds: list[tuple[str, float]], block: pa.StructScalar) -> Iterator[Rows]:
+    points = _Points(block)
+    nearest, advantage = np.zeros(points.n_rows, np.intp), np.zeros(points.n_rows)
+    for cluster, (term, mean) in enumerate(seeds, 1):
+        on_axis = points.columns == points.terms.field("term").index(term).as_py()
+        rows, nearer_by = points.rows[on_axis], mean * (2 * points.weights[on_axis] - mean)
+        wins = (nearer_by > 0) & (nearer_by >= advantage[rows])
+        nearest[rows[wins]], advantage[rows[wins]] = cluster, nearer_by[wins]
+    yield points.outcome(nearest, points.n_rows)
 
 
-def _centres(assigned: DataFrame, k: int) -> Lookup:
+def _centres(outcome: DataFrame, k: int) -> Lookup:
     """Per term, ``sums``: its total weight in each cluster. Those of ``EVERY_SENTENCE`` are the clusters' sizes."""
-    counted = F.concat("terms", F.array(F.struct(F.lit(EVERY_SENTENCE).alias("term"), F.lit(1.0).alias("weight"))))
-    sums = F.array(*(F.expr(f"sum(if(cluster = {cluster}, weight, 0))") for cluster in range(k)))
-    entries = assigned.select("cluster", F.inline(counted))
-    return Lookup(entries.groupBy("term").agg(sums.alias("sums"), F.count("*").alias("uses")), ["term"], uses="uses")
+    sums = F.array(*(F.expr(f"sum(if(cluster = {cluster}, total, 0))") for cluster in range(k)))
+    parts = outcome.select(F.inline("parts"))
+    return Lookup(parts.groupBy("term").agg(sums.alias("sums"), F.count("*").alias("uses")), ["term"], uses="uses")
 
 
 def _by_cluster(centres: Lookup) -> DataFrame:
     return centres.table.select("term", F.posexplode("sums").alias("cluster", "total")).where("total > 0")
 
 
-def _distances(points: DataFrame, centres: Lookup, k: int) -> DataFrame:
-    """Replace ``terms`` by ``all``: the squared distance from each cluster's mean."""
+def _shapes(centres: Lookup) -> list[tuple[int, float, float]]:
+    """Each cluster that is not empty, with its size and the squared length of the sum of its vectors."""
     is_size, total = F.col("term") == EVERY_SENTENCE, F.col("total")
     clusters = _by_cluster(centres).groupBy("cluster")
     shapes = clusters.agg(F.sum(F.when(is_size, total)), F.sum(F.when(is_size, 0.0).otherwise(total * total)))
-    # |x - m|² = Σ x(x - 2m) + |m|², where the sum needs only the sentence's own terms.
-    to_mean = {
-        cluster: f"sum(weight * (weight - {2 / size}D * sums[{cluster}])) + {squares / size**2}D"
-        for cluster, size, squares in shapes.collect()
-    }
-    distances = F.array(*(F.expr(to_mean.get(cluster, "double('infinity')")) for cluster in range(k)))
-    sentence = points.drop("terms").columns
-    return centres.join(points.select(*sentence, F.inline("terms"))).groupBy(sentence).agg(distances.alias("all"))
-
-
-def _compare(measured: DataFrame, k: int) -> DataFrame:
-    """Replace ``all`` by the ``distance`` from the own cluster's mean, and the cluster whose mean is ``nearest``."""
-    own, near_enough = F.col("all")[F.col("cluster")], F.array_min("all") + _ROUNDING_SLACK
-    first_near = F.array_position(F.array(*(F.col("all")[cluster] <= near_enough for cluster in range(k))), True) - 1
-    nearest = F.when(own <= near_enough, F.col("cluster")).otherwise(first_near.cast("int"))
-    return measured.withColumns({"distance": F.greatest(own, F.lit(0.0)), "nearest": nearest}).drop("all")
+    return list(map(tuple, shapes.collect()))
+
+
+def _nearest_means(shapes: list[tuple[int, float, float]], k: int, block: pa.StructScalar) -> Iterator[Rows]:
+    """Label each sentence with its ``cluster`` so far, its ``distance`` from that mean, and the nearest cluster."""
+    points, clusters = _Points(block), unpack(block["labels"])["nearest"].to_numpy()
+    sums = points.terms.field("sums").flatten().to_numpy().reshape(-1, k)
+    distances = np.full((k, points.n_rows), np.inf)
+    for cluster, size, squares in shapes:
+        # |x - m|² = Σ x(x - 2m) + |m|², where the sum needs only the sentence's own terms.
+        doubled = (2 / size * sums[:, cluster])[points.columns]
+        distances[cluster] = np.bincount(points.rows, points.weights * (points.weights - doubled)) + squares / size**2
+    own, near_enough = distances[clusters, np.arange(points.n_rows)], distances.min(axis=0) + _ROUNDING_SLACK
+    nearest = np.where(own <= near_enough, clusters, (distances <= near_enough).argmax(axis=0))
+    yield points.outcome(nearest, np.count_nonzero(nearest != clusters), cluster=clusters, distance=own.clip(0))
+
+
+def _labelled_sentences(block: pa.StructScalar) -> Iterator[Rows]:
+    parts = unpack(block["sentences"]), unpack(block["labels"])
+    yield {name: part[name] for part in parts for name in part.schema.names}

@@ -132,3 +132,9 @@ def test_pairs_of_books_are_bounded_without_a_shuffle(spark, odd_dir, plan_of, s
     estimates.approx_similar_books(spark, odd_dir)
     [candidates] = (table for table in stored if table.columns == ["smaller", "larger"])
     assert "Exchange" not in plan_of(candidates)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_clustering_never_shuffles_single_sentences(spark, odd_dir, plan_of, stored):
+    clustered = learning.cluster_sentences(spark, odd_dir)
+    assert not any("hashpartitioning(review_id" in plan_of(table) for table in [*stored, clustered])
