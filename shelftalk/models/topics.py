@@ -7,7 +7,6 @@ only counts. For that the model's weights are hashed into a fixed number of buck
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from shelftalk.functions import text
 from shelftalk.functions.evaluation import with_column_once
 from shelftalk.functions.weights import rank_value
 from shelftalk.models.dense import as_list_array, as_matrix
+from shelftalk.operators.grouped import Rows, apply_per_chunk
 from shelftalk.operators.ranking import top_per_group
 from shelftalk.sources.scratch import store
 
@@ -25,7 +25,10 @@ _LEADING_TERMS = 10
 # The Dirichlet priors, as counts that are added to each topic of a review and to each bucket of a topic.
 _REVIEW_PRIOR, _TOPIC_PRIOR = 0.05, 0.01
 _STEPS_PER_REVIEW = 8
-_REVIEWS_AT_ONCE = 512
+# The counts of so many reviews are added up before they leave the task's Python worker.
+_REVIEWS_PER_CHUNK = 2**16
+# The likelihoods of so many tokens stay in the processor's cache through all steps.
+_TOKENS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -77,31 +80,48 @@ def _expected_counts(reviews: DataFrame, counts: np.ndarray, keys: str, key_type
     smoothed = counts + _TOPIC_PRIOR
     model = reviews.sparkSession.sparkContext.broadcast((smoothed / smoothed.sum(axis=1, keepdims=True)).astype("f4"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = range(0, len(batch), _REVIEWS_AT_ONCE)
-            found = [_topic_shares(batch["buckets"][start : start + _REVIEWS_AT_ONCE], model.value) for start in starts]
-            shares, probabilities = map(np.hstack, zip(*found, strict=True))
-            coded = batch[keys].flatten().dictionary_encode()
-            total = partial(np.bincount, coded.indices.to_numpy())
-            by_topic = as_list_array(np.column_stack([total(share) for share in shares]))
-            columns = [coded.dictionary, total(None), total(np.log(probabilities)), by_topic]
-            yield pa.record_batch(columns, ["key", "n_tokens", "log_likelihood", "counts"])
+    def count(chunk: pa.Table) -> Iterator[Rows]:
+        by_bucket, n_topics = model.value.T.astype(np.float64, order="C"), len(model.value)
+        lists, coded = chunk["buckets"].combine_chunks(), chunk[keys].combine_chunks().flatten().dictionary_encode()
+        buckets, codes = lists.flatten().to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        by_topic, probabilities = np.zeros(len(coded.dictionary) * n_topics), np.empty(len(buckets))
+        for places in _equally_long(lists.value_lengths().to_numpy()):
+            shares, probabilities[places] = _topic_shares(by_bucket.take(buckets[places], axis=0))
+            np.add.at(by_topic, (codes[places, None] * n_topics + np.arange(n_topics)).ravel(), shares.ravel())
+        yield {
+            "key": coded.dictionary,
+            "n_tokens": np.bincount(codes),
+            "log_likelihood": np.bincount(codes, np.log(probabilities)),
+            "counts": as_list_array(by_topic.reshape(-1, n_topics)),
+        }
 
     schema = f"key {key_type}, n_tokens bigint, log_likelihood double, counts array<double>"
-    parts = reviews.select(*dict.fromkeys(["buckets", keys])).mapInArrow(count, schema)
+    parts = apply_per_chunk(reviews.select(*dict.fromkeys(["buckets", keys])), _REVIEWS_PER_CHUNK, count, schema)
     summed = F.array(*(F.expr(f"sum(counts[{topic}])") for topic in range(len(counts)))).alias("counts")
     return parts.groupBy("key").agg(summed, *(F.sum(name).alias(name) for name in ("n_tokens", "log_likelihood")))
 
 
-def _topic_shares(reviews: pa.ListArray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per topic and token, the chance that the token comes from it; and each token's probability in its review."""
-    sizes = reviews.value_lengths().to_numpy()
-    likelihoods = joint = model[:, reviews.flatten().to_numpy()].astype(np.float64, order="C")
+def _equally_long(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The places of the tokens of all reviews, as matrices with one row for each of some reviews of the same size."""
+    by_size = np.argsort(sizes, kind="stable")
+    distinct, firsts = np.unique(sizes[by_size], return_index=True)
+    for size, starts in zip(distinct, np.split((np.cumsum(sizes) - sizes)[by_size], firsts[1:]), strict=True):
+        step = max(_TOKENS_AT_ONCE // size, 1)
+        for first in range(0, len(starts), step):
+            yield starts[first : first + step, None] + np.arange(size)
+
+
+def _topic_shares(likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By review, token and topic, the chance that the token comes from it; and each token's probability in its review.
+
+    A step is two products of a review's ``likelihoods`` with a vector; the chances are spelled out only at the end.
+    """
+    mixes = np.ones((len(likelihoods), 1, likelihoods.shape[2]))
     for _ in range(_STEPS_PER_REVIEW):
-        mixes = np.add.reduceat(joint / joint.sum(axis=0), np.cumsum(sizes) - sizes, axis=1) + _REVIEW_PRIOR
-        joint = likelihoods * np.repeat(mixes / mixes.sum(axis=0), sizes, axis=1)
-    return joint / joint.sum(axis=0), joint.sum(axis=0)
+        mixes = mixes * ((1 / (likelihoods @ mixes.mT)).mT @ likelihoods) + _REVIEW_PRIOR
+        mixes /= mixes.sum(axis=2, keepdims=True)
+    probabilities = likelihoods @ mixes.mT
+    return likelihoods * mixes / probabilities, probabilities[:, :, 0]
 
 
 def _leading_terms(by_term: DataFrame, topic_sizes: np.ndarray) -> list[list[str]]:

@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelftalk import settings
 from shelftalk.models import predictors
 from shelftalk.models.dense import nearest_terms
 from shelftalk.models.features import term_features
-from shelftalk.models.topics import learn_topics
+from shelftalk.models.topics import _expected_counts, learn_topics
 from shelftalk.plans import learning
 from shelftalk.sources.tables import read_table
 from tests import brute_force, made_up
@@ -199,3 +200,13 @@ def test_terms_that_share_a_feature_add_up(spark):
 @pytest.mark.parametrize("query", [learning.cluster_sentences, learning.book_topics, learning.latent_term_neighbours])
 def test_nothing_is_learned_from_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_task_hands_on_each_count_once_however_many_batches_it_reads(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    reviews = spark.range(0, 200, 1, 1).select(F.expr("sequence(0, int(id % 4)) AS buckets"))
+    grouped, group_by = [], type(reviews).groupBy
+    monkeypatch.setattr(type(reviews), "groupBy", lambda rows, key: grouped.append(rows) or group_by(rows, key))
+    summed = _expected_counts(reviews, np.ones((2, 4)), "buckets", "int").orderBy("key").collect()
+    assert np.array([row.counts for row in summed]) == pytest.approx(np.outer([100, 75, 50, 25], [1, 1]))
+    assert grouped[0].count() == 4
