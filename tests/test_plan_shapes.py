@@ -138,3 +138,12 @@ def test_pairs_of_books_are_bounded_without_a_shuffle(spark, odd_dir, plan_of, s
 def test_clustering_never_shuffles_single_sentences(spark, odd_dir, plan_of, stored):
     clustered = learning.cluster_sentences(spark, odd_dir)
     assert not any("hashpartitioning(review_id" in plan_of(table) for table in [*stored, clustered])
+
+
+@pytest.mark.parametrize("query", [summaries.book_summary_diverse, summaries.book_summary_budgeted])
+def test_ordinary_books_are_picked_after_one_sort_wherever_the_batches_end(spark, odd_dir, plan_of, configure, query):
+    picks = query(spark, odd_dir)
+    assert len(re.findall(r"\bSort \[", plan_of(picks))) == 1
+    expected = sorted(picks.collect())
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    assert sorted(query(spark, odd_dir).collect()) == expected
