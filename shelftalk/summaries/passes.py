@@ -3,9 +3,11 @@
 Such a method knows the book only through a few vectors over its terms that are sums over its sentences. Each pass
 turns the last sums into the next. An ordinary book runs all passes in one task. A hot book is cut into shards once;
 in each pass every shard computes its part of the sums where it lies, and only the parts are shuffled, by term.
+For that the shards' vectors are kept in buckets: the sums come to them, however large the sums are.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from typing import Any, NamedTuple, Protocol
@@ -18,15 +20,17 @@ from pyspark.sql import functions as F
 
 from shelftalk import settings
 from shelftalk.functions.weights import RANKING_DECIMALS, rank_value
-from shelftalk.operators.grouped import Rows, apply_per_group, apply_per_row
+from shelftalk.operators.grouped import Rows, apply_per_row
 from shelftalk.operators.skew import Lookup, shard_of
-from shelftalk.sources.scratch import RollingScope, store
-from shelftalk.summaries.books import SENTENCE_KEY, Books
+from shelftalk.sources.scratch import RollingScope, store, stored_in_buckets
+from shelftalk.summaries.books import SENTENCE_KEY, Books, each_book
 from shelftalk.summaries.matrix import SentenceMatrix
 
 _SHARD = ("asin", "shard")
 # A shard is stored as one row, so it is kept well below what a task can take.
 _SHARDS_PER_TASK = 4
+# A task holds the sums for all shards of its bucket.
+_SHARDS_PER_BUCKET = 32
 _PARTS = "asin string, term string, parts array<double>, notes string, is_last boolean"
 
 
@@ -70,7 +74,12 @@ def iterate(books: Books, method: Method) -> DataFrame:
     """The reports of ``method`` on all shards of ``books``. An ordinary book is one shard."""
     if books.hot:
         return _across_tasks(books, method)
-    return apply_per_group(books.vectors(), ["asin"], SENTENCE_KEY, partial(_in_task, method), method.schema)
+    return books.apply(partial(_one_after_another, method), method.schema)
+
+
+def _one_after_another(method: Method, sentences: pa.Table) -> Iterator[Rows]:
+    for book in each_book(sentences):
+        yield from _in_task(method, book)
 
 
 def _in_task(method: Method, book: pa.Table) -> Iterable[Rows]:
@@ -87,16 +96,25 @@ def _in_task(method: Method, book: pa.Table) -> Iterable[Rows]:
 def _across_tasks(books: Books, method: Method) -> DataFrame:
     shards = _stored_shards(books)
     own_terms = F.array_distinct(F.flatten("sentences.tfidf_vector")["term"])
-    holdings = store(shards.select(*_SHARD, F.explode(own_terms).alias("term")))
-    running, finished, tables = shards, [], RollingScope()
-    while running is not None:
-        parts = apply_per_row(running, partial(_on_shard, method, partial(_parts, method)), _PARTS)
-        with tables.next_pass():
-            delivered = _add_up(parts, holdings, method.n_sums)
-        outcomes = {row.is_last for row in delivered.table.select("is_last").distinct().collect()}
-        if True in outcomes:
-            finished.append(store(delivered.table.where("is_last")))
-        running = delivered.join(shards).where("NOT is_last") if False in outcomes else None
+    holdings = shards.select(*_SHARD, F.explode(own_terms).alias("term"))
+    vectors = shards.withColumn("sentences", F.transform("sentences", lambda row: row.dropFields("sentence")))
+    n_shards, n_cores = shards.count(), shards.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(min(n_shards, n_cores), math.ceil(n_shards / _SHARDS_PER_BUCKET))
+    with (
+        stored_in_buckets(vectors, _SHARD, n_buckets) as vectors,
+        stored_in_buckets(holdings, _SHARD, n_buckets) as holdings,
+    ):
+        running, finished, tables = vectors, [], RollingScope()
+        while running is not None:
+            parts = apply_per_row(running, partial(_on_shard, method, partial(_parts, method)), _PARTS)
+            with tables.next_pass():
+                by_term, by_book = _add_up(parts, method.n_sums)
+            delivered = by_book.join(_by_shard(by_term, holdings, n_buckets)).drop("n_parts")
+            outcomes = {row.is_last for row in by_book.table.select("is_last").distinct().collect()}
+            if True in outcomes:
+                finished.append(store(delivered.where("is_last")))
+            unfinished = delivered.where("NOT is_last").hint("shuffle_hash")
+            running = vectors.join(unfinished, list(_SHARD)) if False in outcomes else None
     last_sums = Lookup(reduce(DataFrame.union, finished), _SHARD, uses="uses")
     return apply_per_row(last_sums.join(shards), partial(_on_shard, method, method.report), method.schema)
 
@@ -111,8 +129,8 @@ def _stored_shards(books: Books) -> DataFrame:
     return store(vectors.groupBy(*_SHARD, "book_size").agg(F.collect_list(sentence).alias("sentences")))
 
 
-def _add_up(parts: DataFrame, holdings: DataFrame, n_sums: int) -> Lookup:
-    """Per shard, the sums of its own ``terms`` and what is known about those of the whole book."""
+def _add_up(parts: DataFrame, n_sums: int) -> tuple[Lookup, Lookup]:
+    """The sums of each book and term, and what is known about those of each whole book."""
     common = F.get(F.collect_set("notes"), 0).alias("notes"), F.max("is_last").alias("is_last")
     values = F.array(*(F.expr(f"sum(parts[{i}])") for i in range(n_sums))).alias("values")
     by_term = parts.groupBy("asin", "term").agg(values, F.count("*").alias("n_holders"), *common)
@@ -120,10 +138,16 @@ def _add_up(parts: DataFrame, holdings: DataFrame, n_sums: int) -> Lookup:
 
     products = ", ".join(f"sum(values[{i}] * values[{j}])" for i in range(n_sums) for j in range(n_sums))
     leader = F.min(F.struct(-rank_value(F.col("values")[0]), "term"))["term"].alias("leader")
-    by_book = terms.table.groupBy("asin").agg(F.expr(f"array({products})").alias("products"), leader, *common)
+    n_parts, all_products = F.max("n_holders").alias("n_parts"), F.expr(f"array({products})").alias("products")
+    by_book = terms.table.groupBy("asin").agg(all_products, leader, n_parts, *common)
+    return terms, Lookup(by_book, ["asin"], uses="n_parts")
+
+
+def _by_shard(by_term: Lookup, holdings: DataFrame, n_buckets: int) -> DataFrame:
+    """Per shard, the sums of its own ``terms``, in the task that reads its bucket."""
     own_terms = F.collect_list(F.struct("term", "values", "n_holders")).alias("terms")
-    by_shard = terms.join(holdings).groupBy(*_SHARD).agg(own_terms, F.lit(1).alias("uses"))
-    return Lookup(by_shard.join(by_book, "asin"), _SHARD, uses="uses")
+    in_buckets = by_term.join(holdings).repartition(n_buckets, *_SHARD)
+    return in_buckets.groupBy(*_SHARD).agg(own_terms, F.lit(1).alias("uses"))
 
 
 def _on_shard(method: Method, action: Callable[..., Iterable[Rows]], shard: pa.StructScalar) -> Iterable[Rows]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelftalk import settings
 from shelftalk.models.dense import nearest_terms
 from shelftalk.operators import nesting, preprocessing, tfidf
 from shelftalk.plans import estimates, learning, sampling, scoring, summaries, terms
@@ -147,3 +148,12 @@ def test_ordinary_books_are_picked_after_one_sort_wherever_the_batches_end(spark
     expected = sorted(picks.collect())
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     assert sorted(query(spark, odd_dir).collect()) == expected
+
+
+def test_the_passes_over_a_hot_book_never_shuffle_its_shards(spark, odd_dir, plan_of, configure, stored):
+    configure({settings.GROUP_ROWS: 60, settings.BROADCAST_BYTES: 4000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    summaries.book_summary_by_aspect(spark, odd_dir)
+    passes = [plan_of(table) for table in stored if "n_holders" in table.columns]
+    assert len(passes) > 2
+    assert not any(re.search(r"Exchange hashpartitioning\(asin#\d+, shard#.*ENSURE", plan) for plan in passes)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
