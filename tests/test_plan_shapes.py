@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from shelftalk import settings
 from shelftalk.models.dense import nearest_terms
 from shelftalk.operators import nesting, preprocessing, tfidf
-from shelftalk.plans import estimates, learning, sampling, scoring, summaries, terms
+from shelftalk.plans import estimates, graphs, learning, sampling, scoring, summaries, terms
 from shelftalk.sources.review_lines import parse_reviews, parse_texts
 from shelftalk.sources.tables import read_spread, read_table
+from shelftalk.summaries import quality
 from tests import brute_force
 
 
@@ -157,3 +158,15 @@ def test_the_passes_over_a_hot_book_never_shuffle_its_shards(spark, odd_dir, pla
     assert len(passes) > 2
     assert not any(re.search(r"Exchange hashpartitioning\(asin#\d+, shard#.*ENSURE", plan) for plan in passes)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_only_the_reported_books_have_their_summaries_and_titles_measured(spark, odd_dir, monkeypatch):
+    measured, compare = set(), quality.compare_summaries
+
+    def record(corpus, picks, titles):
+        measured.update(row.asin for rows in (picks["centroid"], titles) for row in rows.collect())
+        return compare(corpus, picks, titles)
+
+    monkeypatch.setattr(quality, "compare_summaries", record)
+    reported = {row.asin for row in graphs.compare_book_summaries(spark, odd_dir).collect()}
+    assert measured == reported < set(brute_force.books(odd_dir))
